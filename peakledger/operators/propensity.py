@@ -2,11 +2,9 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakledger.functions.columns import or_zero
@@ -15,12 +13,12 @@ from peakledger.metering import ACCOUNT, METER, METER_EVENT
 from peakledger.operators.keyed import skew_join
 from peakledger.operators.signups import first_signup_per_account
 
-# A meter's record is weighed as if it began with this many average events, so that one event says little.
+# A record is weighed as if it began with this many average events, so that a short one says little.
 PRIOR_EVENTS = 3
+PRIOR_PARTNER_EVENTS = 50
 TYPICAL_TEMPERATURE_F = 90
 
-_NUMERIC_FEATURES = ("experience", "past_responses", "past_kw", "heat")
-_CATEGORICAL_FEATURES = ("partner_name",)
+FEATURES = ("experience", "past_responses", "past_kw", "heat", "partner_lift")
 
 
 def response_examples(performance: DataFrame, events: DataFrame, signups: DataFrame) -> DataFrame:
@@ -48,20 +46,26 @@ def score_responses(examples: DataFrame, cutoff: date) -> DataFrame:
     the smoothed rate of the training set.
     """
     is_training = F.col("event_date") < cutoff
-    training = examples.where(is_training).withColumn("label", F.col("responded_flag").cast("double"))
-    count, responses = training.agg(F.count("*"), F.count_if("responded_flag")).first()
+    count, responses = examples.where(is_training).agg(F.count("*"), F.count_if("responded_flag")).first()
+    rate = (responses + 1) / (count + 2)
+    probability = F.lit(rate)
     if 0 < responses < count:
-        stages = [
-            FeatureHasher(inputCols=list(_CATEGORICAL_FEATURES), outputCol="categories", numFeatures=256),
-            VectorAssembler(inputCols=[*_NUMERIC_FEATURES, "categories"], outputCol="features"),
-            LogisticRegression(regParam=1 / count),
-        ]
-        predicted = Pipeline(stages=stages).fit(training).transform(examples.where(~is_training))
-        # Rounding hides the noise that the order of floating-point sums leaves in the coefficients.
-        scored = predicted.withColumn("probability", rounded(vector_to_array(F.col("probability"))[1], 6))
-    else:
-        scored = examples.where(~is_training).withColumn("probability", F.lit((responses + 1) / (count + 2)))
-    return scored.select(*METER_EVENT, "responded_flag", "probability")
+        lift = (F.count_if("responded_flag") - rate * F.count("*")) / (F.count("*") + PRIOR_PARTNER_EVENTS)
+        partners = examples.where(is_training).groupBy("partner_name").agg(lift.alias("partner_lift"))
+        examples = skew_join(examples, partners, ["partner_name"]).fillna({"partner_lift": 0.0})
+        probability = _fitted_probability(examples.where(is_training), count)
+    return examples.where(~is_training).select(*METER_EVENT, "responded_flag", probability.alias("probability"))
+
+
+def _fitted_probability(training: DataFrame, count: int) -> Column:
+    """Fit the model and return it as a plain expression over the features."""
+    labelled = training.select(
+        array_to_vector(F.array(*FEATURES)).alias("features"), F.col("responded_flag").cast("double").alias("label")
+    )
+    model = LogisticRegression(regParam=1 / count).fit(labelled)
+    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients.toArray(), strict=True))
+    # Rounding hides the noise that the order of floating-point sums leaves in the coefficients.
+    return rounded(1 / (1 + F.exp(-(model.intercept + sum(terms)))), 6)
 
 
 def forecast_error(scored: DataFrame, examples: DataFrame, cutoff: date) -> DataFrame:

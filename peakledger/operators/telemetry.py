@@ -25,6 +25,12 @@ def is_readable() -> Column:
     return F.isnotnull("devices")
 
 
+def unreadable_responses(payloads: DataFrame) -> DataFrame:
+    """The id and time of every unreadable response, to fetch again. The documents are skimmed, not converted."""
+    outline = parse_body("body", StructType.fromDDL("devices array<struct<device_id string>>"))
+    return payloads.where(outline["devices"].isNull()).select("response_id", "fetched_at")
+
+
 def device_documents(responses: DataFrame) -> DataFrame:
     """One row per document of the parsed responses, with its ``position`` there and its history still nested."""
     documents = responses.select("response_id", "fetched_at", F.posexplode("devices").alias("position", "document"))

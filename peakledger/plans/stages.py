@@ -7,8 +7,7 @@ from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from peakledger.operators import crm, linking, performance, reads, telemetry
 from peakledger.operators.baseline import HIGH_5_OF_10, BaselineRules
@@ -53,12 +52,12 @@ def _store_grid(tables: Tables, store: DatasetStore) -> None:
 
 
 def _store_telemetry(tables: Tables, store: DatasetStore) -> None:
-    """Store the flat rows, counting the unreadable responses in the same pass."""
-    tally = Observation()
-    responses = tables.responses.observe(tally, F.count_if(~telemetry.is_readable()).alias("unreadable"))
-    store.write(TELEMETRY, telemetry.flatten_responses(responses))
-    if unreadable := tally.get.get("unreadable"):
-        log.warning("Skipped %d unreadable responses of the thermostat service", unreadable)
+    def report_unreadable() -> None:
+        skipped = telemetry.unreadable_responses(tables.raw.read("device_payloads"))
+        if count := store.write_report("unreadable_responses", skipped).count():
+            log.warning("Skipped %d unreadable responses of the thermostat service", count)
+
+    together(store.spark, [lambda: store.write(TELEMETRY, tables.telemetry), report_unreadable])
 
 
 _CLEANINGS = {

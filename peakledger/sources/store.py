@@ -8,10 +8,8 @@ from pyspark.sql.types import StructType
 from peakledger.sources.files import SUCCESS_MARKER, MissingDataError, child, exists, overwriting
 from peakledger.sources.scratch import new_folder
 
-
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace ``path`` with the rows as CSV files with a header. Text keeps its white space."""
-    overwriting(rows).csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+# A header, quotes doubled as spreadsheets expect, and text with its white space.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 class DatasetStore:
@@ -57,4 +55,4 @@ class DatasetStore:
 
     def export_csv(self, name: str, rows: DataFrame) -> None:
         """Replace the CSV export at ``exports/<name>.csv``."""
-        write_csv(rows, child(self.folder, "exports", f"{name}.csv"))
+        overwriting(rows).csv(child(self.folder, "exports", f"{name}.csv"), **CSV_OPTIONS)
