@@ -1,6 +1,7 @@
 """Small helpers for building expressions."""
 
 import operator
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -19,6 +20,11 @@ def all_present(*values: ColumnOrName) -> Column:
     return reduce(operator.and_, (F.isnotnull(value) for value in values))
 
 
+def looked_up(key: ColumnOrName, table: Mapping[str, object]) -> Column:
+    """The key's value in a small, non-empty constant table, or null."""
+    return F.create_map(*(F.lit(item) for entry in table.items() for item in entry))[column(key)]
+
+
 def or_false(condition: ColumnOrName) -> Column:
     """The condition, with unknown read as false."""
     return F.coalesce(condition, F.lit(False))

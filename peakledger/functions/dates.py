@@ -33,8 +33,8 @@ def iso_date(text: ColumnOrName) -> Column:
 def portal_date(text: ColumnOrName) -> Column:
     """The date of trimmed ``yyyy-MM-dd`` or ``M/d/yyyy`` text, else null."""
     text = trimmed(text)
-    reordered = F.regexp_replace(text, _US_DATE, "$3-$1-$2")
-    return F.when(matches(text, _US_DATE), reordered.try_cast("date")).otherwise(iso_date(text))
+    year_first = F.regexp_replace(text, _US_DATE, "$3-$1-$2")
+    return F.when(matches(text, f"{_ISO_DATE}|{_US_DATE}"), year_first.try_cast("date"))
 
 
 def utc_date(text: ColumnOrName) -> Column:
@@ -70,7 +70,7 @@ def local_to_utc(local: ColumnOrName, zone: Column) -> Column:
 
 def minute_of_day(time: ColumnOrName) -> Column:
     """Whole minutes since midnight."""
-    return (column(time) - column(time).cast("date")).cast("interval minute").cast("int")
+    return F.hour(time) * 60 + F.minute(time)
 
 
 def slot_label(minute: ColumnOrName) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from peakledger.functions.columns import ColumnOrName, column
+from peakledger.functions.columns import ColumnOrName, column, looked_up
 
 # Every Unicode white-space character; the last one is U+3000. Spark's own trim removes only blanks.
 WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
@@ -36,19 +36,19 @@ def empty_to_null(text: ColumnOrName) -> Column:
 
 def missing_to_null(text: ColumnOrName) -> Column:
     """Null for any spelling of "no value", otherwise the text."""
-    return F.when(~column(text).isin(*MISSING_TOKENS), column(text))
+    # Over a dozen columns, isin would unroll into more generated code than the JVM is willing to compile.
+    return F.when(~F.array_contains(F.lit(list(MISSING_TOKENS)), column(text)), column(text))
 
 
 def yes_no(text: ColumnOrName) -> Column:
     """A boolean from its accepted spellings, else null. A cast would also accept "y" and "t"."""
-    word = F.lower(trimmed(text))
-    return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
+    return looked_up(F.lower(trimmed(text)), dict.fromkeys(TRUE_WORDS, True) | dict.fromkeys(FALSE_WORDS, False))
 
 
 def standard_status(text: ColumnOrName) -> Column:
     """An enrollment status in lower case, with synonyms resolved. Unknown statuses pass through."""
     word = F.lower(trimmed(text))
-    return F.coalesce(*(F.when(word == synonym, status) for synonym, status in STATUS_SYNONYMS.items()), word)
+    return F.coalesce(looked_up(word, STATUS_SYNONYMS), word)
 
 
 def dashed_serial(serial: ColumnOrName) -> Column:

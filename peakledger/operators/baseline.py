@@ -106,55 +106,60 @@ def _place(minute: Column) -> tuple[Column, Column]:
 
 
 def _day_profiles(history: DataFrame, events: DataFrame) -> DataFrame:
-    """Per meter and ordinary day: a map from block to its mean usage per slot and a bit per estimated slot."""
+    """Per meter and ordinary day, two maps by block: ``kwh`` per position, and a bit per ``estimated`` position."""
     block, position = _place(F.col("minute"))
     placed = on_ordinary_days(usable_history(history), events).withColumns({"block": block, "position": position})
     means = [F.avg(F.when(F.col("position") == index, F.col("usage_kwh"))) for index in range(_BLOCK_SLOTS)]
     blocks = placed.groupBy(*METER, "day", "block").agg(
         F.array(*means).alias("kwh"),
-        F.bit_or(F.when(is_estimated(), F.expr("shiftleft(1, position)")).otherwise(0)).alias("estimated"),
+        F.bit_or(F.when(is_estimated(), F.expr("shiftleft(1, position)"))).alias("estimated"),
     )
-    profile = F.map_from_entries(F.collect_list(F.struct("block", F.struct("kwh", "estimated"))))
-    return blocks.repartition(*METER).groupBy(*METER, "day").agg(profile.alias("profile"))
+
+    def by_block(name: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(F.isnotnull(name), F.struct("block", name)))).alias(name)
+
+    return blocks.repartition(*METER).groupBy(*METER, "day").agg(by_block("kwh"), by_block("estimated"))
+
+
+def _slot_kwh(day: Column, slot: Column) -> Column:
+    """The usage that a day's profile holds for a slot, or null."""
+    return F.get(day["kwh"][slot["block"]], slot["position"])
 
 
 def _meter_years(profiles: DataFrame, rules: BaselineRules) -> DataFrame:
     """Per meter and year: the ``days`` that the events of that year can look back on, latest first."""
     served_years = F.sequence(F.year(F.date_add("day", 1)), F.year(F.date_add("day", rules.search_days)))
-    latest_first = F.array_sort(F.collect_list(F.struct("day", "profile")), lambda a, b: F.datediff(b["day"], a["day"]))
+    days = F.collect_list(F.struct("day", "kwh", "estimated"))
+    latest_first = F.array_sort(days, lambda one, other: F.datediff(other["day"], one["day"]))
     return profiles.withColumn("year", F.explode(served_years)).groupBy(*METER, "year").agg(latest_first.alias("days"))
 
 
 def _lookback(rules: BaselineRules) -> Column:
-    """The latest complete ``days`` before ``event_date``, highest usage first, each narrowed to the ``slots``."""
+    """The latest of ``days`` before ``event_date`` that cover the ``event_phase``, highest usage first."""
 
-    def kwh(day: Column, slot: Column) -> Column:
-        return F.get(day["profile"][slot["block"]]["kwh"], slot["position"])
+    def is_in_reach(day: Column) -> Column:
+        return F.datediff("event_date", day["day"]).between(1, rules.search_days)
 
-    def was_estimated(day: Column, slot: Column) -> Column:
-        return F.bit_get(day["profile"][slot["block"]]["estimated"], slot["position"]) == 1
+    def with_total(day: Column) -> Column:
+        """The total is null as soon as one of the event's slots has no value."""
+        total = F.aggregate("event_phase", F.lit(0.0), lambda kwh, slot: kwh + _slot_kwh(day, slot))
+        return F.struct(day.alias("profile"), total.alias("total"))
 
-    def event_kwh(day: Column) -> Column:
-        """Null as soon as one of the event's slots has no value."""
-        return F.aggregate("event_phase", F.lit(0.0), lambda total, slot: total + kwh(day, slot))
-
-    def qualifies(day: Column) -> Column:
-        return F.datediff("event_date", day["day"]).between(1, rules.search_days) & event_kwh(day).isNotNull()
-
-    def narrowed(day: Column, total: Column) -> Column:
+    def described(candidate: Column) -> Column:
+        day, total = candidate["profile"], candidate["total"]
+        marks = day["estimated"]
+        is_marked = F.exists("slots", lambda slot: F.bit_get(marks[slot["block"]], slot["position"]) == 1)
         return F.struct(
-            rounded(total, 6).alias("ranking_kwh"),
+            F.struct(rounded(total, 6), day["day"]).alias("rank"),
             day["day"].alias("lookback_date"),
             total.alias("event_kwh"),
-            or_false(F.exists("slots", lambda slot: was_estimated(day, slot))).alias("has_estimated"),
-            F.transform("slots", lambda slot: kwh(day, slot)).alias("kwh"),
+            or_false((F.size(marks) > 0) & is_marked).alias("has_estimated"),
+            day["kwh"].alias("kwh"),
         )
 
-    def ranked(days: Column) -> Column:
-        return F.sort_array(F.zip_with(days, F.transform(days, event_kwh), narrowed), asc=False)
-
-    latest = F.slice(F.filter(F.coalesce("days", F.array()), qualifies), 1, rules.lookback_days)
-    return F.transform(F.array(latest), ranked)[0]
+    candidates = F.transform(F.filter(F.coalesce("days", F.array()), is_in_reach), with_total)
+    latest = F.slice(F.filter(candidates, lambda candidate: candidate["total"].isNotNull()), 1, rules.lookback_days)
+    return F.array_sort(F.transform(latest, described), lambda a, b: F.when(a["rank"] > b["rank"], -1).otherwise(1))
 
 
 def match_history(
@@ -198,8 +203,8 @@ def lookback_days(meter_events: DataFrame, rules: BaselineRules = HIGH_5_OF_10)
 
 def slot_baseline(meter_events: DataFrame, rules: BaselineRules = HIGH_5_OF_10, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per meter event and slot: mean usage over the selected days, beside actual usage and the columns ``carry``."""
-    slots = meter_events.select("*", F.posexplode("slots").alias("index", "observed"))
-    values = [F.get(F.get("lookback", rank)["kwh"], "index") for rank in range(rules.baseline_days)]
+    slots = meter_events.withColumn("observed", F.explode("slots"))
+    values = [_slot_kwh(F.get("lookback", rank), F.col("observed")) for rank in range(rules.baseline_days)]
     days_used = sum(value.isNotNull().cast("bigint") for value in values)
     return slots.select(
         *METER_EVENT,

@@ -62,8 +62,8 @@ def check_constraints(tables: Mapping[str, DataFrame], rules: Mapping[str, Table
 
         for column, parent in table_rules.foreign_keys.items():
             known = tables[parent].select(F.col(rules[parent].primary_key).alias(column))
-            orphans = table.where(F.isnotnull(column)).select(column).join(known, column, "left_anti")
-            results.append(_violations(orphans, name, {(column, "foreign_key"): F.count("*")}))
+            orphans = table.where(F.isnotnull(column)).groupBy(column).count().join(known, column, "left_anti")
+            results.append(_violations(orphans, name, {(column, "foreign_key"): F.sum("count")}))
     return stacked(results)
 
 

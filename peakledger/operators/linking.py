@@ -180,14 +180,13 @@ def event_master(master: DataFrame, reads: DataFrame) -> DataFrame:
     """
     first = ["signup_date", "device_serial"]
     order = first + [name for name in MASTER_COLUMNS if name not in ("customer_id", *first)]
-    latest = last_per_key(master, ["customer_id"], order, F.count("customer_id").alias("matched_signups"))
+    latest = last_per_key(master.where(F.isnotnull("customer_id")), ["customer_id"], order)
     metered = (
         reads.where(all_present(*ACCOUNT_EVENT))
         .groupBy(F.col(ACCOUNT).alias(LINK_ACCOUNT), "event_id")
         .agg(F.count("*").alias("interval_rows"))
     )
-    rows = skew_join(latest.where(F.col("matched_signups") > 0), metered, [LINK_ACCOUNT], "inner")
-    return rows.select(*MASTER_COLUMNS, "event_id", "interval_rows")
+    return skew_join(latest, metered, [LINK_ACCOUNT], "inner").select(*MASTER_COLUMNS, "event_id", "interval_rows")
 
 
 def match_rates(master: DataFrame) -> DataFrame:

@@ -148,8 +148,10 @@ def tie_out(
         or_zero(exact_sum(F.when(is_valid & is_on_a_side, kwh))).alias("side_kwh"),
         or_zero(exact_sum(F.when(is_valid & ~is_on_a_side, kwh))).alias("other_kwh"),
     )
-    payable = _payees(customers, enrollments).select(*_PAYEE_KEY).distinct().withColumn("has_payee", F.lit(True))
-    priced = accounts.withColumn("account_key", zero_stripped(ACCOUNT)).join(_tariffs(events, programs), "event_id", "left")
+    members = enrollments.select("customer_id", "program_id").distinct().join(billing_keys(customers), "customer_id")
+    payable = members.select(*_PAYEE_KEY, F.lit(True).alias("has_payee")).distinct()
+    keyed = accounts.withColumn("account_key", zero_stripped(ACCOUNT))
+    priced = keyed.join(_tariffs(events, programs), "event_id", "left")
     arrived = raw_reads.groupBy("event_id").agg(F.count("*").alias("raw_rows"))
 
     is_settled = or_false("has_payee") & _has_both_sides()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peakledger.operators import identity, linking, notes, signups
 from peakledger.plans.tables import Inputs, open_tables
+from peakledger.sources.scratch import materialize
 
 
 def link_customers(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
@@ -45,7 +46,8 @@ def link_losses(spark: SparkSession, inputs: Inputs, store_dir: str | None = Non
 def funnel_stage_counts(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """How many linked sign-ups, and rows of the event master, stand at each funnel stage."""
     tables = open_tables(spark, inputs, store_dir)
-    return linking.stage_counts(tables.signup_master, tables.event_master)
+    master = materialize(tables.signup_master, "signup-master")
+    return linking.stage_counts(master, linking.event_master(master, tables.reads))
 
 
 def status_conflicts(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ return what they stored as read back from there.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peakledger.functions.columns import looked_up
 from peakledger.operators import audits, checks
 from peakledger.operators.baseline import HIGH_5_OF_10, BaselineRules
 from peakledger.operators.grid import GRID_COLUMNS
@@ -54,12 +55,16 @@ def refreshed_tables(spark: SparkSession, inputs: Inputs, store_dir: str | None,
 def refresh_all_stages(
     spark: SparkSession, inputs: Inputs, store_dir: str | None = None, rules: BaselineRules = HIGH_5_OF_10
 ) -> DataFrame:
-    """Rebuild all eleven datasets through cleaning, linking and baselines, and list them with their row counts."""
+    """Rebuild all eleven datasets through cleaning, linking and baselines, and list them with their row counts.
+
+    Each stage's elapsed time is logged and stored as the report ``stage_times``.
+    """
     store = DatasetStore(spark, store_dir)
-    stages.refresh(open_inputs(spark, inputs), store, rules=rules)
+    seconds = stages.refresh(open_inputs(spark, inputs), store, rules=rules)
+    times = spark.range(0, 1, 1, 1).withColumns({stage: F.lit(elapsed) for stage, elapsed in seconds.items()})
+    store.write_report("stage_times", times.unpivot([], list(seconds), "stage", "seconds"))
     counts = row_counts({name: store.read(name) for name in ALL_DATASETS}, "dataset")
-    stage = F.create_map(*(F.lit(text) for pair in stages.STAGE_OF.items() for text in pair))[F.col("dataset")]
-    return counts.select("dataset", stage.alias("stage"), "row_count")
+    return counts.select("dataset", looked_up("dataset", stages.STAGE_OF).alias("stage"), "row_count")
 
 
 def clean_all_sources(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,9 @@ from peakledger.sources.schemas import METER_FILE_SCHEMA
 
 Reader = DataFrameReader | DataStreamReader
 
+METER_FILES = "interval_event_*.csv"
+RESPONSE_FILES = "*.json"
+
 
 def read_csv(reader: Reader, path: str, schema: str, multi_line: bool = False) -> DataFrame:
     """CSV files with a header, which must name the schema's columns in order. Unreadable values are null.
@@ -21,22 +24,22 @@ def read_csv(reader: Reader, path: str, schema: str, multi_line: bool = False) -
     return reader.schema(schema).csv(path, header=True, enforceSchema=False, escape='"', multiLine=multi_line)
 
 
-def read_meter_files(reader: Reader, pattern: str) -> DataFrame:
+def read_meter_files(reader: Reader, folder: str) -> DataFrame:
     """Event files, with each row tagged by its file's base name and the UTC time at which the file landed."""
-    rows = read_csv(reader, pattern, METER_FILE_SCHEMA)
+    rows = read_csv(reader.option("pathGlobFilter", METER_FILES), folder, METER_FILE_SCHEMA)
     return rows.withColumns({"source_file": _path_part(-1), "received_at": _landed_at()})
 
 
-def read_device_responses(reader: Reader, pattern: str) -> DataFrame:
+def read_device_responses(reader: Reader, folder: str) -> DataFrame:
     """One row per saved bulk response. Bodies stay text, so that broken ones can be counted and set aside."""
-    return reader.text(pattern, wholetext=True).select(
+    return _read_responses(reader, folder).select(
         F.xxhash64(_path_part(-1)).alias("response_id"), _landed_at().alias("fetched_at"), F.col("value").alias("body")
     )
 
 
-def read_grid_responses(reader: Reader, pattern: str) -> DataFrame:
+def read_grid_responses(reader: Reader, folder: str) -> DataFrame:
     """One row per saved grid-data response. The folder that holds a file names its market."""
-    return reader.text(pattern, wholetext=True).select(
+    return _read_responses(reader, folder).select(
         F.xxhash64(_path_part(-2), _path_part(-1)).alias("response_id"),
         _path_part(-2).alias("iso_market"),
         _landed_at().alias("fetched_at"),
@@ -44,6 +47,10 @@ def read_grid_responses(reader: Reader, pattern: str) -> DataFrame:
     )
 
 
+def _read_responses(reader: Reader, folder: str) -> DataFrame:
+    return reader.text(folder, wholetext=True, pathGlobFilter=RESPONSE_FILES, recursiveFileLookup=True)
+
+
 def _path_part(position: int) -> Column:
     """One decoded segment of the file's URI, in which a plus sign stands for itself."""
     segment = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(position))

@@ -13,24 +13,25 @@ from peakledger.sources.schemas import CRM_TABLES, RAW_SCHEMAS
 
 
 class Landing(NamedTuple):
-    """Where a source's own files lie below the input folder, and how they are read."""
+    """How a source's own files are read, their path below the input folder, and their pattern below that path."""
 
-    pattern: str
     read: Callable[[landed.Reader, str], DataFrame]
+    path: str
+    pattern: str | None = None
 
 
 def _csv(name: str, multi_line: bool = False) -> Landing:
-    return Landing(f"{name}.csv", partial(landed.read_csv, schema=RAW_SCHEMAS[name], multi_line=multi_line))
+    return Landing(partial(landed.read_csv, schema=RAW_SCHEMAS[name], multi_line=multi_line), f"{name}.csv")
 
 
 LANDINGS = {
     "portal_signups": _csv("portal_signups"),
     **{name: _csv(name, multi_line=True) for name in CRM_TABLES},
-    "device_payloads": Landing("device_payloads/*.json", landed.read_device_responses),
-    "meter_reads": Landing("meter_reads/interval_event_*.csv", landed.read_meter_files),
+    "device_payloads": Landing(landed.read_device_responses, "device_payloads", landed.RESPONSE_FILES),
+    "meter_reads": Landing(landed.read_meter_files, "meter_reads", landed.METER_FILES),
     "meter_history": _csv("meter_history"),
     "grid_demand": _csv("grid_demand"),
-    "grid_payloads": Landing("grid_payloads/*/*.json", landed.read_grid_responses),
+    "grid_payloads": Landing(landed.read_grid_responses, "grid_payloads", f"*/{landed.RESPONSE_FILES}"),
 }
 
 
@@ -49,7 +50,7 @@ class RawSources:
 
     def has(self, name: str) -> bool:
         """Whether the source is there in any form."""
-        return self._in_database(name) or exists(self.spark, self._export(name)) or exists(self.spark, self._landed(name))
+        return name in self._opened or self._in_database(name) or self._is_exported(name) or self._has_landed(name)
 
     def require(self, names: Iterable[str]) -> None:
         """Fail with the names of all sources that are absent."""
@@ -59,29 +60,33 @@ class RawSources:
     def read(self, name: str) -> DataFrame:
         """The source with its declared schema."""
         if name not in self._opened:
-            rows = self.crm.read(self.spark, name) if self._in_database(name) else self._open(self.spark.read, name)
+            if self._in_database(name):
+                rows = self.crm.read(self.spark, name)
+            else:
+                rows = self._open(self.spark.read, name, f"{name}.parquet")
             self._opened.setdefault(name, rows)
         return self._opened[name]
 
     def stream(self, name: str, max_batch_bytes: int) -> DataFrame:
         """The source's present and future files as a stream, in batches of about ``max_batch_bytes``."""
-        reader = self.spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
         # By default Spark skips a file whose time stamp is a week older than the newest, as a copied file's may be.
-        return self._open(reader.option("maxFileAge", "36500d"), name)
-
-    def _open(self, reader: landed.Reader, name: str) -> DataFrame:
-        if exists(self.spark, self._export(name)):
-            return reader.schema(RAW_SCHEMAS[name]).parquet(self._export(name))
-        if exists(self.spark, self._landed(name)):
-            return LANDINGS[name].read(reader, self._landed(name))
+        reader = self.spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
+        # The export may be a single file, which a stream accepts only in the form of a glob.
+        return self._open(reader, name, f"{name}.{{parquet}}")
+
+    def _open(self, reader: landed.Reader, name: str, export: str) -> DataFrame:
+        if self._is_exported(name):
+            return reader.schema(RAW_SCHEMAS[name]).parquet(child(self.folder, export))
+        if self._has_landed(name):
+            return LANDINGS[name].read(reader, child(self.folder, LANDINGS[name].path))
         raise MissingDataError("sources", [name], self.folder)
 
     def _in_database(self, name: str) -> bool:
         return self.crm is not None and name in CRM_TABLES
 
-    def _export(self, name: str) -> str:
-        """The export as a glob, because a stream accepts a single file only in that form."""
-        return child(self.folder, f"{name}.{{parquet}}")
+    def _is_exported(self, name: str) -> bool:
+        return exists(self.spark, child(self.folder, f"{name}.parquet"))
 
-    def _landed(self, name: str) -> str:
-        return child(self.folder, LANDINGS[name].pattern)
+    def _has_landed(self, name: str) -> bool:
+        _, path, pattern = LANDINGS[name]
+        return exists(self.spark, child(self.folder, path, pattern) if pattern else child(self.folder, path))

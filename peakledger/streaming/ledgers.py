@@ -18,7 +18,9 @@ from peakledger.sources.scratch import cached
 from peakledger.sources.store import DatasetStore
 from peakledger.sources.versioned import AppendTable, MergeTable
 
-EVENT_BUCKETS = 1024
+# Events are numbered as they are called, so the files of neighbouring ones arrive together and share a partition.
+EVENTS_PER_PARTITION = 4
+EVENT_PARTITIONS = 1024
 
 _METER_SLOT = "utility_account_id string, meter_id string, event_id bigint, local_ts timestamp_ntz"
 _REJECTED_READ = f"{RAW_SCHEMAS['meter_reads']}, local_ts timestamp_ntz, reason string"
@@ -33,7 +35,7 @@ def _by_month(time: str) -> Column:
 
 
 def _by_event() -> Column:
-    return F.pmod("event_id", F.lit(EVENT_BUCKETS))
+    return F.pmod(F.floor(F.col("event_id") / EVENTS_PER_PARTITION), F.lit(EVENT_PARTITIONS))
 
 
 def _accepted(screened: DataFrame) -> DataFrame:
@@ -157,9 +159,9 @@ class LatestReads:
 
     def apply(self, raw_reads: DataFrame, version: int | None = None) -> None:
         """Insert new reads and replace corrected ones."""
-        with cached(screen_reads(raw_reads)) as screened:
-            self.quarantine.merge(_rejected(screened), lambda rows: rows.distinct(), version)
-            self.reads.merge(merges.read_versions(_accepted(screened)), merges.latest_reads, version)
+        screened = screen_reads(raw_reads)
+        self.quarantine.merge(_rejected(screened), lambda rows: rows.distinct(), version)
+        self.reads.merge(merges.read_versions(_accepted(screened)), merges.latest_reads, version)
 
     def read(self) -> DataFrame:
         """The stored reads."""
@@ -179,8 +181,8 @@ class DeviceRuntime:
 
     def apply(self, payloads: DataFrame, version: int | None = None) -> None:
         """Insert new days and replace those that were fetched again."""
-        with cached(merges.runtime_versions(parse_responses(payloads))) as days:
-            self.days.merge(days, merges.latest_runtimes, version)
+        with cached(parse_responses(payloads).drop("body")) as responses:
+            self.days.merge(merges.runtime_versions(responses), merges.latest_runtimes, version)
 
     def read(self) -> DataFrame:
         """The stored days."""

@@ -19,36 +19,50 @@ ADJUSTMENT_SCHEMA = """
     event_id bigint, utility_account_id string, enrollment_id bigint, customer_id string, change_type string,
     previous_revenue_usd double, revenue_usd double, adjustment_usd double
 """
+FILE_SCHEMA = "source_file string, received_at timestamp_ntz"
+FILE_KEY = ("source_file", "received_at")
 
 
 class StatementLedger:
-    """Every version of the statement, and for each version but the first its adjustments against the one before.
+    """Every version of the statement, its adjustments against the version before, and the meter files it covers.
 
     Adjustments are derived from two finished versions and carry the later one's number. However often a run is
-    repeated or wherever it stops, each is therefore issued exactly once.
+    repeated or wherever it stops, each is therefore issued exactly once. ``settle`` turns raw reads into a
+    statement.
     """
 
-    def __init__(self, store: DatasetStore):
+    def __init__(self, store: DatasetStore, settle: Callable[[DataFrame], DataFrame]):
+        self.settle = settle
         self.statement = MergeTable(store.spark, store.path("statement"), STATEMENT_SCHEMA)
         self.adjustments = AppendTable(store.spark, store.path("adjustments"), ADJUSTMENT_SCHEMA)
+        self.settled_files = AppendTable(store.spark, store.path("settled_files"), FILE_SCHEMA)
 
     def is_issued(self) -> bool:
         """Whether there is a statement."""
         return bool(self.statement.versions())
 
-    def issue(self, statement: DataFrame) -> None:
-        """Store the first statement."""
-        self.statement.commit(statement, version=0)
+    def issue(self, raw_reads: DataFrame) -> None:
+        """Store the first statement, from these reads."""
+        self.statement.commit(self.settle(raw_reads), version=0)
+        self.settled_files.commit(raw_reads.select(*FILE_KEY).distinct(), version=0)
 
-    def revise(self, raw_reads: DataFrame, late_reads: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> None:
-        """Settle the accounts of ``late_reads`` again from all their ``raw_reads``, and issue the differences."""
-        accounts = late_reads.select(ACCOUNT).distinct()
-        untouched = skew_join(self.statement.read(), accounts, [ACCOUNT], "left_anti")
-        self.statement.commit(untouched.unionByName(settle(skew_join(raw_reads, accounts, [ACCOUNT], "left_semi"))))
+    def revise(self, raw_reads: DataFrame) -> None:
+        """Bring the statement up to date with all reads so far, and issue the differences.
+
+        Cleaning and settlement never look across accounts, so only the accounts in new files are settled again.
+        """
+        arrived = raw_reads.select(ACCOUNT, *FILE_KEY).distinct()
+        late = skew_join(arrived, self.settled_files.read(), FILE_KEY, "left_anti")
+        if late.isEmpty():
+            return
+        accounts = late.select(ACCOUNT).distinct()
+        kept = skew_join(self.statement.read(), accounts, [ACCOUNT], "left_anti")
+        self.statement.commit(kept.unionByName(self.settle(skew_join(raw_reads, accounts, [ACCOUNT], "left_semi"))))
+        self._issue_adjustments()
+        self.settled_files.commit(late.select(*FILE_KEY).distinct())
+
+    def _issue_adjustments(self) -> None:
+        """Compare each version with the one before, including any that an earlier run did not get to."""
         for version in sorted(self.statement.versions() - self.adjustments.versions() - {0}):
             changes = statement_changes(self.statement.written_by(version - 1), self.statement.written_by(version))
             self.adjustments.commit(changes, version)
-
-    def read_adjustments(self) -> DataFrame:
-        """All adjustments issued so far."""
-        return self.adjustments.read()

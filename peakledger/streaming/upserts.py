@@ -63,13 +63,12 @@ def resettle_late_files(
 ) -> DataFrame:
     """Bring the stored settlement statement up to date with late meter files, and return all its adjustments.
 
-    If there is no statement yet, it is first issued from the files that landed before ``first_issue``. Cleaning
-    and settlement never look across accounts, so only accounts with late reads are settled again.
+    If there is no statement yet, it is first issued from the files that landed before ``first_issue``.
     """
-    tables, ledger = Tables(open_inputs(spark, inputs)), StatementLedger(DatasetStore(spark, store_dir))
+    tables = Tables(open_inputs(spark, inputs))
+    ledger = StatementLedger(DatasetStore(spark, store_dir), lambda reads: tables.settle(usable_reads(reads)))
     raw_reads = tables.raw.read("meter_reads")
-    is_late = F.col("received_at") >= _moment(first_issue)
     if not ledger.is_issued():
-        ledger.issue(tables.settle(usable_reads(raw_reads.where(~is_late))))
-    ledger.revise(raw_reads, raw_reads.where(is_late), lambda reads: tables.settle(usable_reads(reads)))
-    return ledger.read_adjustments()
+        ledger.issue(raw_reads.where(F.col("received_at") < _moment(first_issue)))
+    ledger.revise(raw_reads)
+    return ledger.adjustments.read()

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from peakledger.plans.refresh import refresh_all_stages
 from peakledger.session import build_session, local_settings
 from tests.support import write_tables
 from tests.untidy import untidy_tables
@@ -24,6 +25,20 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_dir) -> str:
+    """An input folder of realistic tables, for about a thousand homes."""
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sample_store(spark, sample_dir, tmp_path_factory) -> str:
+    """The stored datasets of the sample tables."""
+    folder = str(tmp_path_factory.mktemp("store"))
+    refresh_all_stages(spark, sample_dir, folder)
+    return folder
+
+
 @pytest.fixture(scope="session")
 def untidy_dir(tmp_path_factory) -> str:
     """An input folder of small tables in which every kind of defect is common."""
@@ -41,7 +56,7 @@ def settings(spark):
             spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:

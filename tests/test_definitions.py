@@ -1,27 +1,38 @@
 """Every job that has a plain SQL definition returns exactly what that definition gives."""
 
+import pyarrow as pa
 import pytest
 
 from peakledger.definitions import defined_results, definition
 from peakledger.jobs import JOBS
+from peakledger.plans import refresh
+from peakledger.streaming import streams, upserts
 from tests.support import assert_same_table, defined
 
 DEFINED_JOBS = [name for name in JOBS if name in defined_results()]
+WRITING_MODULES = (refresh.__name__, streams.__name__, upserts.__name__)
+READERS_AMONG_THEM = ("check_outputs", "publish_staging_tables")
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_on_sample_tables(spark, data_dir, name):
-    folder = str(data_dir / "sf0.01")
-    expected = defined(folder, name)
+def test_job_with_a_store_on_sample_tables(spark, sample_dir, sample_store, tmp_path, name):
+    writes = JOBS[name].__module__ in WRITING_MODULES and name not in READERS_AMONG_THEM
+    expected = defined(sample_dir, name)
     assert expected.num_rows > 0
-    assert_same_table(JOBS[name](spark, folder).toArrow(), expected)
+    assert_same_table(JOBS[name](spark, sample_dir, str(tmp_path) if writes else sample_store).toArrow(), expected)
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_on_untidy_tables(spark, untidy_dir, name):
+def test_job_without_a_store_on_untidy_tables(spark, untidy_dir, name):
     assert_same_table(JOBS[name](spark, untidy_dir).toArrow(), defined(untidy_dir, name))
 
 
+@pytest.mark.parametrize("other", [[1.0, 2.000001], [1.0, None], [1.0, 1.0], [1.0], [1, 2]])
+def test_the_comparison_notices_differences(other):
+    with pytest.raises(AssertionError):
+        assert_same_table(pa.table({"kwh": [2.0, 1.0]}), pa.table({"kwh": other}))
+
+
 def test_unknown_definition_is_an_error():
     with pytest.raises(KeyError, match="no_such_result"):
         definition("no_such_result")
