@@ -23,6 +23,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--inputs", required=True, help="folder of the raw sources")
     common.add_argument("--store", help="folder of the stored datasets")
     common.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    common.add_argument("--order-by", nargs="+", default=[], metavar="COLUMN", help="sort by NAME or by NAME:desc")
     output = common.add_mutually_exclusive_group()
     output.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print (default 50)")
     output.add_argument("--csv", metavar="PATH", help="save the whole result to a new CSV folder instead")
@@ -66,6 +67,9 @@ def _job_options(arguments: argparse.Namespace) -> dict[str, object]:
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.order_by:
+        names = [key.removesuffix(":desc") for key in arguments.order_by]
+        result = result.orderBy(names, ascending=[not key.endswith(":desc") for key in arguments.order_by])
     if arguments.csv:
         result.write.csv(arguments.csv, **CSV_OPTIONS)
     elif arguments.parquet:

@@ -1,7 +1,7 @@
 """Small helpers for building expressions."""
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -20,6 +20,11 @@ def all_present(*values: ColumnOrName) -> Column:
     return reduce(operator.and_, (F.isnotnull(value) for value in values))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with an expensive value evaluated once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def looked_up(key: ColumnOrName, table: Mapping[str, object]) -> Column:
     """The key's value in a small, non-empty constant table, or null."""
     return F.create_map(*(F.lit(item) for entry in table.items() for item in entry))[column(key)]

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
-from peakledger.functions.columns import ColumnOrName
+from peakledger.functions.columns import ColumnOrName, computed_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "problem"}
 
@@ -24,7 +24,7 @@ def parse_body(body: ColumnOrName, schema: StructType) -> Column:
             F.try_parse_json(envelope).isNotNull(), _parse_by_level(body, schema)
         )
 
-    return F.transform(F.array(F.from_json(envelope, envelope_type, _STRICT)), checked)[0]
+    return computed_once(F.from_json(envelope, envelope_type, _STRICT), checked)
 
 
 def _parse_by_level(text: ColumnOrName, schema: StructType) -> Column:
@@ -41,7 +41,7 @@ def _parse_by_level(text: ColumnOrName, schema: StructType) -> Column:
     def rebuild(row: Column) -> Column:
         return F.struct(*(deepen(row[field.name], field.dataType).alias(field.name) for field in schema))
 
-    return F.transform(F.array(F.from_json(text, shallow, _STRICT)), rebuild)[0]
+    return computed_once(F.from_json(text, shallow, _STRICT), rebuild)
 
 
 def _objects_as_text(declared: DataType) -> DataType:

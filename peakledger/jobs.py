@@ -5,10 +5,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from peakledger.plans import baselines, dashboard, devices, dispatch, enrollment, insights, links, payments, quality, refresh
+from peakledger.plans import (
+    baselines,
+    dashboard,
+    devices,
+    dispatch,
+    enrollment,
+    insights,
+    links,
+    payments,
+    quality,
+    refresh,
+)
 from peakledger.streaming import streams, upserts
 
-JOB_MODULES = (refresh, links, baselines, payments, dispatch, enrollment, devices, quality, dashboard, insights, streams, upserts)
+REPORT_MODULES = (links, baselines, payments, dispatch, enrollment, devices, quality)
+JOB_MODULES = (refresh, *REPORT_MODULES, dashboard, insights, streams, upserts)
 
 
 def _is_job(member: object) -> bool:

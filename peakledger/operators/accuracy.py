@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from peakledger.functions.columns import all_present
 from peakledger.functions.numbers import exact_mean, rounded
 from peakledger.metering import ACCOUNT_EVENT, METER, SLOT_MINUTES
-from peakledger.operators.baseline import HIGH_5_OF_10, BaselineRules, usable_history
+from peakledger.operators.baseline import HIGH_5_OF_10, BaselineRules
 from peakledger.operators.crm import on_ordinary_days
+from peakledger.operators.profiles import usable_history
 
 # The hour at which the backtest's imagined events begin.
 BACKTEST_HOUR = 14

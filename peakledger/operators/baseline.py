@@ -3,12 +3,12 @@
 The method is "high 5 of 10": of the ten latest complete days without an event, the five with the highest usage
 in the event's hours are averaged slot by slot.
 
-The history is by far the largest table, so it is read once and folded to a row per two hours before it is
-shuffled. It meets the event reads in one join on account and meter, and every later step up to
-:func:`peakledger.operators.performance.meter_performance` stays in that partitioning. A landlord's rows spread over
-its meters, and every collected list is bounded by the clock or the calendar, however often a read is repeated.
+The history is read once and meets the event reads in one join on account and meter. Every later step up to
+:func:`peakledger.operators.performance.meter_performance` stays in that partitioning, in which a landlord's rows
+are spread over its meters.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,19 +16,16 @@ from pyspark.sql import functions as F
 
 from peakledger.functions.columns import all_present, or_false, or_zero
 from peakledger.functions.dates import minute_of_day, minutes, slot_label, slot_minute
-from peakledger.functions.numbers import denoised, is_valid_usage, rounded
-from peakledger.metering import METER, METER_EVENT, SLOT_MINUTES
+from peakledger.functions.numbers import denoised, rounded
+from peakledger.metering import ACCOUNT, METER, METER_EVENT, SLOT_MINUTES
+from peakledger.operators import profiles
 from peakledger.operators.crm import on_ordinary_days
-from peakledger.operators.reads import is_estimated
 
 MORNING, EVENT = "morning", "event"
 
 # Points that each weakness takes off a baseline's score of 100.
 QUALITY_PENALTIES = {"insufficient_baseline_days": 35, "high_variance_baseline": 30, "estimated_reads_in_baseline": 20}
 
-# Quarter hours that share one row while the history is shuffled.
-_BLOCK_SLOTS = 8
-
 
 @dataclass(frozen=True)
 class BaselineRules:
@@ -92,48 +89,6 @@ def event_slots(reads: DataFrame, rules: BaselineRules = HIGH_5_OF_10) -> DataFr
     )
 
 
-def usable_history(history: DataFrame) -> DataFrame:
-    """History rows with a meter, a time and valid usage, with the time split into ``day`` and ``minute``."""
-    time = F.col("interval_start_local")
-    usable = history.where(all_present(*METER, time) & is_valid_usage("usage_kwh"))
-    return usable.withColumns({"day": time.cast("date"), "minute": minute_of_day(time)})
-
-
-def _place(minute: Column) -> tuple[Column, Column]:
-    """Where a minute of the day is kept: the first minute of its block, and its position in the block."""
-    position = (minute / SLOT_MINUTES).cast("int") % _BLOCK_SLOTS
-    return minute - position * SLOT_MINUTES, position
-
-
-def _day_profiles(history: DataFrame, events: DataFrame) -> DataFrame:
-    """Per meter and ordinary day, two maps by block: ``kwh`` per position, and a bit per ``estimated`` position."""
-    block, position = _place(F.col("minute"))
-    placed = on_ordinary_days(usable_history(history), events).withColumns({"block": block, "position": position})
-    means = [F.avg(F.when(F.col("position") == index, F.col("usage_kwh"))) for index in range(_BLOCK_SLOTS)]
-    blocks = placed.groupBy(*METER, "day", "block").agg(
-        F.array(*means).alias("kwh"),
-        F.bit_or(F.when(is_estimated(), F.expr("shiftleft(1, position)"))).alias("estimated"),
-    )
-
-    def by_block(name: str) -> Column:
-        return F.map_from_entries(F.collect_list(F.when(F.isnotnull(name), F.struct("block", name)))).alias(name)
-
-    return blocks.repartition(*METER).groupBy(*METER, "day").agg(by_block("kwh"), by_block("estimated"))
-
-
-def _slot_kwh(day: Column, slot: Column) -> Column:
-    """The usage that a day's profile holds for a slot, or null."""
-    return F.get(day["kwh"][slot["block"]], slot["position"])
-
-
-def _meter_years(profiles: DataFrame, rules: BaselineRules) -> DataFrame:
-    """Per meter and year: the ``days`` that the events of that year can look back on, latest first."""
-    served_years = F.sequence(F.year(F.date_add("day", 1)), F.year(F.date_add("day", rules.search_days)))
-    days = F.collect_list(F.struct("day", "kwh", "estimated"))
-    latest_first = F.array_sort(days, lambda one, other: F.datediff(other["day"], one["day"]))
-    return profiles.withColumn("year", F.explode(served_years)).groupBy(*METER, "year").agg(latest_first.alias("days"))
-
-
 def _lookback(rules: BaselineRules) -> Column:
     """The latest of ``days`` before ``event_date`` that cover the ``event_phase``, highest usage first."""
 
@@ -142,18 +97,16 @@ def _lookback(rules: BaselineRules) -> Column:
 
     def with_total(day: Column) -> Column:
         """The total is null as soon as one of the event's slots has no value."""
-        total = F.aggregate("event_phase", F.lit(0.0), lambda kwh, slot: kwh + _slot_kwh(day, slot))
+        total = F.aggregate("event_phase", F.lit(0.0), lambda kwh, slot: kwh + profiles.kwh_at(day, slot))
         return F.struct(day.alias("profile"), total.alias("total"))
 
     def described(candidate: Column) -> Column:
         day, total = candidate["profile"], candidate["total"]
-        marks = day["estimated"]
-        is_marked = F.exists("slots", lambda slot: F.bit_get(marks[slot["block"]], slot["position"]) == 1)
         return F.struct(
             F.struct(rounded(total, 6), day["day"]).alias("rank"),
             day["day"].alias("lookback_date"),
             total.alias("event_kwh"),
-            or_false((F.size(marks) > 0) & is_marked).alias("has_estimated"),
+            profiles.any_estimated(day, F.col("slots")).alias("has_estimated"),
             day["kwh"].alias("kwh"),
         )
 
@@ -169,18 +122,18 @@ def match_history(
 
     This is the input of the functions below. A meter without usable history has an empty lookback.
     """
-    block, position = _place(slot_minute("slot"))
-    slot = F.struct("phase", "slot", "actual_kwh", block.alias("block"), position.alias("position"))
+    slot = F.struct("phase", "slot", "actual_kwh", *profiles.place_of(slot_minute("slot")))
     meter_events = (
         slots.groupBy(*METER_EVENT, "event_date")
         .agg(F.sort_array(F.collect_list(slot)).alias("slots"))
         .withColumn("event_phase", F.filter("slots", lambda observed: observed["phase"] == EVENT))
     )
-    years = _meter_years(_day_profiles(history, events), rules).toDF("account", "meter", "year", "days")
+    days = profiles.day_profiles(on_ordinary_days(profiles.usable_history(history), events))
+    years = profiles.profiles_by_year(days, rules.search_days).toDF("account", "meter", "year", "days")
 
     # The year is compared as a difference. As a third join key it would cost both sides another shuffle.
     same_meter_and_year = [
-        F.col("utility_account_id") == F.col("account"),
+        F.col(ACCOUNT) == F.col("account"),
         F.col("meter_id") == F.col("meter"),
         F.year("event_date") - F.col("year") == 0,
     ]
@@ -201,10 +154,10 @@ def lookback_days(meter_events: DataFrame, rules: BaselineRules = HIGH_5_OF_10)
     )
 
 
-def slot_baseline(meter_events: DataFrame, rules: BaselineRules = HIGH_5_OF_10, carry: tuple[str, ...] = ()) -> DataFrame:
+def slot_baseline(meter_events: DataFrame, rules: BaselineRules = HIGH_5_OF_10, carry: Sequence[str] = ()) -> DataFrame:
     """Per meter event and slot: mean usage over the selected days, beside actual usage and the columns ``carry``."""
     slots = meter_events.withColumn("observed", F.explode("slots"))
-    values = [_slot_kwh(F.get("lookback", rank), F.col("observed")) for rank in range(rules.baseline_days)]
+    values = [profiles.kwh_at(F.get("lookback", rank), F.col("observed")) for rank in range(rules.baseline_days)]
     days_used = sum(value.isNotNull().cast("bigint") for value in values)
     return slots.select(
         *METER_EVENT,

@@ -86,9 +86,10 @@ def propagate_cohort(tables: CohortTables, cohort: Cohort) -> CohortTables:
     measured_events = measured.select("event_id", F.lit(True).alias("was_measured")).distinct()
     never_measured = measured_events.agg(F.count("*")).scalar() == 0
     events = market_events.join(measured_events, "event_id", "left").where(F.col("was_measured") | never_measured)
+    may_be_in_period = F.isnull("enrolled_date") | cohort.in_period("enrolled_date")
     return CohortTables(
         signups=signups,
-        master=tables.master.where(cohort.in_segment() & (F.isnull("enrolled_date") | cohort.in_period("enrolled_date"))),
+        master=tables.master.where(cohort.in_segment() & may_be_in_period),
         reads=skew_join(tables.reads, accounts, [ACCOUNT], "left_semi"),
         telemetry=skew_join(tables.telemetry, serials, ["device_id"], "left_semi"),
         grid=tables.grid.where(in_markets),

@@ -18,8 +18,8 @@ def _with_lowest(edges: DataFrame) -> DataFrame:
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    pairs = F.array(F.struct("node", "neighbour"), F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour")))
-    return edges.select(F.inline(pairs))
+    backwards = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
+    return edges.select(F.inline(F.array(F.struct("node", "neighbour"), backwards)))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakledger.functions.columns import all_present, or_false
@@ -56,7 +56,7 @@ def device_health(
 
 
 def partner_scorecard(health: DataFrame, trends: DataFrame) -> DataFrame:
-    """Per partner: fleet size, mean age, share recently online among devices with telemetry, revenue share and trend."""
+    """Per partner: fleet size, mean age, share online of the devices with telemetry, revenue share and trend."""
     fleets = (
         health.where(F.isnotnull("partner_name"))
         .groupBy("partner_name")
@@ -78,14 +78,15 @@ def device_id_mismatches(signups: DataFrame, responses: DataFrame) -> DataFrame:
     that the service was asked for it and did not find it. ``responses`` are parsed, and are read once.
     """
 
-    def sightings(serials: str, source: str):
+    def sightings(serials: str, source: str) -> Column:
         listed = F.coalesce(serials, F.array())
         return F.transform(listed, lambda serial: F.struct(serial.alias("device_id"), F.lit(source).alias("source")))
 
-    from_service = responses.select(F.inline(F.concat(sightings("devices.device_id", "telemetry"), sightings("missing", "missing"))))
+    from_service = F.concat(sightings("devices.device_id", "telemetry"), sightings("missing", "missing"))
     from_portal = signups.select(F.col("device_serial").alias("device_id"), F.lit("portal").alias("source"))
     serials = (
-        from_service.unionByName(from_portal)
+        responses.select(F.inline(from_service))
+        .unionByName(from_portal)
         .where(F.isnotnull("device_id"))
         .groupBy(dashed_serial("device_id").alias("device_id"))
         .agg(F.collect_set("source").alias("sources"))
@@ -110,7 +111,7 @@ def device_meter_agreement(performance: DataFrame, linked: DataFrame, telemetry:
     verdicts = performance.groupBy(*ACCOUNT_EVENT).agg(
         F.bool_or("responded_flag").alias("meter_yes"), F.min("event_date").alias("runtime_date")
     )
-    thermostats = linked.select(F.col(LINK_ACCOUNT).alias(ACCOUNT), F.col("device_serial").alias("device_id")).distinct()
+    thermostats = linked.select(LINK_ACCOUNT, "device_serial").distinct().toDF(ACCOUNT, "device_id")
     reports = (
         telemetry.where(all_present("device_id", "responded_to_event"))
         .groupBy("device_id", "runtime_date")

@@ -5,6 +5,7 @@ Stages are counted independently, so a later one can exceed an earlier one.
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,7 +95,7 @@ def portal_funnel(signups: DataFrame, performance: DataFrame, as_of: date | None
         ["signups", authorized, "registered", "active", F.when(F.col("responded"), F.col("signups")), "retained"],
     )
 
-    rates = F.array(F.lit(None), *(percent(stage, before, 1) for before, stage in zip(STAGES, STAGES[1:], strict=False)))
+    rates = F.array(F.lit(None), *(percent(stage, before, 1) for before, stage in pairwise(STAGES)))
     weakest = F.array_position("rates", F.array_min("rates"))
     return _stage_rows(
         totals.withColumn("rates", rates),

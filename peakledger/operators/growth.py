@@ -77,9 +77,9 @@ def partner_trend(weekly: DataFrame) -> DataFrame:
 def partner_footprint(signups: DataFrame) -> DataFrame:
     """Each partner's sign-ups, thermostats and active sign-ups, by market and by zone, from one pass."""
     named = signups.withColumnsRenamed({"iso_market": "market", "utility_zone": "zone"})
-    areas = named.unpivot(["partner_name", "device_serial", "enrollment_status"], ["market", "zone"], "area_type", "area")
     return (
-        areas.where(all_present("partner_name", "area"))
+        named.unpivot(["partner_name", "device_serial", "enrollment_status"], ["market", "zone"], "area_type", "area")
+        .where(all_present("partner_name", "area"))
         .groupBy("partner_name", "area_type", "area")
         .agg(
             F.count("*").alias("signups"),

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from peakledger.functions.columns import all_present, or_zero
 from peakledger.functions.numbers import is_valid_usage
 from peakledger.metering import ACCOUNT, METER, SLOTS_PER_HOUR
-from peakledger.operators.baseline import usable_history
 from peakledger.operators.crm import on_ordinary_days
 from peakledger.operators.keyed import skew_join
+from peakledger.operators.profiles import usable_history
 from peakledger.operators.signups import first_signup_per_account
 
 USAGE_PERCENTILES = (10, 50, 90, 99)

@@ -3,6 +3,8 @@
 This is a planning figure. It is not meant to agree with the statement of :mod:`peakledger.operators.settlement`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ UNKNOWN_PARTNER = "Unknown"
 
 
 def meter_incentives(
-    performance: DataFrame, programs: DataFrame, rules: BaselineRules = HIGH_5_OF_10, carry: tuple[str, ...] = ()
+    performance: DataFrame, programs: DataFrame, rules: BaselineRules = HIGH_5_OF_10, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Per meter and event: baseline, actual and reduced kW, the incentive, and the columns ``carry``."""
     rate = programs.agg(exact_mean("capacity_rate_per_kw")).scalar()

@@ -81,7 +81,8 @@ def link_customers(signups: DataFrame, customers: DataFrame) -> DataFrame:
         "enrollment_date",
         "enrollment_status",
     )
-    candidates = skew_join(rows.withColumn("account_key", zero_stripped(ACCOUNT)), account_index(customers), ["account_key"])
+    keyed = rows.withColumn("account_key", zero_stripped(ACCOUNT))
+    candidates = skew_join(keyed, account_index(customers), ["account_key"])
 
     def ranked(spelling: Column) -> Column:
         tier = _match_tier(F.col(ACCOUNT), spelling["account"])

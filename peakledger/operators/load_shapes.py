@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakledger.metering import METER
-from peakledger.operators.baseline import usable_history
+from peakledger.operators.profiles import usable_history
 from peakledger.sources.scratch import materialize
 
 AFTERNOON_HOURS = range(12, 18)
@@ -66,8 +66,10 @@ def _squared_distance(centre: Column) -> Column:
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    ranked = F.transform(F.lit(centres.tolist()), lambda centre, index: F.struct(_squared_distance(centre), index.alias("id")))
-    return F.array_min(ranked)["id"]
+    def ranked(centre: Column, index: Column) -> Column:
+        return F.struct(_squared_distance(centre), index.alias("index"))
+
+    return F.array_min(F.transform(F.lit(centres.tolist()), ranked))["index"]
 
 
 def _mean_shape() -> Column:

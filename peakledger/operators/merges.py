@@ -4,7 +4,7 @@ Each table has a pair of functions. The first turns a delivery into rows of the
 stored and delivered rows to one per key. The second gives the same result for any order or split of its input.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakledger.functions.columns import all_present
@@ -24,7 +24,7 @@ _STATE_VERSION = (*_DOCUMENT_ORDER, "firmware_version", "connectivity_status", "
 _DEMAND_VERSION = ("fetched_at", "response_id", "demand_mwh", "origin")
 
 
-def _newest(rows: DataFrame, keys: tuple[str, ...], version: tuple[str, ...], *totals) -> DataFrame:
+def _newest(rows: DataFrame, keys: tuple[str, ...], version: tuple[str, ...], *totals: Column) -> DataFrame:
     """Per key, the ``version`` columns of its greatest row and the aggregates ``totals``, in the input's layout."""
     merged = rows.groupBy(*keys).agg(F.max(F.struct(*version)).alias("newest"), *totals)
     return merged.select(*(f"newest.{name}" if name in version else name for name in rows.columns))
@@ -132,7 +132,7 @@ def slot_arrivals(accepted: DataFrame) -> DataFrame:
     return accepted.select(*METER_SLOT, arrival.alias("first_received_at"), arrival.alias("last_received_at"))
 
 
-def _arrival_span() -> list:
+def _arrival_span() -> list[Column]:
     return [F.min("first_received_at").alias("first_received_at"), F.max("last_received_at").alias("last_received_at")]
 
 

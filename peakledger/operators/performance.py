@@ -1,5 +1,7 @@
 """Load reduction measured against the customer baseline, per slot, per meter and per event."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def morning_adjustment(slots: DataFrame, rules: BaselineRules = HIGH_5_OF_10) ->
     return mornings.withColumn("adjustment_factor", _adjustment_factor(rules))
 
 
-def slot_reduction(slots: DataFrame, rules: BaselineRules = HIGH_5_OF_10, carry: tuple[str, ...] = ()) -> DataFrame:
+def slot_reduction(slots: DataFrame, rules: BaselineRules = HIGH_5_OF_10, carry: Sequence[str] = ()) -> DataFrame:
     """Per event slot with a read: adjusted baseline, actual usage and reduction, each rounded last, to 4 places."""
     meter_event = Window.partitionBy(*METER_EVENT)
     adjusted = slots.withColumns(

@@ -53,11 +53,8 @@ def quality_by_file(reads: DataFrame, once_per_account: bool = False) -> DataFra
     """
     meters = F.count_distinct("meter_id")
     weight = F.lit(1) if once_per_account else meters + F.max(F.isnull("meter_id").cast("int"))
-    accounts = (
-        reads.where(F.isnotnull("event_id"))
-        .groupBy(*ACCOUNT_FILE)
-        .agg(*_read_counts(), (meters * SLOTS_PER_FILE).alias("owed"), F.when(F.isnotnull(ACCOUNT), weight).alias("weight"))
-    )
+    debts = [(meters * SLOTS_PER_FILE).alias("owed"), F.when(F.isnotnull(ACCOUNT), weight).alias("weight")]
+    accounts = reads.where(F.isnotnull("event_id")).groupBy(*ACCOUNT_FILE).agg(*_read_counts(), *debts)
     rows, actual, estimated = F.sum("rows"), F.sum("actual"), F.sum("estimated")
     expected = F.sum(F.col("weight") * F.col("owed"))
     missing = F.sum(F.col("weight") * (F.col("owed") - F.col("rows")))
@@ -79,7 +76,8 @@ def quality_by_event(reads: DataFrame, once_per_account: bool = False) -> DataFr
     Each meter is judged by the first file that has it, and brings the completeness of its whole account in that
     file. With ``once_per_account`` it brings only its own.
     """
-    meters = reads.where(F.isnotnull("event_id")).groupBy(*ACCOUNT_FILE, "meter_id").agg(F.struct(*_read_counts()).alias("n"))
+    of_events = reads.where(F.isnotnull("event_id"))
+    meters = of_events.groupBy(*ACCOUNT_FILE, "meter_id").agg(F.struct(*_read_counts()).alias("n"))
     if once_per_account:
         meters = meters.withColumns({"meters": F.isnotnull("meter_id").cast("bigint"), "received": F.col("n.rows")})
     else:
@@ -166,7 +164,8 @@ def missing_read_gaps(raw_reads: DataFrame, events: DataFrame) -> DataFrame:
 
 def reads_lost_to_dedupe(raw_reads: DataFrame) -> DataFrame:
     """Per meter: the real reads that cleaning drops because a sibling meter showed the same usage at that time."""
-    contested = dedupe_reads(raw_reads).where(F.col("copies") > 1).select(*READ_KEY, F.col("meter_id").alias("kept_meter"))
+    repeated = dedupe_reads(raw_reads).where(F.col("copies") > 1)
+    contested = repeated.select(*READ_KEY, F.col("meter_id").alias("kept_meter"))
     offered = normalize_reads(raw_reads).select(*READ_KEY, "meter_id")
     lost = skew_join(offered, contested, READ_KEY, "inner").where(F.col("meter_id") != F.col("kept_meter")).distinct()
     return lost.groupBy(*METER).agg(F.count("*").alias("lost_reads"), exact_sum("usage_kwh").alias("lost_kwh"))

@@ -23,7 +23,8 @@ _PAYEE_KEY = ("account_key", "program_id")
 def match_usage_to_customers(usage: DataFrame, customers: DataFrame) -> DataFrame:
     """Each account's event usage with every customer who claims the account, and how many do."""
     claims = billing_keys(customers, "utility_account_number").where(F.isnotnull("account_key"))
-    claims = with_group_totals(claims, ["account_key"], F.count("*").alias("matching_customers"), spread_by=["customer_id"])
+    claimants = F.count("*").alias("matching_customers")
+    claims = with_group_totals(claims, ["account_key"], claimants, spread_by=["customer_id"])
     return skew_join(usage.withColumn("account_key", zero_stripped(ACCOUNT)), claims, ["account_key"], "inner").select(
         *ACCOUNT_EVENT,
         "customer_id",

@@ -76,10 +76,11 @@ class Dashboard:
 
     def headlines(self) -> DataFrame:
         """One row with the leading figures of all five views."""
+        is_declining = F.col("trend") == growth.DECLINING
         return side_by_side(
             self.panel("enrollment_kpis"),
             self.panel("funnel_dropoff").select("largest_dropoff_stage"),
-            self.panel("partner_scorecard").agg(F.count_if(F.col("trend") == growth.DECLINING).alias("declining_partners")),
+            self.panel("partner_scorecard").agg(F.count_if(is_declining).alias("declining_partners")),
             self.panel("peak_event_share"),
             self.panel("read_quality_by_event").agg(F.count_if("needs_followup").alias("followup_events")),
             self.panel("settlement_totals"),
@@ -131,5 +132,5 @@ def publish_dashboard(
 
 def _publish(dashboard: Dashboard, folder: str, tables: dict[str, DataFrame], label: str) -> DataFrame:
     store = dashboard.store
-    stored = together(store.spark, (partial(store.write_report, child(folder, name), rows) for name, rows in tables.items()))
-    return row_counts(dict(zip(tables, stored, strict=True)), label)
+    writes = [partial(store.write_report, child(folder, name), rows) for name, rows in tables.items()]
+    return row_counts(dict(zip(tables, together(store.spark, writes), strict=True)), label)

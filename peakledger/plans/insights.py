@@ -47,5 +47,6 @@ def response_propensity(
     examples = materialize(propensity.response_examples(tables.performance, tables.events, tables.signups), "examples")
     store = DatasetStore(spark, store_dir)
     scored = store.write_report("response_propensity", propensity.score_responses(examples, as_of))
-    log_report("Forecast error", store.write_report("propensity_error", propensity.forecast_error(scored, examples, as_of)))
+    error = propensity.forecast_error(scored, examples, as_of)
+    log_report("Forecast error", store.write_report("propensity_error", error))
     return scored

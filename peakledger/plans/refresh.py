@@ -4,6 +4,8 @@ They write to ``store_dir``, or without one to a new folder in the cluster's sha
 return what they stored as read back from there.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def _rebuild(
     return store.read(name)
 
 
-def refreshed_tables(spark: SparkSession, inputs: Inputs, store_dir: str | None, needed: tuple[str, ...]) -> StoredTables:
+def refreshed_tables(spark: SparkSession, inputs: Inputs, store_dir: str | None, needed: Sequence[str]) -> StoredTables:
     """The datasets in ``store_dir``, which must hold all that are ``needed``. Without it, they are built first."""
     raw, store = open_inputs(spark, inputs), DatasetStore(spark, store_dir)
     if store_dir is None:

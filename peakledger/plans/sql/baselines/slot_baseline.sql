@@ -5,7 +5,9 @@ WITH chosen AS (
         ON h.utility_account_id = l.utility_account_id AND h.meter_id = l.meter_id AND h.day = l.lookback_date
     WHERE l.selected
 )
-SELECT utility_account_id, meter_id, event_id, phase, slot, count(kwh) AS days_used, avg(kwh) AS baseline_kwh, actual_kwh
+SELECT
+    utility_account_id, meter_id, event_id, phase, slot,
+    count(kwh) AS days_used, avg(kwh) AS baseline_kwh, actual_kwh
 FROM event_slots
 LEFT JOIN chosen USING (utility_account_id, meter_id, event_id, slot)
 GROUP BY ALL

@@ -5,7 +5,7 @@ WITH portal AS (
     SELECT DISTINCT device_id AS id, upper(regexp_replace(id, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS loose
     FROM clean_device_telemetry WHERE id IS NOT NULL
 ), not_found AS (
-    SELECT replace(unnest(json_extract_string(CASE WHEN json_valid(body) THEN body END, '$.missing[*]')), '_', '-') AS id
+    SELECT replace(unnest(json_extract_string(if(json_valid(body), body, NULL), '$.missing[*]')), '_', '-') AS id
     FROM device_payloads
 ), strays AS (
     SELECT id, 'portal_only' AS side, loose IN (SELECT loose FROM service) AS near_match

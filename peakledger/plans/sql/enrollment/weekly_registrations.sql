@@ -8,7 +8,8 @@ WITH weeks AS (
     WHERE enrollment_date IS NOT NULL
     GROUP BY ALL
 ), paired AS (
-    SELECT *, lag(n) OVER (PARTITION BY partner_name, utility_zone, iso_market ORDER BY enroll_week) AS earlier FROM weeks
+    SELECT *, lag(n) OVER (PARTITION BY partner_name, utility_zone, iso_market ORDER BY enroll_week) AS earlier
+    FROM weeks
 )
 SELECT
     * RENAME (n AS devices_enrolled, earlier AS devices_enrolled_prior_week),

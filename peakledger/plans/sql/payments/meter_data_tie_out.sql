@@ -4,8 +4,11 @@ WITH settled AS (
     SELECT
         event_id,
         usage_kwh,
-        CASE WHEN is_error THEN 'error' WHEN is_settled AND is_event_window IN (0, 1) THEN 'settled' ELSE 'unsettled' END
-            AS fate
+        CASE
+            WHEN is_error THEN 'error'
+            WHEN is_settled AND is_event_window IN (0, 1) THEN 'settled'
+            ELSE 'unsettled'
+        END AS fate
     FROM clean_meter_reads
     LEFT JOIN settled USING (utility_account_id, event_id)
     UNION ALL

@@ -19,7 +19,8 @@ WITH null_counts AS (
     SELECT 'crm_partners', 'partner_id', partner_id::VARCHAR, count(*) FROM crm_partners GROUP BY ALL
     UNION ALL SELECT 'crm_customers', 'customer_id', customer_id, count(*) FROM crm_customers GROUP BY ALL
     UNION ALL SELECT 'crm_programs', 'program_id', program_id::VARCHAR, count(*) FROM crm_programs GROUP BY ALL
-    UNION ALL SELECT 'crm_enrollments', 'enrollment_id', enrollment_id::VARCHAR, count(*) FROM crm_enrollments GROUP BY ALL
+    UNION ALL SELECT 'crm_enrollments', 'enrollment_id', enrollment_id::VARCHAR, count(*)
+        FROM crm_enrollments GROUP BY ALL
     UNION ALL SELECT 'dr_events', 'event_id', event_id::VARCHAR, count(*) FROM dr_events GROUP BY ALL
     UNION ALL VALUES ('crm_partners', 'partner_id', NULL, 0), ('crm_customers', 'customer_id', NULL, 0),
         ('crm_programs', 'program_id', NULL, 0), ('crm_enrollments', 'enrollment_id', NULL, 0),
@@ -28,7 +29,8 @@ WITH null_counts AS (
 SELECT table_name, column_name, 'not_null' AS rule_name, violations
 FROM (UNPIVOT null_counts ON COLUMNS(* EXCLUDE (table_name)) INTO NAME column_name VALUE violations)
 UNION ALL
-SELECT table_name, column_name, 'primary_key', (sum(n) FILTER (id IS NULL OR n > 1))::BIGINT FROM key_values GROUP BY ALL
+SELECT table_name, column_name, 'primary_key', (sum(n) FILTER (id IS NULL OR n > 1))::BIGINT
+FROM key_values GROUP BY ALL
 UNION ALL
 SELECT 'crm_enrollments', 'customer_id', 'foreign_key', count(customer_id)
 FROM crm_enrollments ANTI JOIN crm_customers USING (customer_id)

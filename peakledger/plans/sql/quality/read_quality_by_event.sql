@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT
-        *, row_number() OVER (PARTITION BY event_id, utility_account_id, meter_id ORDER BY source_file) = 1 AS opens_meter
+        *,
+        row_number() OVER (PARTITION BY event_id, utility_account_id, meter_id ORDER BY source_file) = 1 AS opens_meter
     FROM clean_meter_reads
     WHERE event_id IS NOT NULL
 ), totals AS (

@@ -30,14 +30,16 @@ from peakledger.plans.tables import (
     Tables,
 )
 from peakledger.sources.raw import RawSources
-from peakledger.sources.scratch import cached
+from peakledger.sources.scratch import Scratch
 from peakledger.sources.store import DatasetStore
 
 log = logging.getLogger(__name__)
 
 STAGE_OF = {**dict.fromkeys(CLEAN_DATASETS, "clean"), MASTER: "link", PERFORMANCE: "baseline"}
-LINK_INPUTS = (SIGNUPS, CUSTOMERS, ENROLLMENTS, PROGRAMS, EVENTS, TELEMETRY, READS, GRID)
-BASELINE_INPUTS = (READS, EVENTS)
+MADE_FROM = {
+    MASTER: (SIGNUPS, CUSTOMERS, ENROLLMENTS, PROGRAMS, EVENTS, TELEMETRY, READS, GRID),
+    PERFORMANCE: (READS, EVENTS),
+}
 
 
 class _Cleaning(NamedTuple):
@@ -94,9 +96,10 @@ def clean_stage(raw: RawSources, store: DatasetStore, datasets: Collection[str]
 
 def link_stage(raw: RawSources, store: DatasetStore) -> None:
     """Store the event master, with reports of the match rates and of the losses per funnel stage."""
-    store.require(LINK_INPUTS)
+    store.require(MADE_FROM[MASTER])
     tables = StoredTables(raw, store)
-    with cached(tables.signup_master) as master:
+    with Scratch(raw.spark, "link") as scratch:
+        master = scratch.materialize(tables.signup_master)
         _, rates, losses = together(
             raw.spark,
             [
@@ -111,9 +114,10 @@ def link_stage(raw: RawSources, store: DatasetStore) -> None:
 
 def baseline_stage(raw: RawSources, store: DatasetStore, rules: BaselineRules = HIGH_5_OF_10) -> None:
     """Store each meter's performance with its event's totals, and a report with a row per event."""
-    store.require(BASELINE_INPUTS)
+    store.require(MADE_FROM[PERFORMANCE])
     tables = StoredTables(raw, store, rules)
-    with cached(performance.meter_performance(tables.meter_events, rules)) as meters:
+    with Scratch(raw.spark, "baseline") as scratch:
+        meters = scratch.materialize(performance.meter_performance(tables.meter_events, rules))
         summary = store.write_report("event_performance", performance.event_performance(meters, tables.events, rules))
         store.write(PERFORMANCE, performance.with_event_totals(meters, summary))
     log_report("Performance per event", summary)
@@ -127,7 +131,7 @@ def refresh(
     The first stage that fails stops the run. Every dataset is overwritten whole, so running again after a stop
     gives the same result as a run that was never disturbed.
     """
-    wanted = {*datasets, *(LINK_INPUTS if MASTER in datasets else ()), *(BASELINE_INPUTS if PERFORMANCE in datasets else ())}
+    wanted = set(datasets).union(*(MADE_FROM.get(name, ()) for name in datasets))
     require_sources(raw, wanted)
     seconds: dict[str, float] = {}
     with _timed("clean", seconds):

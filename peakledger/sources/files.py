@@ -1,7 +1,8 @@
 """File listing on whatever file system a path names: local, HDFS or an object store."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -20,9 +21,15 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _statuses(spark: SparkSession, pattern: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that serves a path, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _statuses(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    file_system, location = hadoop_path(spark, pattern)
+    return file_system.globStatus(location) or []
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:

@@ -1,5 +1,6 @@
 """Working space that every executor can reach, so that intermediate results outlive the loss of any of them."""
 
+import itertools
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -7,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peakledger.sources.files import child
+from peakledger.sources.files import child, hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,9 +29,32 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return child(shared_folder(spark), "peakledger", f"{label}-{uuid.uuid4().hex}")
 
 
+class Scratch:
+    """A new folder for the intermediate tables of one ``with`` block, removed when the block ends."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = new_folder(spark, label)
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        file_system, own_folder = hadoop_path(self._spark, self._folder)
+        file_system.delete(own_folder, True)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Write the rows and read them back, which cuts their lineage and lets several jobs share them."""
+        return _written(rows, child(self._folder, str(next(self._numbers))))
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write the rows to the shared folder and read them back, which cuts their lineage."""
-    path = new_folder(rows.sparkSession, label)
+    """Like :meth:`Scratch.materialize`, for rows that a returned DataFrame depends on. Their files are left."""
+    return _written(rows, new_folder(rows.sparkSession, label))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -89,7 +89,9 @@ class _VersionedTable:
 class MergeTable(_VersionedTable):
     """A table in which the newest version of a partition replaces the earlier ones."""
 
-    def merge(self, delivery: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None) -> set[int]:
+    def merge(
+        self, delivery: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None
+    ) -> set[int]:
         """Fold a delivery into the table and return the partitions that it touched.
 
         ``combine`` reduces stored and delivered rows, which have the same columns, to one row per key.
@@ -110,10 +112,18 @@ class MergeTable(_VersionedTable):
 class AppendTable(_VersionedTable):
     """A table to which each version adds rows."""
 
-    def unseen(self, delivery: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The delivered rows whose key is not stored yet, nulls counting as equal."""
-        stored = self.read(self.parts_of(delivery)).select(*keys).toDF(*(f"_{key}" for key in keys))
-        return delivery.join(stored, [delivery[key].eqNullSafe(stored[f"_{key}"]) for key in keys], "left_anti")
+    def append_new(
+        self, delivery: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], version: int
+    ) -> None:
+        """Add the rows whose key is not stored yet, nulls counting as equal.
+
+        ``combine`` reduces the delivered rows to one per key.
+        """
+        offered = combine(delivery)
+        if self.versions():
+            stored = self.read(self.parts_of(delivery))
+            offered = offered.join(stored, [offered[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
+        self.commit(offered, version)
 
     def _live(self, history: list[str]) -> list[str]:
         return history

@@ -5,6 +5,8 @@ that stopped halfway is completed, which is what ``foreachBatch`` needs for exac
 also be given no number, since merging the same rows twice changes nothing in them.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,10 @@ def _by_event() -> Column:
     return F.pmod(F.floor(F.col("event_id") / EVENTS_PER_PARTITION), F.lit(EVENT_PARTITIONS))
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
 def _accepted(screened: DataFrame) -> DataFrame:
     return screened.where(F.isnull("reason"))
 
@@ -65,8 +71,8 @@ class IngestedReads:
         self.quarantine.commit(_rejected(screened), version)
         details = ["meter_id", "event_id", "is_event_window", "data_quality_flag", "source_file"]
         offered = _accepted(screened).select(*self.KEY, is_negative().alias("is_error"), *details)
-        with cached(first_per_key(offered, self.KEY, ["source_file", "meter_id"])) as distinct:
-            self.reads.commit(self.reads.unseen(distinct, self.KEY), version)
+        earliest = partial(first_per_key, keys=self.KEY, order=["source_file", "meter_id"])
+        self.reads.append_new(offered, self.KEY, earliest, version)
 
     def read(self) -> DataFrame:
         """The stored reads."""
@@ -88,8 +94,7 @@ class EventLoad:
     def apply(self, raw_reads: DataFrame, version: int) -> None:
         """Note which reads are new, then add exactly those to the totals."""
         offered = _accepted(screen_reads(raw_reads)).where(F.col("usage_kwh") >= 0).select(*self.KEY)
-        with cached(offered.distinct()) as distinct:
-            self.counted.commit(self.counted.unseen(distinct, self.KEY), version)
+        self.counted.append_new(offered, self.KEY, _distinct, version)
         self.load.merge(merges.load_increments(self.counted.written_by(version)), merges.total_load, version)
 
     def read(self) -> DataFrame:
@@ -100,14 +105,14 @@ class EventLoad:
 class ReadCompleteness:
     """How many of its reads each meter has delivered for each event, and when it became complete."""
 
-    SPANS = "first_received_at timestamp_ntz, last_received_at timestamp_ntz"
-    SCHEMA = f"""
+    ARRIVALS_SCHEMA = f"{_METER_SLOT}, first_received_at timestamp_ntz, last_received_at timestamp_ntz"
+    SCHEMA = """
         utility_account_id string, meter_id string, event_id bigint, slots_received bigint, slots_missing bigint,
-        {SPANS}, completed_at timestamp_ntz
+        first_received_at timestamp_ntz, last_received_at timestamp_ntz, completed_at timestamp_ntz
     """
 
     def __init__(self, store: DatasetStore):
-        self.arrivals = MergeTable(store.spark, store.path("slot_arrivals"), f"{_METER_SLOT}, {self.SPANS}", _by_event())
+        self.arrivals = MergeTable(store.spark, store.path("slot_arrivals"), self.ARRIVALS_SCHEMA, _by_event())
         self.progress = MergeTable(store.spark, store.path("read_completeness"), self.SCHEMA, _by_event())
 
     def apply(self, raw_reads: DataFrame, version: int) -> None:
@@ -160,7 +165,7 @@ class LatestReads:
     def apply(self, raw_reads: DataFrame, version: int | None = None) -> None:
         """Insert new reads and replace corrected ones."""
         screened = screen_reads(raw_reads)
-        self.quarantine.merge(_rejected(screened), lambda rows: rows.distinct(), version)
+        self.quarantine.merge(_rejected(screened), _distinct, version)
         self.reads.merge(merges.read_versions(_accepted(screened)), merges.latest_reads, version)
 
     def read(self) -> DataFrame:

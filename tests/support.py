@@ -56,6 +56,11 @@ def read(time, kwh, **changes):
     }
 
 
+def unfinished(frame):
+    """A writer that leaves its files without the mark of a finished job, as a stopped run does."""
+    return frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+
+
 def values(frame, *columns):
     """The rows as tuples, or as bare values for one column, in the frame's own order."""
     rows = (frame.select(*columns) if columns else frame).collect()
@@ -83,7 +88,8 @@ def defined(folder, name):
 
 def assert_same_table(actual, expected):
     """Both Arrow tables have the same columns, types and rows in any order, up to floating-point noise."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda f: pa.types.is_floating(f.type))]
     actual, expected = actual.sort_by(order), expected.sort_by(order)

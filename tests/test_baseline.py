@@ -22,8 +22,9 @@ def event_reads(before=1.3, during=0.8, start=START):
 
 def day(days_before, afternoon, morning=1.0, start=START):
     """A day of history: eight morning slots and the eight slots of the event."""
+    same_hour = start - timedelta(days_before)
     return [
-        {**read(None, afternoon if step >= 0 else morning), "interval_start_local": start - timedelta(days_before) + step * QUARTER}
+        read(None, afternoon if step >= 0 else morning, interval_start_local=same_hour + step * QUARTER)
         for step in range(-8, 8)
     ]
 
@@ -83,7 +84,9 @@ def test_repeated_history_is_averaged_before_the_days_are(spark):
     assert set(values(slots.where("phase = 'event'"), "days_used", "baseline_kwh")) == {(2, 3.0)}
 
 
-@pytest.mark.parametrize(("before", "morning", "factor"), [(1.1, 1.0, 1.1), (0.1, 1.0, 0.8), (5.0, 1.0, 1.2), (1.1, 0.0, 1.0)])
+@pytest.mark.parametrize(
+    ("before", "morning", "factor"), [(1.1, 1.0, 1.1), (0.1, 1.0, 0.8), (5.0, 1.0, 1.2), (1.1, 0.0, 1.0)]
+)
 def test_the_morning_adjustment_is_capped(spark, before, morning, factor):
     assert measured(spark, event_reads(before), day(1, 1.0, morning)).morning_adjustment_factor == factor
 
@@ -105,7 +108,8 @@ def test_each_weakness_lowers_the_score(spark):
     at_the_variance_limit = day(1, 0.7) + day(2, 1.0) + day(3, 1.3)
     histories = {80: estimated_on_an_unselected_morning, 65: at_the_variance_limit, 35: day(1, 0.5) + day(2, 2.0)}
     for score, history in histories.items():
-        assert values(baseline.baseline_quality(matched(spark, event_reads(), history)), "baseline_quality_score") == [score]
+        quality = baseline.baseline_quality(matched(spark, event_reads(), history))
+        assert values(quality, "baseline_quality_score") == [score]
 
 
 def test_reads_without_a_flagged_one_make_no_meter_event(spark):
@@ -127,4 +131,5 @@ def test_impossible_rules_are_refused():
 
 def test_the_backtest_shows_the_bias_of_choosing_high_days(spark):
     result = accuracy.backtest(raw(spark, "meter_history", ten_days() + day(0, 1.45)), raw(spark, "dr_events", []))
-    assert values(result, "days_tested", "mean_actual_kwh", "bias_kwh", "rmse_kwh") == [pytest.approx((1, 11.6, 2.0, 2.0))]
+    [meter] = values(result, "days_tested", "mean_actual_kwh", "bias_kwh", "rmse_kwh")
+    assert meter == pytest.approx((1, 11.6, 2.0, 2.0))

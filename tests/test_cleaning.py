@@ -14,7 +14,8 @@ NOON = datetime(2024, 7, 1, 12)
 def test_signups_are_compared_after_cleaning(spark):
     first = dict(device_serial="TH-1", enrollment_date="2024-03-07", enrollment_status="active")
     respelled = dict(device_serial="TH_1", enrollment_date="3/7/2024", enrollment_status="Enrolled", iso_market="NA")
-    cleaned = signups.clean_signups(raw(spark, "portal_signups", [first, respelled, {**first, "device_serial": "TH-2"}]))
+    new_serial = {**first, "device_serial": "TH-2"}
+    cleaned = signups.clean_signups(raw(spark, "portal_signups", [first, respelled, new_serial]))
     assert sorted(values(cleaned, "device_serial")) == ["TH-1", "TH-2"]
 
 
@@ -40,7 +41,8 @@ def test_shared_emails_are_compared_exactly(spark):
 
 def test_pledges_lose_their_unit(spark):
     rows = [dict(capacity_kw=text) for text in ("1.5 kW", "2", " .5KW ", "1,5", "unknown", None)]
-    assert values(crm.clean_enrollments(raw(spark, "crm_enrollments", rows)), "capacity_kw") == [1.5, 2, 0.5, None, None, None]
+    cleaned = crm.clean_enrollments(raw(spark, "crm_enrollments", rows))
+    assert values(cleaned, "capacity_kw") == [1.5, 2, 0.5, None, None, None]
 
 
 def test_documents_without_history_keep_one_row(spark):

@@ -25,7 +25,7 @@ def either_mode(request, settings):
 
 
 def test_trimming_removes_every_kind_of_white_space(spark):
-    check(spark, text.trimmed, {"\t a b\r\n": "a b", " a　": "a", " ": "", None: None})
+    check(spark, text.trimmed, {"\t a b\r\n": "a b", "\u00a0a\u3000": "a", " ": "", None: None})
 
 
 def test_missing_tokens_must_match_exactly(spark):
@@ -42,7 +42,7 @@ def test_statuses(spark):
 
 
 def test_a_match_does_not_allow_a_final_line_break(spark):
-    check(spark, lambda value: text.matches(value, r"\d+"), {"12": True, "12\n": False, "١٢": False})
+    check(spark, lambda value: text.matches(value, r"\d+"), {"12": True, "12\n": False, "\u0661\u0662": False})
 
 
 def test_padding_never_cuts_or_touches_other_text(spark):
@@ -129,12 +129,14 @@ def test_exact_sum_is_the_decimal_sum(spark, partitions):
     amounts = [Decimal(pick.randrange(10**7)) / 10**5 for _ in range(20_000)]
     amounts += [-amount for amount in amounts[1:]]
     rows = spark.createDataFrame([(float(amount),) for amount in amounts] + [(None,)], "kwh double")
-    assert values(rows.repartition(partitions), numbers.exact_sum("kwh")) == [pytest.approx(float(amounts[0]), abs=1e-13)]
+    [total] = values(rows.repartition(partitions), numbers.exact_sum("kwh"))
+    assert total == pytest.approx(float(amounts[0]), abs=1e-13)
 
 
 def test_only_wholly_valid_json_is_parsed(spark, either_mode):
     # The broken bodies are made up for this test.
-    broken = ['{"days": [{"n": 1}]', '{"days": [{"n": 1}]} x', "{'days': [{'n': 1}]}", '{"days": [{"n": NaN}]}', "", None]
+    whole = '{"days": [{"n": 1}]}'
+    broken = [whole[:-1], f"{whole} x", whole.replace('"', "'"), whole.replace("1", "NaN"), "", None]
     valid = {
         ' {"days": [{"n": 1, "extra": {}}]}\n': [1],
         '{"days": [{"n": "many"}, 7, null, {"n": 2}]}': [None, None, None, 2],

@@ -13,7 +13,7 @@ from peakledger.sources.store import DatasetStore
 from peakledger.sources.versioned import AppendTable, MergeTable
 from peakledger.streaming import ledgers, streams, upserts
 from peakledger.streaming.statements import STATEMENT_SCHEMA
-from tests.support import arrow_table, assert_same_table, by_key, defined, raw, read, values
+from tests.support import arrow_table, assert_same_table, by_key, defined, raw, read, unfinished, values
 from tests.untidy import untidy_tables
 
 TABLES = untidy_tables(seed=1)
@@ -61,8 +61,9 @@ def test_a_stream_resumes_after_stops(spark, untidy_dir, tmp_path, stop_after, j
                 job(spark, str(inputs), store)
         result = job(spark, str(inputs), store)
 
-    settled_columns = [*ledgers.IngestedReads.KEY, "is_error"] if job is streams.stream_meter_ingest else result.columns
-    assert_same_table(result.select(*settled_columns).toArrow(), defined(untidy_dir, job.__name__).select(settled_columns))
+    # Which copy of a read the ingest keeps depends on which came first.
+    columns = [*ledgers.IngestedReads.KEY, "is_error"] if job is streams.stream_meter_ingest else result.columns
+    assert_same_table(result.select(*columns).toArrow(), defined(untidy_dir, job.__name__).select(columns))
 
 
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
@@ -149,8 +150,8 @@ def test_no_adjustment_is_lost_or_issued_twice(spark, untidy_dir, tmp_path, stop
 def test_a_merge_rewrites_only_its_partitions_and_ignores_unfinished_versions(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), "id bigint", F.col("id") % 3)
     table.merge(spark.range(6), lambda rows: rows.distinct())
-    unfinished = spark.range(100, 103).withColumn("part", F.col("id") % 3).write.partitionBy("part")
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(tmp_path / "version=1"))
+    lost = spark.range(100, 103).withColumn("part", F.col("id") % 3)
+    unfinished(lost).partitionBy("part").parquet(str(tmp_path / "version=1"))
     assert sorted(values(table.read())) == [0, 1, 2, 3, 4, 5]
 
     assert table.merge(spark.range(4, 8, 3), lambda rows: rows.distinct()) == {1}
@@ -160,5 +161,6 @@ def test_a_merge_rewrites_only_its_partitions_and_ignores_unfinished_versions(sp
 
 
 def test_deliveries_hold_every_row_once(spark):
-    rows = raw(spark, "meter_reads", [read(None, float(day), received_at=datetime(2024, 7, day)) for day in range(1, 8)])
-    assert [values(part, "usage_kwh") for part in upserts.deliveries(rows, "received_at")] == [[1, 2], [3, 4], [5, 6, 7]]
+    rows = [read(None, float(day), received_at=datetime(2024, 7, day)) for day in range(1, 8)]
+    parts = upserts.deliveries(raw(spark, "meter_reads", rows), "received_at")
+    assert [values(part, "usage_kwh") for part in parts] == [[1, 2], [3, 4], [5, 6, 7]]

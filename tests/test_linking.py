@@ -45,8 +45,9 @@ def test_an_undated_enrollment_counts_as_the_latest(spark):
         for customer, days in dates.items()
         for number, day in enumerate(days)
     ]
-    latest = crm.latest_enrollment(crm.clean_enrollments(raw(spark, "crm_enrollments", rows)), raw(spark, "crm_programs", []))
-    assert by_key(latest, "customer_id", "enrollment_id", "enrolled_date") == {"a": (1, None), "b": (1, date(2024, 5, 1))}
+    enrollments = crm.clean_enrollments(raw(spark, "crm_enrollments", rows))
+    latest = crm.latest_enrollment(enrollments, raw(spark, "crm_programs", [])).orderBy("customer_id")
+    assert values(latest, "enrollment_id", "enrolled_date") == [(1, None), (1, date(2024, 5, 1))]
 
 
 def test_peak_events_can_count_once_per_account(spark, sample_dir, sample_store):
@@ -91,8 +92,9 @@ def test_customers_are_grouped_through_chains_but_not_through_blanks(spark):
         "f": (" ", None),
         "g": ("1", None),
     }
-    rows = [dict(customer_id=name, email=email, utility_account_number=number) for name, (email, number) in people.items()]
-    groups = by_key(identity.duplicate_customer_groups(raw(spark, "crm_customers", rows)), "customer_id", "group_id", "group_size")
+    rows = [dict(customer_id=name, email=keys[0], utility_account_number=keys[1]) for name, keys in people.items()]
+    grouped = identity.duplicate_customer_groups(raw(spark, "crm_customers", rows))
+    groups = by_key(grouped, "customer_id", "group_id", "group_size")
     assert groups == dict.fromkeys("abc", ("a", 3)) | {name: (name, 1) for name in "defg"}
 
 

@@ -1,5 +1,6 @@
 """The refresh as a whole, the dashboard on top of it, and the command line."""
 
+import csv
 from datetime import date
 
 import pytest
@@ -12,14 +13,14 @@ from peakledger.sources.files import MissingDataError
 from peakledger.sources.raw import RawSources
 from peakledger.sources.schemas import RAW_SCHEMAS
 from peakledger.sources.store import DatasetStore
-from tests.support import assert_same_table, by_key, defined, values, write_tables
+from tests.support import assert_same_table, by_key, defined, unfinished, values, write_tables
 
 
 def test_a_rerun_after_a_stop_completes_every_dataset(spark, untidy_dir, tmp_path, monkeypatch):
     store = DatasetStore(spark, str(tmp_path))
 
     def stop_halfway(raw, store):
-        spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(store.path(MASTER))
+        unfinished(spark.range(5)).parquet(store.path(MASTER))
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
@@ -48,7 +49,7 @@ def test_linking_names_the_cleaned_datasets_that_it_lacks(spark, untidy_dir, tmp
     refresh.clean_portal_signups(spark, untidy_dir, str(tmp_path))
     with pytest.raises(MissingDataError) as error:
         stages.link_stage(RawSources(spark, untidy_dir), DatasetStore(spark, str(tmp_path)))
-    assert set(error.value.names) == set(stages.LINK_INPUTS) - {SIGNUPS}
+    assert set(error.value.names) == set(stages.MADE_FROM[MASTER]) - {SIGNUPS}
 
 
 def test_a_refresh_leaves_its_reports(spark, sample_dir, sample_store):
@@ -63,7 +64,8 @@ def test_a_refresh_leaves_its_reports(spark, sample_dir, sample_store):
 
 def test_empty_sources_give_empty_datasets_and_failed_checks(spark, tmp_path):
     inputs, store = write_tables(tmp_path / "inputs", {}), str(tmp_path / "store")
-    assert by_key(refresh.refresh_all_stages(spark, inputs, store), "dataset", "row_count") == dict.fromkeys(ALL_DATASETS, 0)
+    counts = refresh.refresh_all_stages(spark, inputs, store)
+    assert by_key(counts, "dataset", "row_count") == dict.fromkeys(ALL_DATASETS, 0)
     failed = values(refresh.check_outputs(spark, inputs, store).where("NOT passed"), "check_name")
     assert sorted(failed) == ["account_match_rate", "baseline_present"]
     assert values(dashboard.dashboard_snapshot(spark, inputs, store)) == [(None, 0, 0, 0, 0, None, 0, 0, 0, 0, 0, 0)]
@@ -76,10 +78,12 @@ def test_publishing_again_replaces_the_views(spark, untidy_dir, sample_dir, samp
 
 
 def test_a_cohort_that_was_never_measured_keeps_its_markets_events(spark, sample_dir, sample_store):
-    narrowed = dashboard.open_dashboard(spark, sample_dir, sample_store, Cohort(["LAKEISO"], partners=["nobody"])).narrowed
+    nobody = Cohort(markets=["LAKEISO"], partners=["nobody"])
+    narrowed = dashboard.open_dashboard(spark, sample_dir, sample_store, nobody).narrowed
+    events = RawSources(spark, sample_dir).read("dr_events")
     assert narrowed.signups.isEmpty()
     assert narrowed.performance.isEmpty()
-    assert narrowed.events.count() == RawSources(spark, sample_dir).read("dr_events").where("iso_market = 'LAKEISO'").count()
+    assert narrowed.events.count() == events.where("iso_market = 'LAKEISO'").count()
 
 
 def test_the_dashboard_of_everyone_shows_the_whole_reports(spark, sample_dir, sample_store):
@@ -87,7 +91,8 @@ def test_the_dashboard_of_everyone_shows_the_whole_reports(spark, sample_dir, sa
     assert len(counts) == 14
     assert min(counts.values()) > 0
     for name in ("enrollment_kpis", "partner_footprint", "partner_scorecard", "weakest_zones"):
-        assert_same_table(spark.read.parquet(f"{sample_store}/reports/dashboard/{name}").toArrow(), defined(sample_dir, name))
+        panel = spark.read.parquet(f"{sample_store}/reports/dashboard/{name}")
+        assert_same_table(panel.toArrow(), defined(sample_dir, name))
 
 
 @pytest.fixture
@@ -104,6 +109,15 @@ def test_the_command_line_passes_a_cohort_and_saves_the_result(spark, run, tmp_p
     assert min(values(saved, "enrollment_date")) >= date(2024, 12, 1)
 
 
+def test_the_command_line_sorts_and_exports(run, tmp_path):
+    assert run("settlement_by_partner", "--order-by", "total_incentive_usd:desc", "--csv", str(tmp_path / "out")) == 0
+    parts = sorted((tmp_path / "out").glob("*.csv"))
+    rows = [row for part in parts for row in csv.DictReader(part.read_text(encoding="utf-8").splitlines())]
+    amounts = [float(row["total_incentive_usd"]) for row in rows]
+    assert len(amounts) > 2
+    assert amounts == sorted(amounts, reverse=True)
+
+
 def test_the_command_line_runs_sql(run, capsys):
     assert run("sql", "SELECT count(*) > 0 AS has_reads FROM interval_clean JOIN dr_events USING (event_id)") == 0
     assert "|true" in capsys.readouterr().out

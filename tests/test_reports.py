@@ -25,7 +25,7 @@ def settle(spark, rows, accounts=("1000000001",), rate=8.5):
     people = list(enumerate(accounts))
     return settlement.settle(
         usable_reads(raw(spark, "meter_reads", rows)),
-        raw(spark, "crm_customers", [dict(customer_id=f"c{n}", utility_account_number=account) for n, account in people]),
+        raw(spark, "crm_customers", [dict(customer_id=f"c{n}", utility_account_number=held) for n, held in people]),
         raw(spark, "crm_enrollments", [dict(enrollment_id=n, customer_id=f"c{n}", program_id=1) for n, _ in people]),
         raw(spark, "crm_programs", [dict(program_id=1, capacity_rate_per_kw=rate)]),
         raw(spark, "dr_events", [dict(event_id=1, program_id=1)]),
@@ -103,8 +103,8 @@ def test_gaps_at_the_edges_and_in_the_middle(spark):
 
 
 def test_events_are_rated_after_rounding(spark):
-    delivered = [1.699, 1.698, 1.399, 1.398, None]
-    calendar = raw(spark, "dr_events", [dict(event_id=n, mw_called=2.0, mw_delivered=mw) for n, mw in enumerate(delivered)])
+    delivered = enumerate([1.699, 1.698, 1.399, 1.398, None])
+    calendar = raw(spark, "dr_events", [dict(event_id=n, mw_called=2.0, mw_delivered=mw) for n, mw in delivered])
     nothing_measured = spark.createDataFrame(
         [], "event_id bigint, participation_rate_pct double, avg_performance_pct double, total_mw_delivered double"
     )

@@ -1,18 +1,19 @@
 """Properties of the physical plans on which the jobs' behaviour at scale rests."""
 
+import inspect
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from peakledger.jobs import JOBS
+from peakledger.jobs import JOBS, REPORT_MODULES
 from peakledger.operators.keyed import SALTS, first_per_key, last_per_key, skew_join, with_group_totals
 from peakledger.operators.reads import clean_reads
-from peakledger.plans import baselines, devices, dispatch, enrollment, links, payments, quality
+from peakledger.plans import baselines, devices, quality
 from peakledger.sources.raw import RawSources
-from tests.support import by_key, values
+from tests.support import assert_same_table, by_key, values
 
-REPORT_MODULES = {module.__name__ for module in (baselines, devices, dispatch, enrollment, links, payments, quality)}
+REPORTS = [name for name, job in JOBS.items() if inspect.getmodule(job) in REPORT_MODULES]
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -25,10 +26,10 @@ def plan_of(frame, capsys):
 def rows_with_a_hot_key(spark, count=60_000):
     """Key 0 has a third of the rows."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000 + 1)
-    return spark.range(0, count, 1, 8).select("id", key.alias("key"), F.sha1(F.col("id").cast("string")).alias("payload"))
+    return spark.range(0, count, 1, 8).withColumns({"key": key, "payload": F.sha1(F.col("id").cast("string"))})
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job.__module__ in REPORT_MODULES])
+@pytest.mark.parametrize("name", REPORTS)
 def test_reports_use_no_python_and_no_join_without_a_key(spark, untidy_dir, capsys, settings, name):
     settings(NO_BROADCAST)
     plan = plan_of(JOBS[name](spark, untidy_dir), capsys)
@@ -70,7 +71,7 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_split_it(spark, capsys,
     rows = rows_with_a_hot_key(spark)
     totals = rows.groupBy("key").count()
     plain, guarded = rows.join(totals, "key", "left"), skew_join(rows, totals, ["key"])
-    assert plain.toArrow().select(guarded.columns).sort_by("id").to_pydict() == guarded.toArrow().sort_by("id").to_pydict()
+    assert_same_table(guarded.toArrow(), plain.toArrow().select(guarded.columns))
     assert "skew=true" not in plan_of(plain, capsys)
     assert "skew=true" in plan_of(guarded, capsys)
 
@@ -85,7 +86,9 @@ def test_group_totals_spread_a_hot_group_without_adaptive_execution(spark, setti
     assert by_key(sized, "key", "size") == by_key(rows.groupBy("key").count(), "key", "count")
 
 
-@pytest.mark.parametrize(("how", "expected"), [("left", [1, 2, 3]), ("inner", [1]), ("left_semi", [1]), ("left_anti", [2, 3])])
+@pytest.mark.parametrize(
+    ("how", "expected"), [("left", [1, 2, 3]), ("inner", [1]), ("left_semi", [1]), ("left_anti", [2, 3])]
+)
 def test_null_keys_match_nothing(spark, how, expected):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id int, key string")
     table = spark.createDataFrame([("a",), (None,), (None,)], "key string")

@@ -16,7 +16,7 @@ from peakledger.sources.files import MissingDataError
 from peakledger.sources.raw import LANDINGS, RawSources
 from peakledger.sources.store import DatasetStore
 from peakledger.streaming import streams
-from tests.support import arrow_table, assert_same_table, defined, raw, values, write_tables
+from tests.support import arrow_table, assert_same_table, defined, raw, unfinished, values, write_tables
 from tests.untidy import untidy_tables
 
 TABLES = untidy_tables(seed=1)
@@ -84,11 +84,13 @@ def test_file_names_are_kept_as_they_are(spark, tmp_path):
     name = "interval_event_a b+c 100%.csv"
     rows = arrow_table("meter_reads", [dict(utility_account_id="007")])
     write_csv(tmp_path / "meter_reads" / name, rows.drop_columns(["source_file", "received_at"]))
-    assert values(RawSources(spark, tmp_path).read("meter_reads"), "utility_account_id", "source_file") == [("007", name)]
+    landed = RawSources(spark, tmp_path).read("meter_reads")
+    assert values(landed, "utility_account_id", "source_file") == [("007", name)]
 
 
 def test_a_csv_file_with_swapped_columns_is_refused(spark, tmp_path):
-    (tmp_path / "grid_demand.csv").write_text("iso_market,period,region,demand_mwh,avg_temperature_f\nA,2024-01-01,,1,2\n")
+    header = "iso_market,period,region,demand_mwh,avg_temperature_f"
+    (tmp_path / "grid_demand.csv").write_text(f"{header}\nA,2024-01-01,,1,2\n")
     with pytest.raises(Exception, match="header"):
         RawSources(spark, tmp_path).read("grid_demand").collect()
 
@@ -110,13 +112,15 @@ def test_without_a_cache_the_grid_comes_from_responses(spark, tmp_path):
         refresh.ingest_grid_demand(spark, str(tmp_path))
     body = '{"response": {"data": [{"period": "2024-12-13", "value": "5"}]}}'
     write_response(tmp_path / "grid_payloads" / "LAKE ISO" / "1.json", dict(body=body, fetched_at=datetime(2025, 1, 1)))
-    assert values(refresh.ingest_grid_demand(spark, str(tmp_path))) == [(date(2024, 12, 13), "LAKE ISO", "LAKE ISO", 5, None)]
+    stored = refresh.ingest_grid_demand(spark, str(tmp_path))
+    assert values(stored) == [(date(2024, 12, 13), "LAKE ISO", "LAKE ISO", 5, None)]
 
 
 def test_responses_without_data_leave_the_stored_grid_alone(spark, untidy_dir, tmp_path):
     store = str(tmp_path / "store")
     rows = refresh.ingest_grid_demand(spark, untidy_dir, store).count()
-    failed = write_tables(tmp_path / "inputs", {"grid_payloads": [dict(body='{"response": {"data": []}}'), dict(body=None)]})
+    responses = [dict(body='{"response": {"data": []}}'), dict(body=None)]
+    failed = write_tables(tmp_path / "inputs", {"grid_payloads": responses})
     with pytest.raises(ValueError, match="No response"):
         refresh.ingest_grid_payloads(spark, failed, store)
     assert DatasetStore(spark, store).read("ingest_grid_demand").count() == rows
@@ -126,12 +130,13 @@ def test_a_partitioned_dataset_is_replaced_whole(spark, tmp_path, settings):
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     store = DatasetStore(spark, str(tmp_path))
     store.write("numbers", spark.range(6).selectExpr("id", "id % 3 AS part"), partition_by=["part"])
-    assert values(store.write("numbers", spark.range(1).selectExpr("id", "id AS part"), partition_by=["part"])) == [(0, 0)]
+    stored = store.write("numbers", spark.range(1).selectExpr("id", "id AS part"), partition_by=["part"])
+    assert values(stored) == [(0, 0)]
 
 
 def test_an_unfinished_dataset_counts_as_missing(spark, tmp_path):
     store = DatasetStore(spark, str(tmp_path))
-    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(store.path("half"))
+    unfinished(spark.range(3)).parquet(store.path("half"))
     with pytest.raises(MissingDataError, match="half"):
         store.read("half")
 
@@ -142,6 +147,12 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark, tmp_path, sett
     assert files
     assert all(str(tmp_path) in file for file in files)
 
+    kept = set(tmp_path.rglob("*"))
+    with scratch.Scratch(spark, "numbers") as block:
+        assert block.materialize(spark.range(3)).count() == 3
+        assert set(tmp_path.rglob("*")) > kept
+    assert set(tmp_path.rglob("*")) == kept
+
 
 @pytest.mark.parametrize("master", ["yarn", "spark://example.test:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
@@ -169,7 +180,8 @@ def test_growing_crm_tables_are_read_over_several_connections(spark, tmp_path, m
         return rows.select(*(rows[name].cast("string").alias(name.upper()) for name in rows.columns))
 
     monkeypatch.setattr(DataFrameReader, "jdbc", answer)
-    sources = RawSources(spark, tmp_path, CrmDatabase("jdbc:none", table_names={"crm_customers": "people"}, connections=4))
+    database = CrmDatabase("jdbc:none", table_names={"crm_customers": "people"}, connections=4)
+    sources = RawSources(spark, tmp_path, database)
     for name in ("crm_customers", "crm_enrollments", "dr_events"):
         assert sources.read(name).dtypes == raw(spark, name, []).dtypes
     assert requests == {

@@ -51,7 +51,8 @@ class Untidy(random.Random):
 def untidy_tables(seed):
     """The rows of every raw source, by name."""
     pick = Untidy(seed)
-    accounts = [f"{pick.randrange(10**8, 10**9 * pick.choice([1, 10])):010d}" for _ in range(14)] + ["0004711", "012A", "0"]
+    accounts = [f"{pick.randrange(10**8, 10**9 * pick.choice([1, 10])):010d}" for _ in range(14)]
+    accounts += ["0004711", "012A", "0"]
     serials = [f"TH-{number}" for number in range(40)]
     meters = [(account, f"M{index}") for index, account in enumerate([*accounts, *accounts[:1] * 3, "4711"])]
     return {
@@ -74,8 +75,9 @@ def untidy_tables(seed):
 
 def _signup(pick, accounts, serials):
     serial = pick.choice(serials)
+    respelled = [serial.replace("-", "_"), serial.lower(), f" {serial}"]
     return dict(
-        device_serial=pick.mostly(serial, serial.replace("-", "_"), serial.lower(), f" {serial}", None, "N/A", rate=0.3),
+        device_serial=pick.mostly(serial, *respelled, None, "N/A", rate=0.3),
         partner_name=pick.mostly(pick.choice(PARTNERS), None, "QUILLHEAT", "null", "Unknown"),
         customer_email=pick.mostly("home@example.test", None, "", "nan"),
         utility_account_id=pick.respelled(pick.choice(accounts)),
@@ -169,7 +171,9 @@ def _document(pick, serials):
         battery_level=pick.choice([None, 45, "low"]),
         connectivity_status=pick.choice(["online", "offline", None]),
         location=pick.mostly(dict(zip="01234", state="XX", lat=38.5, lon=-80), None, {}, "unknown", rate=0.6),
-        runtime_history=pick.mostly([entry(last_day - timedelta(pick.randrange(3))) for _ in range(3)], [], None, [None]),
+        runtime_history=pick.mostly(
+            [entry(last_day - timedelta(pick.randrange(3))) for _ in range(3)], [], None, [None]
+        ),
         room='café "blue"',
     )
     return {field: value for field, value in document.items() if pick.random() > 0.04}
@@ -177,7 +181,8 @@ def _document(pick, serials):
 
 def _device_response(pick, number, serials):
     documents = [pick.mostly(_document(pick, serials), None, 7, rate=0.04) for _ in range(pick.randrange(6))]
-    body = json.dumps(dict(requested=pick.mostly(5, None), missing=[pick.choice(serials).replace("-", "_")], devices=documents))
+    requested, missing = pick.mostly(5, None), [pick.choice(serials).replace("-", "_")]
+    body = json.dumps(dict(requested=requested, missing=missing, devices=documents))
     broken = [None, body[:-2], f"{body} oops", "<html>", '{"error": "busy", "requested": 3, "missing": ["TH_0"]}']
     return dict(
         response_id=number,
