@@ -112,10 +112,12 @@ def device_meter_agreement(performance: DataFrame, linked: DataFrame, telemetry:
         F.bool_or("responded_flag").alias("meter_yes"), F.min("event_date").alias("runtime_date")
     )
     thermostats = linked.select(LINK_ACCOUNT, "device_serial").distinct().toDF(ACCOUNT, "device_id")
+    # Spark's size estimate ignores that histories were exploded into days, so the hint rules out a broadcast.
     reports = (
         telemetry.where(all_present("device_id", "responded_to_event"))
         .groupBy("device_id", "runtime_date")
         .agg(F.bool_or("responded_to_event").alias("reported"))
+        .hint("merge")
     )
     accounts = (
         skew_join(skew_join(verdicts, thermostats, [ACCOUNT]), reports, ["device_id", "runtime_date"])

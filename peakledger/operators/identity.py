@@ -58,8 +58,10 @@ def suggest_account_matches(linked: DataFrame, customers: DataFrame) -> DataFram
 
     meant = F.concat(_edited(ACCOUNT, "?", 1), _edited(ACCOUNT, "?", 0), _edited(ACCOUNT, "", 1))
     fitting = F.array_append(_edited("customer_account", "?", 1), F.col("customer_account"))
+    # Spark's size estimate ignores the expansion into patterns, so the hint rules out a broadcast.
     near = (
         unmatched.withColumn("pattern", F.explode(meant))
+        .hint("merge")
         .join(holders.select("customer_account").distinct().withColumn("pattern", F.explode(fitting)), "pattern")
         .where(F.col(ACCOUNT) != F.col("customer_account"))
         .select(ACCOUNT, "customer_account")

@@ -2,14 +2,17 @@
 
 Lloyd's iterations run on all meters in Spark. They only find the optimum nearest to their start, so the start is
 the best of many tries on a small weighted sample that favours outlying shapes: a lightweight coreset (Bachem,
-Lucic and Krause, 2018). The sample is drawn by hashes of the meters, so a rerun gives the same groups however
-the data is partitioned.
+Lucic and Krause, 2018). The sample is drawn by hashes of the meters. Unlike with MLlib's seeding, a rerun
+therefore gives the same groups however the data is partitioned.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peakledger.functions.numbers import denoised
 from peakledger.metering import METER
 from peakledger.operators.profiles import usable_history
 from peakledger.sources.scratch import materialize
@@ -25,14 +28,22 @@ _STEPS_PER_START = 30
 _UNSETTLED_SHARE = 0.002
 
 
+class _Step(NamedTuple):
+    """The outcome of assigning every shape to the nearest of ``centres``."""
+
+    centres: np.ndarray
+    means: np.ndarray
+    moved_share: float
+    refilled: bool
+
+
 def afternoon_shapes(history: DataFrame) -> DataFrame:
     """Per meter with usage in every afternoon hour: the ``shape``, which is each hour's share of its mean load."""
-    hour = F.floor(F.col("minute") / 60)
-    means = [F.avg(F.when(F.col("hour") == clock_hour, F.col("usage_kwh"))) for clock_hour in AFTERNOON_HOURS]
+    means = [F.avg(F.when(F.col("hour") == hour, F.col("usage_kwh"))) for hour in AFTERNOON_HOURS]
     total = sum(means)
     shapes = (
         usable_history(history)
-        .withColumn("hour", hour)
+        .withColumn("hour", F.hour("interval_start_local"))
         .groupBy(*METER)
         .agg(total.alias("total"), F.array(*(F.try_divide(mean, total) for mean in means)).alias("shape"))
     )
@@ -48,16 +59,16 @@ def cluster_shapes(shapes: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     points, weights = _coreset(shapes)
     if len(points) == 0:
         return shapes.withColumns({"cluster_id": F.lit(0), "centre": F.col("shape")})
+    return refine_clusters(shapes, _best_start(points, weights, clusters))
 
-    centres = _best_start(points, weights, clusters)
-    means, _ = _lloyd_step(shapes, centres, centres)
-    while True:
-        next_means, moved_share = _lloyd_step(shapes, means, centres)
-        if moved_share <= _UNSETTLED_SHARE:
-            break
-        centres, means = means, next_means
-    assigned = shapes.withColumn("cluster_id", _nearest(centres))
-    return assigned.withColumn("centre", F.get(F.lit(means.tolist()), "cluster_id"))
+
+def refine_clusters(shapes: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Like :func:`cluster_shapes`, but starting from given centres, such as last season's. There must be shapes."""
+    step = _lloyd_step(shapes, centres, centres)
+    while (following := _lloyd_step(shapes, step.means, step.centres)).moved_share > _UNSETTLED_SHARE or step.refilled:
+        step = following
+    assigned = shapes.withColumn("cluster_id", _nearest(step.centres)["index"])
+    return assigned.withColumn("centre", F.get(F.lit(step.means.tolist()), "cluster_id"))
 
 
 def _squared_distance(centre: Column) -> Column:
@@ -67,50 +78,57 @@ def _squared_distance(centre: Column) -> Column:
 
 def _nearest(centres: np.ndarray) -> Column:
     def ranked(centre: Column, index: Column) -> Column:
-        return F.struct(_squared_distance(centre), index.alias("index"))
+        return F.struct(_squared_distance(centre).alias("distance"), index.alias("index"))
 
-    return F.array_min(F.transform(F.lit(centres.tolist()), ranked))["index"]
+    return F.array_min(F.transform(F.lit(centres.tolist()), ranked))
 
 
-def _mean_shape() -> Column:
-    return F.array(*(F.avg(F.get("shape", index)) for index in range(len(AFTERNOON_HOURS))))
+def _shares() -> list[Column]:
+    return [F.get("shape", index) for index in range(len(AFTERNOON_HOURS))]
 
 
-def _lloyd_step(shapes: DataFrame, centres: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, float]:
-    """The mean of each centre's nearest shapes, and the share of shapes that ``before`` put in another cluster."""
-    members = (
-        shapes.withColumns({"cluster_id": _nearest(centres), "was_in": _nearest(before)})
-        .groupBy("cluster_id")
+def _lloyd_step(shapes: DataFrame, centres: np.ndarray, before: np.ndarray) -> _Step:
+    """One pass over all shapes. A cluster that comes out empty moves to the shape that fits its own worst."""
+    clusters = (
+        shapes.withColumns({"nearest": _nearest(centres), "was_in": _nearest(before)["index"]})
+        .groupBy(F.col("nearest.index").alias("cluster_id"))
         .agg(
-            _mean_shape().alias("mean"),
+            F.array(*map(F.avg, _shares())).alias("mean"),
             F.count("*").alias("size"),
-            F.count_if(F.col("cluster_id") != F.col("was_in")).alias("moved"),
+            F.count_if(F.col("nearest.index") != F.col("was_in")).alias("moved"),
+            F.max(F.struct(denoised("nearest.distance"), "shape")).alias("misfit"),
         )
         .collect()
     )
     means = centres.copy()
-    for cluster in members:
+    for cluster in clusters:
         means[cluster.cluster_id] = cluster.mean
-    return means, sum(cluster.moved for cluster in members) / sum(cluster.size for cluster in members)
+    empty = set(range(len(centres))) - {cluster.cluster_id for cluster in clusters}
+    distance, misfit = max(cluster.misfit for cluster in clusters)
+    if refilled := bool(empty) and distance > 0:
+        means[min(empty)] = misfit
+    moved, total = sum(cluster.moved for cluster in clusters), sum(cluster.size for cluster in clusters)
+    return _Step(centres, means, moved / total, refilled)
 
 
 def _coreset(shapes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """At most ``_CORESET_SIZE`` distinct shapes, weighted to stand for all meters, by priority sampling."""
-    spread = sum(F.var_pop(F.get("shape", index)) for index in range(len(AFTERNOON_HOURS)))
-    mean, variance = shapes.agg(_mean_shape(), spread).first()
+    mean, variance = shapes.agg(F.array(*map(F.avg, _shares())), sum(map(F.var_pop, _shares()))).first()
     if variance is None:
-        return np.empty((0, len(AFTERNOON_HOURS))), np.empty(0)
+        return np.empty(0), np.empty(0)
 
-    distinct = shapes.groupBy("shape").agg(F.count("*").alias("meters"), F.min(F.xxhash64(*METER)).alias("hash"))
-    importance = F.col("meters") * (1 + _squared_distance(F.lit(mean)) / (variance or 1.0))
     uniform = (F.pmod("hash", F.lit(2**40)) + 1) / 2**40
-    drawn = distinct.withColumn("priority", importance / uniform).orderBy(F.desc("priority")).take(_CORESET_SIZE + 1)
-
+    drawn = (
+        shapes.groupBy(F.transform("shape", denoised).alias("shape"))
+        .agg(F.count("*").alias("meters"), F.min(F.xxhash64(*METER)).alias("hash"))
+        .withColumn("importance", 1 + _squared_distance(F.lit(mean)) / (variance or 1.0))
+        .withColumn("priority", F.col("meters") * F.col("importance") / uniform)
+        .orderBy(F.desc("priority"))
+        .take(_CORESET_SIZE + 1)
+    )
     threshold = drawn.pop().priority if len(drawn) > _CORESET_SIZE else 0.0
-    points = np.array([row.shape for row in drawn])
-    meters = np.array([row.meters for row in drawn])
-    importance_per_meter = 1 + ((points - mean) ** 2).sum(axis=1) / (variance or 1.0)
-    return points, np.maximum(meters, threshold / importance_per_meter)
+    weights = [max(row.meters, threshold / row.importance) for row in drawn]
+    return np.array([row.shape for row in drawn]), np.array(weights)
 
 
 def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:

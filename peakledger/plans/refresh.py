@@ -75,7 +75,7 @@ def clean_all_sources(spark: SparkSession, inputs: Inputs, store_dir: str | None
     Cleaning and audits share one listing of the input files, so the report describes exactly what was stored.
     """
     raw, store = open_inputs(spark, inputs), DatasetStore(spark, store_dir)
-    stages.require_sources(raw, CLEAN_DATASETS)
+    raw.require(["portal_signups", *CRM_TABLES, "device_payloads", "meter_reads", "grid_demand"])
 
     def report() -> DataFrame:
         tables = Tables(raw)

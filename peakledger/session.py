@@ -10,7 +10,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a landlord's partition is worth one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The jobs share most of their steps, so their generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs more than building the expression.
@@ -27,6 +26,7 @@ def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.buffer.pageSize": "4m",
         "spark.ui.showConsoleProgress": "false",
     }
 

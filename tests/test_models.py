@@ -59,10 +59,13 @@ def test_reporting_meters_are_within_five_percent(spark, folder):
         assert estimates == pytest.approx([len(days[day]["meters"]), days[day]["accounts"], len(week)], rel=0.05)
 
 
-def clustered(spark, points, partitions=3):
+def as_shapes(spark, points):
     rows = [("account", f"M{number:05d}", [float(share) for share in point]) for number, point in enumerate(points)]
-    shapes = spark.createDataFrame(rows, "utility_account_id string, meter_id string, shape array<double>")
-    return load_shapes.cluster_shapes(shapes.repartition(partitions)).orderBy("meter_id").collect()
+    return spark.createDataFrame(rows, "utility_account_id string, meter_id string, shape array<double>")
+
+
+def clustered(spark, points, partitions=3):
+    return load_shapes.cluster_shapes(as_shapes(spark, points).repartition(partitions)).orderBy("meter_id").collect()
 
 
 def cost(points, labels):
@@ -105,6 +108,12 @@ def test_rare_shapes_get_their_cluster_whatever_the_partitioning(spark):
     assert list(checked_labels(clustered(spark, points, partitions=7))) == list(labels)
 
 
+def test_clusters_that_start_empty_are_filled(spark):
+    points = np.random.default_rng(3).dirichlet(np.ones(6), size=40)
+    far_away = np.array([points.mean(axis=0), np.full(6, 7.0), np.full(6, 8.0), np.full(6, 9.0)])
+    checked_labels(load_shapes.refine_clusters(as_shapes(spark, points), far_away).collect())
+
+
 def test_fewer_shapes_than_clusters(spark):
     assert clustered(spark, []) == []
     assert [row.cluster_id for row in clustered(spark, np.eye(6)[[0, 0, 5]])] == [0, 0, 1]

@@ -1,6 +1,7 @@
 """The refresh as a whole, the dashboard on top of it, and the command line."""
 
 import csv
+import shutil
 from datetime import date
 
 import pytest
@@ -45,6 +46,13 @@ def test_all_missing_sources_are_named_before_anything_is_written(spark, tmp_pat
     assert not (tmp_path / "store").exists()
 
 
+def test_cleaning_needs_the_grid_cache_even_when_there_are_responses(spark, untidy_dir, tmp_path):
+    shutil.copytree(untidy_dir, tmp_path / "inputs", ignore=shutil.ignore_patterns("grid_demand.*"))
+    with pytest.raises(MissingDataError) as error:
+        refresh.clean_all_sources(spark, str(tmp_path / "inputs"))
+    assert error.value.names == ["grid_demand"]
+
+
 def test_linking_names_the_cleaned_datasets_that_it_lacks(spark, untidy_dir, tmp_path):
     refresh.clean_portal_signups(spark, untidy_dir, str(tmp_path))
     with pytest.raises(MissingDataError) as error:

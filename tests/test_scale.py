@@ -46,6 +46,14 @@ def test_the_baseline_scans_each_table_once_and_shuffles_nothing_after_its_join(
     assert "Exchange" not in above_the_join
 
 
+@pytest.mark.parametrize(
+    ("name", "key"), [("suggest_account_matches", "pattern"), ("device_meter_agreement", "runtime_date")]
+)
+def test_exploded_sides_are_never_broadcast(spark, sample_dir, capsys, name, key):
+    plan = plan_of(JOBS[name](spark, sample_dir), capsys)
+    assert set(re.findall(rf"(\w+Join) .*\b{key}#", plan)) == {"SortMergeJoin"}
+
+
 def test_cleaning_reads_scans_the_files_once(spark, sample_dir, capsys):
     cleaned = clean_reads(RawSources(spark, sample_dir).read("meter_reads"))
     cleaned.toArrow()
