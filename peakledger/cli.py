@@ -48,7 +48,7 @@ def _add_job_options(command: argparse.ArgumentParser, signature: inspect.Signat
         options.add_argument("--first-issue", type=datetime.fromisoformat)
     if "cohort" in signature.parameters:
         for choice in ("--markets", "--zones", "--partners"):
-            options.add_argument(choice, nargs="*")
+            options.add_argument(choice, nargs="*", help="any cohort option replaces the whole default cohort")
         for bound in ("--first-day", "--last-day"):
             options.add_argument(bound, type=date.fromisoformat)
     if "rules" in signature.parameters:

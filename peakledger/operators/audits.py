@@ -15,7 +15,14 @@ from peakledger.functions.dates import from_epoch_seconds
 from peakledger.functions.text import FALSE_WORDS, TRUE_WORDS, dashed_serial, matches
 from peakledger.metering import ACCOUNT_EVENT
 from peakledger.operators.crm import shared_emails
-from peakledger.operators.reads import ACCOUNT_FILE, completeness_counts, dedupe_reads, interpret_reads, is_estimated
+from peakledger.operators.reads import (
+    ACCOUNT_FILE,
+    completeness_counts,
+    dedupe_reads,
+    fill_utc,
+    interpret_reads,
+    is_estimated,
+)
 from peakledger.operators.reshape import stacked
 from peakledger.operators.signups import standardize_signups
 from peakledger.operators.telemetry import is_readable
@@ -142,7 +149,7 @@ def audit_devices(responses: DataFrame) -> DataFrame:
 
 def audit_reads(raw: DataFrame) -> DataFrame:
     """Duplicate, negative, estimated and incomplete meter reads, and the UTC times that cleaning fills."""
-    reads = interpret_reads(dedupe_reads(raw).withColumn("lacked_utc", F.isnull("interval_start_utc")))
+    reads = fill_utc(interpret_reads(dedupe_reads(raw)).withColumn("lacked_utc", F.isnull("interval_start_utc")))
     has_utc = F.isnotnull("interval_start_utc")
     per_file = reads.groupBy(*ACCOUNT_FILE).agg(
         *completeness_counts(),

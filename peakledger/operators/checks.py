@@ -100,7 +100,7 @@ def check_outputs(
 
     The match rate is taken from the ``linked`` sign-ups, as the event ``master`` no longer shows the unmatched.
     """
-    dates_are_text = not isinstance(signups.schema["enrollment_date"].dataType, DateType)
+    has_dates = isinstance(signups.schema["enrollment_date"].dataType, DateType)
     repeated = or_zero(F.sum(F.when(F.col("count") > 1, F.col("count"))))
     match_rate = F.try_divide(F.count("customer_id"), F.count("*"))
     has_enough_days = ~F.col("insufficient_baseline_days")
@@ -110,7 +110,7 @@ def check_outputs(
         [
             _checks(
                 signups,
-                _check("enrollment_date_type", F.lit(int(dates_are_text))),
+                _check("enrollment_date_type", F.lit(0 if has_dates else 1), F.lit(has_dates)),
                 _check("status_allowed", F.count_if(~F.col("enrollment_status").isin(ACTIVE, INACTIVE, OPTED_OUT))),
                 _check("serials_use_dashes", F.count_if(F.col("device_serial").contains("_"))),
             ),

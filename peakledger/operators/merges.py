@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from peakledger.functions.columns import all_present
 from peakledger.functions.dates import minute_of_day, minutes
 from peakledger.functions.numbers import exact_sum
-from peakledger.metering import METER_EVENT, SLOT_MINUTES, SLOTS_PER_FILE, SLOTS_PER_HOUR
+from peakledger.metering import METER_EVENT, METER_SLOT, SLOT_MINUTES, SLOTS_PER_FILE, SLOTS_PER_HOUR
 from peakledger.operators.grid import MARKET_DAY
 from peakledger.operators.telemetry import device_documents, runtime_columns
 
-METER_SLOT = (*METER_EVENT, "local_ts")
-
 # In each list, the earlier columns decide which version wins and null loses to any value.
 _READ_VERSION = ("received_at", "source_file", "usage_kwh", "data_quality_flag", "is_event_window")
 _DOCUMENT_ORDER = ("fetched_at", "response_id", "position")

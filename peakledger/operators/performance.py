@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peakledger.functions.columns import or_false, or_zero
 from peakledger.functions.numbers import denoised, exact_mean, exact_sum, percent, rounded
-from peakledger.metering import ACCOUNT, METER_EVENT, SLOTS_PER_HOUR
+from peakledger.metering import ACCOUNT, METER, METER_EVENT, SLOTS_PER_HOUR
 from peakledger.operators.baseline import (
     EVENT,
     HIGH_5_OF_10,
@@ -130,6 +130,25 @@ def with_event_totals(performance: DataFrame, per_event: DataFrame) -> DataFrame
     return skew_join(performance, per_event.select("event_id", *EVENT_TOTALS), ["event_id"])
 
 
+def response_fatigue(performance: DataFrame) -> DataFrame:
+    """How meters with a baseline responded on the first, second and later days of being called day after day."""
+    day_number = F.dense_rank().over(Window.partitionBy(*METER).orderBy("event_date"))
+    first_day = F.min("event_date").over(Window.partitionBy(*METER, "run"))
+    responses, calls = F.count_if("responded_flag"), F.count("*")
+    return (
+        performance.withColumn("run", F.date_sub("event_date", day_number))
+        .withColumn("day_in_a_row", F.datediff("event_date", first_day) + 1)
+        .where(F.isnotnull("avg_kw_reduced"))
+        .groupBy("day_in_a_row")
+        .agg(
+            calls.alias("meter_events"),
+            responses.alias("responses"),
+            percent(responses, calls).alias("response_pct"),
+            exact_mean("avg_kw_reduced").alias("mean_kw_reduced"),
+        )
+    )
+
+
 def negative_reductions(performance: DataFrame, limit: int = 20) -> DataFrame:
     """A short review list: the first meters, by event and account, that used more than their baseline."""
     negative = performance.where(F.col("total_reduction_kwh") < 0)

@@ -42,36 +42,31 @@ def normalize_reads(raw: DataFrame) -> DataFrame:
 
 def dedupe_reads(raw: DataFrame, keys: Sequence[str] = READ_KEY) -> DataFrame:
     """One row per read, from the first file that brought it, with the number of ``copies`` that arrived."""
-    order = [name for name in SURVIVOR_ORDER if name not in keys]
+    order = [name for name in SURVIVOR_ORDER if name in raw.columns and name not in keys]
     return first_per_key(normalize_reads(raw.drop("received_at")), keys, order, F.count("*").alias("copies"))
 
 
-def interpret_reads(reads: DataFrame, zone: Column | str = METER_TIME_ZONE) -> DataFrame:
-    """Parse both times, derive UTC from local time where the file gave none, and flag negative usage.
+def interpret_reads(reads: DataFrame) -> DataFrame:
+    """Reads with their local time parsed into ``local_ts``, and with negative usage flagged as ``is_error``."""
+    return reads.withColumns({"local_ts": wall_clock("interval_start_local"), "is_error": is_negative()})
+
+
+def fill_utc(reads: DataFrame, zone: Column | str = METER_TIME_ZONE) -> DataFrame:
+    """Interpreted reads with their UTC time parsed, or derived from local time where the file gave none.
 
     ``zone`` is the name of the meters' time zone, or a column that holds it.
     """
-    given_utc = F.col("interval_start_utc")
-    utc = F.when(given_utc.isNull(), local_to_utc("local_ts", F.lit(zone))).otherwise(wall_clock(given_utc))
-    timed = reads.withColumn("local_ts", wall_clock("interval_start_local"))
-    return timed.withColumns({"interval_start_utc": utc, "is_error": is_negative()})
+    given = F.col("interval_start_utc")
+    utc = F.when(given.isNull(), local_to_utc("local_ts", F.lit(zone))).otherwise(wall_clock(given))
+    return reads.withColumn("interval_start_utc", utc)
 
 
-def usable_reads(raw: DataFrame, keys: Sequence[str] = READ_KEY, zone: Column | str = METER_TIME_ZONE) -> DataFrame:
-    """Cleaned reads without their completeness counts, which no calculation needs."""
-    return interpret_reads(dedupe_reads(raw, keys), zone).select(
-        ACCOUNT,
-        "meter_id",
-        "interval_start_local",
-        "local_ts",
-        "interval_start_utc",
-        "usage_kwh",
-        "data_quality_flag",
-        "event_id",
-        "is_event_window",
-        "source_file",
-        "is_error",
-    )
+def usable_reads(raw: DataFrame, keys: Sequence[str] = READ_KEY) -> DataFrame:
+    """The rows of :func:`clean_reads` without UTC times and completeness counts, which no calculation needs.
+
+    The UTC text is the last tie-breaker between copies, so leaving it out of the shuffle changes no other column.
+    """
+    return interpret_reads(dedupe_reads(raw.drop("interval_start_utc"), keys)).drop("copies")
 
 
 def completeness_counts() -> list[Column]:
@@ -89,7 +84,20 @@ def with_completeness(reads: DataFrame) -> DataFrame:
 
 def clean_reads(raw: DataFrame, keys: Sequence[str] = READ_KEY, zone: Column | str = METER_TIME_ZONE) -> DataFrame:
     """Reads as they are stored: without resubmissions, with parsed times, error flags and completeness counts."""
-    return with_completeness(usable_reads(raw, keys, zone))
+    reads = fill_utc(interpret_reads(dedupe_reads(raw, keys)), zone).select(
+        ACCOUNT,
+        "meter_id",
+        "interval_start_local",
+        "local_ts",
+        "interval_start_utc",
+        "usage_kwh",
+        "data_quality_flag",
+        "event_id",
+        "is_event_window",
+        "source_file",
+        "is_error",
+    )
+    return with_completeness(reads)
 
 
 def screen_reads(raw: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from peakledger.operators import accuracy, baseline, performance, usage
+from peakledger.operators.baseline import HIGH_5_OF_10, BaselineRules
 from peakledger.plans.tables import Inputs, open_tables
 
 
@@ -16,39 +17,53 @@ def account_usage(spark: SparkSession, inputs: Inputs, store_dir: str | None = N
     return usage.account_usage(open_tables(spark, inputs, store_dir).usage)
 
 
-def event_slots(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
+def event_slots(
+    spark: SparkSession, inputs: Inputs, store_dir: str | None = None, rules: BaselineRules = HIGH_5_OF_10
+) -> DataFrame:
     """Each meter's event window and the two hours before it, with actual usage per quarter hour."""
-    return baseline.event_slots(open_tables(spark, inputs, store_dir).reads)
+    return baseline.event_slots(open_tables(spark, inputs, store_dir).reads, rules)
 
 
-def lookback_days(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
+def lookback_days(
+    spark: SparkSession, inputs: Inputs, store_dir: str | None = None, rules: BaselineRules = HIGH_5_OF_10
+) -> DataFrame:
     """Each meter's ten latest complete non-event days before an event, with the highest five marked."""
-    return baseline.lookback_days(open_tables(spark, inputs, store_dir).meter_events)
+    return baseline.lookback_days(open_tables(spark, inputs, store_dir, rules).meter_events, rules)
 
 
-def slot_baseline(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
+def slot_baseline(
+    spark: SparkSession, inputs: Inputs, store_dir: str | None = None, rules: BaselineRules = HIGH_5_OF_10
+) -> DataFrame:
     """The unadjusted customer baseline per meter, event and quarter hour, beside actual usage."""
-    return baseline.slot_baseline(open_tables(spark, inputs, store_dir).meter_events)
+    return baseline.slot_baseline(open_tables(spark, inputs, store_dir, rules).meter_events, rules)
 
 
-def morning_adjustment(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
+def morning_adjustment(
+    spark: SparkSession, inputs: Inputs, store_dir: str | None = None, rules: BaselineRules = HIGH_5_OF_10
+) -> DataFrame:
     """The factor that scales each meter's baseline by its usage just before the event, capped at 20%."""
-    return performance.morning_adjustment(slot_baseline(spark, inputs, store_dir))
+    return performance.morning_adjustment(slot_baseline(spark, inputs, store_dir, rules), rules)
 
 
-def slot_reduction(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
+def slot_reduction(
+    spark: SparkSession, inputs: Inputs, store_dir: str | None = None, rules: BaselineRules = HIGH_5_OF_10
+) -> DataFrame:
     """Adjusted baseline, actual usage and load reduction for each quarter hour of an event."""
-    return performance.slot_reduction(slot_baseline(spark, inputs, store_dir))
+    return performance.slot_reduction(slot_baseline(spark, inputs, store_dir, rules), rules)
 
 
-def baseline_quality(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
+def baseline_quality(
+    spark: SparkSession, inputs: Inputs, store_dir: str | None = None, rules: BaselineRules = HIGH_5_OF_10
+) -> DataFrame:
     """A score for how far each baseline can be trusted: enough days, steady usage and no estimated reads."""
-    return baseline.baseline_quality(open_tables(spark, inputs, store_dir).meter_events)
+    return baseline.baseline_quality(open_tables(spark, inputs, store_dir, rules).meter_events, rules)
 
 
-def meter_performance(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
+def meter_performance(
+    spark: SparkSession, inputs: Inputs, store_dir: str | None = None, rules: BaselineRules = HIGH_5_OF_10
+) -> DataFrame:
     """Per meter and event: load reduced, whether it responded, and the quality of its baseline."""
-    return open_tables(spark, inputs, store_dir).performance
+    return open_tables(spark, inputs, store_dir, rules).performance
 
 
 def negative_reductions(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
@@ -56,13 +71,17 @@ def negative_reductions(spark: SparkSession, inputs: Inputs, store_dir: str | No
     return performance.negative_reductions(open_tables(spark, inputs, store_dir).performance)
 
 
-def baseline_method_comparison(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
+def baseline_method_comparison(
+    spark: SparkSession, inputs: Inputs, store_dir: str | None = None, rules: BaselineRules = HIGH_5_OF_10
+) -> DataFrame:
     """Per event: how far the simple baseline and the customer baseline disagree about load reduction."""
-    tables = open_tables(spark, inputs, store_dir)
-    return accuracy.compare_methods(tables.usage, tables.performance)
+    tables = open_tables(spark, inputs, store_dir, rules)
+    return accuracy.compare_methods(tables.usage, tables.performance, rules)
 
 
-def baseline_backtest(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
+def baseline_backtest(
+    spark: SparkSession, inputs: Inputs, store_dir: str | None = None, rules: BaselineRules = HIGH_5_OF_10
+) -> DataFrame:
     """Each meter's baseline bias and error, from applying the method to the ordinary days of its history."""
     tables = open_tables(spark, inputs, store_dir)
-    return accuracy.backtest(tables.raw.read("meter_history"), tables.events)
+    return accuracy.backtest(tables.raw.read("meter_history"), tables.events, rules)

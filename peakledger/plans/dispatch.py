@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from peakledger.operators import events, grid, performance
+from peakledger.operators.baseline import HIGH_5_OF_10, BaselineRules
 from peakledger.plans.tables import Inputs, open_tables
 
 
@@ -28,16 +29,21 @@ def event_delivery(spark: SparkSession, inputs: Inputs, store_dir: str | None =
     return events.event_delivery(tables.events, tables.programs, tables.enrollments)
 
 
-def event_performance(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
+def event_performance(
+    spark: SparkSession, inputs: Inputs, store_dir: str | None = None, rules: BaselineRules = HIGH_5_OF_10
+) -> DataFrame:
     """Per event: MW and participation as measured against baselines, beside the MW called and reported."""
-    tables = open_tables(spark, inputs, store_dir)
-    return performance.event_performance(tables.performance, tables.events)
+    tables = open_tables(spark, inputs, store_dir, rules)
+    return performance.event_performance(tables.performance, tables.events, rules)
 
 
-def event_scorecard(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
+def event_scorecard(
+    spark: SparkSession, inputs: Inputs, store_dir: str | None = None, rules: BaselineRules = HIGH_5_OF_10
+) -> DataFrame:
     """Each event rated green, yellow or red by its reported delivery, beside the measured figures."""
-    tables = open_tables(spark, inputs, store_dir)
-    return events.event_scorecard(tables.events, performance.event_performance(tables.performance, tables.events))
+    tables = open_tables(spark, inputs, store_dir, rules)
+    measured = performance.event_performance(tables.performance, tables.events, rules)
+    return events.event_scorecard(tables.events, measured)
 
 
 def event_mw_long(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
@@ -57,3 +63,8 @@ def capacity_realization(spark: SparkSession, inputs: Inputs, store_dir: str | N
     tables = open_tables(spark, inputs, store_dir)
     customers = tables.raw.read("crm_customers")
     return events.capacity_realization(tables.enrollments, tables.events, customers, tables.performance)
+
+
+def response_fatigue(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
+    """Whether meters respond less when they are called several days in a row, as in a heat wave."""
+    return performance.response_fatigue(open_tables(spark, inputs, store_dir).performance)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from peakledger.operators import incentives, settlement
+from peakledger.operators.baseline import HIGH_5_OF_10, BaselineRules
 from peakledger.plans.tables import Inputs, open_tables
 
 
@@ -35,18 +36,24 @@ def meter_data_tie_out(spark: SparkSession, inputs: Inputs, store_dir: str | Non
     return settlement.tie_out(raw_reads, tables.reads, customers, tables.enrollments, tables.programs, tables.events)
 
 
-def meter_incentives(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
+def meter_incentives(
+    spark: SparkSession, inputs: Inputs, store_dir: str | None = None, rules: BaselineRules = HIGH_5_OF_10
+) -> DataFrame:
     """The incentive per meter and event against its customer baseline, never below zero."""
-    tables = open_tables(spark, inputs, store_dir)
-    return incentives.meter_incentives(tables.performance, tables.programs)
+    tables = open_tables(spark, inputs, store_dir, rules)
+    return incentives.meter_incentives(tables.performance, tables.programs, rules)
 
 
-def settlement_by_partner(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
+def settlement_by_partner(
+    spark: SparkSession, inputs: Inputs, store_dir: str | None = None, rules: BaselineRules = HIGH_5_OF_10
+) -> DataFrame:
     """Incentives, mean reduction and negative cases per partner."""
-    tables = open_tables(spark, inputs, store_dir)
-    return incentives.incentives_by_partner(tables.performance, tables.programs, tables.signups)
+    tables = open_tables(spark, inputs, store_dir, rules)
+    return incentives.incentives_by_partner(tables.performance, tables.programs, tables.signups, rules)
 
 
-def settlement_totals(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
+def settlement_totals(
+    spark: SparkSession, inputs: Inputs, store_dir: str | None = None, rules: BaselineRules = HIGH_5_OF_10
+) -> DataFrame:
     """The incentive value of all events, and the number of negative reductions."""
-    return incentives.incentive_totals(settlement_by_partner(spark, inputs, store_dir))
+    return incentives.incentive_totals(settlement_by_partner(spark, inputs, store_dir, rules))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peakledger.operators import audits, checks, grid, read_quality
+from peakledger.operators import audits, checks, feeds, grid, read_quality
 from peakledger.plans.tables import Inputs, open_tables
 from peakledger.sources.schemas import CRM_TABLES
 
@@ -68,3 +68,18 @@ def missing_read_gaps(spark: SparkSession, inputs: Inputs, store_dir: str | None
 def reads_lost_to_dedupe(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """The real reads that cleaning drops because another meter of the account showed equal usage."""
     return read_quality.reads_lost_to_dedupe(open_tables(spark, inputs, store_dir).raw.read("meter_reads"))
+
+
+def meter_file_deliveries(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
+    """Per meter file: how late it landed, and how many first reads, corrections and repeats it brought."""
+    return feeds.file_deliveries(open_tables(spark, inputs, store_dir).raw.read("meter_reads"))
+
+
+def usage_spikes(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
+    """The reads far above their meter's others for the same event, to check before they are settled."""
+    return feeds.usage_spikes(open_tables(spark, inputs, store_dir).reads)
+
+
+def meter_time_zones(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
+    """Each meter's time zone as its own reads reveal it, to find the meters whose missing UTC is filled wrongly."""
+    return feeds.meter_time_zones(open_tables(spark, inputs, store_dir).raw.read("meter_reads"))

@@ -37,11 +37,9 @@ from peakledger.sources.schemas import CRM_TABLES
 from peakledger.sources.store import DatasetStore
 
 
-def _rebuild(
-    spark: SparkSession, inputs: Inputs, store_dir: str | None, name: str, rules: BaselineRules = HIGH_5_OF_10
-) -> DataFrame:
+def _rebuild(spark: SparkSession, inputs: Inputs, store_dir: str | None, name: str) -> DataFrame:
     store = DatasetStore(spark, store_dir)
-    stages.refresh(open_inputs(spark, inputs), store, [name], rules)
+    stages.refresh(open_inputs(spark, inputs), store, [name])
     return store.read(name)
 
 
@@ -139,15 +137,25 @@ def clean_meter_reads(spark: SparkSession, inputs: Inputs, store_dir: str | None
 
 
 def build_event_master(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
-    """Clean the sources, link them, and store one row per customer and event with reports on the links."""
-    return _rebuild(spark, inputs, store_dir, MASTER)
+    """Link the cleaned datasets, and store one row per customer and event with reports on the links.
+
+    They must be in ``store_dir``. Without a folder, the sources are cleaned first.
+    """
+    tables = refreshed_tables(spark, inputs, store_dir, stages.MADE_FROM[MASTER])
+    stages.link_stage(tables.raw, tables.store)
+    return tables.store.read(MASTER)
 
 
 def cbl_performance(
     spark: SparkSession, inputs: Inputs, store_dir: str | None = None, rules: BaselineRules = HIGH_5_OF_10
 ) -> DataFrame:
-    """Clean the reads, and store each meter's reduction against its customer baseline with its event's totals."""
-    return _rebuild(spark, inputs, store_dir, PERFORMANCE, rules)
+    """Store each meter's reduction against its customer baseline, with its event's totals and a report per event.
+
+    The cleaned reads and the events must be in ``store_dir``. Without a folder, they are cleaned first.
+    """
+    tables = refreshed_tables(spark, inputs, store_dir, stages.MADE_FROM[PERFORMANCE])
+    stages.baseline_stage(tables.raw, tables.store, rules)
+    return tables.store.read(PERFORMANCE)
 
 
 def check_outputs(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:

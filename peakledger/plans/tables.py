@@ -83,7 +83,7 @@ class Tables:
 
     @cached_property
     def reads(self) -> DataFrame:
-        """Cleaned event reads, not necessarily with their completeness counts."""
+        """Cleaned event reads, not necessarily with their UTC times and completeness counts."""
         return reads.usable_reads(self.raw.read("meter_reads"))
 
     @cached_property
@@ -181,7 +181,12 @@ class StoredTables(Tables):
         return self.store.read(PERFORMANCE).drop(*performance.EVENT_TOTALS)
 
 
-def open_tables(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> Tables:
-    """The shared datasets: from the refreshed folder ``store_dir`` if one is given, else from the raw inputs."""
+def open_tables(
+    spark: SparkSession, inputs: Inputs, store_dir: str | None = None, rules: BaselineRules = HIGH_5_OF_10
+) -> Tables:
+    """The shared datasets: from the refreshed folder ``store_dir`` if one is given, else from the raw inputs.
+
+    Stored performance is taken as it was measured, so ``rules`` should be those of the refresh.
+    """
     raw = open_inputs(spark, inputs)
-    return Tables(raw) if store_dir is None else StoredTables(raw, DatasetStore(spark, store_dir))
+    return Tables(raw, rules) if store_dir is None else StoredTables(raw, DatasetStore(spark, store_dir), rules)

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakledger.metering import ACCOUNT
+from peakledger.metering import ACCOUNT, METER_SLOT
 from peakledger.operators import merges
 from peakledger.operators.keyed import first_per_key
 from peakledger.operators.reads import is_negative, screen_reads
@@ -24,7 +24,7 @@ from peakledger.sources.versioned import AppendTable, MergeTable
 EVENTS_PER_PARTITION = 4
 EVENT_PARTITIONS = 1024
 
-_METER_SLOT = "utility_account_id string, meter_id string, event_id bigint, local_ts timestamp_ntz"
+_SLOT_COLUMNS = "utility_account_id string, meter_id string, event_id bigint, local_ts timestamp_ntz"
 _REJECTED_READ = f"{RAW_SCHEMAS['meter_reads']}, local_ts timestamp_ntz, reason string"
 
 
@@ -82,12 +82,12 @@ class IngestedReads:
 class EventLoad:
     """Each event's fleet load per quarter hour. A read that is sent again counts once; a corrected one counts anew."""
 
-    KEY = (*merges.METER_SLOT, "usage_kwh")
+    KEY = (*METER_SLOT, "usage_kwh")
     SCHEMA = "event_id bigint, window_start timestamp_ntz, read_count bigint, total_kwh double, avg_kw double"
 
     def __init__(self, store: DatasetStore):
         self.counted = AppendTable(
-            store.spark, store.path("counted_reads"), f"{_METER_SLOT}, usage_kwh double", _by_day("local_ts")
+            store.spark, store.path("counted_reads"), f"{_SLOT_COLUMNS}, usage_kwh double", _by_day("local_ts")
         )
         self.load = MergeTable(store.spark, store.path("event_load"), self.SCHEMA)
 
@@ -105,7 +105,7 @@ class EventLoad:
 class ReadCompleteness:
     """How many of its reads each meter has delivered for each event, and when it became complete."""
 
-    ARRIVALS_SCHEMA = f"{_METER_SLOT}, first_received_at timestamp_ntz, last_received_at timestamp_ntz"
+    ARRIVALS_SCHEMA = f"{_SLOT_COLUMNS}, first_received_at timestamp_ntz, last_received_at timestamp_ntz"
     SCHEMA = """
         utility_account_id string, meter_id string, event_id bigint, slots_received bigint, slots_missing bigint,
         first_received_at timestamp_ntz, last_received_at timestamp_ntz, completed_at timestamp_ntz
@@ -154,7 +154,7 @@ class LatestReads:
     """The latest version of each read, and the rows without a full key in ``quarantine``."""
 
     SCHEMA = f"""
-        {_METER_SLOT}, usage_kwh double, data_quality_flag string, is_event_window int, source_file string,
+        {_SLOT_COLUMNS}, usage_kwh double, data_quality_flag string, is_event_window int, source_file string,
         received_at timestamp_ntz, first_received_at timestamp_ntz
     """
 

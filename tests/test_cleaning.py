@@ -83,14 +83,14 @@ def test_only_absent_utc_times_are_filled(spark):
         read("2024-03-10 02:30:00", 4.0),
         read("2024-11-03 01:30:00", 5.0),
     ]
-    times = by_key(reads.usable_reads(raw(spark, "meter_reads", rows)), "usage_kwh", "interval_start_utc")
+    times = by_key(reads.clean_reads(raw(spark, "meter_reads", rows)), "usage_kwh", "interval_start_utc")
     assert times == {1: datetime(2024, 7, 1, 18), 2: datetime(2024, 7, 1, 19), 3: None, 4: None, 5: None}
 
 
 def test_the_time_zone_can_differ_by_meter(spark):
     rows = raw(spark, "meter_reads", [read(NOON, 1.0, meter_id="east"), read(NOON, 2.0, meter_id="central")])
     zone = F.when(F.col("meter_id") == "central", "America/Chicago").otherwise("America/New_York")
-    hours = by_key(reads.usable_reads(rows, zone=zone), "meter_id", F.hour("interval_start_utc"))
+    hours = by_key(reads.clean_reads(rows, zone=zone), "meter_id", F.hour("interval_start_utc"))
     assert hours == {"east": 16, "central": 17}
 
 

@@ -11,7 +11,7 @@ from tests.support import assert_same_table, defined
 
 DEFINED_JOBS = [name for name in JOBS if name in defined_results()]
 WRITING_MODULES = (refresh.__name__, streams.__name__, upserts.__name__)
-READERS_AMONG_THEM = ("check_outputs", "publish_staging_tables")
+READERS_AMONG_THEM = ("build_event_master", "cbl_performance", "check_outputs", "publish_staging_tables")
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)

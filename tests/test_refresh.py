@@ -56,7 +56,7 @@ def test_cleaning_needs_the_grid_cache_even_when_there_are_responses(spark, unti
 def test_linking_names_the_cleaned_datasets_that_it_lacks(spark, untidy_dir, tmp_path):
     refresh.clean_portal_signups(spark, untidy_dir, str(tmp_path))
     with pytest.raises(MissingDataError) as error:
-        stages.link_stage(RawSources(spark, untidy_dir), DatasetStore(spark, str(tmp_path)))
+        refresh.build_event_master(spark, untidy_dir, str(tmp_path))
     assert set(error.value.names) == set(stages.MADE_FROM[MASTER]) - {SIGNUPS}
 
 
