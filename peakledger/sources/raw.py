@@ -60,26 +60,31 @@ class RawSources:
     def read(self, name: str) -> DataFrame:
         """The source with its declared schema."""
         if name not in self._opened:
-            if self._in_database(name):
-                rows = self.crm.read(self.spark, name)
-            else:
-                rows = self._open(self.spark.read, name, f"{name}.parquet")
-            self._opened.setdefault(name, rows)
+            self._opened.setdefault(name, self._open(name))
         return self._opened[name]
 
     def stream(self, name: str, max_batch_bytes: int) -> DataFrame:
-        """The source's present and future files as a stream, in batches of about ``max_batch_bytes``."""
+        """The source's present and future files as a stream, in batches of about ``max_batch_bytes``.
+
+        The source's folder must exist, but may still be empty.
+        """
         # By default Spark skips a file whose time stamp is a week older than the newest, as a copied file's may be.
         reader = self.spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
-        # The export may be a single file, which a stream accepts only in the form of a glob.
-        return self._open(reader, name, f"{name}.{{parquet}}")
-
-    def _open(self, reader: landed.Reader, name: str, export: str) -> DataFrame:
         if self._is_exported(name):
-            return reader.schema(RAW_SCHEMAS[name]).parquet(child(self.folder, export))
-        if self._has_landed(name):
-            return LANDINGS[name].read(reader, child(self.folder, LANDINGS[name].path))
-        raise MissingDataError("sources", [name], self.folder)
+            # The export may be a single file, which a stream accepts only in the form of a glob.
+            return reader.schema(RAW_SCHEMAS[name]).parquet(child(self.folder, f"{name}.{{parquet}}"))
+        path = child(self.folder, LANDINGS[name].path)
+        if not exists(self.spark, path):
+            raise MissingDataError("sources", [name], self.folder)
+        return LANDINGS[name].read(reader, path)
+
+    def _open(self, name: str) -> DataFrame:
+        if self._in_database(name):
+            return self.crm.read(self.spark, name)
+        if self._is_exported(name):
+            return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(child(self.folder, f"{name}.parquet"))
+        self.require([name])
+        return LANDINGS[name].read(self.spark.read, child(self.folder, LANDINGS[name].path))
 
     def _in_database(self, name: str) -> bool:
         return self.crm is not None and name in CRM_TABLES

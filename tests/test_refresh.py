@@ -1,12 +1,15 @@
 """The refresh as a whole, the dashboard on top of it, and the command line."""
 
 import csv
+import re
 import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from peakledger import cli
+from peakledger.jobs import JOBS
 from peakledger.operators.cohorts import Cohort
 from peakledger.plans import dashboard, refresh, stages
 from peakledger.plans.tables import ALL_DATASETS, CLEAN_DATASETS, MASTER, PERFORMANCE, SIGNUPS
@@ -117,6 +120,13 @@ def test_the_command_line_passes_a_cohort_and_saves_the_result(spark, run, tmp_p
     assert min(values(saved, "enrollment_date")) >= date(2024, 12, 1)
 
 
+def test_the_command_line_passes_baseline_rules(spark, run, tmp_path):
+    target = str(tmp_path / "factors")
+    assert run("morning_adjustment", "--adjustment-cap", "0.05", "--parquet", target) == 0
+    factors = values(spark.read.parquet(target), "adjustment_factor")
+    assert (min(factors), max(factors)) == (0.95, 1.05)
+
+
 def test_the_command_line_sorts_and_exports(run, tmp_path):
     assert run("settlement_by_partner", "--order-by", "total_incentive_usd:desc", "--csv", str(tmp_path / "out")) == 0
     parts = sorted((tmp_path / "out").glob("*.csv"))
@@ -134,3 +144,8 @@ def test_the_command_line_runs_sql(run, capsys):
 def test_the_command_line_reports_what_is_missing(run, tmp_path, capsys):
     assert run("event_usage", "--store", str(tmp_path)) == 1
     assert "clean_meter_reads" in capsys.readouterr().err
+
+
+def test_the_catalogue_lists_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE) == list(JOBS)

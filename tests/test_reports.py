@@ -1,10 +1,11 @@
 """Hand-worked cases of the settlement and of the reports. All accounts and notes are made up."""
 
+import itertools
 from datetime import date, datetime, timedelta
 
 import pytest
 
-from peakledger.operators import checks, events, fleet, growth, notes, read_quality, settlement
+from peakledger.operators import checks, events, feeds, fleet, growth, notes, read_quality, settlement
 from peakledger.operators.reads import usable_reads
 from peakledger.operators.signups import clean_signups
 from peakledger.operators.telemetry import clean_telemetry
@@ -102,6 +103,31 @@ def test_gaps_at_the_edges_and_in_the_middle(spark):
     }
 
 
+def test_a_late_file_brings_first_reads_corrections_and_repeats(spark):
+    late = file_of([1.0, 1.5, 1.0], source_file="late", received_at=datetime(2024, 8, 1))
+    files = feeds.file_deliveries(raw(spark, "meter_reads", [*file_of([1.0, 1.0], source_file="on time"), *late]))
+    counts = by_key(files, "source_file", "days_late", "first_reads", "corrections", "repeats")
+    assert counts == {"on time": (1, 2, 0, 0), "late": (12, 1, 1, 1)}
+
+
+def test_a_spike_is_judged_by_the_other_reads_of_its_meter(spark):
+    usages = {"spiked": [0.1, 0.3, -9.0, None, 1.1], "at the limit": [0.2, 1.0], "idle": [0.0, 7.0], "alone": [8.0]}
+    rows = [row for meter, usage in usages.items() for row in file_of(usage, meter_id=meter)]
+    spikes = feeds.usage_spikes(usable_reads(raw(spark, "meter_reads", rows)))
+    assert by_key(spikes, "meter_id", "usage_kwh", "typical_kwh") == {"spiked": pytest.approx((1.1, 0.2))}
+
+
+def test_the_majority_of_a_meters_reads_decides_its_time_zone(spark):
+    utc_hours = {"central": [19, 19, 18, None], "tied": [19, 18], "elsewhere": [3], "silent": [None]}
+    rows = [
+        read("2024-07-20 14:00:00", 1.0, meter_id=meter, interval_start_utc=hour and f"2024-07-20 {hour:02d}:00:00")
+        for meter, hours in utc_hours.items()
+        for hour in hours
+    ]
+    zones = by_key(feeds.meter_time_zones(raw(spark, "meter_reads", rows)), "meter_id", "time_zone")
+    assert zones == {"central": "America/Chicago", "tied": "America/New_York", "elsewhere": None, "silent": None}
+
+
 def test_events_are_rated_after_rounding(spark):
     delivered = enumerate([1.699, 1.698, 1.399, 1.398, None])
     calendar = raw(spark, "dr_events", [dict(event_id=n, mw_called=2.0, mw_delivered=mw) for n, mw in delivered])
@@ -153,3 +179,27 @@ def test_notes_are_judged_by_their_last_statement_on_the_status(spark):
     assert by_key(conflicts, "enrollment_id", "implied_status") == expected
     details = by_key(conflicts, "enrollment_id", "evidence", "status_statements", "notes_disagree")
     assert details[2] == ("Changed their mind and wants to stay in.", 2, True)
+
+
+def test_every_short_call_log_against_every_status(spark):
+    meanings = {
+        "Vendor sheet lists this home as live.": "active",
+        "They moved out last week!": "opted_out",
+        "The wall unit was unplugged;": "inactive",
+        "Prefiere avisos en español.": None,
+    }
+    contradicted_by = {
+        "active": {"opted_out", "inactive"},
+        "pending": {"active", "opted_out"},
+        "opted_out": {"active"},
+    }
+    cases = list(enumerate(itertools.product(contradicted_by, itertools.product(meanings, repeat=3))))
+    expected = {}
+    for number, (status, sentences) in cases:
+        said = [meanings[sentence] for sentence in sentences if meanings[sentence]]
+        if said and said[-1] in contradicted_by[status]:
+            expected[number] = (said[-1], len(said), len(set(said)) > 1)
+
+    rows = [dict(enrollment_id=number, status=status, notes=" ".join(log)) for number, (status, log) in cases]
+    found = notes.note_status_conflicts(raw(spark, "crm_enrollments", rows))
+    assert by_key(found, "enrollment_id", "implied_status", "status_statements", "notes_disagree") == expected
