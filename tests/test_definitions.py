@@ -1,30 +1,53 @@
 """Every job that has a plain SQL definition returns exactly what that definition gives."""
 
+import inspect
+import shutil
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
 from peakledger.definitions import defined_results, definition
-from peakledger.jobs import JOBS
-from peakledger.plans import refresh
-from peakledger.streaming import streams, upserts
+from peakledger.jobs import JOBS, REPORT_MODULES
 from tests.support import assert_same_table, defined
 
 DEFINED_JOBS = [name for name in JOBS if name in defined_results()]
-WRITING_MODULES = (refresh.__name__, streams.__name__, upserts.__name__)
-READERS_AMONG_THEM = ("build_event_master", "cbl_performance", "check_outputs", "publish_staging_tables")
+
+
+def run_selected(request, run):
+    """Futures for the jobs of the selected tests. On small tables a job mostly plans, so several run at once."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def from_store(request, spark, sample_dir, sample_store, tmp_path_factory):
+    copies = tmp_path_factory.mktemp("stores")
+
+    def run(name):
+        only_reads = inspect.getmodule(JOBS[name]) in REPORT_MODULES
+        store = sample_store if only_reads else str(shutil.copytree(sample_store, copies / name))
+        return JOBS[name](spark, sample_dir, store).toArrow(), defined(sample_dir, name)
+
+    return run_selected(request, run)
+
+
+@pytest.fixture(scope="module")
+def from_raw(request, spark, untidy_dir):
+    return run_selected(request, lambda name: (JOBS[name](spark, untidy_dir).toArrow(), defined(untidy_dir, name)))
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_with_a_store_on_sample_tables(spark, sample_dir, sample_store, tmp_path, name):
-    writes = JOBS[name].__module__ in WRITING_MODULES and name not in READERS_AMONG_THEM
-    expected = defined(sample_dir, name)
+def test_job_with_a_store_on_sample_tables(from_store, name):
+    actual, expected = from_store[name].result()
     assert expected.num_rows > 0
-    assert_same_table(JOBS[name](spark, sample_dir, str(tmp_path) if writes else sample_store).toArrow(), expected)
+    assert_same_table(actual, expected)
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_without_a_store_on_untidy_tables(spark, untidy_dir, name):
-    assert_same_table(JOBS[name](spark, untidy_dir).toArrow(), defined(untidy_dir, name))
+def test_job_without_a_store_on_untidy_tables(from_raw, name):
+    assert_same_table(*from_raw[name].result())
 
 
 @pytest.mark.parametrize("other", [[1.0, 2.000001], [1.0, None], [1.0, 1.0], [1.0], [1, 2]])
