@@ -101,6 +101,12 @@ class MergeTable(_VersionedTable):
             self.commit(combine(delivery.unionByName(self.read(parts))), version)
         return parts
 
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows. A table without partitions is its newest version, even if that has no rows."""
+        if self.partition is None and (versions := self.versions()):
+            return self.written_by(max(versions))
+        return super().read(parts)
+
     def superseded(self) -> list[str]:
         """The folders that no longer hold current rows. A retention job may remove them once no reader is left."""
         return [path for history in self._folders().values() for path in history[:-1]]

@@ -1,8 +1,11 @@
 """The lasting tables, each with the step that applies one delivery to it.
 
 ``apply`` takes the delivery's number as its ``version``. A number that was already applied does nothing, and one
-that stopped halfway is completed, which is what ``foreachBatch`` needs for exactly-once results. The upserts can
-also be given no number, since merging the same rows twice changes nothing in them.
+that stopped halfway is completed, which is what ``foreachBatch`` needs for exactly-once results. Such a table
+belongs to the one stream checkpoint that numbers its deliveries.
+
+The three upserts at the end ignore the number, since merging the same rows twice changes nothing in them. Batch
+runs and streams can therefore take turns on those.
 """
 
 from functools import partial
@@ -162,11 +165,11 @@ class LatestReads:
         self.reads = MergeTable(store.spark, store.path("latest_reads"), self.SCHEMA, _by_day("local_ts"))
         self.quarantine = MergeTable(store.spark, store.path("keyless_reads"), _REJECTED_READ, _by_month("received_at"))
 
-    def apply(self, raw_reads: DataFrame, version: int | None = None) -> None:
+    def apply(self, raw_reads: DataFrame, _version: int | None = None) -> None:
         """Insert new reads and replace corrected ones."""
         screened = screen_reads(raw_reads)
-        self.quarantine.merge(_rejected(screened), _distinct, version)
-        self.reads.merge(merges.read_versions(_accepted(screened)), merges.latest_reads, version)
+        self.quarantine.merge(_rejected(screened), _distinct)
+        self.reads.merge(merges.read_versions(_accepted(screened)), merges.latest_reads)
 
     def read(self) -> DataFrame:
         """The stored reads."""
@@ -184,10 +187,10 @@ class DeviceRuntime:
     def __init__(self, store: DatasetStore):
         self.days = MergeTable(store.spark, store.path("device_runtime"), self.SCHEMA, _by_month("runtime_date"))
 
-    def apply(self, payloads: DataFrame, version: int | None = None) -> None:
+    def apply(self, payloads: DataFrame, _version: int | None = None) -> None:
         """Insert new days and replace those that were fetched again."""
         with cached(parse_responses(payloads).drop("body")) as responses:
-            self.days.merge(merges.runtime_versions(responses), merges.latest_runtimes, version)
+            self.days.merge(merges.runtime_versions(responses), merges.latest_runtimes)
 
     def read(self) -> DataFrame:
         """The stored days."""
@@ -209,9 +212,9 @@ class GridDemand:
         """Insert the days of the cleaned cache. They never replace what a response said."""
         self.days.merge(merges.cached_demand(grid), merges.latest_demand)
 
-    def apply(self, fetched: DataFrame, version: int | None = None) -> None:
+    def apply(self, fetched: DataFrame, _version: int | None = None) -> None:
         """Insert new days from unpacked responses and revise known ones."""
-        self.days.merge(merges.fetched_demand(fetched), merges.latest_demand, version)
+        self.days.merge(merges.fetched_demand(fetched), merges.latest_demand)
 
     def read(self) -> DataFrame:
         """The stored days."""

@@ -13,7 +13,7 @@ from peakledger.sources.store import DatasetStore
 from peakledger.sources.versioned import AppendTable, MergeTable
 from peakledger.streaming import ledgers, streams, upserts
 from peakledger.streaming.statements import STATEMENT_SCHEMA
-from tests.support import arrow_table, assert_same_table, by_key, defined, raw, read, unfinished, values
+from tests.support import arrow_table, assert_same_table, by_key, defined, raw, read, unfinished, values, write_tables
 from tests.untidy import untidy_tables
 
 TABLES = untidy_tables(seed=1)
@@ -160,6 +160,22 @@ def test_a_merge_rewrites_only_its_partitions_and_ignores_unfinished_versions(sp
     assert [path.split("/")[-2:] for path in table.superseded()] == [["version=0", "part=1"]]
 
 
+def test_an_unpartitioned_table_can_become_empty(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), "id bigint")
+    table.commit(spark.range(3))
+    table.commit(spark.range(0))
+    assert table.read().isEmpty()
+
+
+def test_a_stream_can_take_over_a_table_that_was_merged_in_batch(spark, tmp_path):
+    ledger = ledgers.LatestReads(DatasetStore(spark, str(tmp_path / "store")))
+    ledger.apply(raw(spark, "meter_reads", [read("2024-07-20 14:00:00", 1.0)]))
+    inputs = write_tables(tmp_path / "inputs", {"meter_reads": [read("2024-07-20 14:15:00", 2.0)]})
+    arrivals = RawSources(spark, inputs).stream("meter_reads", streams.MAX_BATCH_BYTES)
+    streams.follow(arrivals, ledger, str(tmp_path / "checkpoint")).awaitTermination()
+    assert sorted(values(ledger.read(), "usage_kwh")) == [1.0, 2.0]
+
+
 def test_deliveries_hold_every_row_once(spark):
     rows = [read(None, float(day), received_at=datetime(2024, 7, day)) for day in range(1, 8)]
     parts = upserts.deliveries(raw(spark, "meter_reads", rows), "received_at")
