@@ -166,6 +166,6 @@ def reads_lost_to_dedupe(raw_reads: DataFrame) -> DataFrame:
     """Per meter: the real reads that cleaning drops because a sibling meter showed the same usage at that time."""
     repeated = dedupe_reads(raw_reads.select(*READ_KEY, "source_file", "meter_id")).where(F.col("copies") > 1)
     contested = repeated.select(*READ_KEY, F.col("meter_id").alias("kept_meter"))
-    offered = normalize_reads(raw_reads).select(*READ_KEY, "meter_id")
-    lost = skew_join(offered, contested, READ_KEY, "left_semi", F.col("meter_id") != F.col("kept_meter")).distinct()
+    offered = normalize_reads(raw_reads).select(*READ_KEY, "meter_id").distinct()
+    lost = skew_join(offered, contested, READ_KEY, "left_semi", F.col("meter_id") != F.col("kept_meter"))
     return lost.groupBy(*METER).agg(F.count("*").alias("lost_reads"), exact_sum("usage_kwh").alias("lost_kwh"))
