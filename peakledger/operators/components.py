@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakledger.operators.keyed import with_group_totals
-from peakledger.sources.scratch import materialize
+from peakledger.sources.scratch import Scratch, materialize
 
 
 def _with_lowest(edges: DataFrame) -> DataFrame:
@@ -44,13 +44,14 @@ def component_roots(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every linked node but the roots, where a root is the lowest node of its component.
 
     ``links`` has two columns of one orderable type. This runs jobs: each pass is written to the shared checkpoint
-    folder, so that plans stay short and a lost executor costs one pass at most.
+    folder, so that plans stay short and a lost executor costs one pass at most. Only the result is left there.
     """
     first, second = (F.col(name) for name in links.columns)
     edges = links.where(first != second).select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("neighbour")
     )
-    edges = materialize(edges.distinct(), "components")
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "components")
-    return edges.withColumnRenamed("neighbour", "root")
+    with Scratch(links.sparkSession, "passes") as scratch:
+        edges = scratch.next_pass(edges.distinct())
+        while not _are_stars(edges):
+            edges = scratch.next_pass(_small_star(_large_star(edges)))
+        return materialize(edges.withColumnRenamed("neighbour", "root"), "components")

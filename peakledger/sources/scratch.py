@@ -2,9 +2,11 @@
 
 import itertools
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,14 @@ from peakledger.sources.files import child, hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_CREATION = threading.Lock()
+
+
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """A folder that lasts as long as this process."""
+    return tempfile.TemporaryDirectory(prefix="peakledger-", ignore_cleanup_errors=True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a single-machine session may go without one."""
@@ -20,8 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="peakledger-"))
-    return context.getCheckpointDir()
+    with _CREATION:
+        return _single_machine_folder().name
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -36,18 +46,30 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, label)
         self._numbers = itertools.count()
+        self._last_pass: str | None = None
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *error: object) -> None:
-        file_system, own_folder = hadoop_path(self._spark, self._folder)
-        file_system.delete(own_folder, True)
+        self._remove(self._folder)
+
+    def _remove(self, own_folder: str) -> None:
+        file_system, location = hadoop_path(self._spark, own_folder)
+        file_system.delete(location, True)
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Write the rows and read them back, which cuts their lineage and lets several jobs share them."""
         return _written(rows, child(self._folder, str(next(self._numbers))))
 
+    def next_pass(self, rows: DataFrame) -> DataFrame:
+        """Materialize one pass of a loop and remove the pass before it, which can then no longer be read."""
+        previous, self._last_pass = self._last_pass, child(self._folder, str(next(self._numbers)))
+        written = _written(rows, self._last_pass)
+        if previous:
+            self._remove(previous)
+        return written
+
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Like :meth:`Scratch.materialize`, for rows that a returned DataFrame depends on. Their files are left."""
