@@ -1,0 +1,36 @@
+"""NumPy idioms for many short lists that are stored end to end in one array."""
+
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+from numpy.typing import ArrayLike
+
+
+def offsets(lengths: ArrayLike) -> np.ndarray:
+    """Where each list starts, followed by where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def owners(lengths: np.ndarray) -> np.ndarray:
+    """For every element, the number of the list that it is in."""
+    return np.repeat(np.arange(len(lengths)), lengths)
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ranges with these starts and lengths, end to end."""
+    bounds = offsets(lengths)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct ones of some non-negative integers, in order. Sorting is much faster here than ``np.unique``."""
+    ordered = np.sort(values)
+    return ordered[np.diff(ordered, prepend=-1) != 0]
+
+
+def portions(sizes: ArrayLike, limit: int) -> Iterator[slice]:
+    """Consecutive slices that cover all items. Without its last item, each is smaller than ``limit``."""
+    starts = offsets(sizes)[:-1]
+    firsts = np.flatnonzero(np.diff(starts // limit, prepend=-1))
+    return (slice(first, after) for first, after in pairwise([*firsts.tolist(), len(starts)]))

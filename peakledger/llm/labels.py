@@ -1,0 +1,26 @@
+"""Labelled documents for fitting and calibrating models."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def agreed_labels(labels: DataFrame, name: str) -> DataFrame:
+    """``(doc_id, label)`` once per document, from the 0/1 column ``name``.
+
+    Null ids and other values are ignored, and so is a document whose labels contradict each other.
+    """
+    given = labels.select("doc_id", F.col(name).try_cast("int").alias("label"))
+    valid = given.where(F.isnotnull("doc_id") & F.col("label").isin(0, 1))
+    extremes = valid.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
+    return extremes.where(F.col("label") == F.col("highest")).drop("highest")
+
+
+def training_sample(labelled: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """The ``max_rows`` rows with the lowest hashes of ``doc_id``, or all rows if there are no more.
+
+    This counts the rows first, so that only the hashes that can be among the lowest are shuffled. The sample does
+    not depend on the order or the partitioning of its input.
+    """
+    draw = F.xxhash64(F.lit(seed), "doc_id") / 2.0**64 + 0.5
+    generous_share = (2 * max_rows + 100) / max(labelled.count(), 1)
+    return labelled.where(draw <= generous_share).orderBy(draw, *labelled.columns).limit(max_rows)

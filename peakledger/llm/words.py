@@ -1,0 +1,84 @@
+"""The words of many texts at once, as arrays, without a Python object for each occurrence."""
+
+import string
+from collections.abc import Mapping, Sequence
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+
+from peakledger.llm.arrays import offsets, owners
+from peakledger.llm.workers import as_bytes
+
+WHITESPACE = string.whitespace.encode()
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _spelling(separators: bytes, lower_case: bool) -> bytes:
+    """A table for ``bytes.translate`` that turns every separator into a space."""
+    table = bytes.maketrans(separators, b" " * len(separators))
+    return table.lower() if lower_case else table
+
+
+# Two ideas of a word. Only A to Z are ever lower-cased, and every character beyond ASCII counts as a letter.
+AS_WRITTEN = _spelling(WHITESPACE, lower_case=False)
+LETTERS_AND_DIGITS = _spelling(bytes(code for code in range(128) if not chr(code).isalnum()), lower_case=True)
+
+
+def split_words(text: str, spelling: bytes) -> list[bytes]:
+    """The words of a single text."""
+    return text.encode().translate(spelling).split()
+
+
+def distinct_strings(data: np.ndarray, bounds: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """Cut bytes at ``bounds``. Returns the distinct strings, and for each string its index among them."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    encoded = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+    return as_bytes(encoded.dictionary), encoded.indices.to_numpy()
+
+
+class Words:
+    """All words of several texts, end to end.
+
+    Word ``i`` is ``vocabulary[ids[i]]``, and lies from byte ``starts[i]`` to ``ends[i]`` of the texts joined by
+    single spaces. Text ``t`` begins at byte ``text_starts[t]`` there, and has ``counts[t]`` words from ``bounds[t]``.
+    """
+
+    def __init__(self, texts: Sequence[bytes], spelling: bytes):
+        data = np.frombuffer(b" ".join([b"", *texts, b""]).translate(spelling), np.uint8)
+        in_word = data != ord(" ")
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+        self.starts, self.ends = edges[0::2].copy(), edges[1::2]
+        self.text_starts = offsets([len(text) + 1 for text in texts])
+        self.bounds = np.searchsorted(self.starts, self.text_starts)
+        self.counts = np.diff(self.bounds)
+        self.vocabulary, self.ids = distinct_strings(data[in_word], offsets(self.ends - self.starts))
+
+    @cached_property
+    def texts(self) -> np.ndarray:
+        """For every word, the number of its text."""
+        return owners(self.counts)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """For every word, a 64-bit hash that is the same in every process."""
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary), np.uint64, len(self.vocabulary))[self.ids]
+
+    def looked_up(self, numbers: Mapping[bytes, int]) -> np.ndarray:
+        """For every word, its number in a dictionary, or -1."""
+        return np.array([numbers.get(word, -1) for word in self.vocabulary], np.int32)[self.ids]
+
+    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and a 64-bit hash of every ``n`` consecutive words of one text."""
+        count = max(len(self.ids) - n + 1, 0)
+        hashes = self.hashes[:count].copy()
+        for step in range(1, n):
+            hashes *= HASH_MULTIPLIER
+            hashes += self.hashes[step : step + count]
+        firsts = np.flatnonzero(self.texts[:count] == self.texts[n - 1 :])
+        return firsts, hashes[firsts]
+
+    def count_per_text(self, chosen: np.ndarray) -> np.ndarray:
+        """How many of the chosen words, given as a mask or as positions, each text has."""
+        return np.bincount(self.texts[chosen], minlength=len(self.counts))

@@ -1,0 +1,78 @@
+"""Running Python over Arrow batches of texts, in portions that keep a worker's memory small."""
+
+import io
+import threading
+import weakref
+import zipfile
+from collections.abc import Callable, Iterator, Mapping
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.typing import ArrayLike
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from peakledger.functions.columns import ColumnOrName
+from peakledger.llm.arrays import portions
+from peakledger.llm.texts import readable
+from peakledger.sources.files import hadoop_path
+from peakledger.sources.scratch import new_folder
+
+# The arrays made from a portion take some twenty times its bytes. A longer text is handled whole.
+PORTION_BYTES = 2 << 20
+
+Columns = Mapping[str, ArrayLike]
+
+_supplied_contexts = weakref.WeakSet()
+_SUPPLYING = threading.Lock()
+
+
+def supply_workers(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, once, so that executors need not have it installed."""
+    with _SUPPLYING:
+        if spark.sparkContext in _supplied_contexts:
+            return
+        package, content = Path(__file__).parents[1], io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        file_system, location = hadoop_path(spark, new_folder(spark, "code") + ".zip")
+        stream = file_system.create(location)
+        try:
+            stream.write(content.getvalue())
+        finally:
+            stream.close()
+        spark.sparkContext.addPyFile(file_system.makeQualified(location).toString())
+        _supplied_contexts.add(spark.sparkContext)
+
+
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow form of a schema in Spark's notation."""
+    return to_arrow_schema(StructType.fromDDL(columns))
+
+
+def as_bytes(values: pa.Array | pa.ChunkedArray) -> list[bytes]:
+    """The values of a string or binary array."""
+    return values.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+
+
+def text_portions(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The texts of an array without nulls, as UTF-8, about ``PORTION_BYTES`` at a time."""
+    for part in portions(pc.binary_length(texts).to_numpy(), PORTION_BYTES):
+        yield as_bytes(texts[part])
+
+
+def per_text(text: ColumnOrName, compute: Callable[[list[bytes]], Columns], fields: str) -> Column:
+    """A struct of ``fields`` for each text. ``compute`` takes many texts as UTF-8 and returns a column per field."""
+    supply_workers(SparkSession.active())
+    schema = arrow_schema(fields)
+
+    def over_texts(texts: pa.Array) -> pa.Array:
+        results = [pa.record_batch(dict(compute(portion)), schema=schema) for portion in text_portions(texts)]
+        return pa.concat_batches(results).to_struct_array() if results else pa.array([], pa.struct(schema))
+
+    # Spark would otherwise run the function twice where its result is both filtered on and returned.
+    return F.arrow_udf(over_texts, fields).asNondeterministic()(readable(text))
