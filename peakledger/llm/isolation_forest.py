@@ -1,0 +1,65 @@
+"""Isolation forests, after Liu, Ting and Zhou, "Isolation Forest" (2008).
+
+Random splits part an unusual point from the others in a few steps, so a short path through the trees marks it.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+
+def expected_path(points: int) -> float:
+    """The mean number of further splits that would isolate one of so many points."""
+    return 2 * sum(1 / k for k in range(1, points)) - 2 * (points - 1) / points if points else 0.0
+
+
+@dataclass(frozen=True)
+class IsolationForest:
+    """Complete binary trees, a row each, in which node ``k`` has the children ``2k + 1`` and ``2k + 2``.
+
+    A node that was not split has an infinite threshold and sends every point left, so all paths end on the last
+    level, where ``path_lengths`` holds their true length.
+    """
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    path_lengths: np.ndarray
+    height: int
+    usual_path: float
+
+    @classmethod
+    def grow(cls, points: np.ndarray, trees: int, points_per_tree: int, seed: int) -> "IsolationForest":
+        """Grow each tree on its own random subset of the rows of ``points``."""
+        size = min(points_per_tree, len(points))
+        height = max(size - 1, 0).bit_length()
+        shape = (trees, 2 ** (height + 1) - 1)
+        forest = cls(np.zeros(shape, np.intp), np.full(shape, np.inf), np.zeros(shape), height, expected_path(size))
+        random = np.random.default_rng(seed)
+        for tree in range(trees):
+            forest._split(tree, 0, 0, points[random.choice(len(points), size, replace=False)], random)
+        return forest
+
+    def _split(self, tree: int, node: int, depth: int, points: np.ndarray, random: np.random.Generator) -> None:
+        varying = np.flatnonzero((points != points[:1]).any(axis=0))
+        if depth == self.height or not varying.size:
+            leftmost_below = ((node + 1) << (self.height - depth)) - 1
+            self.path_lengths[tree, leftmost_below] = depth + expected_path(len(points))
+            return
+        feature = random.choice(varying)
+        values = points[:, feature]
+        threshold = random.uniform(values.min(), values.max())
+        self.features[tree, node], self.thresholds[tree, node] = feature, threshold
+        self._split(tree, 2 * node + 1, depth + 1, points[values <= threshold], random)
+        self._split(tree, 2 * node + 2, depth + 1, points[values > threshold], random)
+
+    def scores(self, points: np.ndarray) -> np.ndarray:
+        """From 0 to 1 for each row: about 0.5 or less is ordinary. A forest of under two points gives 0.5 to all."""
+        if not self.usual_path:
+            return np.full(len(points), 0.5)
+        rows, total = np.arange(len(points)), np.zeros(len(points))
+        for features, thresholds, lengths in zip(self.features, self.thresholds, self.path_lengths, strict=True):
+            nodes = np.zeros(len(points), np.intp)
+            for _ in range(self.height):
+                nodes = 2 * nodes + 1 + (points[rows, features[nodes]] > thresholds[nodes])
+            total += lengths[nodes]
+        return 2.0 ** (-total / len(self.features) / self.usual_path)

@@ -1,0 +1,188 @@
+"""Quality rules: fixed limits on simple statistics of a text, and an isolation forest for what they miss.
+
+The fixed limits reject texts that are very short or mostly repetition. The forest scores how unusual the
+statistics are together, and labelled documents decide from which score on a text is rejected.
+"""
+
+import math
+import string
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from peakledger.llm.isolation_forest import IsolationForest
+from peakledger.llm.labels import agreed_labels, training_sample
+from peakledger.llm.words import AS_WRITTEN, HASH_MULTIPLIER, WHITESPACE, Words
+from peakledger.llm.workers import Columns, per_text
+from peakledger.operators.keyed import skew_join
+from peakledger.sources.scratch import Scratch, materialize
+
+REPEAT_WINDOW = 8
+SHORT_WORD_BYTES = 3
+SYMBOLS = b"#*$%&|<>"
+
+_COUNTED_CHARACTERS = {
+    "n_symbols": SYMBOLS,
+    "n_capitals": string.ascii_uppercase.encode(),
+    "n_punctuation": string.punctuation.encode(),
+}
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+_STATISTICS = (
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    "n_capitals long, n_punctuation long, n_short_words long, n_echo_words long"
+)
+# Scores are rounded to this many places, which bounds the histogram from which the threshold is chosen.
+_SCORE_PLACES = 4
+
+
+@dataclass(frozen=True)
+class QualityRules:
+    """The fixed limits, and how the forest is fitted.
+
+    The trees grow on at most ``max_training_rows`` labelled documents, without seeing their labels. The threshold
+    is chosen on all labelled documents; rejecting a good one costs ``false_rejection_cost`` times keeping a bad one.
+    """
+
+    min_words: int = 20
+    max_repeat_percent: int = 30
+    trees: int = 200
+    rows_per_tree: int = 128
+    max_training_rows: int = 20_000
+    false_rejection_cost: float = 2.0
+    seed: int = 0
+
+    def broken_by(self, statistics: Column) -> Column:
+        """Whether a text with these statistics breaks a fixed limit."""
+        words, repeated = statistics["n_words"], statistics["n_repeat_words"]
+        return (words < self.min_words) | (100 * repeated > self.max_repeat_percent * words)
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    """The rules with a fitted forest, and the highest anomaly score that is still kept."""
+
+    rules: QualityRules
+    forest: IsolationForest
+    max_score: float
+
+    def keeps(self, statistics: Column) -> Column:
+        """Whether a text with these statistics passes both the limits and the forest."""
+        return ~self.rules.broken_by(statistics) & (_anomaly_score(self.forest, _rates(statistics)) <= self.max_score)
+
+
+def _in_repeated_windows(words: Words) -> np.ndarray:
+    firsts, hashes = words.ngrams(REPEAT_WINDOW)
+    within_text = hashes * HASH_MULTIPLIER + words.texts[firsts].astype(np.uint64)
+    _, window, occurrences = np.unique(within_text, return_inverse=True, return_counts=True)
+    repeated = firsts[occurrences[window] > 1]
+    covered = np.zeros(len(words.ids), bool)
+    for step in range(REPEAT_WINDOW):
+        covered[repeated + step] = True
+    return covered
+
+
+def _measure(texts: list[bytes]) -> Columns:
+    words = Words(texts, AS_WRITTEN)
+    lines = [[line for line in text.split(b"\n") if line.strip()] for text in texts]
+    is_short = np.array([len(word) <= SHORT_WORD_BYTES and word.isalpha() for word in words.vocabulary], bool)
+    is_echo = (words.ids[1:] == words.ids[:-1]) & (words.texts[1:] == words.texts[:-1])
+    characters = {
+        name: [len(text) - len(text.translate(None, counted)) for text in texts]
+        for name, counted in _COUNTED_CHARACTERS.items()
+    }
+    return {
+        **characters,
+        "n_words": words.counts,
+        "word_chars": [len(text.translate(None, WHITESPACE + _CONTINUATION_BYTES)) for text in texts],
+        "n_dup_lines": [len(own) - len(set(own)) for own in lines],
+        "n_repeat_words": words.count_per_text(_in_repeated_windows(words)),
+        "n_short_words": words.count_per_text(is_short[words.ids]),
+        "n_echo_words": words.count_per_text(np.flatnonzero(is_echo)),
+    }
+
+
+def rule_statistics(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and a struct of ``statistics``, all zero for a null or empty text. ASCII white space parts words.
+
+    - ``n_words``, and ``word_chars``, the code points in them
+    - ``n_symbols``, ``n_capitals`` and ``n_punctuation``: characters of ``SYMBOLS``, A to Z, and ASCII punctuation
+    - ``n_dup_lines``, the lines that have a word and equal an earlier line
+    - ``n_repeat_words``, which lie in a window of eight words that occurs more than once
+    - ``n_short_words`` of up to three ASCII letters, and ``n_echo_words``, which repeat the word before them
+    """
+    return docs.select("doc_id", per_text("text", _measure, _STATISTICS).alias("statistics"))
+
+
+def _rates(statistics: Column) -> Column:
+    """What the forest sees: ratios, so that mere length is no anomaly. Repeated lines count as repeated words."""
+    ratios = (
+        ("word_chars", "n_words"),
+        ("n_symbols", "n_words"),
+        ("n_repeat_words", "n_words"),
+        ("n_capitals", "word_chars"),
+        ("n_punctuation", "word_chars"),
+        ("n_short_words", "n_words"),
+        ("n_echo_words", "n_words"),
+    )
+    return F.array(*(statistics[part] / F.greatest(statistics[whole], F.lit(1)) for part, whole in ratios))
+
+
+def _anomaly_score(forest: IsolationForest, rates: Column) -> Column:
+    @F.arrow_udf("double")
+    def isolate(points: pa.Array) -> pa.Array:
+        return pa.array(forest.scores(points.flatten().to_numpy().reshape(len(points), -1)).round(_SCORE_PLACES))
+
+    return isolate(rates)
+
+
+def _cheapest_threshold(scored: DataFrame, false_rejection_cost: float) -> float:
+    """The score above which rejecting costs least. Ties keep more, and the cut lies midway between two scores."""
+    gain = F.sum(F.when(F.col("label") == 1, -false_rejection_cost).otherwise(1.0))
+    histogram = sorted(scored.groupBy("score").agg(gain, F.max("label")).collect(), reverse=True)
+    if not any(has_good for _, _, has_good in histogram):
+        return math.inf
+    scores = [math.inf, *(score for score, _, _ in histogram), 0.0]
+    rejected = int(np.argmax(np.cumsum([0.0, *(gain for _, gain, _ in histogram)])))
+    return (scores[rejected] + scores[rejected + 1]) / 2
+
+
+def fit_quality_model(measured: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> QualityModel:
+    """Grow the forest and calibrate it, given :func:`rule_statistics` and labels ``(doc_id, quality)``, 1 for good.
+
+    Only documents within the fixed limits count for the threshold, as the forest decides on no others. Unless
+    they include good and bad ones, it rejects nothing. Null and contradictory labels are ignored.
+    """
+    statistics = F.col("statistics")
+    points = measured.select("doc_id", _rates(statistics).alias("rates"), rules.broken_by(statistics).alias("failed"))
+    with Scratch(measured.sparkSession, "calibration") as scratch:
+        labelled = scratch.materialize(skew_join(points, agreed_labels(labels, "quality"), ["doc_id"], "inner"))
+        sample = training_sample(labelled.select("doc_id", "rates"), rules.max_training_rows, rules.seed).collect()
+        rates = np.array([row.rates for row in sample])
+        forest = IsolationForest.grow(rates, rules.trees, rules.rows_per_tree, rules.seed)
+        scored = labelled.where(~F.col("failed")).withColumn("score", _anomaly_score(forest, F.col("rates")))
+        return QualityModel(rules, forest, _cheapest_threshold(scored, rules.false_rejection_cost))
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Each row's ``doc_id``, its statistics, ``base_failed`` for a broken limit, ``kept`` and ``anomaly_score``.
+
+    The texts are read once. Null and empty ones fail the limits, and equal texts get equal verdicts.
+    """
+    measured = materialize(rule_statistics(docs), "rule-statistics")
+    model, statistics = fit_quality_model(measured, labels, rules), F.col("statistics")
+    return measured.select(
+        "doc_id",
+        "statistics.*",
+        rules.broken_by(statistics).alias("base_failed"),
+        model.keeps(statistics).alias("kept"),
+        _anomaly_score(model.forest, _rates(statistics)).alias("anomaly_score"),
+    )
+
+
+def drop_rejected(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows that the model keeps, unchanged. Each is measured where it lies, so no text is shuffled."""
+    measured = docs.select(F.struct("*").alias("row"), per_text("text", _measure, _STATISTICS).alias("statistics"))
+    return measured.where(model.keeps(F.col("statistics"))).select("row.*")
