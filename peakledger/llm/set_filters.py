@@ -1,0 +1,91 @@
+"""The similar pairs among a few hundred ordered sets.
+
+The filters are those of Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection" (2008).
+Each gives an upper bound on a pair's overlap, so none can lose a similar pair.
+"""
+
+from fractions import Fraction
+
+import numpy as np
+
+from peakledger.llm.arrays import offsets, owners, portions, ranges
+
+# The suffix filter cuts what follows the first common token into this many parts.
+SUFFIX_PARTS = 4
+# Array elements that one step of the join or of the verification may make.
+_STEP = 1 << 19
+
+
+class OrderedSets:
+    """Sets of the given ``sizes``, of which only the last ``listed`` tokens can occur in another set.
+
+    ``tokens`` holds those, set after set, ordered by their ``counts`` in the corpus and then by value.
+    """
+
+    def __init__(self, sizes: np.ndarray, listed: np.ndarray, tokens: np.ndarray, counts: np.ndarray):
+        _, first_use, token_numbers = np.unique(tokens, return_index=True, return_inverse=True)
+        self._n_ranks = len(first_use)
+        self._ranks = np.argsort(np.argsort(counts[first_use], kind="stable"))[token_numbers]
+        self._sizes, self._owners, self._ends = sizes, owners(listed), offsets(listed)[1:]
+        self._entries = self._owners * self._n_ranks + self._ranks
+
+    def similar_pairs(self, left: np.ndarray, right: np.ndarray, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
+        """Each ``x < y`` with ``left[x]`` and ``right[y]`` whose Jaccard similarity is at least ``similarity``."""
+        x, y = self.candidates(left, right, similarity)
+        is_similar = self._overlaps(x, y) >= self._needed_overlaps(x, y, similarity)
+        return x[is_similar], y[is_similar]
+
+    def candidates(self, left: np.ndarray, right: np.ndarray, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that pass the prefix, length, positional and suffix filters, each once."""
+        from_here_on = self._ends[self._owners] - np.arange(len(self._owners))
+        in_prefix = from_here_on * similarity.denominator >= self._sizes[self._owners] * similarity.numerator
+        x, y, first = self._join(*(np.flatnonzero(in_prefix & side[self._owners]) for side in (left, right)))
+        for upper_bound in (self._length_bound, self._positional_bound, self._suffix_bound):
+            passes = upper_bound(x, y, first) >= self._needed_overlaps(x, y, similarity)
+            x, y, first = x[passes], y[passes], first[passes]
+        return x, y
+
+    def _join(self, probes: np.ndarray, indexed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Join two lists of entries on their token. Returns the pairs of sets and the first token of each pair."""
+        indexed = indexed[np.argsort(self._ranks[indexed])]
+        starts = offsets(np.bincount(self._ranks[indexed], minlength=self._n_ranks))
+        found = np.diff(starts)[self._ranks[probes]]
+        n_sets = len(self._sizes)
+        first = np.full(n_sets * n_sets, self._n_ranks)
+        for part in portions(found, _STEP):
+            probe = np.repeat(probes[part], found[part])
+            match = indexed[ranges(starts[self._ranks[probes[part]]], found[part])]
+            np.minimum.at(first, self._owners[probe] * n_sets + self._owners[match], self._ranks[probe])
+        x, y = np.nonzero(np.triu(first.reshape(n_sets, n_sets) < self._n_ranks, 1))
+        return x, y, first[x * n_sets + y]
+
+    def _needed_overlaps(self, x: np.ndarray, y: np.ndarray, similarity: Fraction) -> np.ndarray:
+        share = similarity / (1 + similarity)
+        return -(-(self._sizes[x] + self._sizes[y]) * share.numerator // share.denominator)
+
+    def _entry_from(self, sets: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """Where each set has its first token that is not before the given one."""
+        return np.searchsorted(self._entries, sets * self._n_ranks + ranks)
+
+    def _length_bound(self, x: np.ndarray, y: np.ndarray, _: np.ndarray) -> np.ndarray:
+        return np.minimum(self._sizes[x], self._sizes[y])
+
+    def _positional_bound(self, x: np.ndarray, y: np.ndarray, first: np.ndarray) -> np.ndarray:
+        return np.minimum(self._ends[x] - self._entry_from(x, first), self._ends[y] - self._entry_from(y, first))
+
+    def _suffix_bound(self, x: np.ndarray, y: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Cut both suffixes at the same tokens. Each pair of parts has at most its shorter one in common."""
+        start = self._entry_from(y, first)
+        y_cuts = start + (self._ends[y] - start) * np.arange(SUFFIX_PARTS)[:, None] // SUFFIX_PARTS
+        x_cuts = self._entry_from(x, self._ranks[y_cuts])
+        x_parts = np.diff(x_cuts, axis=0, append=self._ends[None, x])
+        y_parts = np.diff(y_cuts, axis=0, append=self._ends[None, y])
+        return np.minimum(x_parts, y_parts).sum(axis=0)
+
+    def _overlaps(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        bitmaps = np.zeros((len(self._sizes), self._n_ranks // 64 + 1), np.uint64)
+        np.bitwise_or.at(bitmaps, (self._owners, self._ranks // 64), 1 << (self._ranks % 64).astype(np.uint64))
+        overlaps = np.zeros(len(x), np.int64)
+        for part in portions(np.full(len(x), bitmaps.shape[1]), _STEP):
+            overlaps[part] = np.bitwise_count(bitmaps[x[part]] & bitmaps[y[part]]).sum(axis=1)
+        return overlaps

@@ -1,0 +1,154 @@
+"""The shingle sets of a corpus, in one order in which shingles that fewer texts share come first.
+
+Copies are merged, and the distinct texts are dealt into shards of a few megabytes. Each shard sends the counts of
+its shingles to the buckets that own them, and each bucket answers with the totals. So a shingle costs a few bytes
+of shuffle, and one that a third of the corpus shares reaches its bucket only once per shard. Shards and buckets
+follow from content alone, so a task that runs again gives the same answer.
+"""
+
+import math
+from collections.abc import Iterator
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+import zstandard
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from peakledger.functions.columns import ColumnOrName
+from peakledger.llm.arrays import distinct, offsets
+from peakledger.llm.texts import readable
+from peakledger.llm.words import AS_WRITTEN, Words
+from peakledger.llm.workers import arrow_schema, as_bytes, per_text, supply_workers, text_portions
+
+SHARD_BYTES = 4 << 20
+
+_TEXTS = "key binary, packed_text binary, copies long, first_doc_id long"
+_COUNTS = "shard int, bucket int, endings array<int>, counts array<int>"
+_TOTALS = "asking_shard int, bucket int, totals array<int>"
+_SETS = "key binary, copies long, first_doc_id long, set_id long, size long, shingles array<long>, counts array<int>"
+
+
+def _normalised(text: bytes) -> bytes:
+    return b" ".join(text.lower().split())
+
+
+def _key(normalised: bytes) -> bytes | None:
+    return xxhash.xxh3_128_digest(normalised) if normalised else None
+
+
+def text_key(text: ColumnOrName) -> Column:
+    """A 128-bit digest that texts share if they differ only in white space and the case of A to Z; null if no words."""
+    return per_text(text, lambda texts: {"key": [_key(_normalised(text)) for text in texts]}, "key binary")["key"]
+
+
+def _distinct_texts(docs: DataFrame, shards: int) -> DataFrame:
+    """Each text that has words, normalised and compressed, with its ``shard``, ``copies`` and ``first_doc_id``."""
+    schema = arrow_schema(_TEXTS)
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            keys, packed = [], {}
+            for text in (_normalised(text) for portion in text_portions(batch["text"]) for text in portion):
+                keys.append(key := _key(text))
+                if key not in packed:
+                    packed[key] = compressor.compress(text)
+            rows = pa.table({"key": pa.array(keys, pa.binary()), "doc_id": batch["doc_id"]})
+            merged = rows.group_by("key", use_threads=False).aggregate([([], "count_all"), ("doc_id", "min")])
+            texts = pa.array([packed[key] for key in as_bytes(merged["key"])], pa.binary())
+            columns = [merged["key"], texts, merged["count_all"], merged["doc_id_min"]]
+            yield from pa.table(columns, schema=schema).to_batches()
+
+    return (
+        docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
+        .mapInArrow(merge_copies, _TEXTS)
+        .where(F.isnotnull("key"))
+        .withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int"))
+        .repartition("shard")
+        .groupBy("shard", "key")
+        .agg(
+            F.min("packed_text").alias("packed_text"),
+            F.sum("copies").alias("copies"),
+            F.min("first_doc_id").alias("first_doc_id"),
+        )
+    )
+
+
+def _shingle(shard: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shard's distinct shingle hashes in order, and each pair of a text and the index of one of its shingles."""
+    texts = list(map(zstandard.ZstdDecompressor().decompress, as_bytes(shard["packed_text"])))
+    words = Words(texts, AS_WRITTEN)
+    firsts, hashes = words.ngrams(n)
+    short = np.flatnonzero(words.counts < n)
+    whole = np.array([xxhash.xxh3_64_intdigest(texts[text]) for text in short], np.uint64)
+    hashes, indices = np.unique(np.concatenate([hashes, whole]).view(np.int64), return_inverse=True)
+    pairs = distinct(np.concatenate([words.texts[firsts], short]) * len(hashes) + indices)
+    return hashes, *np.divmod(pairs, len(hashes))
+
+
+def _count_in_shard(shard: pa.Table, n: int, buckets: int) -> pa.Table:
+    """The high half of a hash picks its bucket, and only the low half is sent.
+
+    Shingles that agree in both are counted together. That can only make one look more common than it is, to all
+    shards alike, and any common order gives the same join.
+    """
+    hashes, _, indices = _shingle(shard, n)
+    used, lengths = np.unique((((hashes >> 32) + 2**31) * buckets) >> 32, return_counts=True)
+    return pa.table(
+        {
+            "shard": pa.repeat(shard["shard"][0], len(used)),
+            "bucket": used.astype(np.int32),
+            "endings": pa.ListArray.from_arrays(offsets(lengths), hashes.astype(np.int32)),
+            "counts": pa.ListArray.from_arrays(offsets(lengths), np.bincount(indices).astype(np.int32)),
+        }
+    )
+
+
+def _total_in_bucket(bucket: pa.Table) -> pa.Table:
+    endings, counts = bucket["endings"].combine_chunks(), bucket["counts"].combine_chunks()
+    _, shingle = np.unique(endings.flatten().to_numpy(), return_inverse=True)
+    totals = np.bincount(shingle, counts.flatten().to_numpy()).clip(max=2**31 - 1).astype(np.int32)
+    answers = pa.ListArray.from_arrays(offsets(endings.value_lengths()), totals[shingle])
+    return pa.table({"asking_shard": bucket["shard"], "bucket": bucket["bucket"], "totals": answers})
+
+
+def _order_in_shard(shard: pa.Table, answers: pa.Table, n: int, similarity: Fraction) -> pa.Table:
+    shard = shard.sort_by("key")
+    hashes, texts, indices = _shingle(shard, n)
+    totals = answers.sort_by("bucket")["totals"].combine_chunks().flatten().to_numpy()[indices]
+    sizes = np.bincount(texts)
+    shared = np.bincount(texts[totals > 1], minlength=len(sizes))
+    can_link = shared * similarity.denominator >= sizes * similarity.numerator
+    listed = np.flatnonzero((totals > 1) & can_link[texts])
+    listed = listed[np.lexsort((indices[listed], totals[listed], texts[listed]))]
+    bounds = offsets(shared * can_link)
+    return pa.table(
+        {
+            **{name: shard[name] for name in ("key", "copies", "first_doc_id")},
+            "set_id": (shard["shard"][0].as_py() << 32) + np.arange(len(sizes)),
+            "size": sizes,
+            "shingles": pa.ListArray.from_arrays(bounds, hashes[indices[listed]]),
+            "counts": pa.ListArray.from_arrays(bounds, totals[listed]),
+        }
+    )
+
+
+def rare_first_sets(docs: DataFrame, n: int, similarity: Fraction, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """A row per :func:`text_key`, with its ``copies``, ``first_doc_id``, a unique ``set_id`` and the set's ``size``.
+
+    ``shingles`` holds 64-bit hashes ordered by ``counts``, the number of distinct texts with each, then by value.
+    Shingles of one text alone would come first and can match nothing, so they are left out. If too few remain to
+    reach ``similarity`` with any set, both arrays are empty.
+    """
+    spark = docs.sparkSession
+    supply_workers(spark)
+    total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(math.ceil(total_bytes / shard_bytes), spark.sparkContext.defaultParallelism)
+    texts = _distinct_texts(docs, shards)
+    counts = texts.groupBy("shard").applyInArrow(lambda shard: _count_in_shard(shard, n, shards), _COUNTS)
+    totals = counts.groupBy("bucket").applyInArrow(_total_in_bucket, _TOTALS)
+    answered = texts.groupBy("shard").cogroup(totals.groupBy("asking_shard"))
+    return answered.applyInArrow(lambda shard, answers: _order_in_shard(shard, answers, n, similarity), _SETS)
