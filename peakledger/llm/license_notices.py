@@ -1,0 +1,60 @@
+"""How licenses announce themselves, as pairs of a label and a text."""
+
+# Names that count wherever their words stand in a row.
+PHRASES = (
+    ("gpl", "gnu general public license"),
+    ("apache", "apache license"),
+    ("cc-by", "cc by"),
+    ("mit", "mit license"),
+)
+
+# Sentences from the licenses and from their customary notices, which count in any order and with small changes.
+TEMPLATES = (
+    ("gpl", "This work is licensed under the GNU General Public License"),
+    (
+        "gpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation",
+    ),
+    (
+        "lgpl",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation",
+    ),
+    (
+        "agpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation",
+    ),
+    ("apache", "Licensed under the Apache License, Version 2.0"),
+    ("apache", "SPDX-License-Identifier: Apache-2.0"),
+    ("mit", "Released under the MIT License"),
+    ("mit", "SPDX-License-Identifier: MIT"),
+    (
+        "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        'documentation files (the "Software"), to deal in the Software without restriction',
+    ),
+    (
+        "bsd",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met",
+    ),
+    (
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("cc-by", "Licensed under CC BY 4.0"),
+    ("cc-by", "Licensed under a Creative Commons Attribution License"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    ("cc-by-sa", "Licensed under a Creative Commons Attribution-ShareAlike License"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    ("cc-by-nc", "Licensed under a Creative Commons Attribution-NonCommercial License"),
+    ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
+    ("cc-by-nd", "Licensed under a Creative Commons Attribution-NoDerivatives License"),
+    ("cc0", "CC0 1.0 Universal Public Domain Dedication"),
+    ("all-rights-reserved", "All rights reserved"),
+)
