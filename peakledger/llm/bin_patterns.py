@@ -1,0 +1,58 @@
+"""Bin packing on a histogram of item lengths, so that its cost depends on the capacity and not on the item count."""
+
+from bisect import bisect_left, bisect_right, insort
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
+from operator import attrgetter
+
+
+@dataclass(frozen=True)
+class Pattern:
+    """So many ``bins`` with the same ``contents``, which are pairs of a length and its number of items."""
+
+    contents: tuple[tuple[int, int], ...]
+    gap: int
+    bins: int
+
+
+def _match_large_items(counts: dict[int, int], capacity: int) -> Iterator[Pattern]:
+    """Give the longest item the longest partner that fits beside it, if there is one, and so on."""
+    lengths = sorted(counts)
+    while lengths:
+        longest = lengths[-1]
+        others = len(lengths) if counts[longest] > 1 else len(lengths) - 1
+        fitting = bisect_right(lengths, capacity - longest, hi=others)
+        together = [longest, lengths[fitting - 1]] if fitting else [longest]
+        bins = min(counts[length] // together.count(length) for length in together)
+        yield Pattern(tuple((length, 1) for length in together), capacity - sum(together), bins)
+        for length in together:
+            counts[length] -= bins
+            if not counts[length]:
+                del lengths[bisect_left(lengths, length)]
+
+
+def pack_histogram(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """Pack ``counts[length]`` items of each length into bins.
+
+    No bin holds three items above a third of the capacity, so those are matched in pairs first. The others follow
+    from the longest down, each into the smallest gap that takes it, or else into a new bin. Every length adds at
+    most two patterns.
+    """
+    if any(length is None or not 0 < length <= capacity for length in counts):
+        raise ValueError(f"Every length must be from 1 to {capacity}")
+    large = {length: count for length, count in counts.items() if count and 3 * length > capacity}
+    by_gap = attrgetter("gap")
+    patterns = sorted(_match_large_items(large, capacity), key=by_gap)
+    for length in sorted((length for length in counts if 3 * length <= capacity), reverse=True):
+        left = counts[length]
+        while left:
+            place = bisect_left(patterns, length, key=by_gap)
+            best = patterns.pop(place) if place < len(patterns) else Pattern((), capacity, left)
+            # A bin that takes an item becomes the tightest fit, so it takes all that it can before the next does.
+            each = min(best.gap // length, left)
+            bins = min(best.bins, left // each)
+            insort(patterns, Pattern((*best.contents, (length, each)), best.gap - each * length, bins), key=by_gap)
+            if best.contents and best.bins > bins:
+                insort(patterns, replace(best, bins=best.bins - bins), key=by_gap)
+            left -= bins * each
+    return patterns

@@ -1,0 +1,87 @@
+"""Token ids from a file of the ``tokenizers`` library, with the ids of common words remembered."""
+
+import os
+from array import array
+from itertools import pairwise
+from pathlib import Path
+
+import numpy as np
+from tokenizers import Tokenizer, pre_tokenizers
+
+from peakledger.llm.arrays import distinct, offsets, ranges
+from peakledger.llm.words import distinct_strings
+
+TOKEN_ID = np.dtype("<u4")
+
+# A worker remembers this many chunks of up to this many bytes, which takes under 100 MB.
+_REMEMBERED_CHUNKS = 500_000
+_REMEMBERED_BYTES = 24
+_CHUNKS_PER_CALL = 5_000
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
+
+
+def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether no token and no rule reaches from a visible character into a space that follows it."""
+    splitter = tokenizer.pre_tokenizer
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not any(token.rstrip or " " in token.content for token in added)
+    )
+
+
+class Encoder:
+    """Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
+
+    A byte-level tokenizer encodes each word with its leading space on its own. Texts are then cut into such
+    chunks, and only those not seen before go to the tokenizer. For other tokenizers a chunk is a whole text.
+    """
+
+    def __init__(self, path: str):
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._cuts_words = _encodes_words_apart(self._tokenizer)
+        self._remembered: dict[bytes, bytes] = {}
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text, as an array of ``TOKEN_ID``."""
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        text_bounds = offsets([len(text) for text in texts])
+        cuts = distinct(np.concatenate([text_bounds, self._word_ends(data)]) if self._cuts_words else text_bounds)
+        chunks, numbers = distinct_strings(data, cuts)
+        encoded = self._encode_chunks(chunks)
+        starts = offsets([len(ids) // TOKEN_ID.itemsize for ids in encoded])
+        lengths = np.diff(starts)[numbers]
+        ids = np.frombuffer(b"".join(encoded), np.uintc).astype(TOKEN_ID)[ranges(starts[numbers], lengths)]
+        id_bounds = offsets(lengths)[np.searchsorted(cuts, text_bounds)]
+        return [ids[start:end].tobytes() for start, end in pairwise(id_bounds)]
+
+    @staticmethod
+    def _word_ends(data: np.ndarray) -> np.ndarray:
+        """The spaces after printable ASCII or after U+00C0 to U+07FF, neither of which holds any white space."""
+        spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
+        last, lead = data[spaces - 1], data[spaces - 2]
+        return spaces[((last > ord(" ")) & (last <= ord("~"))) | ((lead >= 0xC3) & (lead <= 0xDF))]
+
+    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+        # Spark already runs a worker on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoded = list(map(self._remembered.get, chunks))
+        missing = [number for number, ids in enumerate(encoded) if ids is None]
+        for start in range(0, len(missing), _CHUNKS_PER_CALL):
+            numbers = missing[start : start + _CHUNKS_PER_CALL]
+            texts = [chunks[number].decode() for number in numbers]
+            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            for number, result in zip(numbers, results, strict=True):
+                encoded[number] = array("I", result.ids).tobytes()
+                if len(self._remembered) < _REMEMBERED_CHUNKS and len(chunks[number]) <= _REMEMBERED_BYTES:
+                    self._remembered[chunks[number]] = encoded[number]
+        return encoded
