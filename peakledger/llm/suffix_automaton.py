@@ -1,0 +1,70 @@
+"""A generalised suffix automaton, which accepts every run of consecutive tokens of several sequences.
+
+It is built online in linear time, after Blumer et al., "The Smallest Automaton Recognizing the Subwords of a Text"
+(1985), and has fewer than two states per token.
+"""
+
+from collections.abc import Iterable, Iterator
+
+ROOT = 0
+
+
+class SuffixAutomaton:
+    """A state stands for the runs that end in the same places.
+
+    ``lengths`` has the longest of them, and ``links`` leads to the state of the longest suffix that ends in more.
+    """
+
+    def __init__(self, sequences: Iterable[Iterable[int]]):
+        self.moves: list[dict[int, int]] = [{}]
+        self.links, self.lengths = [-1], [0]
+        for sequence in sequences:
+            state = ROOT
+            for token in sequence:
+                state = self._extend(state, token)
+
+    def _new_state(self, moves: dict[int, int], link: int, length: int) -> int:
+        self.moves.append(moves)
+        self.links.append(link)
+        self.lengths.append(length)
+        return len(self.moves) - 1
+
+    def _extend(self, state: int, token: int) -> int:
+        if token in self.moves[state]:
+            return self._exact_successor(state, token)
+        added = self._new_state({}, ROOT, self.lengths[state] + 1)
+        while state >= ROOT and token not in self.moves[state]:
+            self.moves[state][token] = added
+            state = self.links[state]
+        if state >= ROOT:
+            self.links[added] = self._exact_successor(state, token)
+        return added
+
+    def _exact_successor(self, state: int, token: int) -> int:
+        """The state whose longest run is that of ``state`` plus the token, split off from a longer one if need be."""
+        target = self.moves[state][token]
+        if self.lengths[target] == self.lengths[state] + 1:
+            return target
+        shorter = self._new_state(dict(self.moves[target]), self.links[target], self.lengths[state] + 1)
+        self.links[target] = shorter
+        while state >= ROOT and self.moves[state].get(token) == target:
+            self.moves[state][token] = shorter
+            state = self.links[state]
+        return shorter
+
+    def longest_matches(self, tokens: Iterable[int], at_least: int) -> Iterator[tuple[int, int, int]]:
+        """``(end, state, length)`` wherever the longest known run that ends there has ``at_least`` tokens."""
+        moves, links, lengths = self.moves, self.links, self.lengths
+        state, length = ROOT, 0
+        for end, token in enumerate(tokens, 1):
+            while state != ROOT and token not in moves[state]:
+                state = links[state]
+                length = lengths[state]
+            state = moves[state].get(token, ROOT)
+            length = 0 if state == ROOT else length + 1
+            if length >= at_least:
+                yield end, state, length
+
+    def shortest_first(self) -> list[int]:
+        """All states but the root, each after the one that its link leads to."""
+        return sorted(range(1, len(self.moves)), key=self.lengths.__getitem__)
