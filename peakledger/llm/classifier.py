@@ -1,0 +1,152 @@
+"""A quality classifier: logistic regression on hashed word n-grams.
+
+It is trained with the FTRL-Proximal updates of McMahan et al., "Ad Click Prediction: a View from the Trenches"
+(2013). The examples are dealt into shards that learn side by side and average their states after every epoch.
+Scoring is one sparse dot product per text, and shuffles nothing.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from peakledger.llm.labels import agreed_labels, training_sample
+from peakledger.llm.texts import readable
+from peakledger.llm.words import AS_WRITTEN, HASH_MULTIPLIER, Words
+from peakledger.llm.workers import per_text, supply_workers, text_portions
+from peakledger.sources.scratch import Scratch, cached
+
+
+@dataclass(frozen=True)
+class TrainingSettings:
+    """N-grams of up to ``max_ngram`` words are hashed to ``2 ** hash_bits`` features.
+
+    ``alpha`` and ``beta`` set each feature's learning rate, and ``l1`` and ``l2`` the regularisation. The model is
+    fitted on at most ``max_training_rows`` labelled documents, drawn by a hash of their ids.
+    """
+
+    max_ngram: int = 2
+    hash_bits: int = 18
+    alpha: float = 2.0
+    beta: float = 0.1
+    l1: float = 0.001
+    l2: float = 0.001
+    epochs: int = 3
+    shards: int = 8
+    max_training_rows: int = 50_000
+    seed: int = 0
+
+
+def _features(texts: list[bytes], settings: TrainingSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A sparse matrix as rows, features and values, in the order of the rows.
+
+    A value is the root of the n-gram's share of its text, so that texts of any length have vectors of length one.
+    One more feature, after the hashed ones, is the intercept.
+    """
+    words, bits = Words(texts, AS_WRITTEN), settings.hash_bits
+    width = 2**bits + 1
+    cells = [np.arange(len(texts)) * width + 2**bits]
+    for n in range(1, settings.max_ngram + 1):
+        firsts, hashes = words.ngrams(n)
+        cells.append(words.texts[firsts] * width + ((hashes * HASH_MULTIPLIER) >> (64 - bits)).astype(np.int64))
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+    rows, features = np.divmod(cells, width)
+    n_ngrams = np.maximum(np.bincount(rows, counts) - 1, 1)
+    return rows, features, np.where(features == 2**bits, 1.0, np.sqrt(counts / n_ngrams[rows]))
+
+
+def _probability(margin: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(margin / 2)
+
+
+def _leader(z: np.ndarray, n: np.ndarray, settings: TrainingSettings) -> np.ndarray:
+    """The weights that minimise the regularised loss so far, given its linear terms and squared gradients."""
+    shrunk = z - z.clip(-settings.l1, settings.l1)
+    return -shrunk / ((settings.beta + np.sqrt(n)) / settings.alpha + settings.l2)
+
+
+def _vectors(texts: pa.Array, settings: TrainingSettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for portion in text_portions(texts):
+        rows, features, values = _features(portion, settings)
+        for start, end in pairwise(np.searchsorted(rows, np.arange(len(portion) + 1))):
+            yield features[start:end], values[start:end]
+
+
+def _learn(state: np.ndarray, examples: pa.Table, settings: TrainingSettings) -> np.ndarray:
+    """The state ``(z, n)`` after one update for each example in turn."""
+    z, n = state = state.astype(np.float64)
+    vectors, labels = _vectors(examples["text"], settings), examples["label"].to_pylist()
+    for (features, values), label in zip(vectors, labels, strict=True):
+        squares = n[features]
+        weights = _leader(z[features], squares, settings)
+        gradient = (_probability(weights @ values) - label) * values
+        n[features] = grown = squares + gradient**2
+        z[features] += gradient - (np.sqrt(grown) - np.sqrt(squares)) / settings.alpha * weights
+    return state.astype(np.float32)
+
+
+@dataclass(frozen=True)
+class QualityClassifier:
+    """A weight for each hashed feature, and the intercept last."""
+
+    settings: TrainingSettings
+    weights: np.ndarray
+
+    def scores(self, texts: list[bytes]) -> np.ndarray:
+        """The probability of label 1 for each UTF-8 text."""
+        rows, features, values = _features(texts, self.settings)
+        return _probability(np.bincount(rows, self.weights[features] * values))
+
+
+def _epoch(examples: DataFrame, state: np.ndarray, settings: TrainingSettings, epoch: int) -> np.ndarray:
+    """The mean state of all shards, after each has gone from ``state`` through its examples in a new order."""
+    start = examples.sparkSession.sparkContext.broadcast(state)
+
+    def learn_shard(shard: pa.Table) -> pa.Table:
+        learnt = _learn(start.value, shard.sort_by("draw"), settings)
+        return pa.table({"shard": shard["shard"][:1], "state": [learnt.tobytes()]})
+
+    drawn = examples.withColumn("draw", F.xxhash64("doc_id", F.lit(epoch)))
+    results = sorted(drawn.groupBy("shard").applyInArrow(learn_shard, "shard int, state binary").collect())
+    start.destroy()
+    states = [np.frombuffer(result.state, np.float32).reshape(state.shape) for result in results]
+    return np.mean(states or [state], axis=0)
+
+
+def train_classifier(
+    docs: DataFrame, labels: DataFrame, settings: TrainingSettings = TrainingSettings(), label: str = "quality"
+) -> QualityClassifier:
+    """Fit a classifier to the texts of the documents that ``labels`` marks 0 or 1 in its column ``label``.
+
+    Words are parted by ASCII white space, and keep their case and punctuation. Null and contradictory labels are
+    ignored. A repeated ``doc_id`` counts once, with the first of its texts in sort order. Without any example, all
+    weights stay zero. The result does not depend on how the inputs are partitioned.
+    """
+    supply_workers(docs.sparkSession)
+    state = np.zeros((2, 2**settings.hash_bits + 1), np.float32)
+    with Scratch(docs.sparkSession, "classifier") as scratch:
+        labelled = agreed_labels(labels, label).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+        sample = training_sample(scratch.materialize(labelled), settings.max_training_rows, settings.seed)
+        examples = (
+            docs.select("doc_id", readable("text").alias("text"))
+            .join(F.broadcast(sample), "doc_id")
+            .withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(settings.shards)))
+            .repartition("shard")
+            .groupBy("shard", "doc_id", "label")
+            .agg(F.min("text").alias("text"))
+        )
+        with cached(examples):
+            for epoch in range(settings.epochs):
+                state = _epoch(examples, state, settings, epoch)
+    return QualityClassifier(settings, _leader(*state, settings))
+
+
+def score_documents(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
+    """Each row's ``doc_id`` and ``score``, from its text alone. A null or empty text is scored by the intercept."""
+    model = docs.sparkSession.sparkContext.broadcast(classifier)
+    scored = per_text("text", lambda texts: {"score": model.value.scores(texts)}, "score double")
+    return docs.select("doc_id", scored["score"].alias("score"))
