@@ -1,0 +1,133 @@
+"""The corpus jobs: each applies one operator, with its default settings, to the tables of an input folder.
+
+The folder holds ``documents``, ``labels``, ``benchmark``, ``conversations`` and ``pages`` as ``<name>.parquet``. A
+job reports on every row, with digests in place of bulky results. For the texts and ids, call the operators.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from peakledger.llm.chat import expand_replies
+from peakledger.llm.classifier import score_documents, train_classifier
+from peakledger.llm.decontamination import find_contamination
+from peakledger.llm.encoding import tokenizer_file
+from peakledger.llm.html_text import extract_text
+from peakledger.llm.jaccard_join import jaccard_components
+from peakledger.llm.license_scan import find_licenses
+from peakledger.llm.packing import cut_pieces, place_pieces
+from peakledger.llm.quality_rules import judge_quality
+from peakledger.llm.secret_scan import BASE_RULES, find_secrets
+from peakledger.llm.token_counts import count_tokens, piece_scores
+from peakledger.sources.files import child
+
+COUNTING_MODEL = "piece_bpe_32k.model"
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+END_OF_DOCUMENT_ID = 2
+FOLDS = 5
+MIN_QUALITY_SCORE = 0.3
+
+
+def read_table(spark: SparkSession, inputs: str, name: str) -> DataFrame:
+    """One table of the input folder."""
+    return spark.read.parquet(child(inputs, f"{name}.parquet"))
+
+
+def quality_verdicts(spark: SparkSession, inputs: str) -> DataFrame:
+    """Each document's rule statistics, and whether the fixed limits and the isolation forest keep it."""
+    verdicts = judge_quality(read_table(spark, inputs, "documents"), read_table(spark, inputs, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
+
+
+def near_duplicate_groups(spark: SparkSession, inputs: str) -> DataFrame:
+    """Each document's group of near copies, and its number of links."""
+    return jaccard_components(read_table(spark, inputs, "documents"))
+
+
+def document_token_counts(spark: SparkSession, inputs: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens in its most likely segmentation."""
+    scores = piece_scores(tokenizer_file(COUNTING_MODEL, tokenizer_dir))
+    return count_tokens(read_table(spark, inputs, "documents"), scores)
+
+
+def license_report(spark: SparkSession, inputs: str) -> DataFrame:
+    """Each document's licenses. The score is 1 if one is named outright, else the best containment, else 0."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    named, matched = F.col("phrases.label"), F.filter("matches", lambda match: match["best"])["label"]
+    score = F.coalesce(F.when(F.size("phrases") > 0, 1.0), F.array_max("matches.containment"), F.lit(0.0))
+    return find_licenses(read_table(spark, inputs, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.first_word").alias("first_word"),
+        F.array_max("phrases.first_word").alias("last_word"),
+        listed(named).alias("base_labels"),
+        listed(F.concat(named, matched)).alias("labels"),
+        score.alias("score"),
+    )
+
+
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces under the packing tokenizer, each with ``ids_crc32`` beside its ids."""
+    pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+
+
+def packing_manifest(spark: SparkSession, inputs: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    return place_pieces(checksummed_pieces(read_table(spark, inputs, "documents"), tokenizer_dir).drop("token_ids"))
+
+
+def chat_examples(spark: SparkSession, inputs: str) -> DataFrame:
+    """A training example for every reply of the assistant."""
+    return expand_replies(read_table(spark, inputs, "conversations"))
+
+
+def secret_report(spark: SparkSession, inputs: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find."""
+
+    def listed(spans: Column) -> Column:
+        labels = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(labels, ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    base_kinds = [rule.kind for rule in BASE_RULES]
+    return find_secrets(read_table(spark, inputs, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def contamination_report(spark: SparkSession, inputs: str) -> DataFrame:
+    """How many of each document's words come from benchmark items, and a digest of those items' ids."""
+    found = find_contamination(read_table(spark, inputs, "documents"), read_table(spark, inputs, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def quality_scores(spark: SparkSession, inputs: str) -> DataFrame:
+    """Each document's quality score, from a classifier that never saw the labels of one document in five."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    docs = read_table(spark, inputs, "documents")
+    classifier = train_classifier(docs, read_table(spark, inputs, "labels").where(~held_out))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
+    scored = score_documents(docs, classifier)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def page_texts(spark: SparkSession, inputs: str) -> DataFrame:
+    """Each web page's title and visible text."""
+    return extract_text(read_table(spark, inputs, "pages")).withColumn("n_chars", F.length("text").cast("long"))
