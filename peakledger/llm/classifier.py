@@ -26,17 +26,18 @@ class TrainingSettings:
     """N-grams of up to ``max_ngram`` words are hashed to ``2 ** hash_bits`` features.
 
     ``alpha`` and ``beta`` set each feature's learning rate, and ``l1`` and ``l2`` the regularisation. The model is
-    fitted on at most ``max_training_rows`` labelled documents, drawn by a hash of their ids.
+    fitted on at most ``max_training_rows`` labelled documents, drawn by a hash of their ids, in shards of about
+    ``shard_rows``.
     """
 
     max_ngram: int = 2
     hash_bits: int = 18
-    alpha: float = 2.0
+    alpha: float = 8.0
     beta: float = 0.1
     l1: float = 0.001
     l2: float = 0.001
     epochs: int = 3
-    shards: int = 8
+    shard_rows: int = 4_000
     max_training_rows: int = 50_000
     seed: int = 0
 
@@ -45,13 +46,17 @@ def _features(texts: list[bytes], settings: TrainingSettings) -> tuple[np.ndarra
     """A sparse matrix as rows, features and values, in the order of the rows.
 
     A value is the root of the n-gram's share of its text, so that texts of any length have vectors of length one.
-    One more feature, after the hashed ones, is the intercept.
+    All n-grams that say one word over and over hash alike, so that what is learnt about them holds for unseen
+    words too. One more feature, after the hashed ones, is the intercept.
     """
     words, bits = Words(texts, AS_WRITTEN), settings.hash_bits
     width = 2**bits + 1
+    changes = np.cumsum(np.diff(words.ids, prepend=-1) != 0)
     cells = [np.arange(len(texts)) * width + 2**bits]
     for n in range(1, settings.max_ngram + 1):
         firsts, hashes = words.ngrams(n)
+        if n > 1:
+            hashes[changes[firsts] == changes[firsts + n - 1]] = n
         cells.append(words.texts[firsts] * width + ((hashes * HASH_MULTIPLIER) >> (64 - bits)).astype(np.int64))
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, features = np.divmod(cells, width)
@@ -129,12 +134,14 @@ def train_classifier(
     supply_workers(docs.sparkSession)
     state = np.zeros((2, 2**settings.hash_bits + 1), np.float32)
     with Scratch(docs.sparkSession, "classifier") as scratch:
-        labelled = agreed_labels(labels, label).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        sample = training_sample(scratch.materialize(labelled), settings.max_training_rows, settings.seed)
+        present = docs.select("doc_id").distinct()
+        labelled = scratch.materialize(agreed_labels(labels, label).join(present, "doc_id", "left_semi"))
+        sample = training_sample(labelled, settings.max_training_rows, settings.seed)
+        shards = min(labelled.count(), settings.max_training_rows) // settings.shard_rows + 1
         examples = (
             docs.select("doc_id", readable("text").alias("text"))
             .join(F.broadcast(sample), "doc_id")
-            .withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(settings.shards)))
+            .withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
             .repartition("shard")
             .groupBy("shard", "doc_id", "label")
             .agg(F.min("text").alias("text"))
