@@ -4,11 +4,13 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 passes grows with the logarithm of the longest chain, and the number of edges never grows.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peakledger.operators.keyed import with_group_totals
-from peakledger.sources.scratch import Scratch, materialize
+from peakledger.sources.scratch import new_folder, scratch_folder
 
 
 def _with_lowest(edges: DataFrame) -> DataFrame:
@@ -47,11 +49,19 @@ def component_roots(links: DataFrame) -> DataFrame:
     folder, so that plans stay short and a lost executor costs one pass at most. Only the result is left there.
     """
     first, second = (F.col(name) for name in links.columns)
-    edges = links.where(first != second).select(
-        F.greatest(first, second).alias("node"), F.least(first, second).alias("neighbour")
+    edges = (
+        links.where(first != second)
+        .select(F.greatest(first, second).alias("node"), F.least(first, second).alias("neighbour"))
+        .distinct()
     )
-    with Scratch(links.sparkSession, "passes") as scratch:
-        edges = scratch.next_pass(edges.distinct())
-        while not _are_stars(edges):
-            edges = scratch.next_pass(_small_star(_large_star(edges)))
-        return materialize(edges.withColumnRenamed("neighbour", "root"), "components")
+    spark, roots_path = links.sparkSession, new_folder(links.sparkSession, "components")
+    with scratch_folder(spark, "passes") as scratch:
+        # Each pass overwrites the one before the last.
+        for pass_path in cycle([f"{scratch}/even", f"{scratch}/odd"]):
+            edges.write.mode("overwrite").parquet(pass_path)
+            edges = spark.read.parquet(pass_path)
+            if _are_stars(edges):
+                break
+            edges = _small_star(_large_star(edges))
+        edges.withColumnRenamed("neighbour", "root").write.parquet(roots_path)
+    return spark.read.parquet(roots_path)

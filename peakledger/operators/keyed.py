@@ -63,10 +63,6 @@ def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str =
     return rows.join(table.withColumnsRenamed(other), [*condition, *also], how).drop(*other.values())
 
 
-def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
-
-
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, spread_by: Sequence[str]
 ) -> DataFrame:
@@ -75,7 +71,8 @@ def salted_join(
     Rows are salted by ``spread_by``, and each table row is copied to exactly the salts that its key's rows use.
     Finding those salts reads the key and spreading columns of ``rows`` a second time.
     """
-    salted = _salted(rows, spread_by)
+    salts = max(SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return skew_join(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -86,8 +83,9 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column, spr
     Rows are salted by ``spread_by`` and the totals are copied to exactly the salts that their group uses. A large
     group is thus joined by many tasks, while a group of one costs a single copy.
     """
-    salted = _salted(rows, spread_by)
-    groups = salted.groupBy(*keys).agg(*totals, F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+    salt_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_salt"))
+    groups = salted.groupBy(*keys).agg(*totals, F.bit_or(salt_bit).alias("_salts"))
     copies = (
         groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         .where(F.bit_get("_salts", "_salt") == 1)

@@ -39,6 +39,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return child(shared_folder(spark), "peakledger", f"{label}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder for the intermediate tables of one ``with`` block, removed when the block ends."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        file_system, location = hadoop_path(spark, folder)
+        file_system.delete(location, True)
+
+
 class Scratch:
     """A new folder for the intermediate tables of one ``with`` block, removed when the block ends."""
 
