@@ -1,45 +1,58 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages: ``spark-submit corpus_pipeline.py INPUT OUTPUT``.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. All but
-the last return the columns that they were given. Null and empty texts go in the first stage, though every stage
-accepts them, as well as repeated rows, null ids, further columns and no rows at all.
+the last return the columns that they were given. Every stage reads texts whole, and accepts null and empty texts,
+repeated rows, null ids, further columns of any name and no rows at all.
 """
 
+import argparse
+from itertools import cycle
+
 from pyspark.sql import DataFrame, SparkSession
 
 from peakledger.llm.decontamination import decontaminate
 from peakledger.llm.jaccard_join import drop_near_duplicates
-from peakledger.llm.jobs import checksummed_pieces, read_table
-from peakledger.llm.packing import place_pieces
-from peakledger.llm.quality_rules import drop_rejected, fit_quality_model, rule_statistics
+from peakledger.llm.packing import cut_pieces, place_pieces
+from peakledger.llm.quality import drop_rejected, fit_quality_model, rule_statistics
 from peakledger.llm.secret_scan import redact_secrets
-from peakledger.sources.scratch import Scratch
+from peakledger.sources.scratch import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a fixed limit, or that the forest, calibrated on ``labels``, finds anomalous."""
-    return drop_rejected(docs, fit_quality_model(rule_statistics(docs), read_table(spark, sf_dir, "labels")))
+    """Drop the documents that break a fixed limit, or that the forest, calibrated on ``labels``, finds anomalous.
+
+    Null and empty texts are too short to stay. Repeated rows stay or go together.
+    """
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    model = fit_quality_model(rule_statistics(docs), labels)
+    return drop_rejected(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of copies and near copies."""
+    """Keep one row, that with the lowest id, of each group of copies and near copies. Texts without words all stay."""
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that ``benchmark`` contaminates, and cut its passages out of the others."""
-    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that ``benchmark`` contaminates, and cut its passages out of the others.
+
+    Every row is judged by itself, and null and empty texts stay as they are.
+    """
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return decontaminate(docs, benchmark)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a placeholder for each secret."""
+    """Keep every row, with a placeholder for each secret. Null and empty texts stay as they are."""
     return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document, with its place in a training sequence and its token ids."""
-    placed = place_pieces(checksummed_pieces(docs))
-    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids")
+    """Each piece of each row, with its token ids and its place in a training sequence.
+
+    A null or empty text is one piece, of the end-of-document id alone.
+    """
+    return place_pieces(cut_pieces(docs))
 
 
 STAGES = [
@@ -54,9 +67,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each hands over through Parquet in the shared checkpoint folder."""
     *cleaning, (_, packing) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    with Scratch(spark, "corpus") as scratch:
-        for _, stage in cleaning:
-            docs = scratch.next_pass(stage(spark, docs, sf_dir))
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    with scratch_folder(spark, "corpus") as scratch:
+        # Each stage overwrites the output of the one before the last, so the corpus is on disk twice at most.
+        for (_, stage), stage_path in zip(cleaning, cycle([f"{scratch}/even", f"{scratch}/odd"])):
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(stage_path)
+            docs = spark.read.parquet(stage_path)
         # Packing stores its own pieces, so its result outlives the tables between the stages.
         return packing(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder for the packed pieces, as Parquet")
+    options = parser.parse_args()
+
+    session = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    run(session, options.input_dir).write.parquet(options.output_dir)

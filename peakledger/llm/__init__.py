@@ -1,6 +1,10 @@
-"""Operators that prepare text corpora for training language models. Nothing else in the library depends on them.
+"""Jobs that prepare text corpora for training language models. Nothing else in the library depends on them.
 
-Unless it says otherwise, an operator reads only ``doc_id`` and ``text``, takes a null text as empty, and returns a
-row for every input row, repeated rows and null ids included. Other columns are ignored whatever their names, and
-the functions that filter or rewrite documents pass them through.
+Each module has an operator, from DataFrames to a DataFrame, and ends with the job that applies it to a folder of
+Parquet tables: ``documents``, ``labels``, ``benchmark``, ``conversations`` and ``pages``.
+
+Unless it says otherwise, an operator reads only ``doc_id`` and ``text``, takes a null text as empty, handles a text
+of any length whole, and returns a row for every input row, repeated rows and null ids included. An empty table gives
+an empty result. Other columns are ignored whatever their names, and the functions that filter or rewrite documents
+pass them through.
 """

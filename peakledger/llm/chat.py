@@ -4,7 +4,7 @@ An example is the conversation up to and including one reply, and only that repl
 is written as ``<|turn|>role<|text|>text<|end|>`` and a line break. Everything here runs as Spark expressions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakledger.llm.texts import readable
@@ -65,7 +65,8 @@ def expand_replies(turns: DataFrame, trained_role: str = "assistant") -> DataFra
     an example of all its turns, with an empty mask and with ``trainable`` false.
 
     Turns are ordered by ``turn``, nulls last, then by role and text. Repeated rows are turns of their own. A null
-    role or text is empty. A row without a ``conv_id`` is a conversation by itself. Other columns are ignored.
+    role or text is empty. A row without a ``conv_id`` is a conversation by itself. An empty table gives no
+    examples, and other columns are ignored.
 
     The last example holds the whole conversation, so each conversation has to fit in a row. Its examples are made
     one at a time, and their total size grows with the square of its length.
@@ -124,3 +125,9 @@ def read_back(examples: DataFrame) -> DataFrame:
         "formatted_chars",
         "n_examples",
     )
+
+
+def chat_examples(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A training example for every reply of the assistant."""
+    turns = spark.read.parquet(f"{input_dir}/conversations.parquet")
+    return expand_replies(turns)

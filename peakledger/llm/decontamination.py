@@ -1,25 +1,25 @@
 """Benchmark decontamination: find passages of test items in training documents, and remove them.
 
-The items go into a suffix automaton. Each document streams through it once, which gives the longest passage of
-any item that ends at each word. No document is shuffled.
+The items go into a generalised suffix automaton, which accepts every run of consecutive words of any of them. It is
+built online in linear time, after Blumer et al., "The Smallest Automaton Recognizing the Subwords of a Text" (1985).
+Each document streams through it once, which gives the longest passage of any item that ends at each word. No
+document is shuffled.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakledger.functions.columns import or_zero
-from peakledger.llm.suffix_automaton import ROOT, SuffixAutomaton
-from peakledger.llm.texts import readable, replace_spans, rows_with_text, running
-from peakledger.llm.words import LETTERS_AND_DIGITS, Words, split_words
-from peakledger.llm.workers import Columns, per_text
-from peakledger.sources.scratch import Scratch, materialize
+from peakledger.llm.batches import LETTERS_AND_DIGITS, Columns, Words, per_text, split_words
+from peakledger.llm.texts import readable, replace_spans, running
+from peakledger.sources.scratch import new_folder
+
+ROOT = 0
 
 _SPANS = "array<struct<start: int, end: int, first_word: int, end_word: int>>"
 
@@ -40,6 +40,67 @@ class OverlapLimits:
     automaton_words: int = 500_000
 
 
+class SuffixAutomaton:
+    """A state stands for the runs that end in the same places.
+
+    ``lengths`` has the longest of them, and ``links`` leads to the state of the longest suffix that ends in more.
+    """
+
+    def __init__(self, sequences: Iterable[Iterable[int]]):
+        self.moves: list[dict[int, int]] = [{}]
+        self.links, self.lengths = [-1], [0]
+        for sequence in sequences:
+            state = ROOT
+            for token in sequence:
+                state = self._extend(state, token)
+
+    def _new_state(self, moves: dict[int, int], link: int, length: int) -> int:
+        self.moves.append(moves)
+        self.links.append(link)
+        self.lengths.append(length)
+        return len(self.moves) - 1
+
+    def _extend(self, state: int, token: int) -> int:
+        if token in self.moves[state]:
+            return self._exact_successor(state, token)
+        added = self._new_state({}, ROOT, self.lengths[state] + 1)
+        while state >= ROOT and token not in self.moves[state]:
+            self.moves[state][token] = added
+            state = self.links[state]
+        if state >= ROOT:
+            self.links[added] = self._exact_successor(state, token)
+        return added
+
+    def _exact_successor(self, state: int, token: int) -> int:
+        """The state whose longest run is that of ``state`` plus the token, split off from a longer one if need be."""
+        target = self.moves[state][token]
+        if self.lengths[target] == self.lengths[state] + 1:
+            return target
+        shorter = self._new_state(dict(self.moves[target]), self.links[target], self.lengths[state] + 1)
+        self.links[target] = shorter
+        while state >= ROOT and self.moves[state].get(token) == target:
+            self.moves[state][token] = shorter
+            state = self.links[state]
+        return shorter
+
+    def longest_matches(self, tokens: Iterable[int], at_least: int) -> Iterator[tuple[int, int, int]]:
+        """``(end, state, length)`` wherever the longest known run that ends there has ``at_least`` tokens."""
+        moves, links, lengths = self.moves, self.links, self.lengths
+        state, length = ROOT, 0
+        for end, token in enumerate(tokens, 1):
+            while state != ROOT and token not in moves[state]:
+                state = links[state]
+                length = lengths[state]
+            state = moves[state].get(token, ROOT)
+            length = 0 if state == ROOT else length + 1
+            if length >= at_least:
+                yield end, state, length
+
+    def shortest_first(self) -> list[int]:
+        """All states but the root, each after the one that its link leads to."""
+        return sorted(range(1, len(self.moves)), key=self.lengths.__getitem__)
+
+
 class _ItemMatcher:
     """The automaton of some items, in which the state of every window knows the items that have it."""
 
@@ -133,23 +194,27 @@ def _covered_words(spans: Column) -> Column:
     """The words in any of the spans, which may overlap if they come from different parts of the benchmark."""
     covered_before = F.array_prepend(running(spans["end_word"], F.greatest), 0)
     added = F.zip_with(spans, covered_before, lambda span, end: span["end_word"] - F.greatest(span["first_word"], end))
-    return F.aggregate(added, F.lit(0).cast("long"), lambda total, words: total + F.greatest(or_zero(words), F.lit(0)))
+    return F.aggregate(added, F.lit(0).cast("long"), lambda total, words: total + F.greatest(words, F.lit(0)))
 
 
 def _scan(docs: DataFrame, benchmark: DataFrame, limits: OverlapLimits) -> DataFrame:
+    """Each whole ``row`` with its findings. Only one part of the benchmark is in memory at a time."""
     spark = docs.sparkSession
-    nothing = {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
-    rows = docs.select(F.struct("*").alias("row")).withColumns(nothing)
-    parts = chain(_benchmark_parts(benchmark, limits.automaton_words), [None])
-    with Scratch(spark, "decontamination") as scratch:
-        for number, (items, following) in enumerate(pairwise(parts)):
-            matcher = spark.sparkContext.broadcast(_ItemMatcher(items, limits.window))
-            rows = _add_findings(rows, matcher)
-            if following is not None:
-                rows = scratch.next_pass(rows)
-                matcher.destroy()
-            elif number > 0:
-                rows = materialize(rows, "decontamination")
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        F.array().cast(_SPANS).alias("spans"),
+        F.array().cast("array<string>").alias("item_ids"),
+    )
+    passes_folder, matcher = new_folder(spark, "decontamination"), None
+    for number, items in enumerate(_benchmark_parts(benchmark, limits.automaton_words)):
+        if matcher is not None:
+            # Each pass overwrites the one before the last.
+            rows.write.mode("overwrite").parquet(f"{passes_folder}/{number % 2}")
+            rows = spark.read.parquet(f"{passes_folder}/{number % 2}")
+            matcher.destroy()
+        matcher = spark.sparkContext.broadcast(_ItemMatcher(items, limits.window))
+        rows = _add_findings(rows, matcher)
+
     n_hit = F.col("n_hit")
     contaminated = (n_hit > 0) & (100 * n_hit >= limits.coverage_percent * F.col("n_words"))
     return rows.withColumn("n_hit", _covered_words(F.col("spans"))).withColumn("contaminated", contaminated)
@@ -161,6 +226,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: OverlapLim
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, with A to Z in lower case. A
     word is hit if it lies in a passage of an item. Null and empty texts have no words, on either side. An item
     without an id hits words but is not listed, and a repeated id is listed once. An empty benchmark hits nothing.
+
+    Texts are scanned whole. Repeated rows and null ids get a row each, an empty table gives none, and other columns
+    are ignored.
     """
     scanned = _scan(docs.select("doc_id", "text"), benchmark, limits)
     return scanned.select("row.doc_id", "n_words", "n_hit", "contaminated", "item_ids", "spans")
@@ -169,4 +237,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: OverlapLim
 def decontaminate(docs: DataFrame, benchmark: DataFrame, limits: OverlapLimits = OverlapLimits()) -> DataFrame:
     """Drop the contaminated rows and cut the passages out of the others. Rows without a hit stay as they are."""
     kept = _scan(docs, benchmark, limits).where(~F.col("contaminated"))
-    return rows_with_text(kept, replace_spans(F.col("row.text"), F.col("spans"), ""))
+    return replace_spans(kept, "")
+
+
+def contamination_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many of each document's words come from benchmark items, and a digest of those items' ids."""
+    docs = spark.read.parquet(f"{input_dir}/documents.parquet")
+    benchmark = spark.read.parquet(f"{input_dir}/benchmark.parquet")
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )

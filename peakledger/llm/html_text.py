@@ -1,14 +1,67 @@
-"""HTML extraction: all the text that a reader of a page sees, laid out as a text browser would show it."""
+"""HTML extraction: all the text that a reader of a page sees, laid out as a text browser would show it.
 
+Each page is first built into a tree of its shown elements, with the tags that HTML lets authors leave out put back.
+One walk through that tree then lays out blocks, lists and tables. Pages are rendered where they lie, in Arrow
+batches, so nothing is shuffled.
+"""
+
+import html
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
-
-from peakledger.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, build_tree
-from peakledger.llm.workers import Columns, per_text
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from peakledger.llm.batches import Columns, per_text
+
+# Kinds of elements, as in the HTML standard.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LISTS = frozenset("dir menu ol ul".split())
+CELLS = frozenset("td th".split())
+BLOCKS = (HEADINGS | LISTS).union(
+    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form "
+    "header hgroup hr legend li listing main nav p pre search section summary table xmp".split()
+)
+_ROW_GROUPS = frozenset("thead tbody tfoot".split())
+_TABLE_PARTS = _ROW_GROUPS | CELLS | {"caption", "tr"}
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
+_NEVER_SHOWN = frozenset(
+    "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title "
+    "video".split()
+)
+_FOREIGN = frozenset("math svg".split())
+# Tags that are implied everywhere and change nothing about the text.
+_IMPLIED = frozenset("body colgroup head html".split())
+# An end tag, written or implied, does not reach out of these.
+_SCOPE = CELLS | {"button", "caption", "object", "table", "template"}
+_TABLE_SCOPE = frozenset({"table", "template"})
+
+# For a start tag: the open elements that it ends, and those within which it does not look further out.
+_ENDS_BEFORE = {
+    "li": ({"li"}, _SCOPE | LISTS),
+    **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _SCOPE | {"dl"})),
+    **dict.fromkeys(("rp", "rt"), ({"rp", "rt"}, {"ruby"})),
+    **dict.fromkeys(("optgroup", "option"), ({"option"}, {"select"})),
+    **dict.fromkeys(HEADINGS, (HEADINGS, _SCOPE | BLOCKS)),
+    **dict.fromkeys(CELLS, (CELLS | {"caption"}, _TABLE_SCOPE)),
+    "tr": ({"caption", "tr"}, _TABLE_SCOPE),
+    **dict.fromkeys(_ROW_GROUPS | {"caption"}, (_ROW_GROUPS | {"caption"}, _TABLE_SCOPE)),
+}
+
+# Every branch runs to the end of the page if it must, so broken markup is never scanned twice.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+      | <(?P<closes>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+      | <[!?/][^>]*+>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+_STYLE = re.compile(r"(?:^|;)\s*+(display|visibility)\s*+:\s*+(\w+)")
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 
 # Limits on white space alone, so that hostile markup cannot inflate a page. No text is ever left out.
 MAX_INDENT = 40
@@ -24,6 +77,133 @@ _INDENTED = frozenset({"blockquote", "dd", "li"})
 _SPACES = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
 
 
+# The tree
+
+
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element with its shown children. Its own text is left out unless it is ``visible``."""
+
+    tag: str
+    attributes: dict[str, str]
+    visible: bool = True
+    children: list["Element | str"] = field(default_factory=list)
+
+    def walk(self) -> Iterator[tuple["Element | str", bool]]:
+        """Each node below in document order with true, and each element again with false after its children."""
+        pending = [(child, True) for child in reversed(self.children)]
+        while pending:
+            node, begins = step = pending.pop()
+            yield step
+            if begins and isinstance(node, Element):
+                pending.append((node, False))
+                pending.extend((child, True) for child in reversed(node.children))
+
+
+class _TreeBuilder:
+    """The stack of open elements, with each tag's places in it, so that deep nesting costs no searching."""
+
+    def __init__(self) -> None:
+        self.root = Element("body", {})
+        self._stack = [self.root]
+        self._depths: dict[str, list[int]] = defaultdict(list)
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        """The depth of the innermost open element with one of the tags, or 0."""
+        return max((self._depths[tag][-1] for tag in self._depths.keys() & tags), default=0)
+
+    def _close(self, tags: Collection[str], scope: Collection[str]) -> bool:
+        """End the innermost element with one of the tags and all within it, unless the scope lies between."""
+        depth = self._innermost(tags)
+        if not depth or depth < self._innermost(scope):
+            return False
+        while len(self._stack) > depth:
+            tag = self._stack.pop().tag
+            self._depths[tag].pop()
+            if not self._depths[tag]:
+                del self._depths[tag]
+        return True
+
+    def _attach(self, node: Element | str, tag: str = "") -> None:
+        parent = self._stack[-1]
+        if parent.tag != "details" or "open" in parent.attributes or tag == "summary":
+            parent.children.append(node)
+
+    def text(self, text: str) -> None:
+        """Add text to the innermost open element."""
+        if text and self._stack[-1].visible:
+            self._attach(text)
+
+    def start(self, tag: str, attributes: dict[str, str], self_closing: bool = False) -> None:
+        """Open an element, after ending and opening those that its tag implies."""
+        if tag in _IMPLIED or (tag in _TABLE_PARTS and "table" not in self._depths):
+            return
+        if tag in BLOCKS:
+            self._close({"p"}, _SCOPE)
+        if tag in _ENDS_BEFORE:
+            self._close(*_ENDS_BEFORE[tag])
+        if tag == "tr" and self._innermost(_ROW_GROUPS) < self._innermost({"table"}):
+            self.start("tbody", {})
+        if tag in CELLS and self._innermost({"tr"}) < self._innermost({"table"}):
+            self.start("tr", {})
+
+        style = dict(_STYLE.findall(attributes.get("style", "").lower()))
+        visibility = style.get("visibility")
+        visible = visibility == "visible" or (self._stack[-1].visible and visibility not in ("hidden", "collapse"))
+        element = Element(tag, attributes, visible)
+        is_closed_dialog = tag == "dialog" and "open" not in attributes
+        display = style.get("display", "none" if "hidden" in attributes or is_closed_dialog else "")
+        if tag not in _NEVER_SHOWN and display != "none":
+            self._attach(element, tag)
+        if tag not in _VOID and not (self_closing and (tag in _FOREIGN or self._innermost(_FOREIGN))):
+            self._depths[tag].append(len(self._stack))
+            self._stack.append(element)
+
+    def end(self, tag: str) -> None:
+        """End an element. A stray end tag is ignored, but ``</p>`` and ``</br>`` stand for whole elements."""
+        if tag == "table" or tag in _TABLE_PARTS:
+            self._close({tag}, _TABLE_SCOPE)
+        elif tag == "template":
+            self._close({tag}, ())
+        elif not self._close({tag}, _SCOPE) and tag in ("br", "p"):
+            self.start(tag, {})
+            self._close({tag}, _SCOPE)
+
+    def is_in(self, tag: str) -> bool:
+        """Whether the innermost open element has this tag."""
+        return self._stack[-1].tag == tag
+
+
+def _decoded(text: str) -> str:
+    return html.unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+
+
+def build_tree(page: str) -> tuple[Element, str | None]:
+    """The shown elements of a page, and its title. Any string is accepted."""
+    builder, title, position = _TreeBuilder(), None, 0
+    page = page.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    while markup := _MARKUP.search(page, position):
+        builder.text(_decoded(page[position : markup.start()]))
+        position, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["closes"]:
+            builder.end(tag)
+        elif tag:
+            written = reversed(_ATTRIBUTE.findall(markup["attributes"]))
+            attributes = {name.lower(): "".join(value) for name, *value in written}
+            builder.start(tag, attributes, self_closing=markup["attributes"].endswith("/"))
+            if tag in _RAW_TEXT and builder.is_in(tag):
+                end = re.compile(rf"</{tag}[\s/>]|\Z", re.ASCII | re.IGNORECASE).search(page, position).start()
+                content, position = page[position:end], end
+                if tag == "title" and title is None:
+                    title = " ".join(_decoded(content).split())
+                builder.text(_decoded(content) if tag == "textarea" else content)
+    builder.text(_decoded(page[position:]))
+    return builder.root, title
+
+
+# The layout
+
+
 class _Flow:
     """Running text. Breaks, spaces and list markers wait until more text follows, so that they collapse."""
 
@@ -225,3 +405,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     rendered = per_text("html", _render_pages, "title string, text string").alias("rendered")
     return pages.select("page_id", "url", rendered).select("page_id", "url", "rendered.*")
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each web page's title and visible text."""
+    pages = spark.read.parquet(f"{input_dir}/pages.parquet")
+    return extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))

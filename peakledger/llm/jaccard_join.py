@@ -1,49 +1,78 @@
-"""An exact self-join of documents on the Jaccard similarity of their word n-grams, or shingles.
+"""Near duplicates: an exact self-join of documents on the Jaccard similarity of their word n-grams, or shingles.
 
-1. Copies are merged, and every set is ordered with its rarest shingles first (:mod:`peakledger.llm.shingles`).
-   Two similar sets must then share a shingle among their first few, the prefix.
+1. Copies are merged, and every set is ordered with its rarest shingles first. Two similar sets must then share a
+   shingle among their first few, the prefix.
 2. Sets that may have a partner are dealt into blocks of bounded size, with near copies mostly together.
 3. A join on prefix shingles tells in which blocks each set may have a partner.
 4. The sets of each such pair of blocks meet in a task, which applies the length, positional and suffix filters and
-   verifies the rest (:mod:`peakledger.llm.set_filters`). Two sets meet in only one task, so they are verified once.
+   verifies the rest. Two sets meet in only one task, so they are verified once.
 5. Tasks return each set's number of links and a spanning forest, never the pairs. Spark connects the forests.
 
-Near copies that all differ from each other are still compared pair by pair, since their links are counted
-exactly, but that work is spread over the pairs of their blocks.
+The filters are those of Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection" (2008).
+Each gives an upper bound on a pair's overlap, so none can lose a similar pair. Near copies that all differ from each
+other are still compared pair by pair, since their links are counted exactly, but that work is spread over the pairs
+of their blocks.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+import zstandard
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakledger.functions.columns import or_zero
-from peakledger.llm.set_filters import OrderedSets
-from peakledger.llm.shingles import rare_first_sets, text_key
+from peakledger.llm.batches import (
+    AS_WRITTEN,
+    Columns,
+    Words,
+    distinct,
+    offsets,
+    owners,
+    per_text,
+    portions,
+    ranges,
+    supply_workers,
+    text_portions,
+)
 from peakledger.llm.texts import readable
 from peakledger.operators.components import component_roots
 from peakledger.operators.keyed import salted_join, with_group_totals
-from peakledger.sources.scratch import Scratch, materialize
+from peakledger.sources.scratch import new_folder, scratch_folder
+
+# The suffix filter cuts what follows the first common token into this many parts.
+SUFFIX_PARTS = 4
+# Array elements that one step of the join or of the verification may make.
+_STEP = 1 << 19
+
+_TEXTS = "key binary, packed_text binary, copies long, first_doc_id long"
+_COUNTS = "shard int, bucket int, endings array<int>, counts array<int>"
+_TOTALS = "asking_shard int, bucket int, totals array<int>"
+_SETS = "key binary, copies long, first_doc_id long, set_id long, size long, shingles array<long>, counts array<int>"
 
 
 @dataclass(frozen=True)
 class JoinSettings:
     """Documents link if their sets of ``shingle_words`` consecutive words have at least this ``similarity``.
 
-    A block holds about ``block_sets`` sets or ``block_shingles`` shingles at most. These two bound the work and
-    memory of a task, and never change the result.
+    Shingles are counted in shards of about ``shard_bytes`` of text. A block holds about ``block_sets`` sets or
+    ``block_shingles`` shingles at most. These three bound the work and memory of a task, and never change the
+    result. Larger shards send their counts in fewer rows, and take some twenty times their size in a worker.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
+    shard_bytes: int = 4 << 20
     block_sets: int = 400
     block_shingles: int = 200_000
 
     def __post_init__(self) -> None:
-        if not 0 < self.similarity <= 1 or min(self.shingle_words, self.block_sets, self.block_shingles) < 1:
+        sizes = (self.shingle_words, self.shard_bytes, self.block_sets, self.block_shingles)
+        if not 0 < self.similarity <= 1 or min(sizes) < 1:
             raise ValueError("The similarity must be above 0 and at most 1, and all sizes must be positive")
 
     @property
@@ -52,11 +81,143 @@ class JoinSettings:
         return Fraction(self.similarity).limit_denominator(1_000_000)
 
 
+# Sets in rare-first order
+
+
+def _normalised(text: bytes) -> bytes:
+    return b" ".join(text.lower().split())
+
+
+def _key(normalised: bytes) -> bytes | None:
+    """A 128-bit digest that texts share if they differ only in white space and the case of A to Z; null if no words."""
+    return xxhash.xxh3_128_digest(normalised) if normalised else None
+
+
+def _text_keys(texts: list[bytes]) -> Columns:
+    return {"key": [_key(_normalised(text)) for text in texts]}
+
+
+def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct texts of each batch, so that even a huge group of copies is shuffled only once per batch."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    for batch in batches:
+        keys, packed = [], {}
+        for text in (_normalised(text) for portion in text_portions(batch["text"]) for text in portion):
+            keys.append(key := _key(text))
+            if key not in packed:
+                packed[key] = compressor.compress(text)
+        rows = pa.table({"key": pa.array(keys, pa.binary()), "doc_id": batch["doc_id"]})
+        merged = rows.group_by("key", use_threads=False).aggregate([([], "count_all"), ("doc_id", "min")])
+        texts = {
+            "key": merged["key"],
+            "packed_text": pa.array([packed[key] for key in merged["key"].to_pylist()], pa.binary()),
+            "copies": merged["count_all"],
+            "first_doc_id": merged["doc_id_min"],
+        }
+        yield from pa.table(texts).to_batches()
+
+
+def _shingle(shard: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shard's distinct shingle hashes in order, and each pair of a text and the index of one of its shingles."""
+    texts = list(map(zstandard.ZstdDecompressor().decompress, shard["packed_text"].to_pylist()))
+    words = Words(texts, AS_WRITTEN)
+    firsts, hashes = words.ngrams(n)
+    short = np.flatnonzero(words.counts < n)
+    whole = np.array([xxhash.xxh3_64_intdigest(texts[text]) for text in short], np.uint64)
+    hashes, indices = np.unique(np.concatenate([hashes, whole]).view(np.int64), return_inverse=True)
+    pairs = distinct(np.concatenate([words.texts[firsts], short]) * len(hashes) + indices)
+    return hashes, *np.divmod(pairs, len(hashes))
+
+
+def _count_in_shard(shard: pa.Table, n: int, buckets: int) -> pa.Table:
+    """The high half of a hash picks its bucket, and only the low half is sent.
+
+    Shingles that agree in both are counted together. That can only make one look more common than it is, to all
+    shards alike, and any common order gives the same join.
+    """
+    hashes, _, indices = _shingle(shard, n)
+    used, lengths = np.unique((((hashes >> 32) + 2**31) * buckets) >> 32, return_counts=True)
+    return pa.table(
+        {
+            "shard": pa.repeat(shard["shard"][0], len(used)),
+            "bucket": used.astype(np.int32),
+            "endings": pa.ListArray.from_arrays(offsets(lengths), hashes.astype(np.int32)),
+            "counts": pa.ListArray.from_arrays(offsets(lengths), np.bincount(indices).astype(np.int32)),
+        }
+    )
+
+
+def _total_in_bucket(bucket: pa.Table) -> pa.Table:
+    endings, counts = bucket["endings"].combine_chunks(), bucket["counts"].combine_chunks()
+    _, shingle = np.unique(endings.flatten().to_numpy(), return_inverse=True)
+    totals = np.bincount(shingle, counts.flatten().to_numpy()).clip(max=2**31 - 1).astype(np.int32)
+    answers = pa.ListArray.from_arrays(offsets(endings.value_lengths()), totals[shingle])
+    return pa.table({"asking_shard": bucket["shard"], "bucket": bucket["bucket"], "totals": answers})
+
+
+def _order_in_shard(shard: pa.Table, answers: pa.Table, n: int, similarity: Fraction) -> pa.Table:
+    shard = shard.sort_by("key")
+    hashes, texts, indices = _shingle(shard, n)
+    totals = answers.sort_by("bucket")["totals"].combine_chunks().flatten().to_numpy()[indices]
+    sizes = np.bincount(texts)
+    shared = np.bincount(texts[totals > 1], minlength=len(sizes))
+    can_link = shared * similarity.denominator >= sizes * similarity.numerator
+    listed = np.flatnonzero((totals > 1) & can_link[texts])
+    listed = listed[np.lexsort((indices[listed], totals[listed], texts[listed]))]
+    bounds = offsets(shared * can_link)
+    return pa.table(
+        {
+            **{name: shard[name] for name in ("key", "copies", "first_doc_id")},
+            "set_id": (shard["shard"][0].as_py() << 32) + np.arange(len(sizes)),
+            "size": sizes,
+            "shingles": pa.ListArray.from_arrays(bounds, hashes[indices[listed]]),
+            "counts": pa.ListArray.from_arrays(bounds, totals[listed]),
+        }
+    )
+
+
+def rare_first_sets(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """A row per distinct text: its ``key``, ``copies``, ``first_doc_id``, a unique ``set_id`` and the set's ``size``.
+
+    ``shingles`` holds 64-bit hashes ordered by ``counts``, the number of distinct texts with each, then by value.
+    Shingles of one text alone would come first and can match nothing, so they are left out. If too few remain to
+    reach the similarity with any set, both arrays are empty.
+
+    Each shard of texts sends the counts of its shingles to the buckets that own them, and each bucket answers with
+    the totals. So a shingle that a third of the corpus shares reaches its bucket only once per shard. Shards and
+    buckets follow from content alone, so a task that runs again gives the same answer.
+    """
+    spark, n, threshold = docs.sparkSession, settings.shingle_words, settings.threshold
+    supply_workers(spark)
+    total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(math.ceil(total_bytes / settings.shard_bytes), spark.sparkContext.defaultParallelism)
+    texts = (
+        docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
+        .mapInArrow(_merge_copies, _TEXTS)
+        .where(F.col("key").isNotNull())
+        .withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int"))
+        .repartition("shard")
+        .groupBy("shard", "key")
+        .agg(
+            F.min("packed_text").alias("packed_text"),
+            F.sum("copies").alias("copies"),
+            F.min("first_doc_id").alias("first_doc_id"),
+        )
+    )
+    counts = texts.groupBy("shard").applyInArrow(lambda shard: _count_in_shard(shard, n, shards), _COUNTS)
+    totals = counts.groupBy("bucket").applyInArrow(_total_in_bucket, _TOTALS)
+    answered = texts.groupBy("shard").cogroup(totals.groupBy("asking_shard"))
+    return answered.applyInArrow(lambda shard, answers: _order_in_shard(shard, answers, n, threshold), _SETS)
+
+
+# The join on prefixes
+
+
 def _prefix_postings(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each prefix ``shingle`` of each set, with the set's ``block`` and the ``rest`` of its length from there on."""
     numerator, denominator = settings.threshold.as_integer_ratio()
     listed = F.size("shingles")
-    least_overlap = F.expr(f"(size * {numerator} + {denominator - 1}) div {denominator}").cast("int")
+    least_overlap = F.ceil(F.col("size") * numerator / denominator).cast("int")
     prefixes = sets.select(
         "set_id",
         "size",
@@ -103,6 +264,81 @@ def _partner_blocks(postings: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+class OrderedSets:
+    """Sets of the given ``sizes``, of which only the last ``listed`` tokens can occur in another set.
+
+    ``tokens`` holds those, set after set, ordered by their ``counts`` in the corpus and then by value.
+    """
+
+    def __init__(self, sizes: np.ndarray, listed: np.ndarray, tokens: np.ndarray, counts: np.ndarray):
+        _, first_use, token_numbers = np.unique(tokens, return_index=True, return_inverse=True)
+        self._n_ranks = len(first_use)
+        self._ranks = np.argsort(np.argsort(counts[first_use], kind="stable"))[token_numbers]
+        self._sizes, self._owners, self._ends = sizes, owners(listed), offsets(listed)[1:]
+        self._entries = self._owners * self._n_ranks + self._ranks
+
+    def similar_pairs(self, left: np.ndarray, right: np.ndarray, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
+        """Each ``x < y`` with ``left[x]`` and ``right[y]`` whose Jaccard similarity is at least ``similarity``."""
+        x, y = self.candidates(left, right, similarity)
+        is_similar = self._overlaps(x, y) >= self._needed_overlaps(x, y, similarity)
+        return x[is_similar], y[is_similar]
+
+    def candidates(self, left: np.ndarray, right: np.ndarray, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that pass the prefix, length, positional and suffix filters, each once."""
+        from_here_on = self._ends[self._owners] - np.arange(len(self._owners))
+        in_prefix = from_here_on * similarity.denominator >= self._sizes[self._owners] * similarity.numerator
+        x, y, first = self._join(*(np.flatnonzero(in_prefix & side[self._owners]) for side in (left, right)))
+        for upper_bound in (self._length_bound, self._positional_bound, self._suffix_bound):
+            passes = upper_bound(x, y, first) >= self._needed_overlaps(x, y, similarity)
+            x, y, first = x[passes], y[passes], first[passes]
+        return x, y
+
+    def _join(self, probes: np.ndarray, indexed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Join two lists of entries on their token. Returns the pairs of sets and the first token of each pair."""
+        indexed = indexed[np.argsort(self._ranks[indexed])]
+        starts = offsets(np.bincount(self._ranks[indexed], minlength=self._n_ranks))
+        found = np.diff(starts)[self._ranks[probes]]
+        n_sets = len(self._sizes)
+        first = np.full(n_sets * n_sets, self._n_ranks)
+        for part in portions(found, _STEP):
+            probe = np.repeat(probes[part], found[part])
+            match = indexed[ranges(starts[self._ranks[probes[part]]], found[part])]
+            np.minimum.at(first, self._owners[probe] * n_sets + self._owners[match], self._ranks[probe])
+        x, y = np.nonzero(np.triu(first.reshape(n_sets, n_sets) < self._n_ranks, 1))
+        return x, y, first[x * n_sets + y]
+
+    def _needed_overlaps(self, x: np.ndarray, y: np.ndarray, similarity: Fraction) -> np.ndarray:
+        share = similarity / (1 + similarity)
+        return -(-(self._sizes[x] + self._sizes[y]) * share.numerator // share.denominator)
+
+    def _entry_from(self, sets: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """Where each set has its first token that is not before the given one."""
+        return np.searchsorted(self._entries, sets * self._n_ranks + ranks)
+
+    def _length_bound(self, x: np.ndarray, y: np.ndarray, _: np.ndarray) -> np.ndarray:
+        return np.minimum(self._sizes[x], self._sizes[y])
+
+    def _positional_bound(self, x: np.ndarray, y: np.ndarray, first: np.ndarray) -> np.ndarray:
+        return np.minimum(self._ends[x] - self._entry_from(x, first), self._ends[y] - self._entry_from(y, first))
+
+    def _suffix_bound(self, x: np.ndarray, y: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Cut both suffixes at the same tokens. Each pair of parts has at most its shorter one in common."""
+        start = self._entry_from(y, first)
+        y_cuts = start + (self._ends[y] - start) * np.arange(SUFFIX_PARTS)[:, None] // SUFFIX_PARTS
+        x_cuts = self._entry_from(x, self._ranks[y_cuts])
+        x_parts = np.diff(x_cuts, axis=0, append=self._ends[None, x])
+        y_parts = np.diff(y_cuts, axis=0, append=self._ends[None, y])
+        return np.minimum(x_parts, y_parts).sum(axis=0)
+
+    def _overlaps(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        bitmaps = np.zeros((len(self._sizes), self._n_ranks // 64 + 1), np.uint64)
+        np.bitwise_or.at(bitmaps, (self._owners, self._ranks // 64), 1 << (self._ranks % 64).astype(np.uint64))
+        overlaps = np.zeros(len(x), np.int64)
+        for part in portions(np.full(len(x), bitmaps.shape[1]), _STEP):
+            overlaps[part] = np.bitwise_count(bitmaps[x[part]] & bitmaps[y[part]]).sum(axis=1)
+        return overlaps
+
+
 def _lowest_connected(count: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """For each of ``count`` nodes, the lowest one that the edges connect it to."""
     lowest = np.arange(count)
@@ -140,11 +376,20 @@ def _links(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     )
 
 
+# Groups of documents
+
+
 def _group_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """For each text ``key``: ``n_shingles``, ``component_id``, ``n_links`` and whether it ``leads`` its component."""
-    with Scratch(docs.sparkSession, "jaccard") as scratch:
-        sets = scratch.materialize(rare_first_sets(docs, settings.shingle_words, settings.threshold))
-        links = scratch.materialize(_links(sets, settings))
+    spark = docs.sparkSession
+    groups_path = new_folder(spark, "text-groups")
+    with scratch_folder(spark, "jaccard") as scratch:
+        rare_first_sets(docs, settings).write.parquet(f"{scratch}/sets")
+        sets = spark.read.parquet(f"{scratch}/sets")
+
+        _links(sets, settings).write.parquet(f"{scratch}/links")
+        links = spark.read.parquet(f"{scratch}/links")
+
         roots = component_roots(links.select("set_id", "connected_to")).withColumnRenamed("node", "set_id")
         rooted = (
             sets.drop("shingles", "counts")
@@ -157,10 +402,11 @@ def _group_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
             "key",
             F.col("size").alias("n_shingles"),
             F.col("leader.first_doc_id").alias("component_id"),
-            (or_zero("links") + F.col("copies") - 1).alias("n_links"),
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             (F.col("key") == F.col("leader.key")).alias("leads"),
         )
-        return materialize(groups, "text-groups")
+        groups.write.parquet(groups_path)
+    return spark.read.parquet(groups_path)
 
 
 def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -169,23 +415,43 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings())
     Words are parted by ASCII white space, with A to Z in lower case. A text of fewer words than a shingle has all
     of them as its only shingle. A null or blank text has none and links with nothing. A component is named by the
     lowest ``doc_id`` that its links reach; null ids take part, but name it only if it has no other. Repeated rows
-    are copies like any others. Shingles are compared by 64-bit hashes.
+    are copies like any others. An empty table gives no rows, and other columns are ignored. Texts are shingled
+    whole, and shingles are compared by 64-bit hashes.
     """
+    spark = docs.sparkSession
     groups = _group_texts(docs, settings)
-    members = materialize(docs.select("doc_id", text_key("text").alias("key")), "text-keys")
+
+    members_path = new_folder(spark, "text-keys")
+    docs.select("doc_id", per_text("text", _text_keys, "key binary")["key"].alias("key")).write.parquet(members_path)
+    members = spark.read.parquet(members_path)
     return salted_join(members, groups, ["key"], spread_by=["doc_id"]).select(
         "doc_id",
-        or_zero("n_shingles").alias("n_shingles"),
+        F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
-        or_zero("n_links").alias("n_links"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """One row of each component, unchanged: that with the lowest ``doc_id``. All rows without words stay."""
-    leaders = _group_texts(docs, settings).where("leads")
+    """One row of each component, with all its columns: that with the lowest ``doc_id``, nulls last.
+
+    Of several rows with that id, one stays. Rows without words are no one's copies, so they all stay.
+    """
+    leaders = _group_texts(docs, settings).where(F.col("leads"))
     has_words = readable("text").rlike(r"\S")
-    keyed = docs.where(has_words).select(F.struct("*").alias("row"), text_key("text").alias("key"))
-    first = F.min_by("row", F.struct(F.isnull("row.doc_id"), "row.doc_id", F.xxhash64("row.text"))).alias("row")
-    kept = keyed.groupBy("key").agg(first).join(leaders, "key", "left_semi")
-    return kept.select("row.*").union(docs.where(~has_words))
+    lowest_id_first = F.struct(F.isnull("row.doc_id"), "row.doc_id", F.xxhash64("row.text"))
+    return (
+        docs.where(has_words)
+        .select(F.struct("*").alias("row"), per_text("text", _text_keys, "key binary")["key"].alias("key"))
+        .groupBy("key")
+        .agg(F.min_by("row", lowest_id_first).alias("row"))
+        .join(leaders, "key", "left_semi")
+        .select("row.*")
+        .union(docs.where(~has_words))
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's group of copies and near copies, and its number of links."""
+    docs = spark.read.parquet(f"{input_dir}/documents.parquet")
+    return jaccard_components(docs)

@@ -14,13 +14,80 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from peakledger.llm.arrays import distinct, owners
-from peakledger.llm.license_notices import PHRASES, TEMPLATES
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from peakledger.llm.batches import (
+    LETTERS_AND_DIGITS,
+    Columns,
+    Words,
+    distinct,
+    owners,
+    per_text,
+    split_words,
+    supply_workers,
+    text_portions,
+)
 from peakledger.llm.texts import readable
-from peakledger.llm.words import LETTERS_AND_DIGITS, Words, split_words
-from peakledger.llm.workers import Columns, per_text, supply_workers, text_portions
+
+# Names that count wherever their words stand in a row.
+PHRASES = (
+    ("gpl", "gnu general public license"),
+    ("apache", "apache license"),
+    ("cc-by", "cc by"),
+    ("mit", "mit license"),
+)
+
+# Sentences from the licenses and from their customary notices, which count in any order and with small changes.
+TEMPLATES = (
+    ("gpl", "This work is licensed under the GNU General Public License"),
+    (
+        "gpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation",
+    ),
+    (
+        "lgpl",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation",
+    ),
+    (
+        "agpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation",
+    ),
+    ("apache", "Licensed under the Apache License, Version 2.0"),
+    ("apache", "SPDX-License-Identifier: Apache-2.0"),
+    ("mit", "Released under the MIT License"),
+    ("mit", "SPDX-License-Identifier: MIT"),
+    (
+        "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        'documentation files (the "Software"), to deal in the Software without restriction',
+    ),
+    (
+        "bsd",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met",
+    ),
+    (
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("cc-by", "Licensed under CC BY 4.0"),
+    ("cc-by", "Licensed under a Creative Commons Attribution License"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    ("cc-by-sa", "Licensed under a Creative Commons Attribution-ShareAlike License"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    ("cc-by-nc", "Licensed under a Creative Commons Attribution-NonCommercial License"),
+    ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
+    ("cc-by-nd", "Licensed under a Creative Commons Attribution-NoDerivatives License"),
+    ("cc0", "CC0 1.0 Universal Public Domain Dedication"),
+    ("all-rights-reserved", "All rights reserved"),
+)
 
 # A blank line ends a block, and so does a line that ends a sentence. A wrapped sentence thus stays in one block.
 _BLOCK_END = re.compile(rb"[.!?\n][ \t\r]*+\n")
@@ -29,6 +96,7 @@ _FINDINGS = (
     "matches array<struct<first_word: long, end_word: long, label: string, containment: double, best: boolean>>"
 )
 
+# Pairs of a label and a text.
 Notices = Sequence[tuple[str, str]]
 
 
@@ -137,7 +205,10 @@ def find_licenses(
     Words are runs of letters and digits, with A to Z in lower case, numbered from 0. Every block that has the share
     ``containment`` of a template's words is a match. Related licenses have similar notices, so a match is marked
     ``best`` unless another one of its block explains all its words and more, or the same words with fewer missing.
-    Ties are all best. A null or empty text has no words and no findings.
+    Ties are all best.
+
+    Texts are scanned whole, and a null or empty one has no words and no findings. Repeated rows and null ids get a
+    row each, an empty table gives none, and other columns are ignored.
     """
     notices = [split_words(text, LETTERS_AND_DIGITS) for _, text in (*phrases, *templates)]
     if not all(notices) or not 0 < containment <= 1:
@@ -145,3 +216,21 @@ def find_licenses(
     ranks = _rank_by_frequency(docs, sorted(set().union(*notices)))
     index = _NoticeIndex(ranks, phrases, templates, Fraction(containment).limit_denominator(1_000_000))
     return docs.select("doc_id", per_text("text", index.scan, _FINDINGS).alias("found")).select("doc_id", "found.*")
+
+
+def license_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's licenses. The score is 1 if one is named outright, else the best containment, else 0."""
+    docs = spark.read.parquet(f"{input_dir}/documents.parquet")
+
+    named, matched = F.col("phrases.label"), F.filter("matches", lambda match: match["best"])["label"]
+    score = F.coalesce(F.when(F.size("phrases") > 0, 1.0), F.array_max("matches.containment"), F.lit(0.0))
+    return find_licenses(docs).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.first_word").alias("first_word"),
+        F.array_max("phrases.first_word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(named)), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union(named, matched)), ",").alias("labels"),
+        score.alias("score"),
+    )

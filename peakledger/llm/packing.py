@@ -1,40 +1,126 @@
 """Best-fit packing: fill training sequences with whole documents, and cut only those that are too long.
 
 Pieces of equal length are interchangeable, so the packing is planned once for the whole corpus, on the histogram
-of their lengths (:mod:`peakledger.llm.bin_patterns`). Spark then numbers the pieces of each length, and the number
-tells a piece its place. The result is as tight as that of a single machine, however the corpus is partitioned.
+of their lengths. The cost of that depends on the capacity alone. Spark then numbers the pieces of each length, and
+the number tells a piece its place. The result is as tight as that of a single machine, however the corpus is
+partitioned.
 """
 
 import math
+import os
+from array import array
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 from itertools import pairwise
+from operator import attrgetter
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, pre_tokenizers
 
-from peakledger.llm.bin_patterns import Pattern, pack_histogram
-from peakledger.llm.encoding import TOKEN_ID, Encoder
-from peakledger.llm.workers import Columns, per_text
-from peakledger.sources.scratch import materialize
+from peakledger.llm.batches import Columns, distinct, distinct_strings, offsets, per_text, ranges
+from peakledger.sources.scratch import new_folder
 
 CAPACITY = 1024
+END_OF_DOCUMENT_ID = 2
+TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKEN_ID = np.dtype("<u4")
+
+# A worker remembers this many chunks of up to this many bytes, which takes under 100 MB.
+_REMEMBERED_CHUNKS = 500_000
+_REMEMBERED_BYTES = 24
+_CHUNKS_PER_CALL = 5_000
 
 # The pieces of one length are numbered in at least this many lanes, and in more if a lane would outgrow its rows.
 _MIN_LANES = 64
 _LANE_ROWS = 50_000
+
 _PIECES = "pieces array<struct<piece: int, start: long, length: long, token_ids: binary>>"
 _SLOTS = "slot_length long, first_rank long, end_rank long, first_sequence long, per_sequence long, first_offset long"
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
+# Tokens and pieces
+
+
+def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether no token and no rule reaches from a visible character into a space that follows it."""
+    splitter = tokenizer.pre_tokenizer
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not any(token.rstrip or " " in token.content for token in added)
+    )
+
+
+class Encoder:
+    """Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
+
+    A byte-level tokenizer encodes each word with its leading space on its own. Texts are then cut into such
+    chunks, and only those not seen before go to the tokenizer. For other tokenizers a chunk is a whole text.
+    """
+
+    def __init__(self, path: str):
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._cuts_words = _encodes_words_apart(self._tokenizer)
+        self._remembered: dict[bytes, bytes] = {}
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text, as an array of ``TOKEN_ID``."""
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        text_bounds = offsets([len(text) for text in texts])
+        cuts = distinct(np.concatenate([text_bounds, self._word_ends(data)]) if self._cuts_words else text_bounds)
+        chunks, numbers = distinct_strings(data, cuts)
+        encoded = self._encode_chunks(chunks)
+        starts = offsets([len(ids) // TOKEN_ID.itemsize for ids in encoded])
+        lengths = np.diff(starts)[numbers]
+        ids = np.frombuffer(b"".join(encoded), np.uintc).astype(TOKEN_ID)[ranges(starts[numbers], lengths)]
+        id_bounds = offsets(lengths)[np.searchsorted(cuts, text_bounds)]
+        return [ids[start:end].tobytes() for start, end in pairwise(id_bounds)]
+
+    @staticmethod
+    def _word_ends(data: np.ndarray) -> np.ndarray:
+        """The spaces after printable ASCII or after U+00C0 to U+07FF, neither of which holds any white space."""
+        spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
+        last, lead = data[spaces - 1], data[spaces - 2]
+        return spaces[((last > ord(" ")) & (last <= ord("~"))) | ((lead >= 0xC3) & (lead <= 0xDF))]
+
+    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+        # Spark already runs a worker on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoded = list(map(self._remembered.get, chunks))
+        missing = [number for number, ids in enumerate(encoded) if ids is None]
+        for start in range(0, len(missing), _CHUNKS_PER_CALL):
+            numbers = missing[start : start + _CHUNKS_PER_CALL]
+            texts = [chunks[number].decode() for number in numbers]
+            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            for number, result in zip(numbers, results, strict=True):
+                encoded[number] = array("I", result.ids).tobytes()
+                if len(self._remembered) < _REMEMBERED_CHUNKS and len(chunks[number]) <= _REMEMBERED_BYTES:
+                    self._remembered[chunks[number]] = encoded[number]
+        return encoded
+
+
+def cut_pieces(
+    docs: DataFrame, tokenizer_path: str | None = None, end_id: int = END_OF_DOCUMENT_ID, capacity: int = CAPACITY
+) -> DataFrame:
     """Tokenize each text, append ``end_id``, and cut what exceeds ``capacity`` so that only the first piece is short.
 
-    Returns ``doc_id``, ``piece`` from 0, its ``start`` and ``length`` among the document's ids, and ``token_ids`` as
-    little-endian unsigned 32-bit integers. A null or empty text gives one piece, of the end id alone. Every row is
-    cut on its own, even if it is repeated or its id is null.
+    Returns ``doc_id``, ``piece`` from 0, its ``start`` and ``length`` among the document's ids, ``token_ids`` as
+    little-endian unsigned 32-bit integers, and their checksum ``ids_crc32``. The tokenizer defaults to
+    ``TOKENIZER_FILE`` in the folder that ``TOKENIZER_DIR`` names.
+
+    A null or empty text gives one piece, of the end id alone. Every row is cut on its own, even if it is repeated
+    or its id is null. An empty table gives no pieces, and other columns are ignored.
     """
+    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
     ending, width = np.array(end_id, TOKEN_ID).tobytes(), TOKEN_ID.itemsize
 
@@ -45,7 +131,66 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     def cut(texts: list[bytes]) -> Columns:
         return {"pieces": [pieces_of(ids + ending) for ids in encoder.value.encode(texts)]}
 
-    return docs.select("doc_id", per_text("text", cut, _PIECES).alias("cut")).select("doc_id", F.inline("cut.pieces"))
+    return (
+        docs.select("doc_id", per_text("text", cut, _PIECES).alias("cut"))
+        .select("doc_id", F.inline("cut.pieces"))
+        .select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "token_ids")
+    )
+
+
+# The plan, on the histogram of lengths
+
+
+@dataclass(frozen=True)
+class Pattern:
+    """So many ``bins`` with the same ``contents``, which are pairs of a length and its number of items."""
+
+    contents: tuple[tuple[int, int], ...]
+    gap: int
+    bins: int
+
+
+def _match_large_items(counts: dict[int, int], capacity: int) -> Iterator[Pattern]:
+    """Give the longest item the longest partner that fits beside it, if there is one, and so on."""
+    lengths = sorted(counts)
+    while lengths:
+        longest = lengths[-1]
+        others = len(lengths) if counts[longest] > 1 else len(lengths) - 1
+        fitting = bisect_right(lengths, capacity - longest, hi=others)
+        together = [longest, lengths[fitting - 1]] if fitting else [longest]
+        bins = min(counts[length] // together.count(length) for length in together)
+        yield Pattern(tuple((length, 1) for length in together), capacity - sum(together), bins)
+        for length in together:
+            counts[length] -= bins
+            if not counts[length]:
+                del lengths[bisect_left(lengths, length)]
+
+
+def pack_histogram(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """Pack ``counts[length]`` items of each length into bins.
+
+    No bin holds three items above a third of the capacity, so those are matched in pairs first. The others follow
+    from the longest down, each into the smallest gap that takes it, or else into a new bin. Every length adds at
+    most two patterns.
+    """
+    if any(length is None or not 0 < length <= capacity for length in counts):
+        raise ValueError(f"Every length must be from 1 to {capacity}")
+    large = {length: count for length, count in counts.items() if count and 3 * length > capacity}
+    by_gap = attrgetter("gap")
+    patterns = sorted(_match_large_items(large, capacity), key=by_gap)
+    for length in sorted((length for length in counts if 3 * length <= capacity), reverse=True):
+        left = counts[length]
+        while left:
+            place = bisect_left(patterns, length, key=by_gap)
+            best = patterns.pop(place) if place < len(patterns) else Pattern((), capacity, left)
+            # A bin that takes an item becomes the tightest fit, so it takes all that it can before the next does.
+            each = min(best.gap // length, left)
+            bins = min(best.bins, left // each)
+            insort(patterns, Pattern((*best.contents, (length, each)), best.gap - each * length, bins), key=by_gap)
+            if best.contents and best.bins > bins:
+                insort(patterns, replace(best, bins=best.bins - bins), key=by_gap)
+            left -= bins * each
+    return patterns
 
 
 def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
@@ -60,38 +205,41 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
         sequence += pattern.bins
 
 
-def _ranked(pieces: DataFrame, lanes: int) -> DataFrame:
-    """Each piece as a struct ``row``, with its ``length`` and its ``rank`` from 0 among the pieces of that length."""
-    rows = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("doc_id", "piece").alias("draw"))
-    rows = rows.withColumn("lane", F.pmod("draw", F.lit(lanes)))
-    up_to_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
-    lane_starts = rows.groupBy("length", "lane").count().withColumn("lane_start", up_to_lane - F.col("count"))
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("draw")) - 1
-    return rows.join(lane_starts, ["length", "lane"]).withColumn("rank", F.col("lane_start") + in_lane)
+# Places in sequences
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows of ``doc_id``, ``piece`` and ``length``, replacing any they have.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Alike sequences get consecutive numbers, so
-    shuffle them for training. Pieces of equal length are dealt by a hash of their ids, and a repeated row gets a
+    shuffle them for training. Pieces of equal length are dealt by a hash of their rows, and a repeated row gets a
     place of its own. Other columns are carried along. A length outside 1 to ``capacity`` is an error.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    spark = pieces.sparkSession
+    pieces_path = new_folder(spark, "pieces")
+    pieces.drop("sequence_id", "offset").write.parquet(pieces_path)
+    pieces = spark.read.parquet(pieces_path)
+
     histogram = dict(pieces.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
     # There are at most 2 * capacity patterns of about sqrt(2 * capacity) lengths each, however large the corpus.
-    slots = pieces.sparkSession.createDataFrame(list(_slots(pack_histogram(histogram, capacity))), _SLOTS)
+    slots = spark.createDataFrame(list(_slots(pack_histogram(histogram, capacity))), _SLOTS)
+
+    # One length may have a third of all pieces, so each lane numbers its own and adds the count of the lanes before.
     lanes = max(_MIN_LANES, math.ceil(max(histogram.values(), default=0) / _LANE_ROWS))
-    rank, length = F.col("rank"), F.col("length")
+    rows = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("*").alias("draw"))
+    rows = rows.withColumn("lane", F.pmod("draw", F.lit(lanes)))
+    up_to_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
+    lane_starts = rows.groupBy("length", "lane").count().withColumn("lane_start", up_to_lane - F.col("count"))
+    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("draw")) - 1
+    ranked = rows.join(lane_starts, ["length", "lane"]).withColumn("rank", F.col("lane_start") + in_lane)
+
+    rank, length, per_sequence = F.col("rank"), F.col("length"), F.col("per_sequence")
     in_slot = (length == F.col("slot_length")) & (rank >= F.col("first_rank")) & (rank < F.col("end_rank"))
-    return (
-        _ranked(pieces, lanes)
-        .join(F.broadcast(slots), in_slot)
-        .select(
-            "row.*",
-            F.expr("first_sequence + (rank - first_rank) div per_sequence").alias("sequence_id"),
-            F.expr("first_offset + (rank - first_rank) % per_sequence * length").alias("offset"),
-        )
+    number = rank - F.col("first_rank")
+    return ranked.join(F.broadcast(slots), in_slot).select(
+        "row.*",
+        (F.col("first_sequence") + F.floor(number / per_sequence)).alias("sequence_id"),
+        (F.col("first_offset") + number % per_sequence * length).alias("offset"),
     )
 
 
@@ -108,3 +256,15 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
             F.col("pieces.offset").alias("offsets"),
         )
     )
+
+
+def packing_manifest(spark: SparkSession, input_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    docs = spark.read.parquet(f"{input_dir}/documents.parquet")
+    return place_pieces(cut_pieces(docs, tokenizer_path).drop("token_ids"))
+
+
+def training_sequences(spark: SparkSession, input_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """The packed sequences themselves, with their token ids and the places where their documents begin."""
+    docs = spark.read.parquet(f"{input_dir}/documents.parquet")
+    return assemble_sequences(place_pieces(cut_pieces(docs, tokenizer_path)))

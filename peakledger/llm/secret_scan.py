@@ -1,20 +1,29 @@
 """Secret scans: find and redact passwords, keys and tokens, with Spark's own expressions only.
 
-A trigram index picks the documents in which a rule can match, and the rule's pattern runs on those alone. A rule
-without mandatory trigrams runs on every document.
+Each rule's pattern implies a Boolean query on trigrams that every matching text satisfies. An inverted index answers
+that query with a few candidates, and the pattern runs on those alone. A rule without mandatory trigrams runs on
+every document. See Cox, "Regular Expression Matching with a Trigram Index" (2012).
 """
 
 import operator
-from collections.abc import Sequence
+import re
+import warnings
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from re import _parser as syntax
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakledger.llm.texts import readable, replace_spans, rows_with_text, running
-from peakledger.llm.trigrams import ANY_TEXT, candidates, trigram_index, trigram_query, trigrams_of
-from peakledger.operators.keyed import skew_join
-from peakledger.sources.scratch import materialize
+from peakledger.llm.texts import readable, replace_spans, running
+from peakledger.sources.scratch import new_folder
+
+# A part of a pattern that can match more strings than this is not spelled out.
+MAX_SPELLINGS = 32
+# A posting list is cut into bitmaps of 64 consecutive keys, so no trigram is a hot key.
+_BITMAP_SHIFT = 6
+_BITMAP_KEYS = 1 << _BITMAP_SHIFT
 
 
 @dataclass(frozen=True)
@@ -58,6 +67,173 @@ FORMAT_RULES = (
 RULES = BASE_RULES + FORMAT_RULES
 
 
+# From a pattern to a trigram query
+
+
+@dataclass(frozen=True)
+class AllOf:
+    """Every term must hold. Without terms, that is true of any text."""
+
+    terms: frozenset["Query"]
+
+
+@dataclass(frozen=True)
+class AnyOf:
+    """At least one term must hold."""
+
+    terms: frozenset["Query"]
+
+
+# A string stands for a text's having that trigram, in lower case.
+Query = str | AllOf | AnyOf
+ANY_TEXT = AllOf(frozenset())
+
+
+def _all_of(terms: Iterable[Query]) -> Query:
+    flat = frozenset().union(*(term.terms if isinstance(term, AllOf) else {term} for term in terms))
+    return next(iter(flat)) if len(flat) == 1 else AllOf(flat)
+
+
+def _any_of(terms: Iterable[Query]) -> Query:
+    choices = frozenset(terms)
+    if ANY_TEXT in choices:
+        return ANY_TEXT
+    return next(iter(choices)) if len(choices) == 1 else AnyOf(choices)
+
+
+def _as_query(known: set[str] | Query) -> Query:
+    """What is known of a part of a pattern is either every string that it can match, or a query."""
+    if not isinstance(known, set):
+        return known
+    shortest = (text for text in known if not any(other in text for other in known - {text}))
+    return _any_of(_all_of(text[start : start + 3] for start in range(len(text) - 2)) for text in shortest)
+
+
+def _sequence(parts: Iterable[set[str] | Query]) -> set[str] | Query:
+    run, finished = {""}, []
+    for part in parts:
+        if isinstance(part, set) and len(run) * len(part) <= MAX_SPELLINGS:
+            run = {before + after for before in run for after in part}
+        elif isinstance(part, set):
+            finished, run = [*finished, run], part
+        else:
+            finished, run = [*finished, run, part], {""}
+    return _all_of(map(_as_query, [*finished, run])) if finished else run
+
+
+def _characters(members: Sequence[tuple]) -> set[str] | Query:
+    if (syntax.LITERAL, ord("[")) in members:
+        raise re.error("Java reads this as a class within a class")
+    if any(kind not in (syntax.LITERAL, syntax.RANGE) for kind, _ in members):
+        return ANY_TEXT
+    limits = [value if kind is syntax.RANGE else (value, value) for kind, value in members]
+    if any(low < ord(" ") or high > ord("~") for low, high in limits):
+        return ANY_TEXT
+    return {chr(code).lower() for low, high in limits for code in range(low, high + 1)}
+
+
+def _analyse(nodes: Iterable[tuple]) -> set[str] | Query:
+    return _sequence([_analyse_node(node) for node in nodes])
+
+
+def _analyse_node(node: tuple) -> set[str] | Query:
+    match node:
+        case syntax.LITERAL, code:
+            return {chr(code).lower()} if ord(" ") <= code <= ord("~") else ANY_TEXT
+        case syntax.IN, members:
+            return _characters(members)
+        case (syntax.SUBPATTERN, (_, _, _, inner)) | (syntax.ATOMIC_GROUP, inner):
+            return _analyse(inner)
+        case syntax.BRANCH, (_, branches):
+            known = [_analyse(branch) for branch in branches]
+            are_spelled_out = all(isinstance(branch, set) for branch in known)
+            return set().union(*known) if are_spelled_out else _any_of(map(_as_query, known))
+        case syntax.MAX_REPEAT | syntax.MIN_REPEAT | syntax.POSSESSIVE_REPEAT, (least, most, inner):
+            once = _analyse(inner)
+            if (least, most) == (0, 1) and isinstance(once, set):
+                return once | {""}
+            spelled = min(least, 3)
+            return _sequence([once] * spelled + [ANY_TEXT] * (most > spelled))
+        case syntax.AT | syntax.ASSERT | syntax.ASSERT_NOT, _:
+            return {""}
+    return ANY_TEXT
+
+
+def trigram_query(pattern: str) -> Query:
+    """A query that holds for every text in which the Java pattern matches.
+
+    It is ``ANY_TEXT`` if no trigram is mandatory, or if the pattern goes beyond what Java and Python read alike.
+    """
+    with warnings.catch_warnings(action="error", category=FutureWarning):
+        try:
+            return _as_query(_analyse(syntax.parse(pattern)))
+        except (re.error, FutureWarning):
+            return ANY_TEXT
+
+
+def trigrams_of(query: Query) -> set[str]:
+    """The trigrams that a query mentions."""
+    return {query} if isinstance(query, str) else set().union(*map(trigrams_of, query.terms))
+
+
+# The inverted index
+
+
+def trigram_index(texts: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+    """Posting lists ``(trigram, block, bitmap)`` for rows of an integer ``key`` and a ``text``.
+
+    Bit ``i`` is set if the text with key ``64 * block + i``, in lower case, has these three bytes. Store the whole
+    index to answer any later query, or name the ``only`` trigrams that will be asked for.
+    """
+    data = F.col("data")
+    trigram = F.substr(data, F.col("position"), F.lit(3)).alias("trigram")
+    postings = (
+        texts.select(F.col("key").cast("long"), F.lower("text").cast("binary").alias("data"))
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.greatest(F.length(data) - 2, F.lit(1)))))
+        .select("key", trigram)
+    )
+    wanted = F.length("trigram") == 3 if only is None else F.col("trigram").cast("string").isin(sorted(only))
+    key_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("key", F.lit(_BITMAP_KEYS)).cast("int"))
+    return (
+        postings.where(wanted)
+        .groupBy("trigram", F.shiftright("key", _BITMAP_SHIFT).alias("block"))
+        .agg(F.bit_or(key_bit).alias("bitmap"))
+    )
+
+
+def _satisfying(query: Query, bitmaps: Column) -> Column:
+    """The bitmap of the keys that satisfy a query, by intersecting and uniting those of its trigrams."""
+    if isinstance(query, str):
+        return F.coalesce(bitmaps[query], F.lit(0))
+    terms = [_satisfying(term, bitmaps) for term in query.terms]
+    if isinstance(query, AllOf):
+        return reduce(lambda first, second: first.bitwiseAND(second), terms)
+    return reduce(lambda first, second: first.bitwiseOR(second), terms)
+
+
+def candidates(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
+    """Each ``key`` that satisfies a query, and for each query whether it ``satisfies`` it. None may be ``ANY_TEXT``."""
+    trigram = F.col("trigram").cast("string")
+    blocks = (
+        index.where(trigram.isin(sorted(set().union(*map(trigrams_of, queries)))))
+        .groupBy("block")
+        .agg(F.map_from_entries(F.collect_list(F.struct(trigram, "bitmap"))).alias("bitmaps"))
+    )
+    answers = F.array(*(_satisfying(query, F.col("bitmaps")) for query in queries)).cast("array<long>")
+    return (
+        blocks.select("block", answers.alias("answers"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_BITMAP_KEYS - 1))))
+        .select(
+            (F.col("block") * _BITMAP_KEYS + F.col("bit")).alias("key"),
+            F.transform("answers", lambda answer: F.bit_get(answer, "bit") == 1).alias("satisfies"),
+        )
+        .where(F.array_contains("satisfies", True))
+    )
+
+
+# Verification
+
+
 def _rule_spans(text: Column, rule: SecretRule, number: int) -> Column:
     """Spark gives no positions of matches, so they are summed from the lengths of the matches and their gaps."""
     pattern = F.lit(rule.pattern)
@@ -82,15 +258,18 @@ def _scan(docs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     queries = [trigram_query(rule.pattern) for rule in rules]
     indexed = [query for query in queries if query != ANY_TEXT]
     index = trigram_index(rows, only=set().union(*map(trigrams_of, indexed)))
+
     # Once written, the candidates have a known size, and Spark broadcasts them if they are few.
-    found = materialize(candidates(index, indexed), "secret-candidates")
+    candidates_path = new_folder(docs.sparkSession, "secret-candidates")
+    candidates(index, indexed).write.parquet(candidates_path)
+    found = docs.sparkSession.read.parquet(candidates_path)
 
     text, spans = F.col("text"), []
     for number, (rule, query) in enumerate(zip(rules, queries, strict=True)):
         is_candidate = F.lit(True) if query == ANY_TEXT else F.col("satisfies")[indexed.index(query)]
         verified = F.when(is_candidate, F.when(text.rlike(rule.pattern), _rule_spans(text, rule, number)))
         spans.append(F.coalesce(verified, F.array()))
-    return skew_join(rows, found, ["key"]).select("row", F.sort_array(F.concat(*spans)).alias("spans"))
+    return rows.join(found, "key", "left").select("row", F.sort_array(F.concat(*spans)).alias("spans"))
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
@@ -98,11 +277,30 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
 
     ``rule`` is the position in ``rules``, of which there must be at least one. Positions count code points, and
     the end is exclusive. Spans of different rules may overlap. A null or empty text has none. Every row is judged
-    on its own text, even if its id is null or repeated.
+    on its own whole text, even if its id is null or repeated. An empty table gives no rows, and other columns are
+    ignored.
     """
     return _scan(docs.select("doc_id", "text"), rules).select("row.doc_id", "spans")
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, placeholder: str = "[REDACTED]") -> DataFrame:
-    """All rows, with ``placeholder`` in place of each secret. Rows without a secret stay as they are."""
-    return rows_with_text(_scan(docs, rules), replace_spans(F.col("row.text"), F.col("spans"), placeholder))
+    """All rows and columns, with ``placeholder`` in place of each secret. Rows without a secret stay as they are."""
+    return replace_spans(_scan(docs, rules), placeholder)
+
+
+def secret_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find."""
+    docs = spark.read.parquet(f"{input_dir}/documents.parquet")
+
+    def written(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+    base_spans = F.filter("spans", lambda span: span["kind"].isin([rule.kind for rule in BASE_RULES]))
+    return find_secrets(docs).select(
+        "doc_id",
+        F.size(F.filter("spans", lambda span: span["kind"] == "assign")).cast("long").alias("n_assign"),
+        F.size(F.filter("spans", lambda span: span["kind"] == "access")).cast("long").alias("n_access"),
+        F.size(F.filter("spans", lambda span: span["kind"] == "hex")).cast("long").alias("n_hex"),
+        F.sha2(F.array_join(F.transform(base_spans, written), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform("spans", written), ",").alias("spans"),
+    )

@@ -4,13 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from peakledger.functions.columns import ColumnOrName, column, computed_once, or_zero
 
-
-def readable(text: ColumnOrName) -> Column:
+def readable(text: Column | str) -> Column:
     """The text, with null as empty and with the replacement character for bytes that are not UTF-8."""
-    return F.coalesce(F.make_valid_utf8(column(text).cast("string")), F.lit(""))
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
 def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -22,35 +21,39 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def step(totals: Column, power: Column) -> Column:
         distance = F.pow(F.lit(2), power).cast("int")
-        return F.transform(totals, lambda total, index: combine(total, or_zero(F.get(totals, index - distance))))
+        return F.transform(
+            totals, lambda total, index: combine(total, F.coalesce(F.get(totals, index - distance), F.lit(0)))
+        )
 
     return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int")), numbers, step)
 
 
-def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
-    """The text with its spans, which are sorted by start, replaced. Overlapping spans get one replacement."""
-    whole = readable(text)
+def replace_spans(scanned: DataFrame, replacement: str) -> DataFrame:
+    """The documents in the struct ``row``, with ``replacement`` in place of the ``spans`` of their texts.
+
+    Spans must be sorted by start, and those that overlap get one replacement. Where a text changes, an integer
+    column ``n_chars`` follows it. Documents without spans stay as they are, null texts included.
+    """
+    whole, has_spans = readable("row.text"), F.size("spans") > 0
 
     def rewrite(given: Column) -> Column:
         characters, reached = given["characters"], given["reached"]
 
         def up_to_end(span: Column, index: Column) -> Column:
-            covered = or_zero(F.get(reached, index - 1))
+            covered = F.coalesce(F.get(reached, index - 1), F.lit(0))
             before = F.array_join(F.slice(characters, covered + 1, span["start"] - covered), "")
             return F.when(span["start"] >= covered, F.concat(before, F.lit(replacement)))
 
-        return F.concat(F.array_join(F.transform(spans, up_to_end), ""), F.substr(whole, F.array_max(reached) + 1))
+        return F.concat(F.array_join(F.transform("spans", up_to_end), ""), F.substr(whole, F.array_max(reached) + 1))
 
     # A substring has to count code points from the start of its text, whereas a slice costs only its own length.
-    given = F.struct(F.split(whole, "").alias("characters"), running(spans["end"], F.greatest).alias("reached"))
-    return F.when(F.size(spans) > 0, computed_once(given, rewrite)).otherwise(text)
-
-
-def rows_with_text(rows: DataFrame, text: Column) -> DataFrame:
-    """The fields of the struct ``row``, with a new ``text`` and, if that changed, its ``n_chars``."""
-    row, new_text = F.col("row"), F.col("text")
-    changed = row.withField("text", new_text)
-    if "n_chars" in rows.schema["row"].dataType.names:
-        n_chars = F.when(new_text.eqNullSafe(row["text"]), row["n_chars"]).otherwise(F.length(new_text))
-        changed = changed.withField("n_chars", n_chars)
-    return rows.select("row", text.alias("text")).select(changed.alias("row")).select("row.*")
+    # Handing both arrays over in a one-element array makes Spark compute them once, and not once per span.
+    given = F.struct(F.split(whole, "").alias("characters"), running(F.col("spans.end"), F.greatest).alias("reached"))
+    text = F.when(has_spans, F.transform(F.array(given), rewrite)[0]).otherwise(F.col("row.text"))
+    rewritten = scanned.select("row", "spans", text.alias("text"))
+
+    row = F.col("row").withField("text", F.col("text"))
+    for field in scanned.schema["row"].dataType:
+        if field.name == "n_chars" and isinstance(field.dataType, IntegralType):
+            row = row.withField("n_chars", F.when(has_spans, F.length("text")).otherwise(F.col("row.n_chars")))
+    return rewritten.select(row.alias("row")).select("row.*")

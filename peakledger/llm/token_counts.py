@@ -6,16 +6,15 @@ stored at the prefix's node in a trie. Each worker keeps its own trie, and no te
 """
 
 import math
+import os
 from array import array
 from collections.abc import Mapping
 
 import numpy as np
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from peakledger.llm.arrays import offsets, owners
-from peakledger.llm.words import distinct_strings
-from peakledger.llm.workers import Columns, per_text
+from peakledger.llm.batches import Columns, distinct_strings, offsets, owners, per_text
 
 # A trie node takes about 120 bytes.
 MAX_TRIE_NODES = 600_000
@@ -71,7 +70,10 @@ class PrefixTrie:
                         break
                     if (score := scores[path[start]] + piece_score) >= best:
                         best, before = score, path[start]
-                node = children[edge] = len(scores)
+                node = len(scores)
+                # Once the trie is full, further nodes serve only this pre-token, which may be a whole long text.
+                if node <= self._max_nodes:
+                    children[edge] = node
                 scores.append(best)
                 tokens.append(tokens[before] + 1)
             path.append(node)
@@ -100,10 +102,20 @@ def count_tokens(docs: DataFrame, scores: Mapping[str, float], max_trie_nodes: i
 
     ``scores`` gives the log probability of each piece. A text gets a leading space and is cut into pre-tokens
     before every space. A byte that no piece covers is a token of its own. Of equally likely segmentations, the one
-    with the longer last piece wins. A null or empty text has no tokens. A worker starts a new trie once its own
-    has outgrown ``max_trie_nodes``, which bounds its memory and changes no result.
+    with the longer last piece wins. A worker starts a new trie once its own has outgrown ``max_trie_nodes``, which
+    bounds its memory and changes no result.
+
+    Texts are counted whole, and a null or empty one has no tokens. Repeated rows and null ids get a row each, an
+    empty table gives none, and other columns are ignored.
     """
     trie = docs.sparkSession.sparkContext.broadcast(PrefixTrie(scores, max_trie_nodes))
     fields = "n_pre_tokens long, n_tokens long, log_probability double"
     counts = per_text("text", lambda texts: trie.value.count(texts), fields)
     return docs.select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
+
+
+def document_token_counts(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens in its most likely segmentation. The folder defaults to ``TOKENIZER_DIR``."""
+    docs = spark.read.parquet(f"{input_dir}/documents.parquet")
+    scores = piece_scores(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return count_tokens(docs, scores)
