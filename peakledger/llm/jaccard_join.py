@@ -9,9 +9,9 @@
 5. Tasks return each set's number of links and a spanning forest, never the pairs. Spark connects the forests.
 
 The filters are those of Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection" (2008).
-Each gives an upper bound on a pair's overlap, so none can lose a similar pair. Near copies that all differ from each
-other are still compared pair by pair, since their links are counted exactly, but that work is spread over the pairs
-of their blocks.
+Each gives an upper bound on a pair's overlap, so none can lose a similar pair. Near copies that differ only in words
+of their own are joined as one set. Other near copies are compared pair by pair, since their links are counted
+exactly, but that work is spread over the pairs of their blocks.
 """
 
 import math
@@ -52,7 +52,10 @@ _STEP = 1 << 19
 _TEXTS = "key binary, packed_text binary, copies long, first_doc_id long"
 _COUNTS = "shard int, bucket int, endings array<int>, counts array<int>"
 _TOTALS = "asking_shard int, bucket int, totals array<int>"
-_SETS = "key binary, copies long, first_doc_id long, set_id long, size long, shingles array<long>, counts array<int>"
+_SETS = (
+    "key binary, copies long, first_doc_id long, text_id long, set_key binary, size long, "
+    "shingles array<long>, counts array<int>"
+)
 
 
 @dataclass(frozen=True)
@@ -157,32 +160,42 @@ def _total_in_bucket(bucket: pa.Table) -> pa.Table:
 
 def _order_in_shard(shard: pa.Table, answers: pa.Table, n: int, similarity: Fraction) -> pa.Table:
     shard = shard.sort_by("key")
+    numerator, denominator = similarity.as_integer_ratio()
     hashes, texts, indices = _shingle(shard, n)
     totals = answers.sort_by("bucket")["totals"].combine_chunks().flatten().to_numpy()[indices]
     sizes = np.bincount(texts)
     shared = np.bincount(texts[totals > 1], minlength=len(sizes))
-    can_link = shared * similarity.denominator >= sizes * similarity.numerator
+    can_link = shared * denominator >= sizes * numerator
     listed = np.flatnonzero((totals > 1) & can_link[texts])
     listed = listed[np.lexsort((indices[listed], totals[listed], texts[listed]))]
-    bounds = offsets(shared * can_link)
+    shingles, bounds = hashes[indices[listed]], offsets(shared * can_link)
+
+    set_keys = shard["key"].to_pylist()
+    for text in np.flatnonzero(shared * denominator >= (2 * sizes - shared) * numerator):
+        set_keys[text] = xxhash.xxh3_128_digest(shingles[bounds[text] : bounds[text + 1]], seed=int(sizes[text]))
     return pa.table(
         {
             **{name: shard[name] for name in ("key", "copies", "first_doc_id")},
-            "set_id": (shard["shard"][0].as_py() << 32) + np.arange(len(sizes)),
+            "text_id": (shard["shard"][0].as_py() << 32) + np.arange(len(sizes)),
+            "set_key": pa.array(set_keys, pa.binary()),
             "size": sizes,
-            "shingles": pa.ListArray.from_arrays(bounds, hashes[indices[listed]]),
+            "shingles": pa.ListArray.from_arrays(bounds, shingles),
             "counts": pa.ListArray.from_arrays(bounds, totals[listed]),
         }
     )
 
 
 def rare_first_sets(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """A row per distinct text: its ``key``, ``copies``, ``first_doc_id``, a unique ``set_id`` and the set's ``size``.
+    """A row per distinct text: its ``key``, ``copies``, ``first_doc_id``, a unique ``text_id`` and its set's ``size``.
 
     ``shingles`` holds 64-bit hashes ordered by ``counts``, the number of distinct texts with each, then by value.
     Shingles of one text alone would come first and can match nothing, so they are left out. If too few remain to
     reach the similarity with any set, both arrays are empty.
 
+    Texts of one size that differ only in such shingles of their own, like a form letter with a serial number, are
+    equally similar to every other text. If they are also similar to each other, they share a ``set_key`` and are
+    joined as one.
+
     Each shard of texts sends the counts of its shingles to the buckets that own them, and each bucket answers with
     the totals. So a shingle that a third of the corpus shares reaches its bucket only once per shard. Shards and
     buckets follow from content alone, so a task that runs again gives the same answer.
@@ -379,34 +392,34 @@ def _links(sets: DataFrame, settings: JoinSettings) -> DataFrame:
 # Groups of documents
 
 
-def _group_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For each text ``key``: ``n_shingles``, ``component_id``, ``n_links`` and whether it ``leads`` its component."""
+def _connect(docs: DataFrame, settings: JoinSettings, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """The ``set_key`` of each text ``key``, and each set with its ``links`` and the ``root`` of its component."""
     spark = docs.sparkSession
-    groups_path = new_folder(spark, "text-groups")
-    with scratch_folder(spark, "jaccard") as scratch:
-        rare_first_sets(docs, settings).write.parquet(f"{scratch}/sets")
-        sets = spark.read.parquet(f"{scratch}/sets")
-
-        _links(sets, settings).write.parquet(f"{scratch}/links")
-        links = spark.read.parquet(f"{scratch}/links")
-
-        roots = component_roots(links.select("set_id", "connected_to")).withColumnRenamed("node", "set_id")
-        rooted = (
-            sets.drop("shingles", "counts")
-            .join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
-            .join(roots, "set_id", "left")
-            .withColumn("root", F.coalesce("root", "set_id"))
-        )
-        leader = F.min(F.struct(F.isnull("first_doc_id"), "first_doc_id", "key")).alias("leader")
-        groups = with_group_totals(rooted, ["root"], leader, spread_by=["set_id"]).select(
-            "key",
-            F.col("size").alias("n_shingles"),
-            F.col("leader.first_doc_id").alias("component_id"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            (F.col("key") == F.col("leader.key")).alias("leads"),
-        )
-        groups.write.parquet(groups_path)
-    return spark.read.parquet(groups_path)
+    rare_first_sets(docs, settings).write.parquet(f"{scratch}/texts")
+    texts = spark.read.parquet(f"{scratch}/texts")
+
+    lowest_id_first = F.struct(F.isnull("first_doc_id").alias("has_no_id"), "first_doc_id", "key")
+    sets = texts.groupBy("set_key", "size").agg(
+        F.min("text_id").alias("set_id"),
+        F.sum("copies").alias("copies"),
+        F.min(lowest_id_first).alias("first_text"),
+        F.any_value("shingles").alias("shingles"),
+        F.any_value("counts").alias("counts"),
+    )
+    sets.write.parquet(f"{scratch}/sets")
+    sets = spark.read.parquet(f"{scratch}/sets")
+
+    _links(sets, settings).write.parquet(f"{scratch}/links")
+    links = spark.read.parquet(f"{scratch}/links")
+
+    roots = component_roots(links.select("set_id", "connected_to")).withColumnRenamed("node", "set_id")
+    connected = (
+        sets.drop("shingles", "counts")
+        .join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
+        .join(roots, "set_id", "left")
+        .withColumns({"links": F.coalesce("links", F.lit(0)), "root": F.coalesce("root", "set_id")})
+    )
+    return texts.select("key", "set_key"), connected
 
 
 def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -419,9 +432,19 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings())
     whole, and shingles are compared by 64-bit hashes.
     """
     spark = docs.sparkSession
-    groups = _group_texts(docs, settings)
+    groups_path, members_path = new_folder(spark, "text-groups"), new_folder(spark, "text-keys")
+    with scratch_folder(spark, "jaccard") as scratch:
+        texts, sets = _connect(docs, settings, scratch)
+        lowest_id = F.min("first_text.first_doc_id").alias("component_id")
+        named = with_group_totals(sets, ["root"], lowest_id, spread_by=["set_id"]).select(
+            "set_key",
+            F.col("size").alias("n_shingles"),
+            "component_id",
+            (F.col("links") + F.col("copies") - 1).alias("n_links"),
+        )
+        salted_join(texts, named, ["set_key"], spread_by=["key"]).drop("set_key").write.parquet(groups_path)
+    groups = spark.read.parquet(groups_path)
 
-    members_path = new_folder(spark, "text-keys")
     docs.select("doc_id", per_text("text", _text_keys, "key binary")["key"].alias("key")).write.parquet(members_path)
     members = spark.read.parquet(members_path)
     return salted_join(members, groups, ["key"], spread_by=["doc_id"]).select(
@@ -437,7 +460,13 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
     Of several rows with that id, one stays. Rows without words are no one's copies, so they all stay.
     """
-    leaders = _group_texts(docs, settings).where(F.col("leads"))
+    spark = docs.sparkSession
+    leaders_path = new_folder(spark, "leading-texts")
+    with scratch_folder(spark, "jaccard") as scratch:
+        _, sets = _connect(docs, settings, scratch)
+        sets.groupBy("root").agg(F.min("first_text")["key"].alias("key")).select("key").write.parquet(leaders_path)
+    leaders = spark.read.parquet(leaders_path)
+
     has_words = readable("text").rlike(r"\S")
     lowest_id_first = F.struct(F.isnull("row.doc_id"), "row.doc_id", F.xxhash64("row.text"))
     return (

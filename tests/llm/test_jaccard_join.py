@@ -49,7 +49,9 @@ def test_chains_hot_groups_and_small_blocks_lose_no_link(spark, tmp_path):
         changed = draw.randrange(len(base))
         texts.append(" ".join([*base[:changed], f"edit{number}", *base[changed + 1 :]]))
     texts += [prose(2, 50) + " " + prose(100 + number, draw.randint(1, 12)) for number in range(40)]
-    texts += [prose(3, 30)] * 70
+    texts += [prose(3, 30)] * 70 + [f"{prose(3, 30)} serial{number // 2}" for number in range(9)]
+    # These are all similar to the first, but not to each other.
+    texts += [prose(4, 24), *(f"{prose(4, 24)} a{number} b c d" for number in range(5))]
     # Four of five shingles in common is exactly on the threshold, and three of four is below it.
     texts += ["a b c d e f g h", "a b c d e f g h i", "k l m n o p q", "k l m n o p q r"]
     rows = list(zip(draw.sample(range(1000), len(texts)), texts))
@@ -58,6 +60,15 @@ def test_chains_hot_groups_and_small_blocks_lose_no_link(spark, tmp_path):
     assert Counter(map(tuple, found.collect())) == compared_in_pairs(rows)
 
 
+def test_a_huge_group_of_form_letters_is_joined_as_one_set(spark, tmp_path):
+    letters = [(number, f"{prose(0, 30)} serial{number}") for number in range(1, 20_001)]
+    folder = write_corpus(tmp_path, documents=[(0, prose(0, 29)), *letters])
+    sets = jaccard_join.rare_first_sets(spark.read.parquet(f"{folder}/documents.parquet"))
+    assert sets.select("set_key").distinct().count() < 10
+    groups = jaccard_join.near_duplicate_groups(spark, folder).groupBy("component_id", "n_links").count()
+    assert groups.collect() == [(0, 20_000, 20_001)]
+
+
 @examples(max_examples=200, deadline=None, database=None, derandomize=True)
 @for_all(
     st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=14),
