@@ -30,6 +30,8 @@ from peakledger.sources.scratch import new_folder
 
 # The arrays made from a portion take some twenty times its bytes. A longer text is handled whole.
 PORTION_BYTES = 2 << 20
+# An Arrow batch and its result are held by both the JVM and the worker. Spark's own limit is meant for narrow rows.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
 WHITESPACE = string.whitespace.encode()
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -133,7 +135,12 @@ class Words:
 
 
 def supply_workers(spark: SparkSession) -> None:
-    """Send this package to the session's Python workers, once, so that executors need not have it installed."""
+    """Send this package to the session's Python workers, once, so that executors need not have it installed.
+
+    Unless the session sets its own limit, this also keeps the batches that the workers get to ``BATCH_BYTES``.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     with _SUPPLYING:
         if spark.sparkContext in _supplied_contexts:
             return

@@ -51,6 +51,16 @@ _STATISTICS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "n_capitals long, n_punctuation long, n_short_words long, n_echo_words long"
 )
+# What the forest sees: ratios, so that mere length is no anomaly. Repeated lines count as repeated words.
+_RATIOS = (
+    ("word_chars", "n_words"),
+    ("n_symbols", "n_words"),
+    ("n_repeat_words", "n_words"),
+    ("n_capitals", "word_chars"),
+    ("n_punctuation", "word_chars"),
+    ("n_short_words", "n_words"),
+    ("n_echo_words", "n_words"),
+)
 # Scores are rounded to this many places, which bounds the histogram from which the threshold is chosen.
 _SCORE_PLACES = 4
 
@@ -146,17 +156,7 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _rates(statistics: Column) -> Column:
-    """What the forest sees: ratios, so that mere length is no anomaly. Repeated lines count as repeated words."""
-    ratios = (
-        ("word_chars", "n_words"),
-        ("n_symbols", "n_words"),
-        ("n_repeat_words", "n_words"),
-        ("n_capitals", "word_chars"),
-        ("n_punctuation", "word_chars"),
-        ("n_short_words", "n_words"),
-        ("n_echo_words", "n_words"),
-    )
-    return F.array(*(statistics[part] / F.greatest(statistics[whole], F.lit(1)) for part, whole in ratios))
+    return F.array(*(statistics[part] / F.greatest(statistics[whole], F.lit(1)) for part, whole in _RATIOS))
 
 
 def expected_path(points: int) -> float:
@@ -233,9 +233,9 @@ class QualityModel:
     forest: IsolationForest
     max_score: float
 
-    def keeps(self, statistics: Column) -> Column:
-        """Whether a text with these statistics passes both the limits and the forest."""
-        return ~self.rules.broken_by(statistics) & (_anomaly_score(self.forest, _rates(statistics)) <= self.max_score)
+    def keeps(self, statistics: Column, anomaly_score: Column) -> Column:
+        """Whether a text with these statistics and this score passes both the limits and the forest."""
+        return ~self.rules.broken_by(statistics) & (anomaly_score <= self.max_score)
 
 
 def _cheapest_threshold(scored: DataFrame, false_rejection_cost: float) -> float:
@@ -288,19 +288,30 @@ def judge_quality(docs: DataFrame, labels: DataFrame, rules: QualityRules = Qual
     measured = spark.read.parquet(measured_path)
 
     model = fit_quality_model(measured, labels, rules)
-    return measured.select(
+    return measured.withColumn("anomaly_score", _anomaly_score(model.forest, _rates(statistics))).select(
         "doc_id",
         "statistics.*",
         rules.broken_by(statistics).alias("base_failed"),
-        model.keeps(statistics).alias("kept"),
-        _anomaly_score(model.forest, _rates(statistics)).alias("anomaly_score"),
+        model.keeps(statistics, F.col("anomaly_score")).alias("kept"),
+        "anomaly_score",
     )
 
 
 def drop_rejected(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows that the model keeps, unchanged. Each is measured where it lies, so no text is shuffled."""
-    measured = docs.select(F.struct("*").alias("row"), per_text("text", _measure, _STATISTICS).alias("statistics"))
-    return measured.where(model.keeps(F.col("statistics"))).select("row.*")
+
+    # Scoring in a function of its own would give every task a second Python worker.
+    def measure_and_score(texts: list[bytes]) -> Columns:
+        counts = _measure(texts)
+        rates = np.column_stack([counts[part] / np.maximum(counts[whole], 1) for part, whole in _RATIOS])
+        return {**counts, "anomaly_score": model.forest.scores(rates).round(_SCORE_PLACES)}
+
+    scored = per_text("text", measure_and_score, f"{_STATISTICS}, anomaly_score double")
+    return (
+        docs.select(F.struct("*").alias("row"), scored.alias("statistics"))
+        .where(model.keeps(F.col("statistics"), F.col("statistics.anomaly_score")))
+        .select("row.*")
+    )
 
 
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
