@@ -1,40 +1,38 @@
 """Grouping meters by the shape of their afternoon load, with k-means.
 
-Lloyd's iterations run on all meters in Spark. They only find the optimum nearest to their start, so the start is
-the best of many tries on a small weighted sample that favours outlying shapes: a lightweight coreset (Bachem,
-Lucic and Krause, 2018). The sample is drawn by hashes of the meters. Unlike with MLlib's seeding, a rerun
-therefore gives the same groups however the data is partitioned.
+Lloyd's iterations only find the optimum nearest to their start, so several starts are seeded by k-means++ and run
+side by side. Every pass reads all shapes once for all starts, and only centres come back to the driver. Draws are
+hashes of the meters and sums are exact. Unlike with MLlib's seeding, a rerun therefore gives the same groups
+however the data is partitioned.
 """
 
+import json
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from peakledger.functions.numbers import denoised
+from peakledger.functions.numbers import denoised, exact_mean, exact_sum
 from peakledger.metering import METER
 from peakledger.operators.profiles import usable_history
-from peakledger.sources.scratch import materialize
+from peakledger.sources.scratch import new_folder
 
 AFTERNOON_HOURS = range(12, 18)
 CLUSTERS = 4
+STARTS = 24
+UNSETTLED_SHARE = 0.002
 
-_CORESET_SIZE = 1024
-_STARTS = 32
-_STEPS_PER_START = 30
+# Shapes are compared at twelve places, so a squared distance below this is rounding noise.
+_NOISE = 1e-28
 
-# The share of meters that may still want to change cluster when the iterations stop.
-_UNSETTLED_SHARE = 0.002
 
+class _Grouping(NamedTuple):
+    """Each shape belongs to the nearest of ``anchors``. Once ``is_whole``, ``centres`` are the means of the groups."""
 
-class _Step(NamedTuple):
-    """The outcome of assigning every shape to the nearest of ``centres``."""
-
-    centres: np.ndarray
-    means: np.ndarray
-    moved_share: float
-    refilled: bool
+    anchors: list[list[float]]
+    centres: list[list[float]]
+    is_whole: bool
 
 
 def afternoon_shapes(history: DataFrame) -> DataFrame:
@@ -50,106 +48,132 @@ def afternoon_shapes(history: DataFrame) -> DataFrame:
     return shapes.where(F.col("total") > 0).drop("total")
 
 
-def cluster_shapes(shapes: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
+def cluster_shapes(
+    shapes: DataFrame, clusters: int = CLUSTERS, starts: int = STARTS, unsettled_share: float = UNSETTLED_SHARE
+) -> DataFrame:
     """The shapes with their ``cluster_id`` and the ``centre``, the mean shape, of that cluster.
 
-    This runs jobs. The shapes are written to the shared checkpoint folder first, so the history is read once.
+    Each of the ``starts`` is iterated until at most ``unsettled_share`` of the meters are nearer to another centre
+    than to their own. The one with the least squared distance over all shapes wins, and its clusters are numbered
+    from early to late load. This runs jobs. The shapes are written to the shared checkpoint folder first, so the
+    history is read once.
     """
-    shapes = materialize(shapes, "load-shapes")
-    points, weights = _coreset(shapes)
-    if len(points) == 0:
+    shapes_path = new_folder(shapes.sparkSession, "load-shapes")
+    shapes.write.parquet(shapes_path)
+    shapes = shapes.sparkSession.read.parquet(shapes_path)
+    if shapes.isEmpty():
         return shapes.withColumns({"cluster_id": F.lit(0), "centre": F.col("shape")})
-    return refine_clusters(shapes, _best_start(points, weights, clusters))
+    return _assign(shapes, _best_grouping(shapes, _seed(shapes, clusters, starts), unsettled_share))
 
 
-def refine_clusters(shapes: DataFrame, centres: np.ndarray) -> DataFrame:
+def refine_clusters(shapes: DataFrame, centres: np.ndarray, unsettled_share: float = UNSETTLED_SHARE) -> DataFrame:
     """Like :func:`cluster_shapes`, but starting from given centres, such as last season's. There must be shapes."""
-    step = _lloyd_step(shapes, centres, centres)
-    while (following := _lloyd_step(shapes, step.means, step.centres)).moved_share > _UNSETTLED_SHARE or step.refilled:
-        step = following
-    assigned = shapes.withColumn("cluster_id", _nearest(step.centres)["index"])
-    return assigned.withColumn("centre", F.get(F.lit(step.means.tolist()), "cluster_id"))
+    return _assign(shapes, _best_grouping(shapes, [centres.tolist()], unsettled_share))
+
 
+def _for_each_start(shapes: DataFrame, groupings: list[_Grouping]) -> DataFrame:
+    """Every meter's shape as a ``point``, once for each ``start``, with that start's ``anchors`` and ``centres``."""
+    # As nested literals, the centres would cost a call to the JVM for every number.
+    listed = json.dumps([{"start": start, **grouping._asdict()} for start, grouping in enumerate(groupings)])
+    schema = "array<struct<start int, anchors array<array<double>>, centres array<array<double>>>>"
+    points = shapes.select(*METER, F.transform("shape", denoised).alias("point"))
+    return points.select("*", F.inline(F.from_json(F.lit(listed), schema)))
 
-def _squared_distance(centre: Column) -> Column:
-    gaps = F.zip_with("shape", centre, lambda share, middle: (share - middle) * (share - middle))
-    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
 
+def _squared_distances(centres: Column) -> Column:
+    """From the column ``point`` to each centre of an array."""
 
-def _nearest(centres: np.ndarray) -> Column:
-    def ranked(centre: Column, index: Column) -> Column:
-        return F.struct(_squared_distance(centre).alias("distance"), index.alias("index"))
+    def to_centre(centre: Column) -> Column:
+        squares = F.zip_with("point", centre, lambda share, middle: (share - middle) * (share - middle))
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    return F.array_min(F.transform(F.lit(centres.tolist()), ranked))
+    return F.transform(centres, to_centre)
 
 
-def _shares() -> list[Column]:
-    return [F.get("shape", index) for index in range(len(AFTERNOON_HOURS))]
+def _place_of_least(distances: str) -> Column:
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _lloyd_step(shapes: DataFrame, centres: np.ndarray, before: np.ndarray) -> _Step:
-    """One pass over all shapes. A cluster that comes out empty moves to the shape that fits its own worst."""
-    clusters = (
-        shapes.withColumns({"nearest": _nearest(centres), "was_in": _nearest(before)["index"]})
-        .groupBy(F.col("nearest.index").alias("cluster_id"))
+def _seed(shapes: DataFrame, clusters: int, starts: int) -> list[list[list[float]]]:
+    """The first centres of each start. There are fewer than ``clusters`` only if there are fewer distinct shapes.
+
+    Each further centre is drawn with a probability in proportion to its squared distance from those before. Every
+    meter gets an exponential waiting time with that rate, and the shortest wins, which makes the draw an aggregate.
+    """
+    seeds = [[] for _ in range(starts)]
+    for cluster in range(clusters):
+        uniform = (F.pmod(F.xxhash64(*METER, "start", F.lit(cluster)), F.lit(2**52)) + 1) / 2**52
+        drawn = (
+            _for_each_start(shapes, [_Grouping(centres, centres, is_whole=False) for centres in seeds])
+            .withColumn("rate", F.coalesce(F.array_min(_squared_distances(F.col("centres"))), F.lit(1.0)))
+            .where(F.col("rate") > _NOISE)
+            .groupBy("start")
+            .agg(F.min(F.struct(-F.log(uniform) / F.col("rate"), "point"))["point"])
+        )
+        for start, point in drawn.collect():
+            seeds[start].append(point)
+    return seeds
+
+
+def _lloyd_pass(shapes: DataFrame, groupings: list[_Grouping]) -> list[Row]:
+    """Assign all shapes to the centres of every grouping, and return a row per ``start`` and new cluster."""
+    to_centres, to_anchors = _squared_distances(F.col("centres")), _squared_distances(F.col("anchors"))
+    means = [exact_mean(F.col("point")[hour]) for hour in range(len(AFTERNOON_HOURS))]
+    return (
+        _for_each_start(shapes, groupings)
+        .withColumns({"to_centres": to_centres, "to_anchors": to_anchors})
+        .withColumns({"cluster": _place_of_least("to_centres"), "was_in": _place_of_least("to_anchors")})
+        .groupBy("start", "cluster")
         .agg(
-            F.array(*map(F.avg, _shares())).alias("mean"),
+            F.array(*means).alias("mean"),
             F.count("*").alias("size"),
-            F.count_if(F.col("nearest.index") != F.col("was_in")).alias("moved"),
-            F.max(F.struct(denoised("nearest.distance"), "shape")).alias("misfit"),
+            F.count_if(F.col("cluster") != F.col("was_in")).alias("moved"),
+            exact_sum(F.get("to_centres", "was_in")).alias("cost"),
         )
         .collect()
     )
-    means = centres.copy()
-    for cluster in clusters:
-        means[cluster.cluster_id] = cluster.mean
-    empty = set(range(len(centres))) - {cluster.cluster_id for cluster in clusters}
-    distance, misfit = max(cluster.misfit for cluster in clusters)
-    if refilled := bool(empty) and distance > 0:
-        means[min(empty)] = misfit
-    moved, total = sum(cluster.moved for cluster in clusters), sum(cluster.size for cluster in clusters)
-    return _Step(centres, means, moved / total, refilled)
-
-
-def _coreset(shapes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``_CORESET_SIZE`` distinct shapes, weighted to stand for all meters, by priority sampling."""
-    mean, variance = shapes.agg(F.array(*map(F.avg, _shares())), sum(map(F.var_pop, _shares()))).first()
-    if variance is None:
-        return np.empty(0), np.empty(0)
-
-    uniform = (F.pmod("hash", F.lit(2**40)) + 1) / 2**40
-    drawn = (
-        shapes.groupBy(F.transform("shape", denoised).alias("shape"))
-        .agg(F.count("*").alias("meters"), F.min(F.xxhash64(*METER)).alias("hash"))
-        .withColumn("importance", 1 + _squared_distance(F.lit(mean)) / (variance or 1.0))
-        .withColumn("priority", F.col("meters") * F.col("importance") / uniform)
-        .orderBy(F.desc("priority"))
-        .take(_CORESET_SIZE + 1)
+
+
+def _regroup(shapes: DataFrame, centres: list[list[float]], clusters: list[Row]) -> _Grouping:
+    """Move each centre to the mean of its cluster. One that came out empty moves to the shape that fits worst."""
+    means = {cluster.cluster: cluster.mean for cluster in clusters}
+    moved = [means.get(number, centre) for number, centre in enumerate(centres)]
+    if empty := set(range(len(centres))) - set(means):
+        points = shapes.select(F.transform("shape", denoised).alias("point"))
+        misfit = F.array_min(_squared_distances(F.lit(list(means.values()))))
+        distance, point = points.agg(F.max(F.struct(misfit, "point"))).first()[0]
+        if distance > _NOISE:
+            moved[min(empty)] = point
+            return _Grouping(centres, moved, is_whole=False)
+    return _Grouping(centres, moved, is_whole=True)
+
+
+def _best_grouping(shapes: DataFrame, seeds: list[list[list[float]]], unsettled_share: float) -> _Grouping:
+    """Iterate all starts together. Those that have settled leave the passes, and the cheapest of them is returned."""
+    running, settled = [_Grouping(centres, centres, is_whole=False) for centres in seeds], []
+    while running:
+        rows, unsettled = _lloyd_pass(shapes, running), []
+        for start, grouping in enumerate(running):
+            clusters = sorted(row for row in rows if row.start == start)
+            moved, size, cost = (sum(cluster[name] for cluster in clusters) for name in ("moved", "size", "cost"))
+            if grouping.is_whole and moved <= unsettled_share * size:
+                settled.append((cost, grouping))
+            else:
+                unsettled.append(_regroup(shapes, grouping.centres, clusters))
+        running = unsettled
+    return min(settled)[1]
+
+
+def _assign(shapes: DataFrame, grouping: _Grouping) -> DataFrame:
+    mean_hours = np.array(grouping.centres) @ np.array(AFTERNOON_HOURS)
+    numbers = np.argsort(np.argsort(mean_hours, kind="stable")).tolist()
+    return (
+        shapes.withColumn("point", F.transform("shape", denoised))
+        .withColumn("to_anchors", _squared_distances(F.lit(grouping.anchors)))
+        .withColumn("cluster", _place_of_least("to_anchors"))
+        .select(
+            *shapes.columns,
+            F.get(F.lit(numbers), "cluster").alias("cluster_id"),
+            F.get(F.lit(grouping.centres), "cluster").alias("centre"),
+        )
     )
-    threshold = drawn.pop().priority if len(drawn) > _CORESET_SIZE else 0.0
-    weights = [max(row.meters, threshold / row.importance) for row in drawn]
-    return np.array([row.shape for row in drawn]), np.array(weights)
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    """The best centres that several weighted k-means++ runs find, ordered from early to late load."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def one_run() -> np.ndarray:
-        centres, pull = np.empty((0, points.shape[1])), weights
-        while len(centres) < clusters and pull.sum() > 0:
-            centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
-            pull = weights * distances(centres).min(axis=1)
-        for _ in range(_STEPS_PER_START):
-            members = np.eye(len(centres))[distances(centres).argmin(axis=1)].T * weights
-            mass = members.sum(axis=1, keepdims=True)
-            before, centres = centres, np.divide(members @ points, mass, out=centres.copy(), where=mass > 0)
-            if np.array_equal(before, centres):
-                break
-        return centres
-
-    best = min((one_run() for _ in range(_STARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
-    return best[np.argsort(best @ np.array(AFTERNOON_HOURS), kind="stable")]

@@ -99,6 +99,22 @@ def test_clusters_are_close_to_the_best_of_all_groupings(spark):
     assert cost(points, checked_labels(clustered(spark, points))) <= 1.2 * best
 
 
+def test_thousands_of_overlapping_shapes_are_grouped_as_well_as_by_many_runs_in_memory(spark):
+    generator = np.random.default_rng(3)
+    points = np.vstack([generator.dirichlet(generator.uniform(2, 30, 6), size=500) for _ in range(10)])
+
+    def lloyd_cost():
+        centres = generator.choice(points, 4, replace=False)
+        for _ in range(30):
+            labels = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            centres = np.array([points[labels == label].mean(axis=0) for label in set(labels)])
+        return cost(points, labels)
+
+    labels = checked_labels(clustered(spark, points))
+    assert cost(points, labels) <= 1.02 * min(lloyd_cost() for _ in range(30))
+    assert list(checked_labels(clustered(spark, points, partitions=7))) == list(labels)
+
+
 def test_rare_shapes_get_their_cluster_whatever_the_partitioning(spark):
     generator = np.random.default_rng(2)
     truth = np.repeat(range(4), [6000, 3000, 1000, 5])
