@@ -53,7 +53,7 @@ def wall_clock(text: ColumnOrName) -> Column:
 
 def from_epoch_seconds(seconds: ColumnOrName) -> Column:
     """Epoch seconds as a UTC time. Values outside the years 1 to 9999, such as milliseconds, give null."""
-    moment = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(secs=column(seconds))
+    moment = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=column(seconds))
     return F.when(column(seconds).between(*_EPOCH_RANGE), moment)
 
 

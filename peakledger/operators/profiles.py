@@ -33,7 +33,7 @@ def place_of(minute: Column) -> list[Column]:
 def day_profiles(usable: DataFrame) -> DataFrame:
     """Per meter and day, two maps by block: mean ``kwh`` per position, and a bit per ``estimated`` position."""
     means = [F.avg(F.when(F.col("position") == index, F.col("usage_kwh"))) for index in range(BLOCK_SLOTS)]
-    marks = F.bit_or(F.when(is_estimated(), F.expr("shiftleft(1, position)")))
+    marks = F.bit_or(F.when(is_estimated(), F.call_function("shiftleft", F.lit(1), F.col("position"))))
     blocks = (
         usable.select("*", *place_of(F.col("minute")))
         .groupBy(*METER, "day", "block")

@@ -147,7 +147,7 @@ def missing_read_gaps(raw_reads: DataFrame, events: DataFrame) -> DataFrame:
 
     slot = F.col("slot")
     starts_run = (F.bit_get("present", slot) == 0) & (F.bit_get(F.col("present") * 2 + 1, slot) == 1)
-    from_slot = F.expr("shiftright(present, slot)")
+    from_slot = F.call_function("shiftright", F.col("present"), F.col("slot"))
     length = F.bit_count(from_slot.bitwiseAND(-from_slot) - 1)
     return (
         meters.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS_PER_FILE - 1))))

@@ -133,3 +133,15 @@ def test_the_backtest_shows_the_bias_of_choosing_high_days(spark):
     result = accuracy.backtest(raw(spark, "meter_history", ten_days() + day(0, 1.45)), raw(spark, "dr_events", []))
     [meter] = values(result, "days_tested", "mean_actual_kwh", "bias_kwh", "rmse_kwh")
     assert meter == pytest.approx((1, 11.6, 2.0, 2.0))
+
+
+def test_history_that_no_event_can_use_is_dropped_before_any_shuffle(spark):
+    noon_and_two = spark.createDataFrame(
+        [(START.date(), [(720,), (840,)])], "event_date date, slots array<struct<block: int>>"
+    )
+    usable = [*day(1, 1.0), *day(45, 1.0)]
+    out_of_reach = [row for days_before in (-1, 0, 46, 366, 731) for row in day(days_before, 9.0)]
+    history = [*usable, *out_of_reach, *day(2, 9.0), *day(3, 9.0, start=START.replace(hour=20))]
+    events = raw(spark, "dr_events", [dict(event_date="2024-07-18")])
+    kept = baseline.reachable_history(noon_and_two, raw(spark, "meter_history", history), events)
+    assert sorted(values(kept, "interval_start_local")) == sorted(row["interval_start_local"] for row in usable)
