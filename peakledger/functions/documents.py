@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from peakledger.functions.columns import ColumnOrName, computed_once
 
@@ -12,19 +12,30 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 def parse_body(body: ColumnOrName, schema: StructType) -> Column:
     """The body as a struct, or null unless all of it is valid JSON. Fields of the wrong type are null.
 
-    ``from_json`` alone accepts trailing rubbish and parts of broken text, so the body is wrapped in an envelope
-    whose last field is only reached through valid JSON. A healthy body is parsed once. Only one that reports a
-    problem is checked again, to tell bad syntax from a stray value.
+    ``from_json`` alone accepts trailing rubbish and parts of broken text. So the body is put in an array, between
+    two marks that carry its hash, and only a single whole value leaves three elements with both marks in place.
+    A healthy body is parsed once. Only one that reports a problem is checked again, to tell bad syntax from a stray
+    value. Of a repeated key, the last value counts.
     """
-    envelope = F.concat(F.lit('{"body":'), body, F.lit(',"whole":true}'))
-    envelope_type = StructType().add("body", schema).add("whole", BooleanType()).add("problem", StringType())
+    digest = F.xxhash64(body).cast("string")
+    mark = F.concat(F.lit('{"_mark":"'), digest, F.lit('"}'))
+    envelope = F.concat(F.lit('{"body":['), mark, F.lit(","), body, F.lit(","), mark, F.lit("]}"))
+
+    def parsed_with(fields: list[StructField]) -> Column:
+        element = StructType([*fields, StructField("_mark", StringType())])
+        return F.from_json(envelope, StructType().add("body", ArrayType(element)).add("problem", StringType()), _STRICT)
+
+    def is_whole(parsed: Column) -> Column:
+        marks = parsed["body"]["_mark"]
+        is_enclosed = (F.size(marks) == 3) & (F.get(marks, 0) == digest) & (F.get(marks, 2) == digest)
+        return parsed["problem"].isNull() & is_enclosed
 
     def checked(parsed: Column) -> Column:
-        return F.when(parsed["whole"] & parsed["problem"].isNull(), parsed["body"]).when(
-            F.try_parse_json(envelope).isNotNull(), _parse_by_level(body, schema)
-        )
+        has_valid_syntax = computed_once(parsed_with([]), is_whole)
+        healthy = F.get(parsed["body"], 1).dropFields("_mark")
+        return F.when(is_whole(parsed), healthy).when(has_valid_syntax, _parse_by_level(body, schema))
 
-    return computed_once(F.from_json(envelope, envelope_type, _STRICT), checked)
+    return computed_once(parsed_with(schema.fields), checked)
 
 
 def _parse_by_level(text: ColumnOrName, schema: StructType) -> Column:

@@ -25,17 +25,20 @@ def is_readable() -> Column:
     return F.isnotnull("devices")
 
 
-def unreadable_responses(payloads: DataFrame) -> DataFrame:
-    """The id and time of every unreadable response, to fetch again. The documents are skimmed, not converted."""
-    outline = parse_body("body", StructType.fromDDL("devices array<struct<device_id string>>"))
-    return payloads.where(outline["devices"].isNull()).select("response_id", "fetched_at")
+def unreadable_responses(responses: DataFrame) -> DataFrame:
+    """The id and time of every parsed response that is unreadable, to fetch again."""
+    return responses.where(~is_readable()).select("response_id", "fetched_at")
 
 
 def device_documents(responses: DataFrame) -> DataFrame:
     """One row per document of the parsed responses, with its ``position`` there and its history still nested."""
     documents = responses.select("response_id", "fetched_at", F.posexplode("devices").alias("position", "document"))
     return documents.select("response_id", "fetched_at", "position", "document.*").withColumns(
-        {"device_id": dashed_serial("device_id"), "last_seen_timestamp": from_epoch_seconds("last_seen_timestamp")}
+        {
+            "device_id": dashed_serial("device_id"),
+            "last_seen_timestamp": from_epoch_seconds("last_seen_timestamp"),
+            "battery_level": F.when(F.col("battery_level") % 1 == 0, F.col("battery_level").try_cast("int")),
+        }
     )
 
 
@@ -43,7 +46,7 @@ def runtime_columns(entry: Column) -> list[Column]:
     """The cleaned fields of one entry of a runtime history."""
     return [
         iso_date(entry["date"]).alias("runtime_date"),
-        entry["runtime_minutes"].alias("runtime_minutes"),
+        F.when(entry["runtime_minutes"] % 1 == 0, entry["runtime_minutes"].try_cast("int")).alias("runtime_minutes"),
         finite(entry["setpoint_delta_f"]).alias("setpoint_delta_f"),
         entry["mode"].alias("mode"),
         entry["responded_to_event"].alias("responded_to_event"),

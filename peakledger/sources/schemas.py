@@ -48,15 +48,16 @@ METER_FILE_SCHEMA = """
     usage_kwh double, data_quality_flag string, event_id bigint, is_event_window int
 """
 
+# JSON does not tell 80 from 80.0, so whole numbers are read as doubles and converted afterwards.
 DEVICE_RESPONSE_SCHEMA = """
     requested bigint,
     missing array<string>,
     devices array<struct<
-        device_id string, firmware_version string, last_seen_timestamp bigint, battery_level int,
+        device_id string, firmware_version string, last_seen_timestamp double, battery_level double,
         connectivity_status string,
         location struct<zip string, state string, lat double, lon double>,
         runtime_history array<struct<
-            date string, runtime_minutes int, setpoint_delta_f double, mode string, responded_to_event boolean
+            date string, runtime_minutes double, setpoint_delta_f double, mode string, responded_to_event boolean
         >>
     >>
 """

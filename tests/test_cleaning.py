@@ -60,7 +60,7 @@ def test_documents_without_history_keep_one_row(spark):
         ("B-1", "12", True, None),
         ("C-1", "6.0", True, None),
     ]
-    assert values(telemetry.unreadable_responses(payloads), "response_id") == [1, 2, 3]
+    assert values(telemetry.unreadable_responses(telemetry.parse_responses(payloads)), "response_id") == [1, 2, 3]
 
 
 def test_the_first_file_keeps_a_resubmitted_read_and_a_correction_is_a_new_one(spark):
