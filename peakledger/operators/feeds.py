@@ -9,7 +9,7 @@ from peakledger.functions.columns import all_present, or_zero
 from peakledger.functions.dates import wall_clock
 from peakledger.functions.numbers import denoised, exact_sum
 from peakledger.metering import METER, METER_EVENT, METER_SLOT
-from peakledger.operators.keyed import first_per_key, skew_join
+from peakledger.operators.keyed import first_per_key, with_group_totals
 from peakledger.operators.reads import METER_TIME_ZONE, normalize_reads, screen_reads
 from peakledger.operators.reshape import stacked
 
@@ -18,6 +18,8 @@ CANDIDATE_ZONES = (METER_TIME_ZONE, "America/Chicago", "America/Denver", "Americ
 
 # A read is a spike if it exceeds this many times the mean of its meter's other reads for the event.
 SPIKE_FACTOR = 5
+# A lower mean counts as this much, so that an idle meter's spike is listed and its first ordinary read is not.
+IDLE_KWH = 0.1
 
 
 def file_deliveries(raw_reads: DataFrame) -> DataFrame:
@@ -46,18 +48,21 @@ def file_deliveries(raw_reads: DataFrame) -> DataFrame:
     )
 
 
-def usage_spikes(reads: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
+def usage_spikes(reads: DataFrame, factor: float = SPIKE_FACTOR, idle_kwh: float = IDLE_KWH) -> DataFrame:
     """The cleaned reads that lie far above their meter's other reads for the same event.
 
-    A spike before the event inflates the settlement, and one during the event wipes it out.
+    A spike before the event inflates the settlement, and one during the event wipes it out. Reads without a meter
+    are settled too, so they are held against the others of their account that have none. A lone read is no spike.
     """
     kwh = F.col("usage_kwh")
     valid = reads.where(kwh >= 0).select(*METER_EVENT, "interval_start_local", "is_event_window", "usage_kwh")
-    totals = valid.groupBy(*METER_EVENT).agg(exact_sum(kwh).alias("total_kwh"), F.count("*").alias("reads"))
+    # Unlike its fields, a struct equals another even where both hold nulls.
+    keyed = valid.withColumn("meter_event", F.struct(*METER_EVENT))
+    totals = [exact_sum(kwh).alias("total_kwh"), F.count("*").alias("reads")]
     others = F.try_divide(F.col("total_kwh") - kwh, F.col("reads") - 1)
     return (
-        skew_join(valid, totals.hint("merge"), METER_EVENT)
-        .where((denoised(others) > 0) & (denoised(kwh - factor * others) > 0))
+        with_group_totals(keyed, ["meter_event"], *totals, spread_by=["interval_start_local", "usage_kwh"])
+        .where((F.col("reads") > 1) & (denoised(kwh - factor * F.greatest(others, F.lit(idle_kwh))) > 0))
         .select(*valid.columns, others.alias("typical_kwh"))
     )
 

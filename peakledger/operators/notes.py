@@ -8,25 +8,32 @@ from pyspark.sql import functions as F
 from peakledger.functions.text import standard_status, trimmed
 from peakledger.operators.signups import ACTIVE, INACTIVE, OPTED_OUT
 
+_PROGRAM = r"(?:the |their |his |her |our )?(?:program\w*|scheme|plan|enrol?lment|contract|participation|membership)"
+# A verb such as "cancelled" speaks of the program only if it has no other object.
+_NO_OBJECT = r"(?=\W*$| (?:in|on|as of|last|this|by|over|after|because|due|today|yesterday|already|for good)\b)"
+
 # Phrases by which staff describe a home's real state, as regular expressions over lower-case text.
 TAKING_PART = (
     r"re-?(?:enroll?|activat|join|instat)\w*",
     r"back (?:on board|online|in the (?:program\w*|scheme))",
     r"opted (?:back )?in",
-    r"(?:still|confirmed|remains|as) (?:active|enrolled|live)",
-    r"(?:wants?|decided|asked) to (?:stay|remain|continue)",
+    r"signed (?:back up|up again)",
+    r"(?:still|confirmed|remains|as|is|now) (?:active|enrolled|live|participating)",
+    r"(?:wants?|decided|asked|agreed) to (?:stay|remain|continue)",
     r"(?:enrol?lment|paperwork|registration|sign-?up) (?:is |was )?(?:complete|finished|done)\w*",
     r"(?:participat(?:ing|ed|es)|t(?:ook|aking|akes) part) in",
     r"shows? (?:cuts|reductions)",
 )
 LEAVING = (
-    r"opt(?:ed|ing|s)?[ -]out",
-    r"(?:leave|leaving|left|quit\w*) the (?:program\w*|scheme)",
-    r"(?:wants?|decided|asked) to (?:leave|quit|cancel|withdraw)",
-    r"cancel\w* (?:the |their |his |her )?(?:enrol?lment|contract|participation)",
+    r"opt(?:ed|ing|s)?[ -]out(?! of (?:\S+ ){0,3}(?:events?|calls?|e-?mails?|texts?|newsletters?)\b)",
+    rf"(?:leave|leaving|left|quit\w*|cancel\w*|ended|terminat\w+|dropped out of|removed from) {_PROGRAM}",
+    rf"(?:cancel(?:l?ed)?|quit|dropped out){_NO_OBJECT}",
+    rf"(?:wants?|decided|asked|requested) (?:out|to (?:leave|withdraw|stop|be removed)){_NO_OBJECT}",
+    r"(?:no longer|not|\w+n't) (?:wants?|wish\w*) to (?:participate|take part|continue|stay|be enrolled)",
+    r"no longer interested",
     r"(?:un|dis|de)-?enroll?\w*",
     r"withdr(?:ew|awn)",
-    r"moved (?:out|away)",
+    r"moved (?:out|away)|sold the (?:house|home|property)",
 )
 OUT_OF_SERVICE = (
     r"(?:been|gone|went|is) (?:dark|silent)",
@@ -36,24 +43,35 @@ OUT_OF_SERVICE = (
     r"no longer (?:active|enrolled|participating|responding)",
 )
 
-# A phrase does not count if one of these stands up to two words before it.
-NEGATIONS = r"(?:\bnot|\bnever|\bno longer|n't)(?: \w+){0,2} "
+# A phrase does not count if one of these stands up to three words before it.
+NEGATIONS = r"(?:\bnot|\bnever|\bno|n't|\bdeclin\w+|\brefus\w+|\bagainst|\bwithout)(?: \w+){0,3} "
+# Nor does it count after one of these in its clause, which make it a question or a possibility.
+HEDGES = r"\b(?:how|whether|if|unless|about|might|could|would|consider\w*|explain\w*|threaten\w*|offered|invited)\b.*"
+# Nor before one of these, which make it the name of a thing.
+MENTIONS = r" (?:faq|form|policy|link|process|instructions|rules?|page|fee|deadline|option|leaflet|offer|button)s?\b"
 
 _STATEMENT_END = r"(?<=[.!?;])\s+|[\r\n]+"
+_CLAUSE_END = r"[,:]| (?:and|but|although|though|however|then|so) "
 
 
-def _states(statement: Column, phrases: Sequence[str]) -> Column:
+def _states(clause: Column, phrases: Sequence[str]) -> Column:
     phrase = rf"\b(?:{'|'.join(phrases)})\b"
-    return statement.rlike(f"(?i){phrase}") & ~statement.rlike(f"(?i){NEGATIONS}{phrase}")
+    return clause.rlike(f"{phrase}(?!{MENTIONS})") & ~clause.rlike(f"(?:{NEGATIONS}|{HEDGES}){phrase}")
 
 
-def _claim(statement: Column) -> Column:
-    implied = (
-        F.when(_states(statement, TAKING_PART), ACTIVE)
-        .when(_states(statement, LEAVING), OPTED_OUT)
-        .when(_states(statement, OUT_OF_SERVICE), INACTIVE)
+def _implied_status(clause: Column) -> Column:
+    return (
+        F.when(_states(clause, TAKING_PART), ACTIVE)
+        .when(_states(clause, LEAVING), OPTED_OUT)
+        .when(_states(clause, OUT_OF_SERVICE), INACTIVE)
     )
-    return F.struct(implied.alias("implied_status"), trimmed(statement).alias("evidence"))
+
+
+def _claim(statement: Column) -> Column:
+    """The last clause of a sentence that implies a status speaks for it. A question implies none."""
+    implied = F.array_compact(F.transform(F.split(F.lower(statement), _CLAUSE_END), _implied_status))
+    status = F.when(~statement.rlike(r"\?\s*$"), F.try_element_at(implied, F.lit(-1)))
+    return F.struct(status.alias("implied_status"), trimmed(statement).alias("evidence"))
 
 
 def note_status_conflicts(enrollments: DataFrame) -> DataFrame:

@@ -5,5 +5,5 @@ SELECT
         ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
     ) AS typical_kwh
 FROM clean_meter_reads
-WHERE usage_kwh >= 0 AND utility_account_id IS NOT NULL AND meter_id IS NOT NULL AND event_id IS NOT NULL
-QUALIFY typical_kwh > 0 AND round(usage_kwh - 5 * typical_kwh, 12) > 0
+WHERE usage_kwh >= 0
+QUALIFY typical_kwh IS NOT NULL AND round(usage_kwh - 5 * greatest(typical_kwh, 0.1), 12) > 0

@@ -111,10 +111,21 @@ def test_a_late_file_brings_first_reads_corrections_and_repeats(spark):
 
 
 def test_a_spike_is_judged_by_the_other_reads_of_its_meter(spark):
-    usages = {"spiked": [0.1, 0.3, -9.0, None, 1.1], "at the limit": [0.2, 1.0], "idle": [0.0, 7.0], "alone": [8.0]}
+    usages = {
+        "spiked": [0.1, 0.3, -9.0, None, 1.1],
+        "at the limit": [0.2, 1.0],
+        "idle": [0.0] * 23 + [500.0],
+        "waking up": [0.001, 0.5],
+        "alone": [8.0],
+        None: [0.4, 9.0],
+    }
     rows = [row for meter, usage in usages.items() for row in file_of(usage, meter_id=meter)]
     spikes = feeds.usage_spikes(usable_reads(raw(spark, "meter_reads", rows)))
-    assert by_key(spikes, "meter_id", "usage_kwh", "typical_kwh") == {"spiked": pytest.approx((1.1, 0.2))}
+    assert by_key(spikes, "meter_id", "usage_kwh", "typical_kwh") == {
+        "spiked": pytest.approx((1.1, 0.2)),
+        "idle": (500.0, 0.0),
+        None: pytest.approx((9.0, 0.4)),
+    }
 
 
 def test_the_majority_of_a_meters_reads_decides_its_time_zone(spark):
@@ -168,6 +179,13 @@ def test_notes_are_judged_by_their_last_statement_on_the_status(spark):
         ("pending", f"{filler}Paperwork finished long ago.", "active"),
         ("active", "Opted out in May.\nRe-enrolled in June.", None),
         ("active", "Has not opted out. Doesn't want to leave the program.", None),
+        ("active", "Customer cancelled.", "opted_out"),
+        ("active", "No longer wants to participate.", "opted_out"),
+        ("active", "Opted out and refuses to rejoin.", "opted_out"),
+        ("active", "Sent the opt-out FAQ.", None),
+        ("active", "Asked how to opt out, but is happy for now.", None),
+        ("active", "Cancelled the installer's visit. Have they moved out?", None),
+        ("opted_out", "Declined to re-enroll.", None),
         ("opted_out", "Unit has been dark for weeks.", None),
         ("suspended", "Unit has been dark for weeks.", None),
         ("inactive", filler, None),
@@ -203,3 +221,61 @@ def test_every_short_call_log_against_every_status(spark):
     rows = [dict(enrollment_id=number, status=status, notes=" ".join(log)) for number, (status, log) in cases]
     found = notes.note_status_conflicts(raw(spark, "crm_enrollments", rows))
     assert by_key(found, "enrollment_id", "implied_status", "status_statements", "notes_disagree") == expected
+
+
+# Made-up sentences that were written after the phrases. Do not fit the phrases to them: they measure what is missed.
+UNSEEN_NOTES = {
+    "opted_out": [
+        "Resident terminated the contract on Friday.",
+        "She quit last month because of the heat.",
+        "Family sold the house in April.",
+        "He told us he is done with us.",
+        "Please take this home off the list.",
+        "Dropped out after the second event.",
+        "Was thinking of staying but has now withdrawn.",
+        "They don't wish to continue.",
+        "Account closed at the owner's request.",
+        "Asked to be removed from the plan.",
+    ],
+    "active": [
+        "Rejoined over the phone this morning.",
+        "Was going to cancel, then agreed to stay.",
+        "Took part in all three July calls.",
+        "Everything is up and running again.",
+        "Registration was completed by the installer.",
+        "Responds to every dispatch.",
+    ],
+    "inactive": [
+        "Router died, so the unit went offline.",
+        "Landlord had the thermostat uninstalled.",
+        "No heartbeat since March.",
+        "Device stopped reporting after the storm.",
+    ],
+    None: [
+        "Left a voicemail.",
+        "Opted out of Tuesday's event only.",
+        "Might leave the program if the rate drops.",
+        "Technician cancelled on us.",
+        "Mailed the re-enrollment offer.",
+        "Is the unit still offline?",
+        "Wanted to know whether neighbours had opted in.",
+        "Call got disconnected.",
+        "Has no plans to cancel.",
+        "Prefers texts after six.",
+    ],
+}
+
+
+def test_the_phrases_carry_over_to_unseen_sentences(spark):
+    cases = [(label, sentence) for label, sentences in UNSEEN_NOTES.items() for sentence in sentences]
+    rows = [
+        dict(enrollment_id=number, status=status, notes=sentence)
+        for number, (_, sentence) in enumerate(cases)
+        for status in ("active", "pending")
+    ]
+    found = by_key(notes.note_status_conflicts(raw(spark, "crm_enrollments", rows)), "enrollment_id", "implied_status")
+    right = sum(cases[number][0] == implied for number, implied in found.items())
+    labelled = sum(label is not None for label, _ in cases)
+    print(f"{right} right of {len(found)} found and of {labelled} labelled")
+    assert right >= 0.8 * len(found)
+    assert right >= 0.6 * labelled
