@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakledger.metering import ACCOUNT
-from peakledger.operators.keyed import skew_join
+from peakledger.operators.keyed import salted_join, skew_join
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,7 @@ def propagate_cohort(tables: CohortTables, cohort: Cohort) -> CohortTables:
     in_markets = _is_chosen("iso_market", cohort.markets)
 
     market_events = tables.events.where(in_markets)
-    measured = skew_join(tables.performance, accounts, [ACCOUNT], "left_semi")
+    measured = salted_join(tables.performance, accounts, [ACCOUNT], "left_semi", spread_by=["meter_id"])
     measured_events = measured.select("event_id", F.lit(True).alias("was_measured")).distinct()
     never_measured = measured_events.agg(F.count("*")).scalar() == 0
     events = market_events.join(measured_events, "event_id", "left").where(F.col("was_measured") | never_measured)
@@ -90,9 +90,9 @@ def propagate_cohort(tables: CohortTables, cohort: Cohort) -> CohortTables:
     return CohortTables(
         signups=signups,
         master=tables.master.where(cohort.in_segment() & may_be_in_period),
-        reads=skew_join(tables.reads, accounts, [ACCOUNT], "left_semi"),
+        reads=salted_join(tables.reads, accounts, [ACCOUNT], "left_semi", spread_by=["meter_id", "local_ts"]),
         telemetry=skew_join(tables.telemetry, serials, ["device_id"], "left_semi"),
         grid=tables.grid.where(in_markets),
         events=events.select(*tables.events.columns),
-        performance=skew_join(measured, market_events.select("event_id"), ["event_id"], "left_semi"),
+        performance=skew_join(measured, F.broadcast(market_events.select("event_id")), ["event_id"], "left_semi"),
     )

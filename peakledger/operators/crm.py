@@ -8,7 +8,7 @@ from peakledger.functions.columns import or_false
 from peakledger.functions.dates import iso_date, utc_date
 from peakledger.functions.numbers import decimal_number
 from peakledger.functions.text import trimmed
-from peakledger.operators.keyed import last_per_key, skew_join
+from peakledger.operators.keyed import last_per_key, with_group_totals
 from peakledger.operators.signups import ACTIVE
 
 # The shortest account number that any utility has issued.
@@ -28,8 +28,8 @@ def repair_accounts(customers: DataFrame, width: int = SHORTEST_ACCOUNT) -> Data
 
 def clean_customers(raw: DataFrame, width: int = SHORTEST_ACCOUNT) -> DataFrame:
     """Every customer, with a repaired account and a flag on those who share their email."""
-    shared = shared_emails(raw).select("email", F.lit(True).alias("duplicate_customer_flag"))
-    flagged = skew_join(repair_accounts(raw, width), shared, ["email"])
+    is_shared = (F.count("*") > 1).alias("duplicate_customer_flag")
+    flagged = with_group_totals(repair_accounts(raw, width), ["email"], is_shared, spread_by=["customer_id"])
     return flagged.withColumn("duplicate_customer_flag", or_false("duplicate_customer_flag"))
 
 
@@ -51,7 +51,8 @@ def latest_enrollment(enrollments: DataFrame, programs: DataFrame) -> DataFrame:
     )
     terms = ["program_name", "program_type", "capacity_rate_per_kw"]
     latest = last_per_key(details, ["customer_id"], ["enrolled_date", "enrollment_id"])
-    return latest.join(programs.select("program_id", *terms), "program_id", "left").select(*details.columns, *terms)
+    tariffs = F.broadcast(programs.select("program_id", *terms))
+    return latest.join(tariffs, "program_id", "left").select(*details.columns, *terms)
 
 
 def billing_keys(customers: DataFrame, *details: str) -> DataFrame:

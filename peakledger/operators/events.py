@@ -17,7 +17,8 @@ YELLOW_FROM_PCT = 70
 
 
 def _calendar(events: DataFrame) -> DataFrame:
-    return with_event_day(events).select("event_id", "program_id", "event_day")
+    """Broadcast, as events do not grow with the fleet and a shuffle on their few programs would be all hot keys."""
+    return F.broadcast(with_event_day(events).select("event_id", "program_id", "event_day"))
 
 
 def event_delivery(events: DataFrame, programs: DataFrame, enrollments: DataFrame) -> DataFrame:

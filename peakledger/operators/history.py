@@ -7,9 +7,10 @@ from peakledger.functions.columns import all_present, or_zero
 from peakledger.functions.numbers import is_valid_usage
 from peakledger.metering import ACCOUNT, METER, SLOTS_PER_HOUR
 from peakledger.operators.crm import on_ordinary_days
-from peakledger.operators.keyed import skew_join
+from peakledger.operators.keyed import salted_join
 from peakledger.operators.profiles import usable_history
 from peakledger.operators.signups import first_signup_per_account
+from peakledger.sources.scratch import new_folder
 
 USAGE_PERCENTILES = (10, 50, 90, 99)
 
@@ -73,12 +74,17 @@ def weather_load_models(history: DataFrame, events: DataFrame, signups: DataFram
     """Per meter: the least-squares line from its market's daily temperature to its mean load on ordinary days.
 
     A steep line marks a home with much cooling load. The fit is a plain aggregate, so it needs no Python.
+    The daily loads are written to the shared checkpoint folder, since the salted lookup reads them twice.
     """
     loads = (
         on_ordinary_days(usable_history(history), events)
         .groupBy(*METER, "day")
         .agg((F.avg("usage_kwh") * SLOTS_PER_HOUR).alias("kw"))
     )
+    loads_path = new_folder(history.sparkSession, "daily-loads")
+    loads.write.parquet(loads_path)
+    loads = history.sparkSession.read.parquet(loads_path)
+
     markets = first_signup_per_account(signups).select(ACCOUNT, "iso_market")
     weather = (
         grid.where(F.isnotnull("avg_temperature_f"))
@@ -88,8 +94,8 @@ def weather_load_models(history: DataFrame, events: DataFrame, signups: DataFram
     slope = F.try_divide(F.covar_pop("kw", "degrees"), F.var_pop("degrees"))
     unexplained = F.var_pop("kw") - slope * F.covar_pop("kw", "degrees")
     fits = (
-        skew_join(loads, markets, [ACCOUNT], "inner")
-        .join(weather, ["iso_market", "day"])
+        salted_join(loads, markets, [ACCOUNT], "inner", spread_by=["meter_id"])
+        .join(F.broadcast(weather), ["iso_market", "day"])
         .groupBy(*METER)
         .agg(
             F.count("*").alias("days_used"),

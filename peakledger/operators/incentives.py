@@ -12,7 +12,6 @@ from peakledger.functions.columns import or_false, or_zero
 from peakledger.functions.numbers import exact_mean, exact_sum, rounded
 from peakledger.metering import ACCOUNT, METER_EVENT
 from peakledger.operators.baseline import HIGH_5_OF_10, BaselineRules
-from peakledger.operators.keyed import skew_join
 from peakledger.operators.signups import first_signup_per_account
 
 UNKNOWN_PARTNER = "Unknown"
@@ -39,17 +38,30 @@ def meter_incentives(
 def incentives_by_partner(
     performance: DataFrame, programs: DataFrame, signups: DataFrame, rules: BaselineRules = HIGH_5_OF_10
 ) -> DataFrame:
-    """Per partner that first signed up the account: meter events, mean reduction, incentives and negative cases."""
-    incentives = meter_incentives(performance, programs, rules, carry=("avg_kw_reduced",))
+    """Per partner that first signed up the account: meter events, mean reduction, incentives and negative cases.
+
+    Meters are summed per account before the partner is looked up, so a landlord brings one row to the join.
+    """
+    accounts = (
+        meter_incentives(performance, programs, rules, carry=("avg_kw_reduced",))
+        .groupBy(ACCOUNT)
+        .agg(
+            F.count("*").alias("meter_events"),
+            F.count("avg_kw_reduced").alias("measured"),
+            exact_sum("avg_kw_reduced").alias("kw_reduced"),
+            exact_sum("incentive_usd").alias("incentive_usd"),
+            F.count_if("negative_reduction").alias("negative_cases"),
+        )
+    )
     partners = first_signup_per_account(signups).select(ACCOUNT, "partner_name")
     return (
-        skew_join(incentives, partners, [ACCOUNT])
+        accounts.join(partners, ACCOUNT, "left")
         .groupBy(F.coalesce("partner_name", F.lit(UNKNOWN_PARTNER)).alias("segment"))
         .agg(
-            F.count("*").alias("events_participated"),
-            rounded(exact_mean("avg_kw_reduced"), 3).alias("avg_kw_reduced"),
+            F.sum("meter_events").alias("events_participated"),
+            rounded(F.try_divide(exact_sum("kw_reduced"), F.sum("measured")), 3).alias("avg_kw_reduced"),
             rounded(or_zero(exact_sum("incentive_usd")), 2).alias("total_incentive_usd"),
-            F.count_if("negative_reduction").alias("negative_cases"),
+            F.sum("negative_cases").alias("negative_cases"),
         )
     )
 

@@ -44,13 +44,23 @@ def _pick(
     return picked.select(*restored, *picked.columns[len(keys) + 1 :])
 
 
-def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *also: Column) -> DataFrame:
+def skew_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *also: Column,
+    spread_nulls_by: Sequence[str] = (),
+) -> DataFrame:
     """An equi-join in the shape in which adaptive execution can split a hot key over many tasks.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later step relies on
     the join's partitioning. A side that was just aggregated by the key rules that out. Joining on an expression
     that merely equals the key restores both conditions. A side that turns out small is still broadcast.
     ``also`` holds further conditions that a pair of rows must meet.
+
+    Rows with a null key match nothing, so any task will do for them. Given ``spread_nulls_by``, they are dealt by
+    those columns instead of all going to one. The keys must then have the same types on both sides.
     """
 
     def same_value(name: str) -> Column:
@@ -60,6 +70,9 @@ def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str =
         rows, table = rows.where(all_present(*keys)), table.where(all_present(*keys))
     other = {key: f"_other_{key}" for key in keys}
     condition = [same_value(key) == same_value(other[key]) for key in keys]
+    if spread_nulls_by:
+        lane = F.when(all_present(*keys), F.xxhash64(*keys)).otherwise(F.xxhash64(*spread_nulls_by))
+        condition.append(lane == F.xxhash64(*other.values()))
     return rows.join(table.withColumnsRenamed(other), [*condition, *also], how).drop(*other.values())
 
 

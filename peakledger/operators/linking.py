@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from peakledger.functions.accounts import exact_account, zero_padded, zero_stripped
 from peakledger.functions.columns import all_present, or_zero
 from peakledger.metering import ACCOUNT, ACCOUNT_EVENT
-from peakledger.operators.keyed import last_per_key, skew_join, with_group_totals
+from peakledger.operators.keyed import SALTS, last_per_key, salted_join, skew_join
 from peakledger.operators.reshape import stacked
 from peakledger.operators.usage import participation
 
@@ -82,7 +82,7 @@ def link_customers(signups: DataFrame, customers: DataFrame) -> DataFrame:
         "enrollment_status",
     )
     keyed = rows.withColumn("account_key", zero_stripped(ACCOUNT))
-    candidates = skew_join(keyed, account_index(customers), ["account_key"])
+    candidates = salted_join(keyed, account_index(customers), ["account_key"], spread_by=rows.columns)
 
     def ranked(spelling: Column) -> Column:
         tier = _match_tier(F.col(ACCOUNT), spelling["account"])
@@ -102,7 +102,7 @@ def _account_records(usage: DataFrame, event_context: DataFrame) -> DataFrame:
     """Per metered account: its participation, and the state of the grid at its events."""
     grid = event_context.select("event_id", "grid_demand_at_event_mwh", "is_peak")
     return (
-        usage.join(grid, "event_id", "left")
+        usage.join(F.broadcast(grid), "event_id", "left")
         .groupBy(F.col(ACCOUNT).alias(LINK_ACCOUNT))
         .agg(
             *participation(),
@@ -133,6 +133,27 @@ def _funnel_stage(has_device: Column) -> Column:
     )
 
 
+def with_account_facts(linked: DataFrame, records: DataFrame, programs: DataFrame) -> DataFrame:
+    """Each linked sign-up with its account's number of ``signups``, its row of ``records`` and that of ``programs``.
+
+    The link account decides the customer, so all three are gathered per account first. They then reach the
+    sign-ups in one salted join, in which neither a landlord's nor the unmatched ones pile up in one task.
+    """
+    salted = linked.withColumn("salt", F.pmod(F.xxhash64(*linked.columns), F.lit(SALTS)))
+    accounts = (
+        salted.groupBy(LINK_ACCOUNT)
+        .agg(
+            F.count("*").alias("signups"),
+            F.min("customer_id").alias("customer_id"),
+            F.collect_set("salt").alias("salts"),
+        )
+        .join(records, LINK_ACCOUNT, "left")
+    )
+    facts = skew_join(accounts, programs, ["customer_id"], spread_nulls_by=[LINK_ACCOUNT])
+    copies = facts.withColumn("salt", F.explode("salts")).drop("salts", "customer_id")
+    return salted.join(copies, [LINK_ACCOUNT, "salt"], "left").drop("salt")
+
+
 def signup_master(
     linked: DataFrame,
     enrollments: DataFrame,
@@ -153,11 +174,9 @@ def signup_master(
     thermostats = devices.select(F.col("device_id").alias("device_serial"), "device_last_seen", "runtime_30day_avg")
     markets = event_context.groupBy("iso_market").agg(F.avg("grid_demand_at_event_mwh").alias("market_demand"))
 
-    rows = with_group_totals(linked, [LINK_ACCOUNT], F.count("*").alias("signups"), spread_by=linked.columns)
-    rows = skew_join(rows, _account_records(usage, event_context), [LINK_ACCOUNT])
-    rows = skew_join(rows, programs, ["customer_id"])
-    rows = skew_join(rows, thermostats, ["device_serial"])
-    rows = skew_join(rows, markets, ["iso_market"])
+    rows = with_account_facts(linked, _account_records(usage, event_context), programs)
+    rows = skew_join(rows, thermostats, ["device_serial"], spread_nulls_by=linked.columns)
+    rows = rows.join(F.broadcast(markets), "iso_market", "left")
 
     has_device = F.isnotnull("device_last_seen")
     peak_weight = F.col("signups") if peaks_per_signup else F.when(F.isnotnull(LINK_ACCOUNT), 1)

@@ -17,7 +17,6 @@ from peakledger.operators.baseline import (
     slot_baseline,
     with_quality,
 )
-from peakledger.operators.keyed import skew_join
 
 # The figures of an event that are stored on each of its meters' rows.
 EVENT_TOTALS = (
@@ -127,7 +126,8 @@ def event_performance(performance: DataFrame, events: DataFrame, rules: Baseline
 
 def with_event_totals(performance: DataFrame, per_event: DataFrame) -> DataFrame:
     """Each meter's row with the headline figures of its event."""
-    return skew_join(performance, per_event.select("event_id", *EVENT_TOTALS), ["event_id"])
+    totals = F.broadcast(per_event.select("event_id", *EVENT_TOTALS))
+    return performance.join(totals, "event_id", "left").select(*performance.columns, *EVENT_TOTALS)
 
 
 def response_fatigue(performance: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from peakledger.functions.columns import or_zero
 from peakledger.functions.numbers import finite, rounded
 from peakledger.metering import ACCOUNT, METER, METER_EVENT
-from peakledger.operators.keyed import skew_join
+from peakledger.operators.keyed import salted_join
 from peakledger.operators.signups import first_signup_per_account
 
 # A record is weighed as if it began with this many average events, so that a short one says little.
@@ -36,7 +36,8 @@ def response_examples(performance: DataFrame, events: DataFrame, signups: DataFr
     )
     partners = first_signup_per_account(signups).select(ACCOUNT, F.lower("partner_name").alias("partner_name"))
     weather = events.select("event_id", (finite("temperature_f") - TYPICAL_TEMPERATURE_F).alias("heat"))
-    return skew_join(records, partners, [ACCOUNT]).join(weather, "event_id", "left").fillna({"heat": 0.0})
+    examples = salted_join(records, partners, [ACCOUNT], spread_by=["meter_id"])
+    return examples.join(F.broadcast(weather), "event_id", "left").fillna({"heat": 0.0})
 
 
 def score_responses(examples: DataFrame, cutoff: date) -> DataFrame:
@@ -52,7 +53,7 @@ def score_responses(examples: DataFrame, cutoff: date) -> DataFrame:
     if 0 < responses < count:
         lift = (F.count_if("responded_flag") - rate * F.count("*")) / (F.count("*") + PRIOR_PARTNER_EVENTS)
         partners = examples.where(is_training).groupBy("partner_name").agg(lift.alias("partner_lift"))
-        examples = skew_join(examples, partners, ["partner_name"]).fillna({"partner_lift": 0.0})
+        examples = salted_join(examples, partners, ["partner_name"], spread_by=METER).fillna({"partner_lift": 0.0})
         probability = _fitted_probability(examples.where(is_training), count)
     return examples.where(~is_training).select(*METER_EVENT, "responded_flag", probability.alias("probability"))
 

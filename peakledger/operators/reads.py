@@ -79,7 +79,8 @@ def completeness_counts() -> list[Column]:
 
 def with_completeness(reads: DataFrame) -> DataFrame:
     """Reads with the expected and actual number of reads of their account, event and file."""
-    return with_group_totals(reads, ACCOUNT_FILE, *completeness_counts(), spread_by=["meter_id"])
+    spread_by = ["meter_id", "local_ts", "usage_kwh"]
+    return with_group_totals(reads, ACCOUNT_FILE, *completeness_counts(), spread_by=spread_by)
 
 
 def clean_reads(raw: DataFrame, keys: Sequence[str] = READ_KEY, zone: Column | str = METER_TIME_ZONE) -> DataFrame:

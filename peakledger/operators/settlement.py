@@ -41,9 +41,9 @@ def _payees(customers: DataFrame, enrollments: DataFrame) -> DataFrame:
 
 
 def _tariffs(events: DataFrame, programs: DataFrame) -> DataFrame:
-    """Every event of a known program, with that program's name and rate."""
+    """Every event of a known program, with that program's name and rate. Neither table grows with the fleet."""
     rates = programs.select("program_id", "program_name", "capacity_rate_per_kw")
-    return events.select("event_id", "event_date", "program_id").join(rates, "program_id")
+    return F.broadcast(events.select("event_id", "event_date", "program_id").join(rates, "program_id"))
 
 
 def _has_both_sides() -> Column:

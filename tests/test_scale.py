@@ -2,16 +2,19 @@
 
 import inspect
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from peakledger.jobs import JOBS, REPORT_MODULES
+from peakledger.operators import linking
 from peakledger.operators.keyed import SALTS, first_per_key, last_per_key, skew_join, with_group_totals
 from peakledger.operators.reads import clean_reads
 from peakledger.plans import baselines, devices, quality
+from peakledger.plans.tables import Tables
 from peakledger.sources.raw import RawSources
-from tests.support import assert_same_table, by_key, values
+from tests.support import assert_same_table, by_key, values, write_tables
 
 REPORTS = [name for name, job in JOBS.items() if inspect.getmodule(job) in REPORT_MODULES]
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -37,11 +40,16 @@ def test_reports_use_no_python_and_no_join_without_a_key(spark, untidy_dir, caps
     assert not re.search(r"Python|Pandas|Arrow|CartesianProduct|NestedLoop", plan)
 
 
-def test_the_baseline_scans_each_table_once_and_shuffles_nothing_after_its_join(spark, sample_dir, capsys, settings):
-    settings({"spark.sql.maxMetadataStringLength": "1000"})
+def test_the_baseline_scans_a_bounded_history_once_and_shuffles_nothing_after_its_join(
+    spark, sample_dir, capsys, settings
+):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
     plan = plan_of(baselines.meter_performance(spark, sample_dir), capsys)
-    assert plan.count("meter_history.parquet") == plan.count("meter_reads.parquet") == 1
-    assert "GreaterThanOrEqual(usage_kwh,0.0)" in plan
+    [history_scan] = [line for line in plan.splitlines() if "meter_history.parquet" in line]
+    assert "meter_reads.parquet" not in plan
+    assert "GreaterThanOrEqual(usage_kwh,0.0)" in history_scan
+    assert "GreaterThanOrEqual(interval_start_local,20" in history_scan
+    assert "LessThan(interval_start_local,20" in history_scan
     above_the_join, _ = plan.split("SortMergeJoin")
     assert "Exchange" not in above_the_join
 
@@ -64,7 +72,7 @@ def test_cleaning_reads_scans_the_files_once(spark, sample_dir, capsys):
 def test_responses_are_parsed_once(spark, sample_dir, capsys, job):
     result = job(spark, sample_dir)
     result.toArrow()
-    assert plan_of(result, capsys).count("from_json(StructField(body") == 1
+    assert plan_of(result, capsys).count("from_json(StructField(body,ArrayType(StructType(StructField(requested") == 1
 
 
 def test_a_hot_key_is_split_where_a_plain_join_would_not_split_it(spark, capsys, settings):
@@ -109,3 +117,20 @@ def test_the_chosen_row_does_not_depend_on_the_partitioning(spark, partitions):
     frame = spark.createDataFrame(rows, "key int, rank int, label string").repartition(partitions)
     assert values(first_per_key(frame, ["key"], ["rank"])) == [(None, 1, "y")]
     assert values(last_per_key(frame, ["key"], ["rank"], F.count("*").alias("rows"))) == [(None, None, "c", 5)]
+
+
+def test_linking_spreads_a_landlord_and_the_unmatched_without_adaptive_execution(spark, tmp_path, settings):
+    settings({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    homes = [str(2_000_000_000 + number) for number in range(2000)]
+    signups = [dict(device_serial=f"L-{home}", utility_account_id=homes[0]) for home in homes]
+    signups += [dict(device_serial=f"H-{home}", utility_account_id=home) for home in homes]
+    signups += [dict(customer_email=f"{home}@example.test") for home in homes]
+    customers = [dict(customer_id=home, utility_account_number=home) for home in homes]
+    tables = Tables(RawSources(spark, write_tables(tmp_path, {"portal_signups": signups, "crm_customers": customers})))
+
+    records = spark.createDataFrame([(homes[0], 1)], f"{linking.LINK_ACCOUNT} string, peak_events int")
+    with_facts = linking.with_account_facts(tables.linked, records, tables.current_enrollments)
+    for step in (tables.linked, with_facts, tables.signup_master):
+        per_task = Counter(row.task for row in step.withColumn("task", F.spark_partition_id()).collect())
+        assert per_task.total() == 6000
+        assert max(per_task.values()) < 2 * 6000 / 16
