@@ -1,12 +1,11 @@
-"""File listing on whatever file system a path names: local, HDFS or an object store."""
+"""File listing and small JSON records on whatever file system a path names: local, HDFS or an object store."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-SUCCESS_MARKER = "_SUCCESS"
-
 
 class MissingDataError(FileNotFoundError):
     """Raised before a job starts, naming everything that it needs and cannot find."""
@@ -42,6 +41,30 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _statuses(spark, pattern)]
 
 
+def write_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Replace a small JSON file."""
+    file_system, location = hadoop_path(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(json.dumps(record).encode())
+    finally:
+        stream.close()
+
+
+def read_record(spark: SparkSession, path: str) -> dict | None:
+    """What :func:`write_record` wrote, or None if the file is absent or its write was cut short."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    except json.JSONDecodeError:
+        return None
+    finally:
+        stream.close()
+
+
 def overwriting(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces its whole target and marks it when done, whatever the cluster's defaults are."""
     return (

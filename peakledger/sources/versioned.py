@@ -1,23 +1,24 @@
 """Parquet tables that take deliveries one after another and survive a stop at any point.
 
 Each delivery writes the partitions that it touches to ``version=<n>/part=<p>`` and leaves all other files alone,
-so its cost follows the delivery and not the table. A version counts once Spark has marked it as finished; an
-unfinished one is invisible and is replaced by the next attempt. A table has one writer at a time.
+so its cost follows the delivery and not the table. A manifest names the folders that hold current rows, so no past
+version is ever listed. A version counts once the manifest has it; an unfinished one is invisible and is replaced
+by the next attempt. A table has one writer at a time, and its versions only go up.
 """
 
-import re
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakledger.sources.files import SUCCESS_MARKER, child, matching, overwriting
+from peakledger.sources.files import child, matching, overwriting, read_record, write_record
 
-_VERSION = re.compile(r"/version=(\d+)/[^/]+$")
-_PART = re.compile(r"/part=(-?\d+)$")
 
+class ForeignCheckpointError(RuntimeError):
+    """Raised before a stream takes any input, if its checkpoint and its tables do not belong together."""
 
-class _VersionedTable:
+
+class VersionedTable:
     """``partition`` maps a row's key to a non-null integer of a small range, such as its day.
 
     Without it, all rows are in partition 0, which may still have many files.
@@ -29,14 +30,9 @@ class _VersionedTable:
         self.schema = schema
         self.partition = partition
 
-    def versions(self) -> set[int]:
-        """The finished versions."""
-        markers = matching(self.spark, child(self.folder, "version=*", SUCCESS_MARKER))
-        return {int(_VERSION.search(marker)[1]) for marker in markers}
-
     def next_version(self) -> int:
-        """The number that the next delivery gets."""
-        return max(self.versions(), default=-1) + 1
+        """One more than the last finished version, and 0 for a new table."""
+        return self._manifest()["next_version"]
 
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The partitions that the rows fall into."""
@@ -46,48 +42,73 @@ class _VersionedTable:
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The table's current rows, or only those of some partitions."""
-        paths = [
-            path
-            for part, history in self._folders().items()
-            if parts is None or part in parts
-            for path in self._live(history)
-        ]
+        current = self._manifest()["current"]
+        paths = [self._path(version, part) for version, part in current if parts is None or part in parts]
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def commit(self, rows: DataFrame, version: int | None = None) -> None:
-        """Write the rows as a version. A finished version is never written again, so replays do nothing."""
-        version = self.next_version() if version is None else version
-        if version not in self.versions():
-            overwriting(self._laid_out(rows)).partitionBy("part").parquet(child(self.folder, f"version={version}"))
+    def commit(self, rows: DataFrame, version: int | None = None, replacing: Collection[int] = ()) -> None:
+        """Add the rows as a version, in place of all earlier rows of the partitions in ``replacing``.
+
+        A finished version is never written again, so replays do nothing.
+        """
+        manifest = self._manifest()
+        version = manifest["next_version"] if version is None else version
+        if version < manifest["next_version"]:
+            return
+        if self.partition is None:
+            laid_out = rows.withColumn("part", F.lit(0))
+        else:
+            # Rebalancing gives each partition few files, and still splits a large one over many tasks.
+            laid_out = rows.withColumn("part", self.partition).hint("rebalance", "part")
+        overwriting(laid_out).partitionBy("part").parquet(child(self.folder, f"version={version}"))
+
+        kept = [(earlier, part) for earlier, part in manifest["current"] if part not in replacing]
+        written = [(version, int(path.rpartition("=")[2])) for path in matching(self.spark, self._path(version, "*"))]
+        commits = manifest["commits"] + 1
+        manifest = {"commits": commits, "next_version": version + 1, "current": kept + written}
+        write_record(self.spark, child(self.folder, f"_manifest-{commits % 2}.json"), manifest)
 
     def written_by(self, version: int) -> DataFrame:
         """The rows that one finished version wrote."""
         return self.spark.read.schema(self.schema).parquet(child(self.folder, f"version={version}")).drop("part")
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives each partition few files, and still splits a large one over many tasks."""
-        if self.partition is None:
-            return rows.withColumn("part", F.lit(0))
-        return rows.withColumn("part", self.partition).hint("rebalance", "part")
+    def claim(self, stream_id: str, batch: int) -> None:
+        """Tie a new table to the stream whose batch numbers are its versions, and refuse any other stream.
+
+        A new checkpoint counts from 0 again, and an old table would skip those batches as replays. An old
+        checkpoint would never send a new table the files that it has seen.
+        """
+        owner_path = child(self.folder, "_stream.json")
+        owner = read_record(self.spark, owner_path)
+        if owner is None and batch == self.next_version() == 0:
+            write_record(self.spark, owner_path, {"id": stream_id})
+        elif owner != {"id": stream_id}:
+            raise ForeignCheckpointError(
+                f"The table {self.folder} was not built from this stream's checkpoint. "
+                "Restore the two together, or start again with a new checkpoint and a new store."
+            )
+
+    def superseded(self) -> list[str]:
+        """The folders that no longer hold current rows. A retention job may remove them once no reader is left."""
+        manifest = self._manifest()
+        current = {f"version={version}/part={part}" for version, part in manifest["current"]}
+        finished = (matching(self.spark, self._path(version, "*")) for version in range(manifest["next_version"]))
+        return [path for paths in finished for path in paths if "/".join(path.split("/")[-2:]) not in current]
 
-    def _folders(self) -> dict[int, list[str]]:
-        """Each partition's folders in finished versions, oldest first."""
-        finished = self.versions()
-        paths = matching(self.spark, child(self.folder, "version=*", "part=*"))
-        folders: dict[int, list[str]] = {}
-        for version, path in sorted((int(_VERSION.search(path)[1]), path) for path in paths):
-            if version in finished:
-                folders.setdefault(int(_PART.search(path)[1]), []).append(path)
-        return folders
+    def _path(self, version: int, part: int | str) -> str:
+        return child(self.folder, f"version={version}", f"part={part}")
 
-    def _live(self, history: list[str]) -> list[str]:
-        raise NotImplementedError
+    def _manifest(self) -> dict:
+        """Commits write two files in turn, so a stop while one is being written leaves the other whole."""
+        copies = (read_record(self.spark, child(self.folder, f"_manifest-{turn}.json")) for turn in (0, 1))
+        empty = {"commits": 0, "next_version": 0, "current": []}
+        return max(filter(None, copies), key=lambda manifest: manifest["commits"], default=empty)
 
 
-class MergeTable(_VersionedTable):
-    """A table in which the newest version of a partition replaces the earlier ones."""
+class MergeTable(VersionedTable):
+    """A table in which a delivery replaces the partitions that it touches."""
 
     def merge(
         self, delivery: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None
@@ -98,25 +119,12 @@ class MergeTable(_VersionedTable):
         """
         parts = self.parts_of(delivery)
         if parts:
-            self.commit(combine(delivery.unionByName(self.read(parts))), version)
+            self.commit(combine(delivery.unionByName(self.read(parts))), version, replacing=parts)
         return parts
 
-    def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        """The current rows. A table without partitions is its newest version, even if that has no rows."""
-        if self.partition is None and (versions := self.versions()):
-            return self.written_by(max(versions))
-        return super().read(parts)
 
-    def superseded(self) -> list[str]:
-        """The folders that no longer hold current rows. A retention job may remove them once no reader is left."""
-        return [path for history in self._folders().values() for path in history[:-1]]
-
-    def _live(self, history: list[str]) -> list[str]:
-        return history[-1:]
-
-
-class AppendTable(_VersionedTable):
-    """A table to which each version adds rows."""
+class AppendTable(VersionedTable):
+    """A table to which a delivery adds rows."""
 
     def append_new(
         self, delivery: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], version: int
@@ -126,10 +134,7 @@ class AppendTable(_VersionedTable):
         ``combine`` reduces the delivered rows to one per key.
         """
         offered = combine(delivery)
-        if self.versions():
+        if self.next_version() > 0:
             stored = self.read(self.parts_of(delivery))
             offered = offered.join(stored, [offered[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
         self.commit(offered, version)
-
-    def _live(self, history: list[str]) -> list[str]:
-        return history

@@ -1,8 +1,8 @@
 """The lasting tables, each with the step that applies one delivery to it.
 
 ``apply`` takes the delivery's number as its ``version``. A number that was already applied does nothing, and one
-that stopped halfway is completed, which is what ``foreachBatch`` needs for exactly-once results. Such a table
-belongs to the one stream checkpoint that numbers its deliveries.
+that stopped halfway is completed, which is what ``foreachBatch`` needs for exactly-once results. A ledger's
+``numbered`` tables therefore belong to the one stream checkpoint that numbers its deliveries.
 
 The three upserts at the end ignore the number, since merging the same rows twice changes nothing in them. Batch
 runs and streams can therefore take turns on those.
@@ -19,7 +19,6 @@ from peakledger.operators.keyed import first_per_key
 from peakledger.operators.reads import is_negative, screen_reads
 from peakledger.operators.telemetry import is_readable, parse_responses
 from peakledger.sources.schemas import RAW_SCHEMAS
-from peakledger.sources.scratch import cached
 from peakledger.sources.store import DatasetStore
 from peakledger.sources.versioned import AppendTable, MergeTable
 
@@ -27,6 +26,9 @@ from peakledger.sources.versioned import AppendTable, MergeTable
 EVENTS_PER_PARTITION = 4
 EVENT_PARTITIONS = 1024
 
+# The changes to the thermostats' state are folded into one row per thermostat after this many batches.
+STATE_FOLD_BATCHES = 32
+
 _SLOT_COLUMNS = "utility_account_id string, meter_id string, event_id bigint, local_ts timestamp_ntz"
 _REJECTED_READ = f"{RAW_SCHEMAS['meter_reads']}, local_ts timestamp_ntz, reason string"
 
@@ -39,7 +41,8 @@ def _by_month(time: str) -> Column:
     return F.year(time) * 100 + F.month(time)
 
 
-def _by_event() -> Column:
+def by_event() -> Column:
+    """The partition of a row with an ``event_id``."""
     return F.pmod(F.floor(F.col("event_id") / EVENTS_PER_PARTITION), F.lit(EVENT_PARTITIONS))
 
 
@@ -67,6 +70,7 @@ class IngestedReads:
     def __init__(self, store: DatasetStore):
         self.reads = AppendTable(store.spark, store.path("ingested_reads"), self.SCHEMA, _by_day("local_ts"))
         self.quarantine = AppendTable(store.spark, store.path("quarantined_reads"), _REJECTED_READ)
+        self.numbered = (self.reads, self.quarantine)
 
     def apply(self, raw_reads: DataFrame, version: int) -> None:
         """Append the reads that are new, and set the unusable ones aside."""
@@ -93,6 +97,7 @@ class EventLoad:
             store.spark, store.path("counted_reads"), f"{_SLOT_COLUMNS}, usage_kwh double", _by_day("local_ts")
         )
         self.load = MergeTable(store.spark, store.path("event_load"), self.SCHEMA)
+        self.numbered = (self.counted, self.load)
 
     def apply(self, raw_reads: DataFrame, version: int) -> None:
         """Note which reads are new, then add exactly those to the totals."""
@@ -115,14 +120,15 @@ class ReadCompleteness:
     """
 
     def __init__(self, store: DatasetStore):
-        self.arrivals = MergeTable(store.spark, store.path("slot_arrivals"), self.ARRIVALS_SCHEMA, _by_event())
-        self.progress = MergeTable(store.spark, store.path("read_completeness"), self.SCHEMA, _by_event())
+        self.arrivals = MergeTable(store.spark, store.path("slot_arrivals"), self.ARRIVALS_SCHEMA, by_event())
+        self.progress = MergeTable(store.spark, store.path("read_completeness"), self.SCHEMA, by_event())
+        self.numbered = (self.arrivals, self.progress)
 
     def apply(self, raw_reads: DataFrame, version: int) -> None:
         """Record when each slot arrived, then restate the progress of the events that the delivery touched."""
         arrivals = merges.slot_arrivals(_accepted(screen_reads(raw_reads)))
         if touched := self.arrivals.merge(arrivals, merges.arrival_spans, version):
-            self.progress.commit(merges.meter_progress(self.arrivals.read(touched)), version)
+            self.progress.commit(merges.meter_progress(self.arrivals.read(touched)), version, replacing=touched)
 
     def read(self) -> DataFrame:
         """The current progress per meter and event."""
@@ -130,7 +136,11 @@ class ReadCompleteness:
 
 
 class DeviceState:
-    """The current state of every thermostat, and the unreadable responses in ``quarantine``."""
+    """The current state of every thermostat, and the unreadable responses in ``quarantine``.
+
+    A batch concerns thermostats from all over the fleet, so no partitioning would spare any rows from being
+    rewritten. It adds a row for each of its own thermostats instead, and reading folds a thermostat's few rows.
+    """
 
     SCHEMA = """
         device_id string, documents bigint, fetched_at timestamp_ntz, response_id bigint, position int,
@@ -140,17 +150,24 @@ class DeviceState:
     def __init__(self, store: DatasetStore):
         self.states = MergeTable(store.spark, store.path("device_state"), self.SCHEMA)
         self.quarantine = AppendTable(store.spark, store.path("quarantined_responses"), RAW_SCHEMAS["device_payloads"])
+        self.numbered = (self.states, self.quarantine)
 
     def apply(self, payloads: DataFrame, version: int) -> None:
-        """Fold the documents into the state, and set the unreadable responses aside. Each body is parsed once."""
-        parsed = parse_responses(payloads).withColumn("body", F.when(~is_readable(), F.col("body")))
-        with cached(parsed) as responses:
+        """Add the documents to the state, and set the unreadable responses aside. Each body is parsed once."""
+        responses = parse_responses(payloads).withColumn("body", F.when(~is_readable(), F.col("body"))).persist()
+        try:
             self.quarantine.commit(responses.where(~is_readable()).select(*payloads.columns), version)
-            self.states.merge(merges.state_versions(responses), merges.latest_states, version)
+            documents = merges.state_versions(responses)
+            if version % STATE_FOLD_BATCHES == 0:
+                self.states.merge(documents, merges.latest_states, version)
+            else:
+                self.states.commit(merges.latest_states(documents), version)
+        finally:
+            responses.unpersist()
 
     def read(self) -> DataFrame:
         """The current state per thermostat."""
-        return self.states.read().drop("response_id", "position")
+        return merges.latest_states(self.states.read()).drop("response_id", "position")
 
 
 class LatestReads:
@@ -164,12 +181,16 @@ class LatestReads:
     def __init__(self, store: DatasetStore):
         self.reads = MergeTable(store.spark, store.path("latest_reads"), self.SCHEMA, _by_day("local_ts"))
         self.quarantine = MergeTable(store.spark, store.path("keyless_reads"), _REJECTED_READ, _by_month("received_at"))
+        self.numbered = ()
 
     def apply(self, raw_reads: DataFrame, _version: int | None = None) -> None:
         """Insert new reads and replace corrected ones."""
-        screened = screen_reads(raw_reads)
-        self.quarantine.merge(_rejected(screened), _distinct)
-        self.reads.merge(merges.read_versions(_accepted(screened)), merges.latest_reads)
+        screened = screen_reads(raw_reads).persist()
+        try:
+            self.quarantine.merge(_rejected(screened), _distinct)
+            self.reads.merge(merges.read_versions(_accepted(screened)), merges.latest_reads)
+        finally:
+            screened.unpersist()
 
     def read(self) -> DataFrame:
         """The stored reads."""
@@ -186,11 +207,15 @@ class DeviceRuntime:
 
     def __init__(self, store: DatasetStore):
         self.days = MergeTable(store.spark, store.path("device_runtime"), self.SCHEMA, _by_month("runtime_date"))
+        self.numbered = ()
 
     def apply(self, payloads: DataFrame, _version: int | None = None) -> None:
         """Insert new days and replace those that were fetched again."""
-        with cached(parse_responses(payloads).drop("body")) as responses:
+        responses = parse_responses(payloads).drop("body").persist()
+        try:
             self.days.merge(merges.runtime_versions(responses), merges.latest_runtimes)
+        finally:
+            responses.unpersist()
 
     def read(self) -> DataFrame:
         """The stored days."""
@@ -207,6 +232,7 @@ class GridDemand:
 
     def __init__(self, store: DatasetStore):
         self.days = MergeTable(store.spark, store.path("merged_grid_demand"), self.SCHEMA)
+        self.numbered = ()
 
     def apply_cache(self, grid: DataFrame) -> None:
         """Insert the days of the cleaned cache. They never replace what a response said."""

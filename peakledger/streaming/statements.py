@@ -5,10 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from peakledger.metering import ACCOUNT
-from peakledger.operators.keyed import skew_join
+from peakledger.operators.keyed import salted_join, skew_join
 from peakledger.operators.settlement import statement_changes
+from peakledger.sources.scratch import scratch_folder
 from peakledger.sources.store import DatasetStore
 from peakledger.sources.versioned import AppendTable, MergeTable
+from peakledger.streaming.ledgers import by_event
 
 STATEMENT_SCHEMA = """
     event_id bigint, event_date string, customer_id string, enrollment_id bigint, full_name string,
@@ -24,45 +26,61 @@ FILE_KEY = ("source_file", "received_at")
 
 
 class StatementLedger:
-    """Every version of the statement, its adjustments against the version before, and the meter files it covers.
+    """The statement, its adjustments, and the meter files that it covers. ``settle`` turns raw reads into lines.
 
-    Adjustments are derived from two finished versions and carry the later one's number. However often a run is
-    repeated or wherever it stops, each is therefore issued exactly once. ``settle`` turns raw reads into a
-    statement.
+    A revision has one number in all tables. It first records its files and then the new lines of their accounts.
+    The adjustments and the statement follow from those records alone, and the statement comes last. However often
+    a run is repeated or wherever it stops, each adjustment is therefore issued exactly once.
     """
 
     def __init__(self, store: DatasetStore, settle: Callable[[DataFrame], DataFrame]):
+        self.spark = store.spark
         self.settle = settle
-        self.statement = MergeTable(store.spark, store.path("statement"), STATEMENT_SCHEMA)
-        self.adjustments = AppendTable(store.spark, store.path("adjustments"), ADJUSTMENT_SCHEMA)
         self.settled_files = AppendTable(store.spark, store.path("settled_files"), FILE_SCHEMA)
+        self.restated = MergeTable(store.spark, store.path("restated_lines"), STATEMENT_SCHEMA)
+        self.adjustments = AppendTable(store.spark, store.path("adjustments"), ADJUSTMENT_SCHEMA)
+        self.statement = MergeTable(store.spark, store.path("statement"), STATEMENT_SCHEMA, by_event())
 
     def is_issued(self) -> bool:
         """Whether there is a statement."""
-        return bool(self.statement.versions())
+        return self.statement.next_version() > 0
 
     def issue(self, raw_reads: DataFrame) -> None:
         """Store the first statement, from these reads."""
-        self.statement.commit(self.settle(raw_reads), version=0)
         self.settled_files.commit(raw_reads.select(*FILE_KEY).distinct(), version=0)
+        covered = skew_join(raw_reads, self.settled_files.read(), FILE_KEY, "left_semi")
+        self.statement.commit(self.settle(covered), version=0)
 
     def revise(self, raw_reads: DataFrame) -> None:
-        """Bring the statement up to date with all reads so far, and issue the differences.
+        """Bring the statement up to date with all reads so far, and issue the differences."""
+        if self.statement.next_version() < self.settled_files.next_version():
+            self._complete_revision(raw_reads)
+        late_files = raw_reads.select(*FILE_KEY).distinct().join(self.settled_files.read(), list(FILE_KEY), "left_anti")
+        if not late_files.isEmpty():
+            self.settled_files.commit(late_files)
+            self._complete_revision(raw_reads)
+
+    def _complete_revision(self, raw_reads: DataFrame) -> None:
+        """Cleaning and settlement never look across accounts, so only those in the new files are settled again.
 
-        Cleaning and settlement never look across accounts, so only the accounts in new files are settled again.
+        Only their lines are compared, and only the events in which a line differs are written again.
         """
-        arrived = raw_reads.select(ACCOUNT, *FILE_KEY).distinct()
-        late = skew_join(arrived, self.settled_files.read(), FILE_KEY, "left_anti")
-        if late.isEmpty():
-            return
-        accounts = late.select(ACCOUNT).distinct()
-        kept = skew_join(self.statement.read(), accounts, [ACCOUNT], "left_anti")
-        self.statement.commit(kept.unionByName(self.settle(skew_join(raw_reads, accounts, [ACCOUNT], "left_semi"))))
-        self._issue_adjustments()
-        self.settled_files.commit(late.select(*FILE_KEY).distinct())
-
-    def _issue_adjustments(self) -> None:
-        """Compare each version with the one before, including any that an earlier run did not get to."""
-        for version in sorted(self.statement.versions() - self.adjustments.versions() - {0}):
-            changes = statement_changes(self.statement.written_by(version - 1), self.statement.written_by(version))
-            self.adjustments.commit(changes, version)
+        version = self.statement.next_version()
+        late_reads = skew_join(raw_reads, self.settled_files.written_by(version), FILE_KEY, "left_semi")
+        with scratch_folder(self.spark, "revision") as scratch:
+            late_reads.select(ACCOUNT).distinct().write.parquet(f"{scratch}/accounts")
+            accounts = self.spark.read.parquet(f"{scratch}/accounts")
+
+            covered = skew_join(raw_reads, self.settled_files.read(), FILE_KEY, "left_semi")
+            spread_by = ["meter_id", "interval_start_local"]
+            their_reads = salted_join(covered, accounts, [ACCOUNT], "left_semi", spread_by=spread_by)
+            self.restated.commit(self.settle(their_reads), version, replacing={0})
+            current = self.restated.read()
+
+            skew_join(self.statement.read(), accounts, [ACCOUNT], "left_semi").write.parquet(f"{scratch}/previous")
+            previous = self.spark.read.parquet(f"{scratch}/previous")
+            self.adjustments.commit(statement_changes(previous, current), version)
+
+            parts = self.statement.parts_of(current.exceptAll(previous).union(previous.exceptAll(current)))
+            kept = skew_join(self.statement.read(parts), accounts, [ACCOUNT], "left_anti")
+            self.statement.commit(kept.union(current.where(by_event().isin(parts))), version, replacing=parts)

@@ -3,14 +3,16 @@
 With the same ``store_dir``, a job resumes from its checkpoint. :func:`follow` starts one that keeps running.
 """
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from peakledger.plans.tables import Inputs, open_inputs
-from peakledger.sources.files import child
+from peakledger.sources.files import child, read_record
 from peakledger.sources.store import DatasetStore
+from peakledger.sources.versioned import VersionedTable
 from peakledger.streaming.ledgers import DeviceState, EventLoad, IngestedReads, ReadCompleteness
 
 # Input per micro-batch. It bounds the work that is repeated after a stop.
@@ -20,15 +22,33 @@ MAX_BATCH_BYTES = 64 * 2**30
 class Ledger(Protocol):
     """A stored result that takes numbered deliveries, each of them once."""
 
+    numbered: Sequence[VersionedTable]
+
     def apply(self, delivery: DataFrame, version: int, /) -> None: ...
 
     def read(self) -> DataFrame: ...
 
 
 def follow(arrivals: DataFrame, ledger: Ledger, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
-    """Apply a stream to a ledger: at intervals such as ``"5 minutes"``, or by default until it has caught up."""
+    """Apply a stream to a ledger: at intervals such as ``"5 minutes"``, or by default until it has caught up.
+
+    The stream fails before it takes any input if the ledger's tables were built from another checkpoint, or if the
+    checkpoint has outlived them.
+    """
+
+    def apply_batch(delivery: DataFrame, batch: int) -> None:
+        stream_id = read_record(arrivals.sparkSession, child(checkpoint_dir, "metadata"))["id"]
+        for table in ledger.numbered:
+            table.claim(stream_id, batch)
+        # A ledger writes several tables, and the batch's files are read once for all of them.
+        delivery.persist()
+        try:
+            ledger.apply(delivery, batch)
+        finally:
+            delivery.unpersist()
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = arrivals.writeStream.foreachBatch(ledger.apply).option("checkpointLocation", checkpoint_dir)
+    writer = arrivals.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**trigger).start()
 
 

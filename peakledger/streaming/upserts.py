@@ -1,6 +1,9 @@
-"""Batch jobs that merge a source into a lasting table. With the same ``store_dir`` they can be run again at will."""
+"""Batch jobs that merge a source into a lasting table.
 
-from collections.abc import Iterator
+With the same ``store_dir`` they can be run again at will. Those on growing sources then merge only the new files.
+"""
+
+from collections.abc import Callable, Iterator
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +11,9 @@ from pyspark.sql import functions as F
 
 from peakledger.operators.reads import usable_reads
 from peakledger.plans.tables import Inputs, Tables, open_inputs
+from peakledger.sources.files import child
 from peakledger.sources.store import DatasetStore
+from peakledger.sources.versioned import AppendTable
 from peakledger.streaming.ledgers import DeviceRuntime, GridDemand, LatestReads
 from peakledger.streaming.statements import StatementLedger
 
@@ -34,19 +39,39 @@ def deliveries(rows: DataFrame, arrival: str, steps: int = BACKLOG_STEPS) -> Ite
     yield rows
 
 
+def _merge_new_files(source: DataFrame, arrival: str, merge: Callable[[DataFrame], None], table_dir: str) -> None:
+    """Merge the rows of the files that the table in ``table_dir`` has not had, scanning each once and no others.
+
+    A file is known by its path, size and time, so an export that was replaced is new. Files are recorded last:
+    after a stop they are merged again, which changes nothing.
+    """
+    merged_files = AppendTable(source.sparkSession, child(table_dir, "merged_files"), "file string")
+    file = F.concat_ws(
+        " ", "_metadata.file_path", "_metadata.file_size", F.unix_millis("_metadata.file_modification_time")
+    )
+    # Spark's own listing of the source is as long as this list, and it applies the filter to that listing.
+    known = [row.file for row in merged_files.read().collect()]
+    fresh = source.where(~file.isin(known)).withColumn("file", file).persist()
+    try:
+        if fresh.count() > 0:
+            for delivery in deliveries(fresh.drop("file"), arrival):
+                merge(delivery)
+            merged_files.commit(fresh.select("file").union(merged_files.read()).distinct(), replacing={0})
+    finally:
+        fresh.unpersist()
+
+
 def upsert_resubmitted_reads(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """Merge late and corrected meter files into a table that holds the latest version of each read."""
     table = LatestReads(DatasetStore(spark, store_dir))
-    for delivery in deliveries(open_inputs(spark, inputs).read("meter_reads"), "received_at"):
-        table.apply(delivery)
+    _merge_new_files(open_inputs(spark, inputs).read("meter_reads"), "received_at", table.apply, table.reads.folder)
     return table.read()
 
 
 def upsert_device_runtime(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """Merge the thermostats' overlapping 30-day histories into a table with a row per device and day."""
     table = DeviceRuntime(DatasetStore(spark, store_dir))
-    for delivery in deliveries(open_inputs(spark, inputs).read("device_payloads"), "fetched_at"):
-        table.apply(delivery)
+    _merge_new_files(open_inputs(spark, inputs).read("device_payloads"), "fetched_at", table.apply, table.days.folder)
     return table.read()
 
 

@@ -1,6 +1,9 @@
 """Streams and merges give the result of one batch, whatever the split, the order and the stops."""
 
+import json
+import os
 import random
+import shutil
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -8,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from peakledger.sources import versioned
 from peakledger.sources.raw import RawSources
 from peakledger.sources.store import DatasetStore
 from peakledger.sources.versioned import AppendTable, MergeTable
@@ -17,6 +21,12 @@ from tests.support import arrow_table, assert_same_table, by_key, defined, raw,
 from tests.untidy import untidy_tables
 
 TABLES = untidy_tables(seed=1)
+STREAMS = [
+    (streams.stream_meter_ingest, "meter_reads"),
+    (streams.stream_event_load, "meter_reads"),
+    (streams.stream_read_completeness, "meter_reads"),
+    (streams.stream_device_state, "device_payloads"),
+]
 
 
 def random_thirds(name):
@@ -30,8 +40,8 @@ def stop_after(monkeypatch):
     remaining = []
     commit = MergeTable.commit
 
-    def commit_then_stop(table, rows, version=None):
-        commit(table, rows, version)
+    def commit_then_stop(table, rows, version=None, replacing=()):
+        commit(table, rows, version, replacing)
         if remaining and remaining.pop():
             raise RuntimeError("stopped")
 
@@ -40,15 +50,7 @@ def stop_after(monkeypatch):
     return lambda commits: remaining.extend([True] + [False] * (commits - 1))
 
 
-@pytest.mark.parametrize(
-    ("job", "source"),
-    [
-        (streams.stream_meter_ingest, "meter_reads"),
-        (streams.stream_event_load, "meter_reads"),
-        (streams.stream_read_completeness, "meter_reads"),
-        (streams.stream_device_state, "device_payloads"),
-    ],
-)
+@pytest.mark.parametrize(("job", "source"), STREAMS)
 def test_a_stream_resumes_after_stops(spark, untidy_dir, tmp_path, stop_after, job, source):
     inputs, store = tmp_path / "inputs", str(tmp_path / "store")
     (inputs / f"{source}.parquet").mkdir(parents=True)
@@ -136,7 +138,7 @@ def test_merging_the_cache_again_does_not_undo_revisions(spark, untidy_dir, tmp_
     assert_same_table(stored.toArrow(), defined(untidy_dir, "merge_grid_payloads"))
 
 
-@pytest.mark.parametrize("commits", [1, 3, 4, 5])
+@pytest.mark.parametrize("commits", [1, 3, 4, 5, 6])
 def test_no_adjustment_is_lost_or_issued_twice(spark, untidy_dir, tmp_path, stop_after, commits):
     stop_after(commits)
     with pytest.raises(RuntimeError, match="stopped"):
@@ -163,7 +165,7 @@ def test_a_merge_rewrites_only_its_partitions_and_ignores_unfinished_versions(sp
 def test_an_unpartitioned_table_can_become_empty(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), "id bigint")
     table.commit(spark.range(3))
-    table.commit(spark.range(0))
+    table.merge(spark.range(1), lambda rows: rows.limit(0))
     assert table.read().isEmpty()
 
 
@@ -180,3 +182,111 @@ def test_deliveries_hold_every_row_once(spark):
     rows = [read(None, float(day), received_at=datetime(2024, 7, day)) for day in range(1, 8)]
     parts = upserts.deliveries(raw(spark, "meter_reads", rows), "received_at")
     assert [values(part, "usage_kwh") for part in parts] == [[1, 2], [3, 4], [5, 6, 7]]
+
+
+def land(inputs, source, name, rows):
+    (inputs / f"{source}.parquet").mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(source, rows), inputs / f"{source}.parquet" / f"{name}.parquet")
+
+
+def files_in(folder):
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+
+
+@pytest.mark.parametrize(("job", "source"), STREAMS)
+def test_tables_and_checkpoints_are_refused_without_each_other(spark, tmp_path, job, source):
+    inputs, store = tmp_path / "inputs", tmp_path / "store"
+    first, second, _ = random_thirds(source)
+    land(inputs, source, "first", first)
+    job(spark, str(inputs), str(store))
+    land(inputs, source, "second", second)
+
+    shutil.copytree(store, tmp_path / "tables", ignore=shutil.ignore_patterns("checkpoints"))
+    shutil.copytree(store / "checkpoints", tmp_path / "progress" / "checkpoints")
+    for half in ("tables", "tables", "progress"):
+        with pytest.raises(StreamingQueryException, match="not built from this stream's checkpoint"):
+            job(spark, str(inputs), str(tmp_path / half))
+
+
+@pytest.mark.parametrize(
+    ("job", "kind", "source"),
+    [
+        (upserts.upsert_resubmitted_reads, ledgers.LatestReads, "meter_reads"),
+        (upserts.upsert_device_runtime, ledgers.DeviceRuntime, "device_payloads"),
+    ],
+)
+def test_an_upsert_takes_only_new_and_replaced_files(spark, untidy_dir, tmp_path, monkeypatch, job, kind, source):
+    inputs, store = tmp_path / "inputs", tmp_path / "store"
+    first, second, third = random_thirds(source)
+    land(inputs, source, "kept", first)
+    land(inputs, source, "replaced", second[:1])
+    job(spark, str(inputs), str(store))
+    written = files_in(store)
+    job(spark, str(inputs), str(store))
+    assert files_in(store) == written
+
+    merged, apply = [], kind.apply
+    monkeypatch.setattr(kind, "apply", lambda ledger, rows: (merged.append(rows.count()), apply(ledger, rows)))
+    land(inputs, source, "replaced", second)
+    land(inputs, source, "new", third)
+    assert_same_table(job(spark, str(inputs), str(store)).toArrow(), defined(untidy_dir, job.__name__))
+    assert sum(merged) == len(second) + len(third)
+
+
+def test_a_merged_file_is_not_opened_again(spark, tmp_path):
+    inputs, store = tmp_path / "inputs", str(tmp_path / "store")
+    land(inputs, "meter_reads", "first", [read("2024-07-20 14:00:00", 1.0)])
+    upserts.upsert_resubmitted_reads(spark, str(inputs), store)
+
+    # The file is corrupted for the test, and keeps its size and time.
+    first = inputs / "meter_reads.parquet" / "first.parquet"
+    before = first.stat()
+    first.write_bytes(bytes(before.st_size))
+    os.utime(first, ns=(before.st_atime_ns, before.st_mtime_ns))
+    land(inputs, "meter_reads", "second", [read("2024-07-20 14:15:00", 2.0)])
+    assert sorted(values(upserts.upsert_resubmitted_reads(spark, str(inputs), store), "usage_kwh")) == [1.0, 2.0]
+
+
+def test_a_late_file_rewrites_only_the_events_whose_lines_it_changes(spark, tmp_path):
+    def event_file(event, day, during, **changes):
+        before = read(f"2024-07-{day} 13:45:00", 1.0, event_id=event, **changes)
+        return [before, read(f"2024-07-{day} 14:00:00", during, event_id=event, is_event_window=1, **changes)]
+
+    late = dict(source_file="interval_event_40_r1.csv", received_at=datetime(2024, 9, 1))
+    tables = {
+        "crm_customers": [dict(customer_id="C", utility_account_number="1000000001")],
+        "crm_enrollments": [dict(enrollment_id=1, customer_id="C", program_id=1)],
+        "crm_programs": [dict(program_id=1, capacity_rate_per_kw=10.0)],
+        "dr_events": [dict(event_id=event, program_id=1) for event in (1, 40)],
+        "meter_reads": [*event_file(1, 10, 0.5), *event_file(40, 20, 0.5), *event_file(40, 20, 0.0, **late)],
+    }
+    inputs, store = write_tables(tmp_path / "inputs", tables), tmp_path / "store"
+    adjustments = upserts.resettle_late_files(spark, inputs, str(store))
+    assert values(adjustments, "event_id", "previous_revenue_usd", "adjustment_usd") == [(40, 20.0, 10.0)]
+    assert [path.name for path in (store / "statement" / "version=1").glob("part=*")] == ["part=10"]
+
+    written = files_in(store)
+    upserts.resettle_late_files(spark, inputs, str(store))
+    assert files_in(store) == written
+
+
+def test_a_batch_of_responses_writes_only_its_own_thermostats(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledgers, "STATE_FOLD_BATCHES", 2)
+    ledger = ledgers.DeviceState(DatasetStore(spark, str(tmp_path)))
+    for batch, devices in enumerate(["ABC", "A", "B"]):
+        body = json.dumps({"devices": [{"device_id": device} for device in devices]})
+        ledger.apply(raw(spark, "device_payloads", [dict(response_id=batch, body=body)]), batch)
+    assert values(ledger.states.written_by(1), "device_id") == ["A"]
+    assert sorted(values(ledger.states.read(), "device_id", "documents")) == [("A", 2), ("B", 2), ("C", 1)]
+
+
+def test_a_commit_lists_no_past_version_and_survives_a_torn_manifest(spark, tmp_path, monkeypatch):
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    table.commit(spark.range(1))
+    (tmp_path / "_manifest-0.json").write_text('{"commits": 2, "next_')
+
+    listed, matching = [], versioned.matching
+    monkeypatch.setattr(versioned, "matching", lambda spark, glob: listed.append(glob) or matching(spark, glob))
+    table.commit(spark.range(1, 2))
+    assert sorted(values(table.read())) == [0, 1]
+    assert listed == [f"{tmp_path}/version=1/part=*"]
