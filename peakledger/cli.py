@@ -15,7 +15,7 @@ from peakledger.operators.baseline import BaselineRules
 from peakledger.operators.cohorts import Cohort
 from peakledger.session import build_session, local_settings
 from peakledger.sources.files import MissingDataError
-from peakledger.sources.store import CSV_OPTIONS
+from peakledger.sources.store import CSV_OPTIONS, OutdatedDataError
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -79,7 +79,7 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if something that it needs is missing."""
+    """Run one job. The exit status is 1 if something that it needs is missing or outdated."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("peakledger").setLevel(logging.INFO)
@@ -90,7 +90,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result = spark.sql(arguments.query)
         else:
             result = JOBS[arguments.job](spark, arguments.inputs, arguments.store, **_job_options(arguments))
-    except MissingDataError as error:
+    except (MissingDataError, OutdatedDataError) as error:
         print(error, file=sys.stderr)
         return 1
     _deliver(result, arguments)

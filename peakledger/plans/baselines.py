@@ -76,7 +76,7 @@ def baseline_method_comparison(
 ) -> DataFrame:
     """Per event: how far the simple baseline and the customer baseline disagree about load reduction."""
     tables = open_tables(spark, inputs, store_dir, rules)
-    return accuracy.compare_methods(tables.usage, tables.performance, rules)
+    return accuracy.compare_methods(tables.usage, tables.performance, rules).orderBy("event_id")
 
 
 def baseline_backtest(

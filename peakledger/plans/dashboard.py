@@ -64,7 +64,7 @@ class Dashboard:
             "weakest_zones": lambda: read_quality.weakest_zones(mine.reads, mine.signups),
             # Settlement
             "settlement_by_partner": lambda: incentives.incentives_by_partner(
-                mine.performance, tables.programs, mine.signups
+                mine.performance, tables.programs, mine.signups, tables.rules
             ),
             "settlement_totals": lambda: incentives.incentive_totals(panel("settlement_by_partner")),
             "negative_reductions": lambda: performance.negative_reductions(mine.performance),

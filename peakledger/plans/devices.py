@@ -21,7 +21,8 @@ def partner_scorecard(spark: SparkSession, inputs: Inputs, store_dir: str | None
     """Per partner: fleet size, mean device age, share recently online, revenue share and sign-up trend."""
     tables = open_tables(spark, inputs, store_dir)
     health = fleet.device_health(tables.signups, tables.telemetry, tables.partners)
-    return fleet.partner_scorecard(health, growth.partner_trend(growth.recent_weekly_enrollment(tables.signups)))
+    scores = fleet.partner_scorecard(health, growth.partner_trend(growth.recent_weekly_enrollment(tables.signups)))
+    return scores.orderBy("partner_name")
 
 
 def device_id_mismatches(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:

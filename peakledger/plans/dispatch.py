@@ -14,7 +14,7 @@ def peak_demand_days(spark: SparkSession, inputs: Inputs, store_dir: str | None
 
 def event_grid_context(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """Each event with its day's grid demand and peak flag, and its market's mean over all events."""
-    return open_tables(spark, inputs, store_dir).event_context
+    return open_tables(spark, inputs, store_dir).event_context.orderBy("event_id")
 
 
 def peak_event_share(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
@@ -26,7 +26,7 @@ def peak_event_share(spark: SparkSession, inputs: Inputs, store_dir: str | None
 def event_delivery(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """Per event: MW called against MW delivered, and the share of enrolled customers who were active."""
     tables = open_tables(spark, inputs, store_dir)
-    return events.event_delivery(tables.events, tables.programs, tables.enrollments)
+    return events.event_delivery(tables.events, tables.programs, tables.enrollments).orderBy("event_date", "event_id")
 
 
 def event_performance(
@@ -34,7 +34,7 @@ def event_performance(
 ) -> DataFrame:
     """Per event: MW and participation as measured against baselines, beside the MW called and reported."""
     tables = open_tables(spark, inputs, store_dir, rules)
-    return performance.event_performance(tables.performance, tables.events, rules)
+    return performance.event_performance(tables.performance, tables.events, rules).orderBy("event_date", "event_id")
 
 
 def event_scorecard(
@@ -43,12 +43,13 @@ def event_scorecard(
     """Each event rated green, yellow or red by its reported delivery, beside the measured figures."""
     tables = open_tables(spark, inputs, store_dir, rules)
     measured = performance.event_performance(tables.performance, tables.events, rules)
-    return events.event_scorecard(tables.events, measured)
+    return events.event_scorecard(tables.events, measured).orderBy("event_date", "event_id")
 
 
 def event_mw_long(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """Called and delivered MW per event in long form, for charts and exports."""
-    return events.event_mw_long(open_tables(spark, inputs, store_dir).events)
+    megawatts = events.event_mw_long(open_tables(spark, inputs, store_dir).events)
+    return megawatts.orderBy("event_date", "event_id", "metric")
 
 
 def eligible_customer_events(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
@@ -62,9 +63,10 @@ def capacity_realization(spark: SparkSession, inputs: Inputs, store_dir: str | N
     """Per event: the kW that active customers pledged against the kW measured on their meters."""
     tables = open_tables(spark, inputs, store_dir)
     customers = tables.raw.read("crm_customers")
-    return events.capacity_realization(tables.enrollments, tables.events, customers, tables.performance)
+    realized = events.capacity_realization(tables.enrollments, tables.events, customers, tables.performance)
+    return realized.orderBy("event_id")
 
 
 def response_fatigue(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """Whether meters respond less when they are called several days in a row, as in a heat wave."""
-    return performance.response_fatigue(open_tables(spark, inputs, store_dir).performance)
+    return performance.response_fatigue(open_tables(spark, inputs, store_dir).performance).orderBy("day_in_a_row")

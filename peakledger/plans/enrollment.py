@@ -37,24 +37,28 @@ def enrollment_kpis(spark: SparkSession, inputs: Inputs, store_dir: str | None =
 
 def weekly_registrations(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """Sign-ups per partner, zone, market and week, with week-over-week growth."""
-    return growth.weekly_registrations(open_tables(spark, inputs, store_dir).signups)
+    weeks = growth.weekly_registrations(open_tables(spark, inputs, store_dir).signups)
+    return weeks.orderBy("partner_name", "utility_zone", "iso_market", "week_start_date")
 
 
 def recent_weekly_enrollment(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """Weekly sign-ups per partner over the last six months."""
-    return growth.recent_weekly_enrollment(open_tables(spark, inputs, store_dir).signups)
+    weeks = growth.recent_weekly_enrollment(open_tables(spark, inputs, store_dir).signups)
+    return weeks.orderBy("week_start_date", "partner_name")
 
 
 def partner_trend(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """Each partner's latest week of sign-ups against the one before, and whether that is a decline."""
-    return growth.partner_trend(recent_weekly_enrollment(spark, inputs, store_dir))
+    return growth.partner_trend(recent_weekly_enrollment(spark, inputs, store_dir)).orderBy("partner_name")
 
 
 def partner_footprint(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """Each partner's sign-ups, thermostats and active homes, by market and by zone."""
-    return growth.partner_footprint(open_tables(spark, inputs, store_dir).signups)
+    footprint = growth.partner_footprint(open_tables(spark, inputs, store_dir).signups)
+    return footprint.orderBy("partner_name", "area_type", "area")
 
 
 def signup_cohort_retention(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """The share of each partner's monthly sign-ups that has not opted out after 3, 6 and 12 months."""
-    return growth.cohort_retention(open_tables(spark, inputs, store_dir).signups)
+    retention = growth.cohort_retention(open_tables(spark, inputs, store_dir).signups)
+    return retention.orderBy("partner_name", "cohort_month", "months_after")

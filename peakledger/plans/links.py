@@ -1,10 +1,11 @@
 """Jobs that tie sign-ups to the records of the other sources, and list what could not be tied."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peakledger.operators import identity, linking, notes, signups
 from peakledger.plans.tables import Inputs, open_tables
-from peakledger.sources.scratch import materialize
+from peakledger.sources.scratch import new_folder
 
 
 def link_customers(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
@@ -40,14 +41,18 @@ def link_match_rates(spark: SparkSession, inputs: Inputs, store_dir: str | None
 
 def link_losses(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """Per partner: the sign-ups that have no customer, no thermostat or no meter usage."""
-    return linking.link_losses(open_tables(spark, inputs, store_dir).signup_master, "partner_name")
+    losses = linking.link_losses(open_tables(spark, inputs, store_dir).signup_master, "partner_name")
+    return losses.orderBy("partner_name")
 
 
 def funnel_stage_counts(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """How many linked sign-ups, and rows of the event master, stand at each funnel stage."""
     tables = open_tables(spark, inputs, store_dir)
-    master = materialize(tables.signup_master, "signup-master")
-    return linking.stage_counts(master, linking.event_master(master, tables.reads))
+    master_path = new_folder(spark, "signup-master")
+    tables.signup_master.write.parquet(master_path)
+    master = spark.read.parquet(master_path)
+    counts = linking.stage_counts(master, linking.event_master(master, tables.reads))
+    return counts.orderBy(F.desc("signups"), "enrollment_funnel_stage")
 
 
 def status_conflicts(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:

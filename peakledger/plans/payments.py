@@ -1,6 +1,7 @@
 """Jobs that say what is owed to customers and partners, and check those sums."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peakledger.operators import incentives, settlement
 from peakledger.operators.baseline import HIGH_5_OF_10, BaselineRules
@@ -26,14 +27,16 @@ def double_settled_accounts(spark: SparkSession, inputs: Inputs, store_dir: str
 def partner_revenue_share(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """Each partner's monthly share of the settled revenue of the enrollments that it brought in."""
     tables = open_tables(spark, inputs, store_dir)
-    return settlement.partner_revenue_share(tables.statement, tables.enrollments, tables.partners)
+    shares = settlement.partner_revenue_share(tables.statement, tables.enrollments, tables.partners)
+    return shares.orderBy("partner_id", "event_month")
 
 
 def meter_data_tie_out(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """Raw meter rows and energy tied out to the settlement, showing per event where every read went."""
     tables = open_tables(spark, inputs, store_dir)
     raw_reads, customers = tables.raw.read("meter_reads"), tables.raw.read("crm_customers")
-    return settlement.tie_out(raw_reads, tables.reads, customers, tables.enrollments, tables.programs, tables.events)
+    tied = settlement.tie_out(raw_reads, tables.reads, customers, tables.enrollments, tables.programs, tables.events)
+    return tied.orderBy("event_id")
 
 
 def meter_incentives(
@@ -49,7 +52,8 @@ def settlement_by_partner(
 ) -> DataFrame:
     """Incentives, mean reduction and negative cases per partner."""
     tables = open_tables(spark, inputs, store_dir, rules)
-    return incentives.incentives_by_partner(tables.performance, tables.programs, tables.signups, rules)
+    owed = incentives.incentives_by_partner(tables.performance, tables.programs, tables.signups, rules)
+    return owed.orderBy(F.desc("total_incentive_usd"), "segment")
 
 
 def settlement_totals(

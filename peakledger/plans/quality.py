@@ -45,12 +45,12 @@ def read_completeness(spark: SparkSession, inputs: Inputs, store_dir: str | None
 
 def read_quality_by_file(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """Shares of actual, estimated and missing reads per event file, flagging the files to follow up."""
-    return read_quality.quality_by_file(open_tables(spark, inputs, store_dir).reads)
+    return read_quality.quality_by_file(open_tables(spark, inputs, store_dir).reads).orderBy("event_id", "source_file")
 
 
 def read_quality_by_event(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """Shares of actual, estimated and missing reads per event, flagging the events to follow up."""
-    return read_quality.quality_by_event(open_tables(spark, inputs, store_dir).reads)
+    return read_quality.quality_by_event(open_tables(spark, inputs, store_dir).reads).orderBy("event_id")
 
 
 def weakest_zones(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
@@ -72,7 +72,8 @@ def reads_lost_to_dedupe(spark: SparkSession, inputs: Inputs, store_dir: str | N
 
 def meter_file_deliveries(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """Per meter file: how late it landed, and how many first reads, corrections and repeats it brought."""
-    return feeds.file_deliveries(open_tables(spark, inputs, store_dir).raw.read("meter_reads"))
+    files = feeds.file_deliveries(open_tables(spark, inputs, store_dir).raw.read("meter_reads"))
+    return files.orderBy("received_at", "source_file")
 
 
 def usage_spikes(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:

@@ -74,19 +74,15 @@ def clean_all_sources(spark: SparkSession, inputs: Inputs, store_dir: str | None
     """
     raw, store = open_inputs(spark, inputs), DatasetStore(spark, store_dir)
     raw.require(["portal_signups", *CRM_TABLES, "device_payloads", "meter_reads", "grid_demand"])
-
-    def report() -> DataFrame:
-        tables = Tables(raw)
-        parts = [
-            audits.audit_signups(raw.read("portal_signups")),
-            audits.audit_crm(*map(raw.read, CRM_TABLES)),
-            audits.audit_devices(tables.responses),
-            audits.audit_reads(raw.read("meter_reads")),
-            audits.audit_grid(tables.grid),
-        ]
-        return store.write_report("data_quality", stacked(parts))
-
-    return together(spark, [lambda: stages.refresh(raw, store, CLEAN_DATASETS), report])[1]
+    stages.refresh(raw, store, CLEAN_DATASETS)
+    report = (
+        audits.audit_signups(raw.read("portal_signups"))
+        .union(audits.audit_crm(*map(raw.read, CRM_TABLES)))
+        .union(store.read("reports/device_audit"))
+        .union(audits.audit_reads(raw.read("meter_reads")))
+        .union(audits.audit_grid(store.read(GRID)))
+    )
+    return store.write_report("data_quality", report)
 
 
 def ingest_grid_demand(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:

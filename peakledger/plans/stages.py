@@ -4,12 +4,13 @@ import logging
 import time
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import asdict
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from peakledger.operators import crm, linking, performance, reads, telemetry
+from peakledger.operators import audits, crm, linking, performance, reads, telemetry
 from peakledger.operators.baseline import HIGH_5_OF_10, BaselineRules
 from peakledger.plans.parallel import together
 from peakledger.plans.tables import (
@@ -30,7 +31,7 @@ from peakledger.plans.tables import (
     Tables,
 )
 from peakledger.sources.raw import RawSources
-from peakledger.sources.scratch import Scratch
+from peakledger.sources.scratch import scratch_folder
 from peakledger.sources.store import DatasetStore
 
 log = logging.getLogger(__name__)
@@ -53,17 +54,28 @@ def _store_grid(tables: Tables, store: DatasetStore) -> None:
     store.export_csv("grid_demand", store.write(GRID, tables.grid))
 
 
+def _store_reads(tables: Tables, store: DatasetStore) -> None:
+    store.write(READS, reads.clean_reads(tables.raw.read("meter_reads")), partition_by=["event_id"])
+
+
 def _store_telemetry(tables: Tables, store: DatasetStore) -> None:
-    def report_unreadable() -> None:
-        skipped = telemetry.unreadable_responses(tables.raw.read("device_payloads"))
-        if count := store.write_report("unreadable_responses", skipped).count():
+    """Parse each response once, for the flat rows, their audit and the list of responses to fetch again."""
+    responses = tables.responses.drop("body").persist()
+    try:
+        unreadable = store.write_report("unreadable_responses", telemetry.unreadable_responses(responses))
+        if count := unreadable.count():
             log.warning("Skipped %d unreadable responses of the thermostat service", count)
-
-    together(store.spark, [lambda: store.write(TELEMETRY, tables.telemetry), report_unreadable])
+        steps = [
+            lambda: store.write(TELEMETRY, telemetry.flatten_responses(responses), partition_by=["runtime_date"]),
+            lambda: store.write_report("device_audit", audits.audit_devices(responses)),
+        ]
+        together(store.spark, steps)
+    finally:
+        responses.unpersist()
 
 
 _CLEANINGS = {
-    READS: _Cleaning("meter_reads", lambda t, store: store.write(READS, reads.clean_reads(t.raw.read("meter_reads")))),
+    READS: _Cleaning("meter_reads", _store_reads),
     TELEMETRY: _Cleaning("device_payloads", _store_telemetry),
     SIGNUPS: _Cleaning("portal_signups", lambda t, store: store.write(SIGNUPS, t.signups)),
     CUSTOMERS: _Cleaning(
@@ -98,12 +110,13 @@ def link_stage(raw: RawSources, store: DatasetStore) -> None:
     """Store the event master, with reports of the match rates and of the losses per funnel stage."""
     store.require(MADE_FROM[MASTER])
     tables = StoredTables(raw, store)
-    with Scratch(raw.spark, "link") as scratch:
-        master = scratch.materialize(tables.signup_master)
+    with scratch_folder(raw.spark, "link") as master_path:
+        tables.signup_master.write.parquet(master_path)
+        master = raw.spark.read.parquet(master_path)
         _, rates, losses = together(
             raw.spark,
             [
-                lambda: store.write(MASTER, linking.event_master(master, tables.reads)),
+                lambda: store.write(MASTER, linking.event_master(master, tables.reads), made_from=MADE_FROM[MASTER]),
                 lambda: store.write_report("link_match_rates", linking.match_rates(master)),
                 lambda: store.write_report("link_losses", linking.link_losses(master, "enrollment_funnel_stage")),
             ],
@@ -116,10 +129,17 @@ def baseline_stage(raw: RawSources, store: DatasetStore, rules: BaselineRules =
     """Store each meter's performance with its event's totals, and a report with a row per event."""
     store.require(MADE_FROM[PERFORMANCE])
     tables = StoredTables(raw, store, rules)
-    with Scratch(raw.spark, "baseline") as scratch:
-        meters = scratch.materialize(performance.meter_performance(tables.meter_events, rules))
+    with scratch_folder(raw.spark, "baseline") as meters_path:
+        performance.meter_performance(tables.meter_events, rules).write.parquet(meters_path)
+        meters = raw.spark.read.parquet(meters_path)
         summary = store.write_report("event_performance", performance.event_performance(meters, tables.events, rules))
-        store.write(PERFORMANCE, performance.with_event_totals(meters, summary))
+        store.write(
+            PERFORMANCE,
+            performance.with_event_totals(meters, summary),
+            partition_by=["event_id"],
+            made_from=MADE_FROM[PERFORMANCE],
+            settings=asdict(rules),
+        )
     log_report("Performance per event", summary)
 
 
@@ -128,11 +148,13 @@ def refresh(
 ) -> dict[str, float]:
     """Rebuild the named datasets and all that they are made from, and return each stage's elapsed seconds.
 
-    The first stage that fails stops the run. Every dataset is overwritten whole, so running again after a stop
-    gives the same result as a run that was never disturbed.
+    The first stage that fails stops the run, and the datasets that it did not get to count as missing. Every
+    dataset is overwritten whole, so running again after a stop gives the same result as an undisturbed run.
     """
     wanted = set(datasets).union(*(MADE_FROM.get(name, ()) for name in datasets))
     require_sources(raw, wanted)
+    if len(wanted) > 1:
+        store.withdraw(wanted)
     seconds: dict[str, float] = {}
     with _timed("clean", seconds):
         clean_stage(raw, store, wanted.intersection(CLEAN_DATASETS))

@@ -35,7 +35,7 @@ def open_inputs(spark: SparkSession, inputs: Inputs) -> RawSources:
 
 
 class Tables:
-    """Lazy plans of the shared datasets, each computed from the raw sources."""
+    """Plans of the shared datasets, each made from the raw sources when it is first asked for."""
 
     def __init__(self, raw: RawSources, rules: BaselineRules = HIGH_5_OF_10):
         self.raw = raw
@@ -158,10 +158,13 @@ def _stored(name: str) -> cached_property:
 
 
 class StoredTables(Tables):
-    """The same datasets, starting from what a refresh has stored instead of cleaning and measuring again."""
+    """The same datasets, starting from what a refresh has stored instead of cleaning and measuring again.
 
-    def __init__(self, raw: RawSources, store: DatasetStore, rules: BaselineRules = HIGH_5_OF_10):
-        super().__init__(raw, rules)
+    Without ``rules``, those of the stored performance apply.
+    """
+
+    def __init__(self, raw: RawSources, store: DatasetStore, rules: BaselineRules | None = None):
+        super().__init__(raw, rules or BaselineRules(**store.stamp(PERFORMANCE).get("settings", {})))
         self.store = store
 
     signups = _stored(SIGNUPS)
@@ -177,16 +180,21 @@ class StoredTables(Tables):
 
     @cached_property
     def performance(self) -> DataFrame:
-        """Load reduction per meter and event, without the stored figures of the events."""
-        return self.store.read(PERFORMANCE).drop(*performance.EVENT_TOTALS)
+        """Load reduction per meter and event: as stored if that was measured by these rules, else measured anew."""
+        stored = self.store.read(PERFORMANCE)
+        if BaselineRules(**self.store.stamp(PERFORMANCE)["settings"]) == self.rules:
+            return stored.drop(*performance.EVENT_TOTALS)
+        return performance.meter_performance(self.meter_events, self.rules)
 
 
 def open_tables(
-    spark: SparkSession, inputs: Inputs, store_dir: str | None = None, rules: BaselineRules = HIGH_5_OF_10
+    spark: SparkSession, inputs: Inputs, store_dir: str | None = None, rules: BaselineRules | None = None
 ) -> Tables:
     """The shared datasets: from the refreshed folder ``store_dir`` if one is given, else from the raw inputs.
 
-    Stored performance is taken as it was measured, so ``rules`` should be those of the refresh.
+    Without ``rules``, baselines follow those of the store, or else the usual ones.
     """
     raw = open_inputs(spark, inputs)
-    return Tables(raw, rules) if store_dir is None else StoredTables(raw, DatasetStore(spark, store_dir), rules)
+    if store_dir is None:
+        return Tables(raw, rules or HIGH_5_OF_10)
+    return StoredTables(raw, DatasetStore(spark, store_dir), rules)

@@ -26,6 +26,7 @@ def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
         "spark.buffer.pageSize": "4m",
         "spark.ui.showConsoleProgress": "false",
     }

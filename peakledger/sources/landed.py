@@ -19,9 +19,11 @@ RESPONSE_FILES = "*.json"
 def read_csv(reader: Reader, path: str, schema: str, multi_line: bool = False) -> DataFrame:
     """CSV files with a header, which must name the schema's columns in order. Unreadable values are null.
 
-    ``multi_line`` allows line breaks inside quoted values, at the price of one task per file.
+    ``multi_line`` allows line breaks inside quoted values. One task must then parse a whole file, so export large
+    tables as a folder of several. Their rows are dealt out at once, so that all later work is spread either way.
     """
-    return reader.schema(schema).csv(path, header=True, enforceSchema=False, escape='"', multiLine=multi_line)
+    rows = reader.schema(schema).csv(path, header=True, enforceSchema=False, escape='"', multiLine=multi_line)
+    return rows.hint("rebalance") if multi_line else rows
 
 
 def read_meter_files(reader: Reader, folder: str) -> DataFrame:

@@ -1,52 +1,98 @@
 """The output folder: named Parquet datasets, with CSV exports and run reports beside them."""
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from peakledger.sources.files import SUCCESS_MARKER, MissingDataError, child, exists, overwriting
+from peakledger.sources.files import MissingDataError, child, overwriting, read_record, write_record
 from peakledger.sources.scratch import new_folder
 
 # A header, quotes doubled as spreadsheets expect, and text with its white space.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+STAMP_FILE = "_stamp.json"
+
+
+class OutdatedDataError(RuntimeError):
+    """Raised before a job starts, naming the datasets whose inputs have been rebuilt since they were made."""
+
+    def __init__(self, names: Iterable[str], folder: str):
+        self.names = list(names)
+        super().__init__(f"Rebuild these datasets in {folder}, which stem from an earlier run: {', '.join(self.names)}")
+
 
 class DatasetStore:
     """Datasets at ``<folder>/<name>``. Without a folder, a new one is taken in the cluster's shared folder.
 
-    A dataset counts only once its write has finished, so a run that stopped halfway is never read as complete.
+    A finished dataset gets a stamp with an id, its schema, the settings that shaped it and the ids of the datasets
+    that it was made from. A run that stopped halfway is thus never read as complete, nor mixed with an earlier one.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder) if folder else new_folder(spark, "store")
-        self._written: dict[str, StructType] = {}
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         """Where the dataset lies."""
         return child(self.folder, name)
 
+    def stamp(self, name: str) -> dict:
+        """The dataset's ``id``, ``schema``, ``settings`` and ``made_from``. Empty unless it is there and complete."""
+        return read_record(self.spark, child(self.folder, name, STAMP_FILE)) or {}
+
     def has(self, name: str) -> bool:
         """Whether the dataset is there and complete."""
-        return exists(self.spark, child(self.folder, name, SUCCESS_MARKER))
+        return bool(self.stamp(name))
 
     def require(self, names: Iterable[str]) -> None:
-        """Fail with the names of all datasets that are absent or incomplete."""
-        if missing := [name for name in names if not self.has(name)]:
+        """Fail with the names of all datasets that are absent or incomplete, or else of all that are outdated."""
+        stamps = {name: self.stamp(name) for name in names}
+        if missing := [name for name, stamp in stamps.items() if not stamp]:
             raise MissingDataError("datasets", missing, self.folder)
+        outdated = [
+            name
+            for name, stamp in stamps.items()
+            if any(self.stamp(source).get("id") != used for source, used in stamp["made_from"].items())
+        ]
+        if outdated:
+            raise OutdatedDataError(outdated, self.folder)
+
+    def withdraw(self, names: Iterable[str]) -> None:
+        """Make datasets that are about to be rebuilt together count as incomplete until each has been."""
+        for name in filter(self.has, names):
+            write_record(self.spark, child(self.folder, name, STAMP_FILE), {})
 
     def read(self, name: str) -> DataFrame:
-        """The stored dataset."""
+        """The stored dataset, with its partition columns in their own place and type."""
         self.require([name])
-        reader = self.spark.read.schema(self._written[name]) if name in self._written else self.spark.read
-        return reader.parquet(self.path(name))
+        stamp = self.stamp(name)
+        if stamp["id"] not in self._opened:
+            schema = StructType.fromJson(stamp["schema"])
+            self._opened[stamp["id"]] = self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
+        return self._opened[stamp["id"]]
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        made_from: Sequence[str] = (),
+        settings: Mapping[str, object] | None = None,
+    ) -> DataFrame:
         """Replace the dataset and return it as stored."""
+        stamp = {
+            "id": uuid.uuid4().hex,
+            "schema": rows.schema.jsonValue(),
+            "settings": settings,
+            "made_from": {source: self.stamp(source)["id"] for source in made_from},
+        }
+        self.withdraw([name])
         laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
         overwriting(laid_out).partitionBy(*partition_by).parquet(self.path(name))
-        self._written[name] = rows.schema
+        write_record(self.spark, child(self.folder, name, STAMP_FILE), stamp)
         return self.read(name)
 
     def write_report(self, name: str, rows: DataFrame) -> DataFrame:

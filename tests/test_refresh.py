@@ -7,16 +7,18 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from peakledger import cli
 from peakledger.jobs import JOBS
+from peakledger.operators.baseline import BaselineRules
 from peakledger.operators.cohorts import Cohort
-from peakledger.plans import dashboard, refresh, stages
-from peakledger.plans.tables import ALL_DATASETS, CLEAN_DATASETS, MASTER, PERFORMANCE, SIGNUPS
+from peakledger.plans import baselines, dashboard, payments, refresh, stages
+from peakledger.plans.tables import ALL_DATASETS, CLEAN_DATASETS, MASTER, PERFORMANCE, READS, SIGNUPS, TELEMETRY
 from peakledger.sources.files import MissingDataError
 from peakledger.sources.raw import RawSources
 from peakledger.sources.schemas import RAW_SCHEMAS
-from peakledger.sources.store import DatasetStore
+from peakledger.sources.store import DatasetStore, OutdatedDataError
 from tests.support import assert_same_table, by_key, defined, unfinished, values, write_tables
 
 
@@ -42,6 +44,48 @@ def test_a_rerun_after_a_stop_completes_every_dataset(spark, untidy_dir, tmp_pat
     assert_same_table(store.read(MASTER).toArrow(), defined(untidy_dir, MASTER))
 
 
+def test_a_store_of_two_runs_is_refused(spark, sample_dir, sample_store, tmp_path, monkeypatch):
+    store = str(shutil.copytree(sample_store, tmp_path / "store"))
+    refresh.clean_portal_signups(spark, sample_dir, store)
+    for job in (dashboard.dashboard_snapshot, refresh.check_outputs):
+        with pytest.raises(OutdatedDataError) as outdated:
+            job(spark, sample_dir, store)
+        assert outdated.value.names == [MASTER]
+
+    def stop_after_one_dataset(raw, store, datasets):
+        clean_stage(raw, store, [SIGNUPS])
+        raise RuntimeError("stopped")
+
+    clean_stage = stages.clean_stage
+    monkeypatch.setattr(stages, "clean_stage", stop_after_one_dataset)
+    with pytest.raises(RuntimeError, match="stopped"):
+        refresh.refresh_all_stages(spark, sample_dir, store)
+    with pytest.raises(MissingDataError) as missing:
+        dashboard.dashboard_snapshot(spark, sample_dir, store)
+    assert set(missing.value.names) == set(ALL_DATASETS) - {SIGNUPS}
+
+
+def test_rules_that_differ_from_the_stored_ones_are_honoured(spark, sample_dir, sample_store):
+    as_stored = baselines.meter_performance(spark, sample_dir, sample_store)
+    assert all(PERFORMANCE in file for file in as_stored.inputFiles())
+
+    rules = BaselineRules(adjustment_cap=0.05)
+    factors = values(baselines.meter_performance(spark, sample_dir, sample_store, rules), "morning_adjustment_factor")
+    assert (min(factors), max(factors)) == (0.95, 1.05)
+    owed = values(payments.settlement_totals(spark, sample_dir, sample_store, rules))
+    assert owed == values(payments.settlement_totals(spark, sample_dir, rules=rules))
+    assert owed != values(payments.settlement_totals(spark, sample_dir, sample_store))
+
+
+@pytest.mark.parametrize(
+    ("name", "column"), [(READS, "event_id"), (PERFORMANCE, "event_id"), (TELEMETRY, "runtime_date")]
+)
+def test_a_question_about_one_event_or_day_reads_only_its_partition(spark, sample_store, capsys, name, column):
+    rows = DatasetStore(spark, sample_store).read(name)
+    rows.where(F.col(column) == rows.agg(F.max(column)).first()[0]).explain()
+    assert re.search(rf"PartitionFilters: \[[^\]]*{column}#\w+ = ", capsys.readouterr().out)
+
+
 def test_all_missing_sources_are_named_before_anything_is_written(spark, tmp_path):
     with pytest.raises(MissingDataError) as error:
         refresh.refresh_all_stages(spark, str(tmp_path), str(tmp_path / "store"))

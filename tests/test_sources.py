@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import duckdb
 import pytest
 from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from peakledger.plans import refresh
 from peakledger.sources import scratch
@@ -16,7 +17,7 @@ from peakledger.sources.files import MissingDataError
 from peakledger.sources.raw import LANDINGS, RawSources
 from peakledger.sources.store import DatasetStore
 from peakledger.streaming import streams
-from tests.support import arrow_table, assert_same_table, defined, raw, unfinished, values, write_tables
+from tests.support import arrow_table, assert_same_table, by_key, defined, raw, unfinished, values, write_tables
 from tests.untidy import untidy_tables
 
 TABLES = untidy_tables(seed=1)
@@ -143,13 +144,13 @@ def test_an_unfinished_dataset_counts_as_missing(spark, tmp_path):
 
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark, tmp_path, settings):
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", scratch.CHECKPOINT_SETTING: str(tmp_path)})
-    files = scratch.materialize(spark.range(3), "numbers").inputFiles()
-    assert files
-    assert all(str(tmp_path) in file for file in files)
-
+    spark.range(3).write.parquet(scratch.new_folder(spark, "numbers"))
     kept = set(tmp_path.rglob("*"))
-    with scratch.Scratch(spark, "numbers") as block:
-        assert block.materialize(spark.range(3)).count() == 3
+    assert any(path.suffix == ".parquet" for path in kept)
+
+    with scratch.scratch_folder(spark, "numbers") as folder:
+        spark.range(3).write.parquet(folder)
+        assert spark.read.parquet(folder).count() == 3
         assert set(tmp_path.rglob("*")) > kept
     assert set(tmp_path.rglob("*")) == kept
 
@@ -189,3 +190,15 @@ def test_growing_crm_tables_are_read_over_several_connections(spark, tmp_path, m
         "crm_enrollments": dict(column="enrollment_id", lowerBound=1, upperBound=900, numPartitions=4),
         "dr_events": {},
     }
+
+
+def test_a_crm_export_may_have_several_files_and_is_spread_beyond_them(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    header = "enrollment_id,customer_id,program_id,partner_id,enrolled_date,status,capacity_kw,notes\n"
+    (tmp_path / "crm_enrollments.csv").mkdir()
+    for part in range(2):
+        lines = (f'{number},C,1,1,2024-01-01,active,2,"one\ntwo"\n' for number in range(part, 200, 2))
+        (tmp_path / "crm_enrollments.csv" / f"{part}.csv").write_text(header + "".join(lines))
+    rows = RawSources(spark, tmp_path).read("crm_enrollments")
+    assert by_key(rows, "enrollment_id", "notes") == dict.fromkeys(range(200), "one\ntwo")
+    assert len(set(values(rows, F.spark_partition_id()))) > 2
