@@ -8,6 +8,8 @@ partitioned.
 
 import math
 import os
+import re
+import string
 from array import array
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
@@ -34,6 +36,10 @@ _REMEMBERED_CHUNKS = 500_000
 _REMEMBERED_BYTES = 24
 _CHUNKS_PER_CALL = 5_000
 
+# For each byte, whether it is an ASCII letter, and whether it is a mark that often ends a word.
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b".,;:!?\n"))
+
 # The pieces of one length are numbered in at least this many lanes, and in more if a lane would outgrow its rows.
 _MIN_LANES = 64
 _LANE_ROWS = 50_000
@@ -46,7 +52,7 @@ _SLOTS = "slot_length long, first_rank long, end_rank long, first_sequence long,
 
 
 def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether no token and no rule reaches from a visible character into a space that follows it."""
+    """Whether it splits texts by the byte-level rule alone, and has no added token that a cut could disturb."""
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
     return (
@@ -54,15 +60,33 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content for token in added)
+        and all(re.fullmatch(r"<[\w|/]+>", token.content) for token in added)
+        and not any(token.rstrip or token.single_word for token in added)
     )
 
 
+def _pre_token_edges(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Places in texts laid end to end where the byte-level rule always splits, whatever lies beyond them."""
+    # A space after printable ASCII or after U+00C0 to U+07FF, neither of which holds any white space.
+    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
+    last, lead = data[spaces - 1], data[spaces - 2]
+    spaces = spaces[((last > ord(" ")) & (last <= ord("~"))) | ((lead >= 0xC3) & (lead <= 0xDF))]
+
+    marks = np.flatnonzero(_IS_MARK[data[1:]]) + 1
+    marks = marks[_IS_LETTER[data[marks - 1]]]
+
+    # A line break is a pre-token by itself if a letter of the same text follows it.
+    breaks = np.flatnonzero(data[:-1] == ord("\n"))
+    breaks = breaks[_IS_LETTER[data[breaks + 1]] & ~np.isin(breaks + 1, text_bounds)]
+    return np.concatenate([text_bounds, spaces, marks, breaks, breaks + 1])
+
+
 class Encoder:
     """Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    A byte-level tokenizer encodes each word with its leading space on its own. Texts are then cut into such
-    chunks, and only those not seen before go to the tokenizer. For other tokenizers a chunk is a whole text.
+    A byte-level tokenizer encodes each word with its leading space apart from the marks that follow. Texts are then
+    cut into such chunks, and only those not seen before go to the tokenizer. For other tokenizers a chunk is a whole
+    text.
     """
 
     def __init__(self, path: str):
@@ -76,22 +100,15 @@ class Encoder:
         """The ids of each UTF-8 text, as an array of ``TOKEN_ID``."""
         data = np.frombuffer(b"".join(texts), np.uint8)
         text_bounds = offsets([len(text) for text in texts])
-        cuts = distinct(np.concatenate([text_bounds, self._word_ends(data)]) if self._cuts_words else text_bounds)
+        cuts = distinct(_pre_token_edges(data, text_bounds) if self._cuts_words else text_bounds)
         chunks, numbers = distinct_strings(data, cuts)
         encoded = self._encode_chunks(chunks)
-        starts = offsets([len(ids) // TOKEN_ID.itemsize for ids in encoded])
+        starts = offsets(np.fromiter(map(len, encoded), np.int64, len(encoded))) // TOKEN_ID.itemsize
         lengths = np.diff(starts)[numbers]
         ids = np.frombuffer(b"".join(encoded), np.uintc).astype(TOKEN_ID)[ranges(starts[numbers], lengths)]
         id_bounds = offsets(lengths)[np.searchsorted(cuts, text_bounds)]
         return [ids[start:end].tobytes() for start, end in pairwise(id_bounds)]
 
-    @staticmethod
-    def _word_ends(data: np.ndarray) -> np.ndarray:
-        """The spaces after printable ASCII or after U+00C0 to U+07FF, neither of which holds any white space."""
-        spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-        last, lead = data[spaces - 1], data[spaces - 2]
-        return spaces[((last > ord(" ")) & (last <= ord("~"))) | ((lead >= 0xC3) & (lead <= 0xDF))]
-
     def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
         # Spark already runs a worker on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

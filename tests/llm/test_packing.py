@@ -1,6 +1,7 @@
 import os
 import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -104,3 +105,11 @@ def test_remembering_words_changes_no_id(tokenizer, encoder, texts):
     encoded = encoder.encode([text.encode() for text in texts])
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == expected
+
+
+def test_no_cut_around_marks_and_line_breaks_changes_the_ids(tokenizer, encoder):
+    parts = ["a", "é", "7", ".", "'s", " ", "\n", "\N{NO-BREAK SPACE}", "<|endoftext|>"]
+    texts = ["".join(chosen) for length in range(6) for chosen in product(parts, repeat=length)]
+    encoded = encoder.encode([text.encode() for text in texts])
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [encoding.ids for encoding in expected]
