@@ -13,7 +13,7 @@ from peakledger.functions.columns import looked_up
 from peakledger.operators import audits, checks
 from peakledger.operators.baseline import HIGH_5_OF_10, BaselineRules
 from peakledger.operators.grid import GRID_COLUMNS
-from peakledger.operators.reshape import row_counts, stacked
+from peakledger.operators.reshape import row_counts
 from peakledger.plans import stages
 from peakledger.plans.parallel import together
 from peakledger.plans.tables import (
