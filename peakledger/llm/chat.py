@@ -54,7 +54,10 @@ def _conversations(turns: DataFrame) -> DataFrame:
     turn = F.struct(order, readable("role").alias("role"), readable("text").alias("text"))
     has_id = F.isnotnull("conv_id")
     grouped = turns.where(has_id).groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    return grouped.union(turns.where(~has_id).select("conv_id", F.array(turn)))
+    # A constant null lets Spark drop this branch wherever a later step asks for an id. What remains is still
+    # partitioned by conversation, so grouping its examples again needs no shuffle.
+    no_id = F.lit(None).cast(grouped.schema[0].dataType)
+    return grouped.union(turns.where(~has_id).select(no_id, F.array(turn)))
 
 
 def expand_replies(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:

@@ -63,6 +63,18 @@ def test_conversations_can_be_read_back_from_their_examples(spark, tmp_path, sam
         assert Counter(row[:5] for row in found) == Counter(digests_by_hand(given(folder, "conversations")))
 
 
+def test_examples_are_read_back_where_they_were_made(spark, sample_dir, capsys):
+    chat.read_back(chat.chat_examples(spark, sample_dir)).explain()
+    after_expansion, _ = capsys.readouterr().out.split("Generate posexplode", 1)
+    assert "max_by" in after_expansion and "Exchange" not in after_expansion
+
+
+def test_extra_columns_with_clashing_names_are_ignored(spark):
+    turns = spark.createDataFrame(TURNS[:8], "conv_id long, turn int, role string, text string")
+    clashing = turns.withColumns({name: F.lit("other") for name in ("turns", "position", "rendered", "trainable")})
+    assert sorted(chat.expand_replies(clashing).collect()) == sorted(chat.expand_replies(turns).collect())
+
+
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     parts = ["<", "|", "\\", "/", "s>", "[", "INST]", "SYS>>", ""]
     texts = spark.createDataFrame([("".join(chosen),) for chosen in product(parts, repeat=4)], "text string")
