@@ -72,11 +72,17 @@ def suggest_account_matches(linked: DataFrame, customers: DataFrame) -> DataFram
 
 
 def status_conflicts(linked: DataFrame, enrollments: DataFrame) -> DataFrame:
-    """Sign-ups and customers per partner, portal status and status of the customer's latest enrollment."""
+    """Sign-ups and customers per partner, portal status and status of the customer's latest enrollment.
+
+    ``enrollments`` has one row per customer. Sign-ups are counted before they meet it, so a landlord brings a few
+    counts to the join and not all its rows.
+    """
     current = enrollments.select("customer_id", standard_status("status").alias("crm_status"))
     counts = (
-        skew_join(linked, current, ["customer_id"], "inner")
-        .groupBy("partner_name", F.col("enrollment_status").alias("portal_status"), "crm_status")
-        .agg(F.count("*").alias("signups"), F.count_distinct("customer_id").alias("customers"))
+        linked.groupBy("customer_id", "partner_name", F.col("enrollment_status").alias("portal_status"))
+        .count()
+        .join(current, "customer_id")
+        .groupBy("partner_name", "portal_status", "crm_status")
+        .agg(F.sum("count").alias("signups"), F.count("*").alias("customers"))
     )
     return counts.withColumn("is_conflict", or_false(F.col("portal_status") != F.col("crm_status")))
