@@ -23,7 +23,6 @@ from peakledger.operators.reads import (
     interpret_reads,
     is_estimated,
 )
-from peakledger.operators.reshape import stacked
 from peakledger.operators.signups import standardize_signups
 from peakledger.operators.telemetry import is_readable
 
@@ -88,14 +87,13 @@ def audit_signups(raw: DataFrame) -> DataFrame:
 def audit_crm(customers: DataFrame, enrollments: DataFrame, *other_tables: DataFrame) -> DataFrame:
     """Shared emails, short accounts and irregular enrollment values. ``other_tables`` only add to the row count."""
     one = F.lit(1).alias("record")
-    facts = stacked(
-        [
-            customers.select(one, (or_zero(F.length("utility_account_number")) < ACCOUNT_DIGITS).alias("is_short")),
-            shared_emails(customers).select("customers"),
-            enrollments.select(one, "capacity_kw", "enrolled_date", "notes"),
-            *(table.select(one) for table in other_tables),
-        ]
+    facts = (
+        customers.select(one, (or_zero(F.length("utility_account_number")) < ACCOUNT_DIGITS).alias("is_short"))
+        .unionByName(shared_emails(customers).select("customers"), allowMissingColumns=True)
+        .unionByName(enrollments.select(one, "capacity_kw", "enrolled_date", "notes"), allowMissingColumns=True)
     )
+    for table in other_tables:
+        facts = facts.unionByName(table.select(one), allowMissingColumns=True)
     return _report(
         facts,
         "crm",

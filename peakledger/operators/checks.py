@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from peakledger.functions.columns import or_false, or_zero
-from peakledger.operators.reshape import stacked
 from peakledger.operators.signups import ACTIVE, INACTIVE, OPTED_OUT
 
 MIN_MATCH_RATE = 0.85
@@ -64,7 +64,7 @@ def check_constraints(tables: Mapping[str, DataFrame], rules: Mapping[str, Table
             known = tables[parent].select(F.col(rules[parent].primary_key).alias(column))
             orphans = table.where(F.isnotnull(column)).groupBy(column).count().join(known, column, "left_anti")
             results.append(_violations(orphans, name, {(column, "foreign_key"): F.sum("count")}))
-    return stacked(results)
+    return reduce(DataFrame.unionByName, results)
 
 
 def _violations(rows: DataFrame, table: str, counts: Mapping[tuple[str, str], Column]) -> DataFrame:
@@ -106,7 +106,8 @@ def check_outputs(
     has_enough_days = ~F.col("insufficient_baseline_days")
     without_baseline = F.count_if(has_enough_days & F.isnull("total_cbl_kwh"))
     coverage = events.join(performance.groupBy("event_id").count(), "event_id", "left")
-    return stacked(
+    return reduce(
+        DataFrame.unionByName,
         [
             _checks(
                 signups,
@@ -122,5 +123,5 @@ def check_outputs(
                 _check("baseline_present", without_baseline, (without_baseline == 0) & F.bool_or(has_enough_days)),
             ),
             _checks(coverage, _check("events_covered", F.count("count"), F.count("count") == F.count("*"))),
-        ]
+        ],
     )

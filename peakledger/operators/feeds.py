@@ -11,7 +11,6 @@ from peakledger.functions.numbers import denoised, exact_sum
 from peakledger.metering import METER, METER_EVENT, METER_SLOT
 from peakledger.operators.keyed import first_per_key, with_group_totals
 from peakledger.operators.reads import METER_TIME_ZONE, normalize_reads, screen_reads
-from peakledger.operators.reshape import stacked
 
 # The time zones in which a meter may lie.
 CANDIDATE_ZONES = (METER_TIME_ZONE, "America/Chicago", "America/Denver", "America/Los_Angeles")
@@ -31,12 +30,11 @@ def file_deliveries(raw_reads: DataFrame) -> DataFrame:
     rows = screen_reads(raw_reads).where(F.isnull("reason")).select(*METER_SLOT, "usage_kwh", *file)
     first_values = first_per_key(rows, [*METER_SLOT, "usage_kwh"], file).drop("usage_kwh")
     first_slots = first_per_key(first_values, METER_SLOT, file)
-    counts = stacked(
-        [
-            rows.groupBy(*file).agg(F.count("*").alias("rows"), F.max("local_ts").cast("date").alias("last_day")),
-            first_values.groupBy(*file).agg(F.count("*").alias("values")),
-            first_slots.groupBy(*file).agg(F.count("*").alias("slots")),
-        ]
+    counts = (
+        rows.groupBy(*file)
+        .agg(F.count("*").alias("rows"), F.max("local_ts").cast("date").alias("last_day"))
+        .unionByName(first_values.groupBy(*file).agg(F.count("*").alias("values")), allowMissingColumns=True)
+        .unionByName(first_slots.groupBy(*file).agg(F.count("*").alias("slots")), allowMissingColumns=True)
     )
     usable, values, slots = (or_zero(F.sum(name)) for name in ("rows", "values", "slots"))
     return counts.groupBy("source_file", "received_at").agg(

@@ -7,7 +7,6 @@ from peakledger.functions.accounts import exact_account, zero_padded, zero_strip
 from peakledger.functions.columns import all_present, or_zero
 from peakledger.metering import ACCOUNT, ACCOUNT_EVENT
 from peakledger.operators.keyed import SALTS, last_per_key, salted_join, skew_join
-from peakledger.operators.reshape import stacked
 from peakledger.operators.usage import participation
 
 EXACT, ZERO_FIX, UNMATCHED = "exact", "padded_zero_fix", "unmatched"
@@ -243,5 +242,6 @@ def link_losses(master: DataFrame, *groups: str) -> DataFrame:
 def stage_counts(master: DataFrame, by_event: DataFrame) -> DataFrame:
     """Per funnel stage: its sign-ups, and its rows in the event master."""
     stage = "enrollment_funnel_stage"
-    rows = stacked([master.select(stage, F.lit(1).alias("signup")), by_event.select(stage, "event_id")])
+    signups = master.select(stage, F.lit(1).alias("signup"))
+    rows = signups.unionByName(by_event.select(stage, "event_id"), allowMissingColumns=True)
     return rows.groupBy(stage).agg(F.count("signup").alias("signups"), F.count("event_id").alias("event_rows"))

@@ -1,25 +1,19 @@
 """Turning several small results into one table."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def stacked(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all tables, matched by column name. A column that a table lacks is null in its rows."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
-
-
 def side_by_side(*tables: DataFrame) -> DataFrame:
     """One row with the columns of several tables of at most one row each. An empty table gives nulls."""
-    rows = stacked(tables)
+    rows = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
     return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
 
 
 def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """One row per table: its name in the column ``label``, and its ``row_count``."""
-    return stacked(
-        table.agg(F.lit(name).alias(label), F.count("*").alias("row_count")) for name, table in tables.items()
-    )
+    counts = [table.agg(F.lit(name).alias(label), F.count("*").alias("row_count")) for name, table in tables.items()]
+    return reduce(DataFrame.unionByName, counts)

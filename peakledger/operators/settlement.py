@@ -13,7 +13,6 @@ from peakledger.functions.numbers import denoised, exact_sum, rounded
 from peakledger.metering import ACCOUNT, ACCOUNT_EVENT
 from peakledger.operators.crm import billing_keys
 from peakledger.operators.keyed import skew_join, with_group_totals
-from peakledger.operators.reshape import stacked
 from peakledger.operators.usage import load_by_side
 
 STATEMENT_KEY = ("event_id", ACCOUNT, "enrollment_id")
@@ -160,7 +159,8 @@ def tie_out(
     settled = or_zero(F.sum(F.when(is_settled, F.col("baseline_rows") + F.col("event_rows"))))
     unsettled_kwh = F.col("other_kwh") + F.when(is_settled, 0.0).otherwise(F.col("side_kwh"))
     return (
-        stacked([skew_join(priced, payable, _PAYEE_KEY), arrived])
+        skew_join(priced, payable, _PAYEE_KEY)
+        .unionByName(arrived, allowMissingColumns=True)
         .groupBy("event_id")
         .agg(
             raw.alias("raw_rows"),

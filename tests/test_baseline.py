@@ -81,7 +81,7 @@ def test_lookback_crosses_new_year_and_follows_odd_minutes(spark):
 
 def test_repeated_history_is_averaged_before_the_days_are(spark):
     slots = baseline.slot_baseline(matched(spark, event_reads(), day(1, 1.0) * 3 + day(1, 5.0) + day(2, 4.0)))
-    assert set(values(slots.where("phase = 'event'"), "days_used", "baseline_kwh")) == {(2, 3.0)}
+    assert set(values(slots.where(slots.phase == "event"), "days_used", "baseline_kwh")) == {(2, 3.0)}
 
 
 @pytest.mark.parametrize(

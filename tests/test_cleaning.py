@@ -117,4 +117,4 @@ def test_peak_threshold_is_interpolated_over_the_season(spark):
     rows += [dict(period="2024-01-01", iso_market=market, demand_mwh=50.0) for market in "AB"]
     peaks = grid.peak_days(grid.clean_grid(raw(spark, "grid_demand", rows)))
     assert by_key(peaks, "iso_market", F.round("peak_threshold", 9)) == {"A": 9.1, "B": None}
-    assert sorted(values(peaks.where("is_peak"), "period")) == [date(2024, 1, 1), date(2024, 7, 10)]
+    assert sorted(values(peaks.where(F.col("is_peak")), "period")) == [date(2024, 1, 1), date(2024, 7, 10)]

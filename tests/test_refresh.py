@@ -121,7 +121,7 @@ def test_empty_sources_give_empty_datasets_and_failed_checks(spark, tmp_path):
     inputs, store = write_tables(tmp_path / "inputs", {}), str(tmp_path / "store")
     counts = refresh.refresh_all_stages(spark, inputs, store)
     assert by_key(counts, "dataset", "row_count") == dict.fromkeys(ALL_DATASETS, 0)
-    failed = values(refresh.check_outputs(spark, inputs, store).where("NOT passed"), "check_name")
+    failed = values(refresh.check_outputs(spark, inputs, store).where(~F.col("passed")), "check_name")
     assert sorted(failed) == ["account_match_rate", "baseline_present"]
     assert values(dashboard.dashboard_snapshot(spark, inputs, store)) == [(None, 0, 0, 0, 0, None, 0, 0, 0, 0, 0, 0)]
 
@@ -138,7 +138,7 @@ def test_a_cohort_that_was_never_measured_keeps_its_markets_events(spark, sample
     events = RawSources(spark, sample_dir).read("dr_events")
     assert narrowed.signups.isEmpty()
     assert narrowed.performance.isEmpty()
-    assert narrowed.events.count() == events.where("iso_market = 'LAKEISO'").count()
+    assert narrowed.events.count() == events.where(F.col("iso_market") == "LAKEISO").count()
 
 
 def test_the_dashboard_of_everyone_shows_the_whole_reports(spark, sample_dir, sample_store):

@@ -130,8 +130,8 @@ def test_responses_without_data_leave_the_stored_grid_alone(spark, untidy_dir, t
 def test_a_partitioned_dataset_is_replaced_whole(spark, tmp_path, settings):
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     store = DatasetStore(spark, str(tmp_path))
-    store.write("numbers", spark.range(6).selectExpr("id", "id % 3 AS part"), partition_by=["part"])
-    stored = store.write("numbers", spark.range(1).selectExpr("id", "id AS part"), partition_by=["part"])
+    store.write("numbers", spark.range(6).withColumn("part", F.col("id") % 3), partition_by=["part"])
+    stored = store.write("numbers", spark.range(1).withColumn("part", F.col("id")), partition_by=["part"])
     assert values(stored) == [(0, 0)]
 
 
