@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peakledger.metering import ACCOUNT_EVENT
 from peakledger.operators import incentives, settlement
 from peakledger.operators.baseline import HIGH_5_OF_10, BaselineRules
 from peakledger.plans.tables import Inputs, open_tables
@@ -61,3 +62,64 @@ def settlement_totals(
 ) -> DataFrame:
     """The incentive value of all events, and the number of negative reductions."""
     return incentives.incentive_totals(settlement_by_partner(spark, inputs, store_dir, rules))
+
+
+def settlement_incentive_bridge(
+    spark: SparkSession, inputs: Inputs, store_dir: str | None = None, rules: BaselineRules = HIGH_5_OF_10
+) -> DataFrame:
+    """Per event: the five amounts that lead from the settlement's dollars to the dashboard's incentives.
+
+    - ``coverage_usd``: the accounts that only one of the two has. The other four concern accounts that both have.
+    - ``repeats_usd``: paying an account once instead of once per enrollment.
+    - ``baseline_usd``: measuring against the customer baseline instead of the hours before the event.
+    - ``floor_usd``: not charging the meters whose load rose.
+    - ``rate_usd``: paying the mean rate of all programs instead of the rate of the event's program.
+
+    Missing amounts and rates count as zero, so ``settlement_usd`` and the five always add up to ``incentive_usd``.
+    Both sides are stacked and summed per account, which needs no join between tables that grow with the fleet.
+    """
+    tables = open_tables(spark, inputs, store_dir, rules)
+    statement = tables.statement.select(*ACCOUNT_EVENT, F.coalesce("revenue_usd", F.lit(0.0)).alias("revenue_usd"))
+    meters = incentives.meter_incentives(tables.performance, tables.programs, rules).select(
+        *ACCOUNT_EVENT, *(F.coalesce(name, F.lit(0.0)).alias(name) for name in ("incentive_usd", "reduction_kw"))
+    )
+    rates = tables.events.join(tables.programs, "program_id").select("event_id", "capacity_rate_per_kw")
+
+    # An account's amounts are null exactly where it has no rows on that side.
+    accounts = (
+        statement.unionByName(meters, allowMissingColumns=True)
+        .groupBy(*ACCOUNT_EVENT)
+        .agg(
+            F.sum("revenue_usd").alias("settled"),
+            F.max("revenue_usd").alias("settled_once"),
+            F.sum("incentive_usd").alias("incentive"),
+            F.sum("reduction_kw").alias("net_kw"),
+            F.sum(F.greatest("reduction_kw", F.lit(0.0))).alias("shed_kw"),
+        )
+    )
+
+    in_both = F.isnotnull("settled") & F.isnotnull("incentive")
+    amounts = {
+        "settlement_usd": F.col("settled"),
+        "incentive_usd": F.col("incentive"),
+        "coverage_usd": F.when(~in_both, F.coalesce("incentive", -F.col("settled"))),
+    }
+    for name in ("settled", "settled_once", "incentive", "net_kw", "shed_kw"):
+        amounts[name] = F.when(in_both, F.col(name))
+    per_event = accounts.groupBy("event_id").agg(
+        *(F.coalesce(F.sum(amount), F.lit(0.0)).alias(name) for name, amount in amounts.items())
+    )
+
+    rate = F.coalesce("capacity_rate_per_kw", F.lit(0.0))
+    at_baseline, at_floor = rate * F.col("net_kw"), rate * F.col("shed_kw")
+    bridge = per_event.join(rates, "event_id", "left").select(
+        "event_id",
+        "settlement_usd",
+        "coverage_usd",
+        (F.col("settled_once") - F.col("settled")).alias("repeats_usd"),
+        (at_baseline - F.col("settled_once")).alias("baseline_usd"),
+        (at_floor - at_baseline).alias("floor_usd"),
+        (F.col("incentive") - at_floor).alias("rate_usd"),
+        "incentive_usd",
+    )
+    return bridge.orderBy("event_id")

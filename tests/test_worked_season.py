@@ -110,6 +110,11 @@ REPORTS = {
         [("Acme", 3, 1.68, 11.33, 1), ("Unknown", 1, None, 0.0, 0)],
     ),
     "settlement_totals": ("total_settlement_usd negative_cases", [(11.33, 1)]),
+    # A is paid twice, and sheds 0.5 and 0.255 kW against the baseline. B sheds -0.125 kW. Their program pays $10.
+    "settlement_incentive_bridge": (
+        "event_id settlement_usd coverage_usd repeats_usd baseline_usd floor_usd rate_usd incentive_usd",
+        [(1, 30.0, 0.0, -20.0, -6.25, 1.25, 2.5, 7.5), (2, 0.8, 0.0, -0.4, 2.15, 0.0, 1.275, 3.825)],
+    ),
     # A earns $20 and $0.40 on each of two enrollments. B's load rose by 1 kW, under an unknown partner.
     "partner_revenue_share": (
         "partner_id event_month partner_name settlement_rows customers revenue_usd partner_share_usd",
