@@ -11,6 +11,7 @@ from peakledger.plans import (
     devices,
     dispatch,
     enrollment,
+    exports,
     insights,
     links,
     payments,
@@ -20,7 +21,7 @@ from peakledger.plans import (
 from peakledger.streaming import streams, upserts
 
 REPORT_MODULES = (links, baselines, payments, dispatch, enrollment, devices, quality)
-JOB_MODULES = (refresh, *REPORT_MODULES, dashboard, insights, streams, upserts)
+JOB_MODULES = (refresh, *REPORT_MODULES, dashboard, exports, insights, streams, upserts)
 
 
 def _is_job(member: object) -> bool:

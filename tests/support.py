@@ -91,7 +91,8 @@ def assert_same_table(actual, expected):
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
-    order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda f: pa.types.is_floating(f.type))]
+    sortable = [field for field in actual.schema if not pa.types.is_nested(field.type)]
+    order = [(field.name, "ascending") for field in sorted(sortable, key=lambda f: pa.types.is_floating(f.type))]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         if actual[name].equals(expected[name]):
