@@ -139,7 +139,7 @@ def missing_read_gaps(raw_reads: DataFrame, events: DataFrame) -> DataFrame:
     end_bit = 1 << SLOTS_PER_FILE
     meters = (
         raw_reads.where((F.col(ACCOUNT) != "") & (F.col("meter_id") != ""))
-        .join(schedule.where(F.isnotnull("first_slot")), "event_id")
+        .join(F.broadcast(schedule.where(F.isnotnull("first_slot"))), "event_id")
         .withColumn("seconds", (wall_clock("interval_start_local") - F.col("first_slot")).cast("bigint"))
         .groupBy(*METER_EVENT, "first_slot")
         .agg(or_zero(F.bit_or(slot_bit)).bitwiseOR(end_bit).alias("present"))

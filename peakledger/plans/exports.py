@@ -40,7 +40,7 @@ def _interpolated_series(raw_reads: DataFrame, events: DataFrame) -> DataFrame:
     """All quarter hours that each meter owes for an event, with usage where it was received or can be interpolated.
 
     Versions of a read are reduced before the first shuffle, so the windows see one row per quarter hour however
-    often a meter sent it.
+    often a meter sent it. The calendar of events does not grow with the fleet, so it is broadcast.
     """
     start = wall_clock(F.concat("event_date", F.lit(" "), "event_start_time", F.lit(":00")))
     lead_time = F.make_dt_interval(mins=F.lit(SLOTS_BEFORE_EVENT * SLOT_MINUTES))
@@ -52,7 +52,7 @@ def _interpolated_series(raw_reads: DataFrame, events: DataFrame) -> DataFrame:
     latest = (
         normalize_reads(raw_reads)
         .dropna(subset=list(METER))
-        .join(schedule, "event_id")
+        .join(F.broadcast(schedule), "event_id")
         .withColumn("seconds", (wall_clock("interval_start_local") - F.col("first_slot")).cast("bigint"))
         .groupBy(*METER_EVENT, "first_slot", F.when(is_owed, (seconds / slot_seconds).cast("int")).alias("slot"))
         .agg(F.max(F.struct("received_at", "source_file", "usage_kwh"))["usage_kwh"].alias("sent_kwh"))
@@ -108,7 +108,7 @@ def _usual_usage(gaps: DataFrame, history: DataFrame, events: DataFrame, history
         history.where((time >= start) & (time < end) & is_valid_usage("usage_kwh"))
         .select(*METER, time.cast("date").alias("day"), minute_of_day(time).alias("minute"), "usage_kwh")
         .where(F.col("minute").isin(minutes_in_use))
-        .join(events.select(iso_date("event_date").alias("day")), "day", "left_anti")
+        .join(F.broadcast(events.select(iso_date("event_date").alias("day"))), "day", "left_anti")
     )
     return (
         ordinary.join(wanted, [*METER, "minute"])
@@ -211,7 +211,7 @@ def with_positions(rows: DataFrame, order: Sequence[Column | str], sorted_path:
 
     Each range of the sorted rows numbers its own, and adds the sizes of the ranges before it. Spark draws the ranges
     anew whenever it sorts, so they are fixed by a write to the new folder ``sorted_path``. Only one count per range
-    reaches the driver.
+    reaches the driver. ``order`` should leave no ties, since tied rows are numbered as they happen to arrive.
     """
     # The lower 33 bits of this id count the rows of a partition.
     place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)

@@ -11,7 +11,7 @@ from peakledger.jobs import JOBS, REPORT_MODULES
 from peakledger.operators import linking
 from peakledger.operators.keyed import SALTS, first_per_key, last_per_key, skew_join, with_group_totals
 from peakledger.operators.reads import clean_reads
-from peakledger.plans import baselines, devices, quality
+from peakledger.plans import baselines, devices, exports, quality
 from peakledger.plans.tables import Tables
 from peakledger.sources.raw import RawSources
 from tests.support import assert_same_table, by_key, values, write_tables
@@ -62,6 +62,15 @@ def test_exploded_sides_are_never_broadcast(spark, sample_dir, capsys, name, key
     assert set(re.findall(rf"(\w+Join) .*\b{key}#", plan)) == {"SortMergeJoin"}
 
 
+@pytest.mark.parametrize(
+    ("job", "key"), [(quality.missing_read_gaps, "event_id"), (exports.estimate_missing_reads, "day")]
+)
+def test_reads_are_not_shuffled_to_meet_the_calendar(spark, sample_dir, capsys, settings, job, key):
+    settings(NO_BROADCAST)
+    plan = plan_of(job(spark, sample_dir), capsys)
+    assert set(re.findall(rf"(\w+Join) \[{key}#", plan)) == {"BroadcastHashJoin"}
+
+
 def test_cleaning_reads_scans_the_files_once(spark, sample_dir, capsys):
     cleaned = clean_reads(RawSources(spark, sample_dir).read("meter_reads"))
     cleaned.toArrow()
