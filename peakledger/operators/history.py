@@ -10,7 +10,7 @@ from peakledger.operators.crm import on_ordinary_days
 from peakledger.operators.keyed import salted_join
 from peakledger.operators.profiles import usable_history
 from peakledger.operators.signups import first_signup_per_account
-from peakledger.sources.scratch import new_folder
+from peakledger.sources.scratch import materialized
 
 USAGE_PERCENTILES = (10, 50, 90, 99)
 
@@ -74,16 +74,14 @@ def weather_load_models(history: DataFrame, events: DataFrame, signups: DataFram
     """Per meter: the least-squares line from its market's daily temperature to its mean load on ordinary days.
 
     A steep line marks a home with much cooling load. The fit is a plain aggregate, so it needs no Python.
-    The daily loads are written to the shared checkpoint folder, since the salted lookup reads them twice.
+    The daily loads are written to the working space, since the salted lookup reads them twice.
     """
     loads = (
         on_ordinary_days(usable_history(history), events)
         .groupBy(*METER, "day")
         .agg((F.avg("usage_kwh") * SLOTS_PER_HOUR).alias("kw"))
     )
-    loads_path = new_folder(history.sparkSession, "daily-loads")
-    loads.write.parquet(loads_path)
-    loads = history.sparkSession.read.parquet(loads_path)
+    loads = materialized(loads, "daily-loads")
 
     markets = first_signup_per_account(signups).select(ACCOUNT, "iso_market")
     weather = (

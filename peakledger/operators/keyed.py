@@ -4,7 +4,9 @@ A landlord's account, a placeholder email or a blank value would send all its ro
 a plain join against an aggregate. The operators use these helpers wherever a key can be that hot.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,15 @@ from peakledger.functions.columns import all_present
 # One salt per bit of a bigint.
 SALTS = 64
 
+# A key is hot if it has more than a quarter of an average task's rows. It is then cut into sixteenths of a task.
+_HOT_KEYS_PER_TASK = 4
+_LANES_PER_TASK = 16
+# Only so many keys are split. Any other has under a thousandth of the rows, and is left to adaptive execution.
+MAX_HOT_KEYS = 1024
+
+# A table of up to this many narrow rows is broadcast.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
     """Each key's smallest row by ``order``, nulls last, with the aggregates ``totals`` of the key beside it.
@@ -76,18 +87,66 @@ def skew_join(
     return rows.join(table.withColumnsRenamed(other), [*condition, *also], how).drop(*other.values())
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of ``columns`` that have too many rows for one task, by their hash, each with its number of lanes."""
+
+    columns: Sequence[str]
+    lanes: Mapping[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, *columns: str) -> "HotKeys":
+        """Count the rows per key, null included. This runs a job, which reads only these columns."""
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = rows.select(F.xxhash64(*columns).alias("key")).rollup("key").count()
+        most = min(_HOT_KEYS_PER_TASK * tasks, MAX_HOT_KEYS)
+        largest = dict(counts.orderBy(F.desc("count")).take(most + 1))
+        per_task = largest.pop(None, 0) / tasks
+        hot = {key: count for key, count in largest.items() if count > max(per_task / _HOT_KEYS_PER_TASK, 1)}
+        return cls(columns, {key: min(math.ceil(n / per_task * _LANES_PER_TASK), n) for key, n in hot.items()})
+
+    def lane_count(self, rows: DataFrame) -> Column:
+        """A key's number of lanes. It is hashed in the types that ``rows`` has, so both sides of a join agree."""
+        key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in self.columns))
+        by_key = F.map_from_arrays(F.lit(list(self.lanes)), F.lit(list(self.lanes.values())))
+        return F.coalesce(by_key[key], F.lit(1))
+
+
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, spread_by: Sequence[str]
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *also: Column,
+    spread_by: Sequence[str],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Look rows up in a table of any size, spreading a hot or null key over many tasks whatever Spark's settings.
+    """An inner, left, semi or anti join that spreads each hot key of ``rows`` whatever Spark's settings.
+
+    The rows of a hot key are dealt into lanes by ``spread_by``, and the table's rows of that key are copied to each
+    lane. All other keys are joined as usual, so the table may have any size and is shuffled once.
 
-    Rows are salted by ``spread_by``, and each table row is copied to exactly the salts that its key's rows use.
-    Finding those salts reads the key and spreading columns of ``rows`` a second time.
+    The hot keys are first counted in ``rows``. If those are costly to compute, pass as ``hot`` the count of some
+    of the keys in a table that they stem from. It decides only how evenly the work is spread, never the result.
     """
-    salts = max(SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return skew_join(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    hot = hot or HotKeys.of(rows, *keys)
+    if how not in ("inner", "left", "left_semi", "left_anti") or not set(hot.columns) <= set(keys):
+        raise ValueError(f"Cannot salt a {how} join on {list(keys)} by {list(hot.columns)}")
+    if not hot.lanes:
+        return skew_join(rows, table, keys, how, *also)
+    lanes = hot.lane_count(rows)
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(*spread_by), lanes))
+    copies = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return skew_join(dealt, copies.where(all_present(*keys)), [*keys, "_lane"], how, *also).drop("_lane")
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, spread_by: Sequence[str]
+) -> DataFrame:
+    """Join a stored table that is usually small: by broadcast if a count confirms that, and otherwise salted."""
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return skew_join(rows, F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how, spread_by=spread_by)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column, spread_by: Sequence[str]) -> DataFrame:

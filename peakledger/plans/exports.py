@@ -31,7 +31,7 @@ from peakledger.operators.signups import clean_signups
 from peakledger.plans.enrollment import REPORTING_DATE
 from peakledger.plans.parallel import together
 from peakledger.plans.tables import Inputs, Tables, open_inputs
-from peakledger.sources.scratch import new_folder, scratch_folder
+from peakledger.sources.scratch import lasting_folder, materialized, scratch_folder
 
 # Gapless meter series
 
@@ -138,9 +138,7 @@ def estimate_missing_reads(
     events = raw.read("dr_events")
 
     # The gaps that remain decide how much history is read, so the series is computed once and kept.
-    series_path = new_folder(spark, "meter-series")
-    _interpolated_series(raw.read("meter_reads"), events).write.parquet(series_path)
-    series = spark.read.parquet(series_path)
+    series = materialized(_interpolated_series(raw.read("meter_reads"), events), "meter-series")
 
     gaps = series.where(F.isnull("method")).select(*METER_SLOT, "defect")
     usual = _usual_usage(gaps, raw.read("meter_history"), events, history_days)
@@ -198,7 +196,7 @@ def build_account_crosswalk(spark: SparkSession, inputs: Inputs, store_dir: str
         .where(F.isnotnull("spellings"))
     )
 
-    path = f"{store_dir or new_folder(spark, 'store')}/account_crosswalk"
+    path = f"{store_dir or lasting_folder(spark, 'store')}/account_crosswalk"
     crosswalk.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -236,7 +234,7 @@ def export_report_pack(
     all have been computed. Returns an index of what was stored: each row's report, position and key values as text.
     """
     tables = Tables(open_inputs(spark, inputs))
-    pack_dir = f"{store_dir or new_folder(spark, 'store')}/reports/pack"
+    pack_dir = f"{store_dir or lasting_folder(spark, 'store')}/reports/pack"
 
     # For each report: its order, and the columns that identify a row and break ties.
     layouts = {

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from peakledger.operators import identity, linking, notes, signups
 from peakledger.plans.tables import Inputs, open_tables
-from peakledger.sources.scratch import new_folder
+from peakledger.sources.scratch import materialized
 
 
 def link_customers(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
@@ -48,9 +48,7 @@ def link_losses(spark: SparkSession, inputs: Inputs, store_dir: str | None = Non
 def funnel_stage_counts(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """How many linked sign-ups, and rows of the event master, stand at each funnel stage."""
     tables = open_tables(spark, inputs, store_dir)
-    master_path = new_folder(spark, "signup-master")
-    tables.signup_master.write.parquet(master_path)
-    master = spark.read.parquet(master_path)
+    master = materialized(tables.signup_master, "signup-master")
     counts = linking.stage_counts(master, linking.event_master(master, tables.reads))
     return counts.orderBy(F.desc("signups"), "enrollment_funnel_stage")
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,8 +12,11 @@ Result = TypeVar("Result")
 
 
 def together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
-    """The results of all steps, in order. If any fails, the others still finish before its error is raised."""
+    """The results of all steps, in order. If any fails, the others still finish before its error is raised.
+
+    The steps share the caller's working space.
+    """
     inheriting = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(max_workers=max(len(inheriting), 1)) as pool:
-        running = [pool.submit(step) for step in inheriting]
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in running]

@@ -1,19 +1,29 @@
-"""Working space that every executor can reach, so that intermediate results outlive the loss of any of them."""
+"""Working space that every executor can reach, so that intermediate results outlive the loss of any of them.
 
+An operator that writes an intermediate table cannot remove it, since the DataFrame that it returns still reads it.
+Such tables therefore belong to the :func:`working_space` around the call. A job that stores its result opens one,
+and so leaves nothing behind. Tables that are written outside of any are removed when the application ends.
+"""
+
+import atexit
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import cache
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
+from functools import cache, partial
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, SparkSession
 
 from peakledger.sources.files import child, hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _CREATION = threading.Lock()
+_open_space: ContextVar[str | None] = ContextVar("working_space", default=None)
+_application_spaces: dict[str, str] = {}
 
 
 @cache
@@ -33,17 +43,63 @@ def shared_folder(spark: SparkSession) -> str:
         return _single_machine_folder().name
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return child(shared_folder(spark), "peakledger", f"{label}-{uuid.uuid4().hex}")
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """A new path in the shared folder that is never removed, for a result that was given no folder of its own."""
+    return child(shared_folder(spark), f"peakledger-{label}-{uuid.uuid4().hex}")
+
+
+def _own_folder(spark: SparkSession, label: str) -> tuple[str, Callable[[], object]]:
+    """A new path in the shared folder, and the function that removes it."""
+    folder = lasting_folder(spark, label)
+    file_system, location = hadoop_path(spark, folder)
+    return folder, partial(file_system.delete, location, True)
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new folder for the intermediate tables of one ``with`` block, removed when the block ends."""
-    folder = new_folder(spark, label)
+    """A new folder that is removed when the ``with`` block ends, however it ends."""
+    folder, remove = _own_folder(spark, label)
     try:
         yield folder
     finally:
-        file_system, location = hadoop_path(spark, folder)
-        file_system.delete(location, True)
+        remove()
+
+
+@contextmanager
+def working_space(spark: SparkSession, label: str = "run") -> Iterator[None]:
+    """Own every intermediate table that is written within the ``with`` block, and remove them all when it ends.
+
+    DataFrames that were made in the block may read those tables, so write or collect them before it ends.
+    """
+    with scratch_folder(spark, label) as folder:
+        outer = _open_space.set(folder)
+        try:
+            yield
+        finally:
+            _open_space.reset(outer)
+
+
+def _application_space(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _application_spaces:
+        folder, remove = _own_folder(spark, "application")
+
+        @atexit.register
+        def remove_unless_spark_is_gone() -> None:
+            with suppress(Py4JError, ConnectionError):
+                remove()
+
+        _application_spaces.setdefault(shared, folder)
+    return _application_spaces[shared]
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A new path for an intermediate table, in the innermost working space."""
+    return child(_open_space.get() or _application_space(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def materialized(rows: DataFrame, label: str) -> DataFrame:
+    """The same rows, computed once into the working space. This also cuts their plan and tells Spark their size."""
+    path = new_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from peakledger.sources.files import MissingDataError, child, overwriting, read_record, write_record
-from peakledger.sources.scratch import new_folder
+from peakledger.sources.scratch import lasting_folder
 
 # A header, quotes doubled as spreadsheets expect, and text with its white space.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -32,7 +32,7 @@ class DatasetStore:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = str(folder) if folder else new_folder(spark, "store")
+        self.folder = str(folder) if folder else lasting_folder(spark, "store")
         self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
