@@ -4,8 +4,11 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from peakledger.llm.byte_pairs import encoded_documents, encoding_round_trip
 from peakledger.llm.chat import chat_examples
+from peakledger.llm.collocations import phrase_collocations
 from peakledger.llm.decontamination import contamination_report
+from peakledger.llm.divergence import source_divergence
 from peakledger.llm.html_text import page_texts
 from peakledger.llm.jaccard_join import near_duplicate_groups
 from peakledger.llm.license_scan import license_report
@@ -13,6 +16,7 @@ from peakledger.llm.packing import packing_manifest, training_sequences
 from peakledger.llm.quality import quality_scores, quality_verdicts
 from peakledger.llm.secret_scan import secret_report
 from peakledger.llm.token_counts import document_token_counts
+from peakledger.sources.scratch import working_space
 
 JOBS = {
     "quality_verdicts": quality_verdicts,
@@ -26,6 +30,10 @@ JOBS = {
     "training_sequences": training_sequences,
     "chat_examples": chat_examples,
     "page_texts": page_texts,
+    "source_divergence": source_divergence,
+    "encoded_documents": encoded_documents,
+    "encoding_round_trip": encoding_round_trip,
+    "phrase_collocations": phrase_collocations,
 }
 
 
@@ -37,7 +45,8 @@ def main(arguments: list[str] | None = None) -> None:
     options = parser.parse_args(arguments)
 
     spark = SparkSession.builder.appName(options.job).config("spark.ui.enabled", "false").getOrCreate()
-    JOBS[options.job](spark, options.input_dir).write.parquet(options.output_dir)
+    with working_space(spark):
+        JOBS[options.job](spark, options.input_dir).write.parquet(options.output_dir)
 
 
 if __name__ == "__main__":

@@ -9,7 +9,7 @@ import string
 import threading
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from numpy.typing import ArrayLike
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +27,15 @@ from pyspark.sql.types import StructType
 
 from peakledger.llm.texts import readable
 from peakledger.sources.files import hadoop_path
-from peakledger.sources.scratch import new_folder
+from peakledger.sources.scratch import lasting_folder
 
 # The arrays made from a portion take some twenty times its bytes. A longer text is handled whole.
 PORTION_BYTES = 2 << 20
 # An Arrow batch and its result are held by both the JVM and the worker. Spark's own limit is meant for narrow rows.
 BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
 WHITESPACE = string.whitespace.encode()
+# A byte that UTF-8 never uses.
+SEPARATOR = b"\xff"
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # Two ideas of a word, as tables for ``bytes.translate`` that turn every separator into a space. Only A to Z are ever
@@ -88,6 +91,20 @@ def distinct_strings(data: np.ndarray, bounds: np.ndarray) -> tuple[list[bytes],
     return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
 
 
+def pack_strings(strings: pa.Array) -> bytes:
+    """UTF-8 strings, given as binary, compressed with ``SEPARATOR`` after each."""
+    together = pa.ListArray.from_arrays([0, len(strings)], strings.cast(pa.binary()))
+    return zstandard.compress(pc.binary_join(together, SEPARATOR)[0].as_py() + SEPARATOR * bool(len(strings)), 1)
+
+
+def separated_strings(data: bytes) -> pa.Array:
+    """The strings of bytes that have ``SEPARATOR`` after each."""
+    ends = np.flatnonzero(np.frombuffer(data, np.uint8) == ord(SEPARATOR))
+    bounds = np.concatenate([[0], ends - np.arange(len(ends))])
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data.translate(None, SEPARATOR))]
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), buffers)
+
+
 class Words:
     """All words of several texts, end to end.
 
@@ -148,7 +165,7 @@ def supply_workers(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        file_system, location = hadoop_path(spark, new_folder(spark, "code") + ".zip")
+        file_system, location = hadoop_path(spark, lasting_folder(spark, "code") + ".zip")
         stream = file_system.create(location)
         try:
             stream.write(content.getvalue())
@@ -164,6 +181,15 @@ def text_portions(texts: pa.Array) -> Iterator[list[bytes]]:
         yield texts[part].cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
+def row_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """The rows of batches with a ``text`` that is never null, a portion at a time, each with its texts as UTF-8."""
+    for batch in batches:
+        start = 0
+        for texts in text_portions(batch["text"]):
+            yield batch.slice(start, len(texts)), texts
+            start += len(texts)
+
+
 def per_text(text: Column | str, compute: Callable[[list[bytes]], Columns], fields: str) -> Column:
     """A struct of ``fields`` for each text. ``compute`` takes many texts as UTF-8 and returns a column per field."""
     supply_workers(SparkSession.active())
