@@ -15,7 +15,8 @@ from peakledger.operators.baseline import BaselineRules
 from peakledger.operators.cohorts import Cohort
 from peakledger.session import build_session, local_settings
 from peakledger.sources.files import MissingDataError
-from peakledger.sources.store import CSV_OPTIONS, OutdatedDataError
+from peakledger.sources.scratch import working_space
+from peakledger.sources.store import CSV_OPTIONS, OutdatedDataError, OvertakenError
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -85,13 +86,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("peakledger").setLevel(logging.INFO)
     spark = build_session(local_settings(arguments.local) if arguments.local else None)
     try:
-        if arguments.job == "sql":
-            JOBS["publish_staging_tables"](spark, arguments.inputs, arguments.store)
-            result = spark.sql(arguments.query)
-        else:
-            result = JOBS[arguments.job](spark, arguments.inputs, arguments.store, **_job_options(arguments))
-    except (MissingDataError, OutdatedDataError) as error:
+        with working_space(spark):
+            if arguments.job == "sql":
+                JOBS["publish_staging_tables"](spark, arguments.inputs, arguments.store)
+                result = spark.sql(arguments.query)
+            else:
+                result = JOBS[arguments.job](spark, arguments.inputs, arguments.store, **_job_options(arguments))
+            _deliver(result, arguments)
+    except (MissingDataError, OutdatedDataError, OvertakenError) as error:
         print(error, file=sys.stderr)
         return 1
-    _deliver(result, arguments)
     return 0

@@ -3,8 +3,8 @@
 The method is "high 5 of 10": of the ten latest complete days without an event, the five with the highest usage
 in the event's hours are averaged slot by slot.
 
-Only the days and hours of the history that some event can use are read. They meet the event reads in one join on
-account and meter. Every later step up to :func:`peakledger.operators.performance.meter_performance` stays in that
+Only the days, hours and meters of the history that some event can use are read. They meet the event reads in one join
+on account and meter. Every later step up to :func:`peakledger.operators.performance.meter_performance` stays in that
 partitioning, in which a landlord's rows are spread over its meters.
 """
 
@@ -20,16 +20,15 @@ from peakledger.functions.numbers import denoised, rounded
 from peakledger.metering import ACCOUNT, METER, METER_EVENT, SLOT_MINUTES
 from peakledger.operators import profiles
 from peakledger.operators.crm import on_ordinary_days
-from peakledger.sources.scratch import new_folder
+from peakledger.operators.reach import hour_mask, narrow_history
+from peakledger.sources.history import History
+from peakledger.sources.scratch import materialized
 
 MORNING, EVENT = "morning", "event"
 
 # Points that each weakness takes off a baseline's score of 100.
 QUALITY_PENALTIES = {"insufficient_baseline_days": 35, "high_variance_baseline": 30, "estimated_reads_in_baseline": 20}
 
-# Up to this many pairs of a day and a block are broadcast. A century of whole quarter hours has under half as many.
-_MAX_BROADCAST_BLOCKS = 1_000_000
-
 
 @dataclass(frozen=True)
 class BaselineRules:
@@ -120,47 +119,33 @@ def _lookback(rules: BaselineRules) -> Column:
 
 
 def reachable_history(
-    meter_events: DataFrame, history: DataFrame, events: DataFrame, rules: BaselineRules = HIGH_5_OF_10
+    meter_events: DataFrame, history: History, events: DataFrame, rules: BaselineRules = HIGH_5_OF_10
 ) -> DataFrame:
-    """The usable history on the ordinary days, and in the blocks of the day, that some meter event can look back on.
+    """The usable history on the ordinary days that meters can look back on, from their ``event_date`` and ``hours``.
 
-    The days follow from the meter events and not from the calendar, which may lack an event. Their bounds are
-    found by a job of their own, so that they reach the file scan as constants.
+    The days follow from the meter events and not from the calendar, which may lack an event.
     """
-    days_before = F.sequence(F.date_sub("event_date", rules.search_days), F.date_sub("event_date", 1))
-    in_use = meter_events.select("event_date", F.explode(F.array_distinct("slots.block")).alias("block")).distinct()
-    wanted = on_ordinary_days(in_use.select(F.explode(days_before).alias("day"), "block").distinct(), events)
-    first, after_last, blocks = wanted.agg(
-        F.unix_date(F.min("day")), F.unix_date(F.max("day")) + 1, F.count("*")
-    ).first()
-
-    start, end = (F.date_from_unix_date(F.lit(day).cast("int")).cast("timestamp_ntz") for day in (first, after_last))
-    time = F.col("interval_start_local")
-    return (
-        profiles.usable_history(history.where((time >= start) & (time < end)))
-        .select("*", *profiles.place_of(F.col("minute")))
-        .join(F.broadcast(wanted) if blocks <= _MAX_BROADCAST_BLOCKS else wanted, ["day", "block"], "left_semi")
-        .drop("block", "position")
-    )
+    first_day, last_day = F.date_sub("event_date", rules.search_days), F.date_sub("event_date", 1)
+    needs = meter_events.select(*METER, first_day.alias("first_day"), last_day.alias("last_day"), "hours")
+    return on_ordinary_days(profiles.usable_history(narrow_history(history, needs)), events)
 
 
 def match_history(
-    slots: DataFrame, history: DataFrame, events: DataFrame, rules: BaselineRules = HIGH_5_OF_10
+    slots: DataFrame, history: History, events: DataFrame, rules: BaselineRules = HIGH_5_OF_10
 ) -> DataFrame:
     """One row per meter event of ``slots``, with its list of ``slots`` and its list of ``lookback`` days.
 
     This is the input of the functions below. A meter without usable history has an empty lookback. This runs jobs:
-    the meter events are written to the shared checkpoint folder, since they decide how much history is read.
+    the meter events are written to the working space, since they decide how much history is read.
     """
-    slot = F.struct("phase", "slot", "actual_kwh", *profiles.place_of(slot_minute("slot")))
-    per_event = slots.groupBy(*METER_EVENT, "event_date").agg(F.sort_array(F.collect_list(slot)).alias("slots"))
-    events_path = new_folder(slots.sparkSession, "meter-events")
-    per_event.write.parquet(events_path)
-    meter_events = (
-        slots.sparkSession.read.schema(per_event.schema)
-        .parquet(events_path)
-        .withColumn("event_phase", F.filter("slots", lambda observed: observed["phase"] == EVENT))
+    minute = slot_minute("slot")
+    placed = slots.select("*", *profiles.place_of(minute), hour_mask(minute / 60).alias("hour"))
+    per_event = placed.groupBy(*METER_EVENT, "event_date").agg(
+        F.sort_array(F.collect_list(F.struct("phase", "slot", "actual_kwh", "block", "position"))).alias("slots"),
+        F.bit_or("hour").alias("hours"),
     )
+    event_phase = F.filter("slots", lambda observed: observed["phase"] == EVENT)
+    meter_events = materialized(per_event, "meter-events").withColumn("event_phase", event_phase)
 
     days = profiles.day_profiles(reachable_history(meter_events, history, events, rules))
     years = profiles.profiles_by_year(days, rules.search_days).toDF("account", "meter", "year", "days")

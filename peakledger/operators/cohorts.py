@@ -74,9 +74,10 @@ def propagate_cohort(tables: CohortTables, cohort: Cohort) -> CohortTables:
     """The same tables with only the rows that concern the cohort. No row is changed or multiplied.
 
     Reads and performance follow the cohort's accounts, and telemetry its serials. Events are those of the chosen
-    markets in which the cohort was measured, or all of them if it never was.
+    markets in which the cohort was measured, or all of them if it never was. A landlord's account and a placeholder
+    serial are dealt to many tasks.
     """
-    signups = filter_cohort(tables.signups, cohort)
+    signups, telemetry = filter_cohort(tables.signups, cohort), tables.telemetry
     accounts = signups.select(ACCOUNT).distinct()
     serials = signups.select(F.col("device_serial").alias("device_id")).distinct()
     in_markets = _is_chosen("iso_market", cohort.markets)
@@ -91,7 +92,7 @@ def propagate_cohort(tables: CohortTables, cohort: Cohort) -> CohortTables:
         signups=signups,
         master=tables.master.where(cohort.in_segment() & may_be_in_period),
         reads=salted_join(tables.reads, accounts, [ACCOUNT], "left_semi", spread_by=["meter_id", "local_ts"]),
-        telemetry=skew_join(tables.telemetry, serials, ["device_id"], "left_semi"),
+        telemetry=salted_join(telemetry, serials, ["device_id"], "left_semi", spread_by=telemetry.columns),
         grid=tables.grid.where(in_markets),
         events=events.select(*tables.events.columns),
         performance=skew_join(measured, F.broadcast(market_events.select("event_id")), ["event_id"], "left_semi"),

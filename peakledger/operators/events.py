@@ -9,7 +9,7 @@ from peakledger.functions.dates import iso_date
 from peakledger.functions.numbers import exact_sum, percent
 from peakledger.metering import ACCOUNT, ACCOUNT_EVENT
 from peakledger.operators.crm import billing_keys, is_active_enrollment, with_event_day
-from peakledger.operators.keyed import skew_join
+from peakledger.operators.keyed import HotKeys, salted_join
 
 # The lowest delivery, as a percentage of the call, that earns each colour. Anything else is red.
 GREEN_FROM_PCT = 85
@@ -97,7 +97,8 @@ def eligible_customer_events(
         .select("event_id", zero_stripped(ACCOUNT).alias("account_key"), F.lit(True).alias("has_reads"))
         .distinct()
     )
-    return skew_join(eligible, reporting, ["account_key", "event_id"]).select(
+    hot = HotKeys.of(members, "account_key")
+    return salted_join(eligible, reporting, ["account_key", "event_id"], spread_by=["customer_id"], hot=hot).select(
         "event_id", "customer_id", "eligible_since", or_false("has_reads").alias("has_reads")
     )
 

@@ -1,4 +1,4 @@
-"""Faults of the utilities' feeds that cleaning lets through: late files, spikes and wrong time zones."""
+"""Faults of the utilities' feeds that cleaning lets through: late files, spikes, time zones and disagreements."""
 
 from collections.abc import Sequence
 
@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from peakledger.functions.columns import all_present, or_zero
 from peakledger.functions.dates import wall_clock
-from peakledger.functions.numbers import denoised, exact_sum
+from peakledger.functions.numbers import denoised, exact_sum, is_finite, rounded
 from peakledger.metering import METER, METER_EVENT, METER_SLOT
+from peakledger.operators import merges
 from peakledger.operators.keyed import first_per_key, with_group_totals
+from peakledger.operators.reach import narrow_history, needs_between
 from peakledger.operators.reads import METER_TIME_ZONE, normalize_reads, screen_reads
+from peakledger.sources.history import History
+from peakledger.sources.scratch import materialized
 
 # The time zones in which a meter may lie.
 CANDIDATE_ZONES = (METER_TIME_ZONE, "America/Chicago", "America/Denver", "America/Los_Angeles")
@@ -83,3 +87,45 @@ def meter_time_zones(raw_reads: DataFrame, zones: Sequence[str] = CANDIDATE_ZONE
         most.alias("agreeing_rows"),
         F.count_if(F.isnull("interval_start_utc")).alias("rows_without_utc"),
     )
+
+
+def reconcile_feeds(raw_reads: DataFrame, history: History, tolerance_kwh: float = 0.001) -> DataFrame:
+    """Per meter and event: the times at which its two feeds agree or differ, and those that only one has.
+
+    Actual usage comes from the event files and baselines from the history, so a difference between the two passes
+    for a change in load. The latest version of each read in the files is set against the history's mean, from the
+    meter's first read of the event to its last. Negative usage counts in both. ``file_kwh`` and ``history_kwh``
+    cover the times that both have. Each feed is reduced to a value per time before they meet.
+    """
+    versions = merges.read_versions(screen_reads(raw_reads).where(F.isnull("reason")))
+    latest = merges.latest_reads(versions).select(*METER_SLOT, F.col("usage_kwh").alias("filed"))
+    latest = materialized(latest, "latest-reads")
+    spans = latest.groupBy(*METER_EVENT).agg(F.min("local_ts").alias("first"), F.max("local_ts").alias("last"))
+    spans = materialized(spans, "read-spans")
+    logged_in_span = (
+        narrow_history(history, needs_between(spans, F.col("first"), F.col("last")))
+        .where(is_finite("usage_kwh"))
+        .groupBy(*METER, F.col("interval_start_local").alias("local_ts"))
+        .agg(F.avg("usage_kwh").alias("logged"))
+        .join(spans, list(METER))
+        .where(F.col("local_ts").between(F.col("first"), F.col("last")))
+        .select(*METER_SLOT, "logged")
+    )
+
+    filed, logged = F.col("filed"), F.col("logged")
+    agrees, in_both = rounded(F.abs(filed - logged), 6) <= tolerance_kwh, all_present(filed, logged)
+    return (
+        latest.unionByName(logged_in_span, allowMissingColumns=True)
+        .repartition(*METER_EVENT)
+        .groupBy(*METER_SLOT)
+        .agg(F.max(filed).alias("filed"), F.max(logged).alias("logged"))
+        .groupBy(*METER_EVENT)
+        .agg(
+            F.count_if(agrees).alias("agreeing"),
+            F.count_if(~agrees).alias("differing"),
+            F.count_if(filed.isNotNull() & logged.isNull()).alias("file_only"),
+            F.count_if(filed.isNull() & logged.isNotNull()).alias("history_only"),
+            exact_sum(F.when(in_both, filed)).alias("file_kwh"),
+            exact_sum(F.when(in_both, logged)).alias("history_kwh"),
+        )
+    )

@@ -11,10 +11,11 @@ from peakledger.functions.numbers import percent, rounded
 from peakledger.functions.text import dashed_serial, trimmed
 from peakledger.metering import ACCOUNT, ACCOUNT_EVENT
 from peakledger.operators.growth import STABLE
-from peakledger.operators.keyed import skew_join, with_group_totals
+from peakledger.operators.keyed import HotKeys, salted_join, with_group_totals
 from peakledger.operators.linking import LINK_ACCOUNT
 from peakledger.operators.signups import first_signup_per_serial, snapshot_date
 from peakledger.operators.telemetry import device_status
+from peakledger.sources.scratch import materialized
 
 ONLINE_DAYS = 7
 
@@ -41,7 +42,7 @@ def device_health(
     is_online = or_false(F.col("last_seen").cast("date") >= F.date_sub(today, ONLINE_DAYS))
     return (
         enrolled.join(device_status(telemetry), F.col("device_serial") == F.col("device_id"), "left")
-        .join(shares, "crm_name", "left")
+        .join(F.broadcast(shares), "crm_name", "left")
         .select(
             "device_serial",
             "partner_name",
@@ -112,6 +113,7 @@ def device_meter_agreement(performance: DataFrame, linked: DataFrame, telemetry:
         F.bool_or("responded_flag").alias("meter_yes"), F.min("event_date").alias("runtime_date")
     )
     thermostats = linked.select(LINK_ACCOUNT, "device_serial").distinct().toDF(ACCOUNT, "device_id")
+    verdicts, thermostats = materialized(verdicts, "meter-verdicts"), materialized(thermostats, "thermostats")
     # Spark's size estimate ignores that histories were exploded into days, so the hint rules out a broadcast.
     reports = (
         telemetry.where(all_present("device_id", "responded_to_event"))
@@ -119,11 +121,11 @@ def device_meter_agreement(performance: DataFrame, linked: DataFrame, telemetry:
         .agg(F.bool_or("responded_to_event").alias("reported"))
         .hint("merge")
     )
-    accounts = (
-        skew_join(skew_join(verdicts, thermostats, [ACCOUNT]), reports, ["device_id", "runtime_date"])
-        .groupBy(*ACCOUNT_EVENT, "meter_yes")
-        .agg(F.bool_or("reported").alias("device_yes"))
-    )
+    days = salted_join(thermostats, verdicts.drop("meter_yes"), [ACCOUNT], "inner", spread_by=["device_id"])
+    hot = HotKeys.of(thermostats, "device_id")
+    reported = salted_join(days, reports, ["device_id", "runtime_date"], "inner", spread_by=[ACCOUNT], hot=hot)
+    by_account = reported.groupBy(*ACCOUNT_EVENT).agg(F.bool_or("reported").alias("device_yes"))
+    accounts = verdicts.join(by_account, list(ACCOUNT_EVENT), "left")
     meter, device = F.col("meter_yes"), F.col("device_yes")
     return accounts.groupBy("event_id").agg(
         F.count("*").alias("accounts"),

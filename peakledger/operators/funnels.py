@@ -54,7 +54,7 @@ def crm_funnel(customers: DataFrame, enrollments: DataFrame, events: DataFrame,
     last_events = with_event_day(events).groupBy("program_id").agg(F.max("event_day").alias("last_event_day"))
     active = is_active_enrollment()
     per_customer = (
-        enrollments.join(last_events, "program_id", "left")
+        enrollments.join(F.broadcast(last_events), "program_id", "left")
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("enrollments"),

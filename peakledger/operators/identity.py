@@ -8,7 +8,7 @@ from peakledger.functions.columns import or_false
 from peakledger.functions.text import matches, standard_status, trimmed
 from peakledger.metering import ACCOUNT
 from peakledger.operators.components import component_roots
-from peakledger.operators.keyed import skew_join, with_group_totals
+from peakledger.operators.keyed import salted_join, with_group_totals
 
 # Accounts long enough that a neighbour one keystroke away is unlikely to be chance.
 PLAUSIBLE_ACCOUNT = r"\d{9,11}"
@@ -67,7 +67,8 @@ def suggest_account_matches(linked: DataFrame, customers: DataFrame) -> DataFram
         .select(ACCOUNT, "customer_account")
         .distinct()
     )
-    pairs = skew_join(holders, near, ["customer_account"], "inner").select(ACCOUNT, "customer_id", "customer_account")
+    pairs = salted_join(holders, near, ["customer_account"], "inner", spread_by=["customer_id"])
+    pairs = pairs.select(ACCOUNT, "customer_id", "customer_account")
     return with_group_totals(pairs, [ACCOUNT], F.count("*").alias("candidates"), spread_by=["customer_id"])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from peakledger.functions.accounts import exact_account, zero_padded, zero_stripped
 from peakledger.functions.columns import all_present, or_zero
 from peakledger.metering import ACCOUNT, ACCOUNT_EVENT
-from peakledger.operators.keyed import SALTS, last_per_key, salted_join, skew_join
+from peakledger.operators.keyed import SALTS, HotKeys, last_per_key, salted_join, skew_join
 from peakledger.operators.usage import participation
 
 EXACT, ZERO_FIX, UNMATCHED = "exact", "padded_zero_fix", "unmatched"
@@ -160,12 +160,16 @@ def signup_master(
     usage: DataFrame,
     event_context: DataFrame,
     peaks_per_signup: bool = True,
+    hot_serials: HotKeys | None = None,
 ) -> DataFrame:
     """Every linked sign-up with its program, thermostat, usage, grid context and funnel stage.
 
     ``enrollments`` holds each customer's latest enrollment and ``devices`` the thermostat rollup. Every side has
     one row per key, so no sign-up is lost or multiplied. The CRM's status overrides the portal's. An account's
     peak events count once per sign-up of the account, or only once without ``peaks_per_signup``.
+
+    Sign-ups with a placeholder serial, or with none, are dealt to many tasks. Such serials are counted in ``linked``
+    unless ``hot_serials`` has them already.
     """
     programs = enrollments.select(
         "customer_id", "program_id", "program_name", "program_type", "enrolled_date", "capacity_kw", "status"
@@ -174,7 +178,7 @@ def signup_master(
     markets = event_context.groupBy("iso_market").agg(F.avg("grid_demand_at_event_mwh").alias("market_demand"))
 
     rows = with_account_facts(linked, _account_records(usage, event_context), programs)
-    rows = skew_join(rows, thermostats, ["device_serial"], spread_nulls_by=linked.columns)
+    rows = salted_join(rows, thermostats, ["device_serial"], spread_by=linked.columns, hot=hot_serials)
     rows = rows.join(F.broadcast(markets), "iso_market", "left")
 
     has_device = F.isnotnull("device_last_seen")

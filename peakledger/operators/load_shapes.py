@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from peakledger.functions.numbers import denoised, exact_mean, exact_sum
 from peakledger.metering import METER
 from peakledger.operators.profiles import usable_history
-from peakledger.sources.scratch import new_folder
+from peakledger.sources.scratch import materialized
 
 AFTERNOON_HOURS = range(12, 18)
 CLUSTERS = 4
@@ -55,12 +55,10 @@ def cluster_shapes(
 
     Each of the ``starts`` is iterated until at most ``unsettled_share`` of the meters are nearer to another centre
     than to their own. The one with the least squared distance over all shapes wins, and its clusters are numbered
-    from early to late load. This runs jobs. The shapes are written to the shared checkpoint folder first, so the
-    history is read once.
+    from early to late load. This runs jobs. The shapes are written to the working space first, so the history is
+    read once.
     """
-    shapes_path = new_folder(shapes.sparkSession, "load-shapes")
-    shapes.write.parquet(shapes_path)
-    shapes = shapes.sparkSession.read.parquet(shapes_path)
+    shapes = materialized(shapes, "load-shapes")
     if shapes.isEmpty():
         return shapes.withColumns({"cluster_id": F.lit(0), "centre": F.col("shape")})
     return _assign(shapes, _best_grouping(shapes, _seed(shapes, clusters, starts), unsettled_share))

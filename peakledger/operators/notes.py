@@ -1,6 +1,6 @@
 """Finding enrollments whose free-text notes contradict their status."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,9 +50,12 @@ HEDGES = r"\b(?:how|whether|if|unless|about|might|could|would|consider\w*|explai
 # Nor before one of these, which make it the name of a thing.
 MENTIONS = r" (?:faq|form|policy|link|process|instructions|rules?|page|fee|deadline|option|leaflet|offer|button)s?\b"
 
-_STATEMENT_END = r"(?<=[.!?;])\s+|[\r\n]+"
+STATEMENT_END = r"(?<=[.!?;])\s+|[\r\n]+"
 _CLAUSE_END = r"[,:]| (?:and|but|although|though|however|then|so) "
 
+# Gives rows with ``notes`` their ``last`` claim, their number of ``status_statements`` and ``notes_disagree``.
+Judge = Callable[[DataFrame], DataFrame]
+
 
 def _states(clause: Column, phrases: Sequence[str]) -> Column:
     phrase = rf"\b(?:{'|'.join(phrases)})\b"
@@ -67,21 +70,20 @@ def _implied_status(clause: Column) -> Column:
     )
 
 
-def _claim(statement: Column) -> Column:
+def phrase_claim(statement: Column) -> Column:
     """The last clause of a sentence that implies a status speaks for it. A question implies none."""
     implied = F.array_compact(F.transform(F.split(F.lower(statement), _CLAUSE_END), _implied_status))
     status = F.when(~statement.rlike(r"\?\s*$"), F.try_element_at(implied, F.lit(-1)))
     return F.struct(status.alias("implied_status"), trimmed(statement).alias("evidence"))
 
 
-def note_status_conflicts(enrollments: DataFrame) -> DataFrame:
-    """The enrollments whose notes imply another status than the recorded one, with the sentence that does.
+def judge_by_phrases(rows: DataFrame) -> DataFrame:
+    """The other columns of the rows that have ``notes``, with what the phrases above find in them.
 
-    Notes are call logs in which later entries overrule earlier ones, so all sentences are read and the last that
-    says anything about the status decides. A thermostat out of service contradicts only an active status.
-    ``status_statements`` counts such sentences, and ``notes_disagree`` warns that they differ among themselves.
+    This needs no labelled notes, but misses what is worded otherwise and cannot tell whom a sentence is about.
     """
-    claims = F.filter(F.transform(F.split("notes", _STATEMENT_END), _claim), lambda c: c["implied_status"].isNotNull())
+    sentences = F.transform(F.split("notes", STATEMENT_END), phrase_claim)
+    claims = F.filter(sentences, lambda claim: claim["implied_status"].isNotNull())
 
     def verdict(found: Column) -> Column:
         return F.struct(
@@ -90,8 +92,18 @@ def note_status_conflicts(enrollments: DataFrame) -> DataFrame:
             (F.size(F.array_distinct(found["implied_status"])) > 1).alias("notes_disagree"),
         )
 
+    return rows.where(F.col("notes") != "").select("*", F.inline(F.transform(F.array(claims), verdict))).drop("notes")
+
+
+def note_status_conflicts(enrollments: DataFrame, judge: Judge = judge_by_phrases) -> DataFrame:
+    """The enrollments whose notes imply another status than the recorded one, with the sentence that does.
+
+    Notes are call logs in which later entries overrule earlier ones, so all sentences are read and the last that
+    says anything about the status decides. An implied ``inactive`` contradicts only an active status.
+    ``status_statements`` counts such sentences, and ``notes_disagree`` warns that they differ among themselves.
+    """
     ids = ["enrollment_id", "customer_id", "program_id", "status"]
-    judged = enrollments.where(F.col("notes") != "").select(*ids, F.inline(F.transform(F.array(claims), verdict)))
     recorded, implied = standard_status("status"), F.col("last.implied_status")
     contradicts = (recorded != implied) & ((implied != INACTIVE) | (recorded == ACTIVE))
+    judged = judge(enrollments.select(*ids, "notes"))
     return judged.where(contradicts).select(*ids, "last.*", "status_statements", "notes_disagree")

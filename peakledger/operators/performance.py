@@ -17,6 +17,7 @@ from peakledger.operators.baseline import (
     slot_baseline,
     with_quality,
 )
+from peakledger.operators.keyed import lookup_join
 
 # The figures of an event that are stored on each of its meters' rows.
 EVENT_TOTALS = (
@@ -125,9 +126,11 @@ def event_performance(performance: DataFrame, events: DataFrame, rules: Baseline
 
 
 def with_event_totals(performance: DataFrame, per_event: DataFrame) -> DataFrame:
-    """Each meter's row with the headline figures of its event."""
-    totals = F.broadcast(per_event.select("event_id", *EVENT_TOTALS))
-    return performance.join(totals, "event_id", "left").select(*performance.columns, *EVENT_TOTALS)
+    """Each meter's row with the headline figures of its event.
+
+    Files may carry any number of unknown event ids, so ``per_event`` is counted before it is broadcast.
+    """
+    return lookup_join(performance, per_event.select("event_id", *EVENT_TOTALS), ["event_id"], spread_by=METER)
 
 
 def response_fatigue(performance: DataFrame) -> DataFrame:

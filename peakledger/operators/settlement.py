@@ -12,7 +12,7 @@ from peakledger.functions.dates import iso_date
 from peakledger.functions.numbers import denoised, exact_sum, rounded
 from peakledger.metering import ACCOUNT, ACCOUNT_EVENT
 from peakledger.operators.crm import billing_keys
-from peakledger.operators.keyed import skew_join, with_group_totals
+from peakledger.operators.keyed import HotKeys, salted_join, skew_join, with_group_totals
 from peakledger.operators.usage import load_by_side
 
 STATEMENT_KEY = ("event_id", ACCOUNT, "enrollment_id")
@@ -20,11 +20,15 @@ _PAYEE_KEY = ("account_key", "program_id")
 
 
 def match_usage_to_customers(usage: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each account's event usage with every customer who claims the account, and how many do."""
+    """Each account's event usage with every customer who claims the account, and how many do.
+
+    The claimants of a placeholder account are dealt to many tasks, each of which gets a copy of its usage.
+    """
     claims = billing_keys(customers, "utility_account_number").where(F.isnotnull("account_key"))
     claimants = F.count("*").alias("matching_customers")
-    claims = with_group_totals(claims, ["account_key"], claimants, spread_by=["customer_id"])
-    return skew_join(usage.withColumn("account_key", zero_stripped(ACCOUNT)), claims, ["account_key"], "inner").select(
+    counted = with_group_totals(claims, ["account_key"], claimants, spread_by=["customer_id"])
+    keyed, hot = usage.withColumn("account_key", zero_stripped(ACCOUNT)), HotKeys.of(claims, "account_key")
+    return salted_join(counted, keyed, ["account_key"], "inner", spread_by=["customer_id"], hot=hot).select(
         *ACCOUNT_EVENT,
         "customer_id",
         "kw_reduced",
@@ -34,9 +38,10 @@ def match_usage_to_customers(usage: DataFrame, customers: DataFrame) -> DataFram
 
 
 def _payees(customers: DataFrame, enrollments: DataFrame) -> DataFrame:
-    """Every enrollment of a known customer, whatever its status or date."""
+    """Every enrollment of a known customer with an account, whatever its status or date."""
     enrolled = enrollments.select("enrollment_id", "customer_id", "program_id")
-    return enrolled.join(billing_keys(customers, "full_name", "utility_name"), "customer_id")
+    accounts = billing_keys(customers, "full_name", "utility_name").where(F.isnotnull("account_key"))
+    return salted_join(enrolled, accounts, ["customer_id"], "inner", spread_by=["enrollment_id"])
 
 
 def _tariffs(events: DataFrame, programs: DataFrame) -> DataFrame:
@@ -54,10 +59,12 @@ def settle(
 ) -> DataFrame:
     """The statement: one row per event, metered account and enrollment in the event's program.
 
-    Revenue is negative where load rose. Reads are reduced to a row per account and event before any join.
+    Revenue is negative where load rose. Reads are reduced to a row per account and event before any join. The
+    enrollments of an account that very many customers claim, or of one such customer, are dealt to many tasks.
     """
     loads = load_by_side(reads).where(_has_both_sides()).withColumn("account_key", zero_stripped(ACCOUNT))
-    lines = loads.join(_tariffs(events, programs), "event_id").join(_payees(customers, enrollments), list(_PAYEE_KEY))
+    priced = loads.join(_tariffs(events, programs), "event_id")
+    lines = salted_join(_payees(customers, enrollments), priced, _PAYEE_KEY, "inner", spread_by=["enrollment_id"])
     reduction = F.col("baseline_kw") - F.col("event_kw")
     return lines.select(
         "event_id",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peakledger.operators import accuracy, baseline, performance, usage
+from peakledger.operators import accuracy, baseline, controls, performance, usage
 from peakledger.operators.baseline import HIGH_5_OF_10, BaselineRules
 from peakledger.plans.tables import Inputs, open_tables
 
@@ -85,3 +85,9 @@ def baseline_backtest(
     """Each meter's baseline bias and error, from applying the method to the ordinary days of its history."""
     tables = open_tables(spark, inputs, store_dir)
     return accuracy.backtest(tables.raw.read("meter_history"), tables.events, rules)
+
+
+def control_group_impact(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
+    """Each called meter's load reduction against a similar meter that was not called that day."""
+    tables = open_tables(spark, inputs, store_dir)
+    return controls.control_group_impact(tables.raw.read("meter_reads"), tables.history, tables.events)

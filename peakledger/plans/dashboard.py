@@ -131,6 +131,6 @@ def publish_dashboard(
 
 
 def _publish(dashboard: Dashboard, folder: str, tables: dict[str, DataFrame], label: str) -> DataFrame:
-    store = dashboard.store
-    writes = [partial(store.write_report, child(folder, name), rows) for name, rows in tables.items()]
-    return row_counts(dict(zip(tables, together(store.spark, writes), strict=True)), label)
+    with dashboard.store.new_run() as run:
+        writes = [partial(run.write_report, child(folder, name), rows) for name, rows in tables.items()]
+        return row_counts(dict(zip(tables, together(run.spark, writes), strict=True)), label)

@@ -26,12 +26,13 @@ from peakledger.metering import (
 )
 from peakledger.operators import funnels, growth, incentives, linking, read_quality
 from peakledger.operators.events import event_delivery
+from peakledger.operators.reach import hour_mask, narrow_history
 from peakledger.operators.reads import normalize_reads
 from peakledger.operators.signups import clean_signups
 from peakledger.plans.enrollment import REPORTING_DATE
 from peakledger.plans.parallel import together
 from peakledger.plans.tables import Inputs, Tables, open_inputs
-from peakledger.sources.scratch import lasting_folder, materialized, scratch_folder
+from peakledger.sources.scratch import lasting_folder, materialized, new_folder, working_space
 
 # Gapless meter series
 
@@ -95,19 +96,17 @@ def _usual_usage(gaps: DataFrame, history: DataFrame, events: DataFrame, history
     wanted = gaps.select(
         *METER_SLOT, F.col("local_ts").cast("date").alias("gap_day"), minute_of_day("local_ts").alias("minute")
     )
-
-    # As constants, the days in reach prune the history's files. A day has at most 1,440 minutes to list.
-    first_day, after_last_day, minutes_in_use = wanted.agg(
-        F.unix_date(F.min("gap_day")) - history_days, F.unix_date(F.max("gap_day")), F.collect_set("minute")
-    ).first()
-    start, end = (
-        F.date_from_unix_date(F.lit(day).cast("int")).cast("timestamp_ntz") for day in (first_day, after_last_day)
+    needs = wanted.select(
+        *METER,
+        F.date_sub("gap_day", history_days).alias("first_day"),
+        F.date_sub("gap_day", 1).alias("last_day"),
+        hour_mask(F.hour("local_ts")).alias("hours"),
     )
     time = F.col("interval_start_local")
     ordinary = (
-        history.where((time >= start) & (time < end) & is_valid_usage("usage_kwh"))
+        narrow_history(history, needs)
+        .where(is_valid_usage("usage_kwh"))
         .select(*METER, time.cast("date").alias("day"), minute_of_day(time).alias("minute"), "usage_kwh")
-        .where(F.col("minute").isin(minutes_in_use))
         .join(F.broadcast(events.select(iso_date("event_date").alias("day"))), "day", "left_anti")
     )
     return (
@@ -251,14 +250,11 @@ def export_report_pack(
         "settlement_by_partner": ([F.desc("total_incentive_usd")], ["segment"]),
     }
 
-    with scratch_folder(spark, "report-pack") as scratch:
+    with working_space(spark):
         # Several reports start from each of these three tables, so they are computed once.
-        tables.signups.write.parquet(f"{scratch}/signups")
-        signups = tables.signups = spark.read.parquet(f"{scratch}/signups")
-        tables.reads.write.parquet(f"{scratch}/reads")
-        reads = tables.reads = spark.read.parquet(f"{scratch}/reads")
-        tables.signup_master.write.parquet(f"{scratch}/master")
-        master = spark.read.parquet(f"{scratch}/master")
+        signups = tables.signups = materialized(tables.signups, "signups")
+        reads = tables.reads = materialized(tables.reads, "reads")
+        master = materialized(tables.signup_master, "signup-master")
 
         customers = tables.raw.read("crm_customers")
         reports = {
@@ -272,7 +268,7 @@ def export_report_pack(
             "settlement_by_partner": incentives.incentives_by_partner(tables.performance, tables.programs, signups),
         }
         numbering = [
-            partial(with_positions, reports[name], [*order, *key], f"{scratch}/{name}")
+            partial(with_positions, reports[name], [*order, *key], new_folder(spark, name))
             for name, (order, key) in layouts.items()
         ]
         writes = [

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from peakledger.operators import history, load_shapes, propensity
 from peakledger.plans.stages import log_report
 from peakledger.plans.tables import Inputs, open_tables
-from peakledger.sources.scratch import scratch_folder
+from peakledger.sources.scratch import materialized
 from peakledger.sources.store import DatasetStore
 
 # Events from this day on are scored, and earlier ones are learned from, unless another day is given.
@@ -44,14 +44,10 @@ def response_propensity(
     The error on the scored events is stored as the report ``propensity_error`` and logged.
     """
     tables = open_tables(spark, inputs, store_dir)
-    store = DatasetStore(spark, store_dir)
-    with scratch_folder(spark, "propensity") as scratch:
-        tables.performance.write.parquet(f"{scratch}/performance")
-        measured = spark.read.parquet(f"{scratch}/performance")
-        propensity.response_examples(measured, tables.events, tables.signups).write.parquet(f"{scratch}/examples")
-        examples = spark.read.parquet(f"{scratch}/examples")
-
-        scored = store.write_report("response_propensity", propensity.score_responses(examples, as_of))
-        error = store.write_report("propensity_error", propensity.forecast_error(scored, examples, as_of))
+    with DatasetStore(spark, store_dir).new_run() as run:
+        measured = materialized(tables.performance, "meter-performance")
+        examples = materialized(propensity.response_examples(measured, tables.events, tables.signups), "examples")
+        scored = run.write_report("response_propensity", propensity.score_responses(examples, as_of))
+        error = run.write_report("propensity_error", propensity.forecast_error(scored, examples, as_of))
     log_report("Forecast error", error)
     return scored

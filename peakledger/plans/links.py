@@ -1,12 +1,20 @@
 """Jobs that tie sign-ups to the records of the other sources, and list what could not be tied."""
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peakledger.functions.dates import iso_date
 from peakledger.operators import identity, linking, notes, signups
+from peakledger.operators.note_model import NoteModel, claim_accuracy
 from peakledger.plans.tables import Inputs, open_tables
 from peakledger.sources.scratch import materialized
 
+# Notes that were reviewed from this day on test the model, unless another day is given.
+TEST_REVIEWS_FROM = date(2025, 1, 1)
+
 
 def link_customers(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """Each sign-up with the one customer that its account matches, allowing for lost leading zeros."""
@@ -60,8 +68,27 @@ def status_conflicts(spark: SparkSession, inputs: Inputs, store_dir: str | None
 
 
 def note_status_conflicts(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
-    """The enrollments whose notes contradict their status, each with the sentence to check."""
-    return notes.note_status_conflicts(open_tables(spark, inputs, store_dir).enrollments)
+    """The enrollments whose notes contradict their status, each with the sentence to check.
+
+    Notes are read by a model that is learnt from ``reviewed_notes``, or by fixed phrases if there are none.
+    """
+    tables = open_tables(spark, inputs, store_dir)
+    model = NoteModel.learn(tables.raw.read("reviewed_notes")) if tables.raw.has("reviewed_notes") else None
+    return notes.note_status_conflicts(tables.enrollments, model.judge if model else notes.judge_by_phrases)
+
+
+def note_claim_accuracy(
+    spark: SparkSession, inputs: Inputs, store_dir: str | None = None, as_of: date = TEST_REVIEWS_FROM
+) -> DataFrame:
+    """Precision and recall on the notes reviewed from ``as_of`` on, for the phrases and a model of the earlier ones."""
+    reviews = open_tables(spark, inputs, store_dir).raw.read("reviewed_notes")
+    is_unseen = iso_date("reviewed_on") >= as_of
+    judges = {"phrases": notes.judge_by_phrases}
+    if model := NoteModel.learn(reviews.where(~is_unseen)):
+        judges["model"] = model.judge
+    unseen = reviews.where(is_unseen)
+    scores = (claim_accuracy(unseen, judge).select(F.lit(name).alias("method"), "*") for name, judge in judges.items())
+    return reduce(DataFrame.unionByName, scores).orderBy("method", "claim")
 
 
 def suggest_account_matches(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:

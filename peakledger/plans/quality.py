@@ -84,3 +84,9 @@ def usage_spikes(spark: SparkSession, inputs: Inputs, store_dir: str | None = No
 def meter_time_zones(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """Each meter's time zone as its own reads reveal it, to find the meters whose missing UTC is filled wrongly."""
     return feeds.meter_time_zones(open_tables(spark, inputs, store_dir).raw.read("meter_reads"))
+
+
+def reconcile_meter_feeds(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
+    """Per meter and event: where the event files and the everyday history agree, differ or lack a read."""
+    tables = open_tables(spark, inputs, store_dir)
+    return feeds.reconcile_feeds(tables.raw.read("meter_reads"), tables.history)

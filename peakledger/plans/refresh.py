@@ -1,7 +1,8 @@
 """Jobs that store datasets: the whole refresh, its stages, and the cleaning of single sources.
 
 They write to ``store_dir``, or without one to a new folder in the cluster's shared checkpoint folder, and they
-return what they stored as read back from there.
+return what they stored as read back from there. Each job is one run: it publishes all that it writes or nothing,
+and leaves no intermediate table behind.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from peakledger.operators.baseline import HIGH_5_OF_10, BaselineRules
 from peakledger.operators.grid import GRID_COLUMNS
 from peakledger.operators.reshape import row_counts
 from peakledger.plans import stages
-from peakledger.plans.parallel import together
+from peakledger.plans.crm_copies import with_landed_crm
 from peakledger.plans.tables import (
     ALL_DATASETS,
     CLEAN_DATASETS,
@@ -33,6 +34,7 @@ from peakledger.plans.tables import (
     Tables,
     open_inputs,
 )
+from peakledger.sources.history import DATE_FOLDER, update_history_index
 from peakledger.sources.schemas import CRM_TABLES
 from peakledger.sources.store import DatasetStore
 
@@ -59,11 +61,11 @@ def refresh_all_stages(
 
     Each stage's elapsed time is logged and stored as the report ``stage_times``.
     """
-    store = DatasetStore(spark, store_dir)
-    seconds = stages.refresh(open_inputs(spark, inputs), store, rules=rules)
-    times = spark.range(0, 1, 1, 1).withColumns({stage: F.lit(elapsed) for stage, elapsed in seconds.items()})
-    store.write_report("stage_times", times.unpivot([], list(seconds), "stage", "seconds"))
-    counts = row_counts({name: store.read(name) for name in ALL_DATASETS}, "dataset")
+    with DatasetStore(spark, store_dir).new_run() as run:
+        seconds = stages.refresh(open_inputs(spark, inputs), run, rules=rules)
+        times = spark.range(0, 1, 1, 1).withColumns({stage: F.lit(elapsed) for stage, elapsed in seconds.items()})
+        run.write_report("stage_times", times.unpivot([], list(seconds), "stage", "seconds"))
+    counts = row_counts({name: run.read(name) for name in ALL_DATASETS}, "dataset")
     return counts.select("dataset", looked_up("dataset", stages.STAGE_OF).alias("stage"), "row_count")
 
 
@@ -72,17 +74,18 @@ def clean_all_sources(spark: SparkSession, inputs: Inputs, store_dir: str | None
 
     Cleaning and audits share one listing of the input files, so the report describes exactly what was stored.
     """
-    raw, store = open_inputs(spark, inputs), DatasetStore(spark, store_dir)
+    raw = open_inputs(spark, inputs)
     raw.require(["portal_signups", *CRM_TABLES, "device_payloads", "meter_reads", "grid_demand"])
-    stages.refresh(raw, store, CLEAN_DATASETS)
-    report = (
-        audits.audit_signups(raw.read("portal_signups"))
-        .union(audits.audit_crm(*map(raw.read, CRM_TABLES)))
-        .union(store.read("reports/device_audit"))
-        .union(audits.audit_reads(raw.read("meter_reads")))
-        .union(audits.audit_grid(store.read(GRID)))
-    )
-    return store.write_report("data_quality", report)
+    with DatasetStore(spark, store_dir).new_run() as run:
+        stages.refresh(raw, run, CLEAN_DATASETS)
+        report = (
+            audits.audit_signups(raw.read("portal_signups"))
+            .union(audits.audit_crm(*map(with_landed_crm(raw, run).read, CRM_TABLES)))
+            .union(run.read("reports/device_audit"))
+            .union(audits.audit_reads(raw.read("meter_reads")))
+            .union(audits.audit_grid(run.read(GRID)))
+        )
+        return run.write_report("data_quality", report)
 
 
 def ingest_grid_demand(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
@@ -98,13 +101,10 @@ def ingest_grid_payloads(spark: SparkSession, inputs: Inputs, store_dir: str | N
     days = Tables(open_inputs(spark, inputs)).fetched_grid
     if days.isEmpty():
         raise ValueError("No response of the grid-data service holds any data")
-    store, cache = DatasetStore(spark, store_dir), days.select(*GRID_COLUMNS)
-    steps = [
-        lambda: store.write_report("grid_responses", days),
-        lambda: store.export_csv("grid_demand", cache),
-        lambda: store.write(GRID, cache),
-    ]
-    return together(spark, steps)[0]
+    with DatasetStore(spark, store_dir).new_run() as run:
+        days = run.write_report("grid_responses", days)
+        run.export_csv("grid_demand", run.write(GRID, days.select(*GRID_COLUMNS)))
+    return days
 
 
 def clean_portal_signups(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
@@ -173,3 +173,14 @@ def publish_staging_tables(spark: SparkSession, inputs: Inputs, store_dir: str |
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return row_counts({name: spark.table(name) for name in views}, "table_name")
+
+
+def index_meter_history(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
+    """Record which days each file of the meter history holds, so that baselines open only the files they need.
+
+    Run this once for a store, unless the history lies in folders by date. Every refresh then keeps the index
+    current, scanning only new files. Returns the number of reads per day; those without a time have a null day.
+    """
+    index = update_history_index(open_inputs(spark, inputs), DatasetStore(spark, store_dir))
+    days = index.where(F.isnotnull("read_count")).groupBy(DATE_FOLDER).agg(F.sum("read_count").alias("read_count"))
+    return days.orderBy(DATE_FOLDER)

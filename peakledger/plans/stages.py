@@ -2,8 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection
 from dataclasses import asdict
 from functools import partial
 from typing import NamedTuple
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from peakledger.operators import audits, crm, linking, performance, reads, telemetry
 from peakledger.operators.baseline import HIGH_5_OF_10, BaselineRules
+from peakledger.plans.crm_copies import land_crm
 from peakledger.plans.parallel import together
 from peakledger.plans.tables import (
     ALL_DATASETS,
@@ -30,9 +30,10 @@ from peakledger.plans.tables import (
     StoredTables,
     Tables,
 )
+from peakledger.sources.history import HISTORY_INDEX, update_history_index
 from peakledger.sources.raw import RawSources
-from peakledger.sources.scratch import scratch_folder
-from peakledger.sources.store import DatasetStore
+from peakledger.sources.scratch import materialized
+from peakledger.sources.store import DatasetStore, Run
 
 log = logging.getLogger(__name__)
 
@@ -47,18 +48,18 @@ class _Cleaning(NamedTuple):
     """The raw source of a cleaned dataset, and the step that stores the dataset."""
 
     source: str
-    run: Callable[[Tables, DatasetStore], object]
+    run: Callable[[Tables, Run], object]
 
 
-def _store_grid(tables: Tables, store: DatasetStore) -> None:
+def _store_grid(tables: Tables, store: Run) -> None:
     store.export_csv("grid_demand", store.write(GRID, tables.grid))
 
 
-def _store_reads(tables: Tables, store: DatasetStore) -> None:
+def _store_reads(tables: Tables, store: Run) -> None:
     store.write(READS, reads.clean_reads(tables.raw.read("meter_reads")), partition_by=["event_id"])
 
 
-def _store_telemetry(tables: Tables, store: DatasetStore) -> None:
+def _store_telemetry(tables: Tables, store: Run) -> None:
     """Parse each response once, for the flat rows, their audit and the list of responses to fetch again."""
     responses = tables.responses.drop("body").persist()
     try:
@@ -102,23 +103,27 @@ def require_sources(raw: RawSources, datasets: Collection[str]) -> None:
 def clean_stage(raw: RawSources, store: DatasetStore, datasets: Collection[str] = CLEAN_DATASETS) -> None:
     """Clean and store the named datasets. They do not depend on each other, so they are written at the same time."""
     require_sources(raw, datasets)
-    tables = Tables(raw)
-    together(raw.spark, (partial(step.run, tables, store) for name, step in _CLEANINGS.items() if name in datasets))
+    steps = [step for name, step in _CLEANINGS.items() if name in datasets]
+    with store.new_run() as run:
+
+        def clean(step: _Cleaning) -> None:
+            step.run(Tables(land_crm(raw, run, step.source)), run)
+
+        together(raw.spark, (partial(clean, step) for step in steps))
 
 
 def link_stage(raw: RawSources, store: DatasetStore) -> None:
     """Store the event master, with reports of the match rates and of the losses per funnel stage."""
-    store.require(MADE_FROM[MASTER])
-    tables = StoredTables(raw, store)
-    with scratch_folder(raw.spark, "link") as master_path:
-        tables.signup_master.write.parquet(master_path)
-        master = raw.spark.read.parquet(master_path)
+    with store.new_run() as run:
+        run.require(MADE_FROM[MASTER])
+        tables = StoredTables(raw, run)
+        master = materialized(tables.signup_master, "signup-master")
         _, rates, losses = together(
             raw.spark,
             [
-                lambda: store.write(MASTER, linking.event_master(master, tables.reads), made_from=MADE_FROM[MASTER]),
-                lambda: store.write_report("link_match_rates", linking.match_rates(master)),
-                lambda: store.write_report("link_losses", linking.link_losses(master, "enrollment_funnel_stage")),
+                lambda: run.write(MASTER, linking.event_master(master, tables.reads), made_from=MADE_FROM[MASTER]),
+                lambda: run.write_report("link_match_rates", linking.match_rates(master)),
+                lambda: run.write_report("link_losses", linking.link_losses(master, "enrollment_funnel_stage")),
             ],
         )
     log_report("Match rates", rates)
@@ -126,14 +131,18 @@ def link_stage(raw: RawSources, store: DatasetStore) -> None:
 
 
 def baseline_stage(raw: RawSources, store: DatasetStore, rules: BaselineRules = HIGH_5_OF_10) -> None:
-    """Store each meter's performance with its event's totals, and a report with a row per event."""
-    store.require(MADE_FROM[PERFORMANCE])
-    tables = StoredTables(raw, store, rules)
-    with scratch_folder(raw.spark, "baseline") as meters_path:
-        performance.meter_performance(tables.meter_events, rules).write.parquet(meters_path)
-        meters = raw.spark.read.parquet(meters_path)
-        summary = store.write_report("event_performance", performance.event_performance(meters, tables.events, rules))
-        store.write(
+    """Store each meter's performance with its event's totals, and a report with a row per event.
+
+    If the store has an index of the history's files, that is brought up to date first.
+    """
+    with store.new_run() as run:
+        run.require(MADE_FROM[PERFORMANCE])
+        if run.has(HISTORY_INDEX):
+            update_history_index(raw, run)
+        tables = StoredTables(raw, run, rules)
+        meters = materialized(performance.meter_performance(tables.meter_events, rules), "meter-performance")
+        summary = run.write_report("event_performance", performance.event_performance(meters, tables.events, rules))
+        run.write(
             PERFORMANCE,
             performance.with_event_totals(meters, summary),
             partition_by=["event_id"],
@@ -148,35 +157,29 @@ def refresh(
 ) -> dict[str, float]:
     """Rebuild the named datasets and all that they are made from, and return each stage's elapsed seconds.
 
-    The first stage that fails stops the run, and the datasets that it did not get to count as missing. Every
-    dataset is overwritten whole, so running again after a stop gives the same result as an undisturbed run.
+    Linking and baselines need only the cleaned datasets, so they start together. No stage starts after one has
+    failed, and nothing is published unless all succeed: readers keep the previous run until then. Every dataset is
+    written whole, so running again after a stop gives the same result as an undisturbed run.
     """
     wanted = set(datasets).union(*(MADE_FROM.get(name, ()) for name in datasets))
     require_sources(raw, wanted)
-    if len(wanted) > 1:
-        store.withdraw(wanted)
-    seconds: dict[str, float] = {}
-    with _timed("clean", seconds):
-        clean_stage(raw, store, wanted.intersection(CLEAN_DATASETS))
-    if MASTER in wanted:
-        with _timed("link", seconds):
-            link_stage(raw, store)
-    if PERFORMANCE in wanted:
-        with _timed("baseline", seconds):
-            baseline_stage(raw, store, rules)
-    return seconds
-
-
-@contextmanager
-def _timed(stage: str, seconds: dict[str, float]) -> Iterator[None]:
+    with store.new_run() as run:
+        cleaning = _timed("clean", partial(clean_stage, raw, run, wanted.intersection(CLEAN_DATASETS)))
+        later = {MASTER: partial(link_stage, raw, run), PERFORMANCE: partial(baseline_stage, raw, run, rules)}
+        steps = [partial(_timed, STAGE_OF[name], stage) for name, stage in later.items() if name in wanted]
+        return dict([cleaning, *together(raw.spark, steps)])
+
+
+def _timed(name: str, stage: Callable[[], None]) -> tuple[str, float]:
     started = time.monotonic()
     try:
-        yield
+        stage()
     except Exception:
-        log.error("Stage %s failed after %.1f s; later stages were not run", stage, time.monotonic() - started)
+        log.error("Stage %s failed after %.1f s; this run is not published", name, time.monotonic() - started)
         raise
-    seconds[stage] = time.monotonic() - started
-    log.info("Stage %s finished in %.1f s", stage, seconds[stage])
+    seconds = time.monotonic() - started
+    log.info("Stage %s finished in %.1f s", name, seconds)
+    return name, seconds
 
 
 def log_report(title: str, report: DataFrame) -> None:

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peakledger.operators import baseline, crm, grid, linking, performance, reads, settlement, signups, telemetry, usage
 from peakledger.operators.baseline import HIGH_5_OF_10, BaselineRules
+from peakledger.operators.keyed import HotKeys
+from peakledger.plans.crm_copies import with_landed_crm
 from peakledger.sources.files import MissingDataError
+from peakledger.sources.history import HISTORY_INDEX, History, IndexedHistory
 from peakledger.sources.raw import RawSources
 from peakledger.sources.store import DatasetStore
 
@@ -86,6 +89,11 @@ class Tables:
         """Cleaned event reads, not necessarily with their UTC times and completeness counts."""
         return reads.usable_reads(self.raw.read("meter_reads"))
 
+    @cached_property
+    def history(self) -> History:
+        """The everyday reads, for :func:`peakledger.operators.reach.narrow_history`."""
+        return self.raw.read("meter_history")
+
     @cached_property
     def fetched_grid(self) -> DataFrame:
         """The days that the grid-data service reported."""
@@ -124,7 +132,8 @@ class Tables:
     def signup_master(self) -> DataFrame:
         """Sign-ups with everything that links to them."""
         devices = telemetry.device_rollup(self.telemetry)
-        return linking.signup_master(self.linked, self.current_enrollments, devices, self.usage, self.event_context)
+        sides = self.current_enrollments, devices, self.usage, self.event_context
+        return linking.signup_master(self.linked, *sides, hot_serials=HotKeys.of(self.signups, "device_serial"))
 
     @cached_property
     def event_master(self) -> DataFrame:
@@ -135,7 +144,7 @@ class Tables:
     def meter_events(self) -> DataFrame:
         """Each meter's events with their slots and lookback days."""
         slots = baseline.event_slots(self.reads, self.rules)
-        return baseline.match_history(slots, self.raw.read("meter_history"), self.events, self.rules)
+        return baseline.match_history(slots, self.history, self.events, self.rules)
 
     @cached_property
     def performance(self) -> DataFrame:
@@ -164,7 +173,8 @@ class StoredTables(Tables):
     """
 
     def __init__(self, raw: RawSources, store: DatasetStore, rules: BaselineRules | None = None):
-        super().__init__(raw, rules or BaselineRules(**store.stamp(PERFORMANCE).get("settings", {})))
+        rules = rules or BaselineRules(**store.stamp(PERFORMANCE).get("settings", {}))
+        super().__init__(with_landed_crm(raw, store), rules)
         self.store = store
 
     signups = _stored(SIGNUPS)
@@ -178,6 +188,13 @@ class StoredTables(Tables):
     grid = _stored(GRID)
     event_master = _stored(MASTER)
 
+    @cached_property
+    def history(self) -> History:
+        """The everyday reads, with the store's index of their files if it has one."""
+        if self.store.has(HISTORY_INDEX):
+            return IndexedHistory(self.raw, self.store.read(HISTORY_INDEX))
+        return self.raw.read("meter_history")
+
     @cached_property
     def performance(self) -> DataFrame:
         """Load reduction per meter and event: as stored if that was measured by these rules, else measured anew."""

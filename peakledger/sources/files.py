@@ -1,6 +1,7 @@
 """File listing and small JSON records on whatever file system a path names: local, HDFS or an object store."""
 
 import json
+import re
 from collections.abc import Iterable, Sequence
 
 from py4j.java_gateway import JavaObject
@@ -41,6 +42,21 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _statuses(spark, pattern)]
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches only this path."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def file_editions(spark: SparkSession, path: str) -> list[str]:
+    """The path, size and time of a file, or of every file below a folder, in order."""
+    file_system, location = hadoop_path(spark, path)
+    files, editions = file_system.listFiles(location, True), []
+    while files.hasNext():
+        file = files.next()
+        editions.append(f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}")
+    return sorted(editions)
+
+
 def write_record(spark: SparkSession, path: str, record: dict) -> None:
     """Replace a small JSON file."""
     file_system, location = hadoop_path(spark, path)
@@ -65,6 +81,18 @@ def read_record(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
+def committed_record(spark: SparkSession, stem: str, initial: dict) -> dict:
+    """The record that :func:`commit_record` wrote last, or else ``initial``, with its number of ``commits``."""
+    copies = (read_record(spark, f"{stem}-{turn}.json") for turn in (0, 1))
+    return max(filter(None, copies), key=lambda record: record["commits"], default={"commits": 0, **initial})
+
+
+def commit_record(spark: SparkSession, stem: str, record: dict, **changes: object) -> None:
+    """Replace a committed record. Two files take turns, so a stop while one is written leaves the other whole."""
+    commits = record["commits"] + 1
+    write_record(spark, f"{stem}-{commits % 2}.json", {**record, **changes, "commits": commits})
+
+
 def overwriting(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces its whole target and marks it when done, whatever the cluster's defaults are."""
     return (

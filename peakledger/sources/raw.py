@@ -1,21 +1,30 @@
 """The input folder: every raw source by name, as landed files or as a Parquet export."""
 
-from collections.abc import Callable, Iterable
+import copy
+import hashlib
+import threading
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peakledger.sources import landed
 from peakledger.sources.database import CrmDatabase
-from peakledger.sources.files import MissingDataError, child, exists
+from peakledger.sources.files import MissingDataError, child, exists, file_editions, literal
 from peakledger.sources.schemas import CRM_TABLES, RAW_SCHEMAS
+from peakledger.sources.scratch import materialized, open_space
+
+# The sources whose CSV exports have line breaks within values.
+MULTI_LINE = (*CRM_TABLES, "reviewed_notes")
 
 
 class Landing(NamedTuple):
     """How a source's own files are read, their path below the input folder, and their pattern below that path."""
 
-    read: Callable[[landed.Reader, str], DataFrame]
+    read: Callable[[landed.Reader, str | list[str]], DataFrame]
     path: str
     pattern: str | None = None
 
@@ -26,7 +35,7 @@ def _csv(name: str, multi_line: bool = False) -> Landing:
 
 LANDINGS = {
     "portal_signups": _csv("portal_signups"),
-    **{name: _csv(name, multi_line=True) for name in CRM_TABLES},
+    **{name: _csv(name, multi_line=True) for name in MULTI_LINE},
     "device_payloads": Landing(landed.read_device_responses, "device_payloads", landed.RESPONSE_FILES),
     "meter_reads": Landing(landed.read_meter_files, "meter_reads", landed.METER_FILES),
     "meter_history": _csv("meter_history"),
@@ -39,14 +48,19 @@ class RawSources:
     """Reads a source from ``<folder>/<name>.parquet`` if that exists, and otherwise from its landed files.
 
     A source's files are listed once, so all steps of a run see the same rows even while more files arrive.
-    With ``crm``, the five CRM tables come from that database instead.
+    With ``crm``, the five CRM tables come from that database instead. A source that would be costly to scan twice
+    is landed as Parquet in the working space when it is first read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, crm: CrmDatabase | None = None):
         self.spark = spark
         self.folder = str(folder)
         self.crm = crm
+        self._id = uuid.uuid4().hex
         self._opened: dict[str, DataFrame] = {}
+        self._copies: Mapping[str, DataFrame] = {}
+        self._landed: dict[tuple[str, str | None], DataFrame] = {}
+        self._landing = threading.Lock()
 
     def has(self, name: str) -> bool:
         """Whether the source is there in any form."""
@@ -59,10 +73,64 @@ class RawSources:
 
     def read(self, name: str) -> DataFrame:
         """The source with its declared schema."""
+        if name in self._copies:
+            return self._copies[name]
+        if self.needs_landing(name):
+            with self._landing:
+                if (key := (name, open_space())) not in self._landed:
+                    self._landed[key] = materialized(self.original(name), name)
+                return self._landed[key]
         if name not in self._opened:
-            self._opened.setdefault(name, self._open(name))
+            self._opened.setdefault(name, self.original(name))
         return self._opened[name]
 
+    def needs_landing(self, name: str) -> bool:
+        """Whether each scan of the source would query a database, or have one task parse a whole file."""
+        if self._in_database(name):
+            return True
+        return name in MULTI_LINE and not self._is_exported(name) and self._has_landed(name)
+
+    def edition(self, name: str) -> dict[str, str]:
+        """What tells a copy of a source that needs landing from an older one: its files, or this view of a database."""
+        if self._in_database(name):
+            return {"database_view": self._id}
+        files = file_editions(self.spark, child(self.folder, LANDINGS[name].path))
+        return {"files": hashlib.sha256("\n".join(files).encode()).hexdigest()}
+
+    def with_copies(self, copies: Mapping[str, DataFrame]) -> "RawSources":
+        """The same sources, some of which are read from copies."""
+        sources = copy.copy(self)
+        sources._copies = {**copies, **self._copies}
+        return sources
+
+    def files(self, name: str) -> DataFrame:
+        """A row for each of the source's files, none of which is opened: its ``path``, its ``uri`` and its ``file``.
+
+        The last also holds its size and time, so a file that was replaced is another one.
+        """
+        self.require([name])
+        reader, (_, path, pattern) = self.spark.read.format("binaryFile"), LANDINGS[name]
+        if self._is_exported(name):
+            path = f"{name}.parquet"
+        elif pattern:
+            names = pattern.rpartition("/")[2]
+            reader = reader.options(pathGlobFilter=names, recursiveFileLookup=names == landed.RESPONSE_FILES)
+        uri, modified = F.col("_metadata.file_path"), F.unix_millis("_metadata.file_modification_time")
+        file = F.concat_ws(" ", uri, "_metadata.file_size", modified)
+        listing = reader.load(child(self.folder, path)).select("path", uri.alias("uri"), file.alias("file"))
+        return listing.coalesce(self.spark.sparkContext.defaultParallelism)
+
+    def read_files(self, name: str, files: DataFrame, with_uri: bool = False) -> DataFrame:
+        """The rows of some of the source's :meth:`files`. Only their paths reach the driver, which plans the scan."""
+        paths = [literal(path) for (path,) in files.select("path").collect()]
+        if not paths:
+            return self.spark.createDataFrame([], RAW_SCHEMAS[name] + ", uri string" * with_uri).limit(0)
+        if self._is_exported(name):
+            rows = self.spark.read.schema(RAW_SCHEMAS[name]).parquet(*paths)
+        else:
+            rows = LANDINGS[name].read(self.spark.read, paths)
+        return rows.withColumn("uri", F.col("_metadata.file_path")) if with_uri else rows
+
     def stream(self, name: str, max_batch_bytes: int) -> DataFrame:
         """The source's present and future files as a stream, in batches of about ``max_batch_bytes``.
 
@@ -78,7 +146,8 @@ class RawSources:
             raise MissingDataError("sources", [name], self.folder)
         return LANDINGS[name].read(reader, path)
 
-    def _open(self, name: str) -> DataFrame:
+    def original(self, name: str) -> DataFrame:
+        """The source as it is now, scanned where it lies."""
         if self._in_database(name):
             return self.crm.read(self.spark, name)
         if self._is_exported(name):

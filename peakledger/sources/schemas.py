@@ -38,6 +38,7 @@ RAW_SCHEMAS = {
     """,
     "grid_demand": "period string, iso_market string, region string, demand_mwh double, avg_temperature_f double",
     "grid_payloads": "response_id bigint, iso_market string, fetched_at timestamp_ntz, body string",
+    "reviewed_notes": "review_id bigint, reviewed_on string, status string, notes string, claim string",
 }
 
 CRM_TABLES = ("crm_customers", "crm_enrollments", "crm_programs", "crm_partners", "dr_events")

@@ -79,6 +79,11 @@ def working_space(spark: SparkSession, label: str = "run") -> Iterator[None]:
             _open_space.reset(outer)
 
 
+def open_space() -> str | None:
+    """The folder of the innermost working space, if one is open."""
+    return _open_space.get()
+
+
 def _application_space(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _application_spaces:
@@ -95,7 +100,7 @@ def _application_space(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A new path for an intermediate table, in the innermost working space."""
-    return child(_open_space.get() or _application_space(spark), f"{label}-{uuid.uuid4().hex}")
+    return child(open_space() or _application_space(spark), f"{label}-{uuid.uuid4().hex}")
 
 
 def materialized(rows: DataFrame, label: str) -> DataFrame:

@@ -1,18 +1,34 @@
-"""The output folder: named Parquet datasets, with CSV exports and run reports beside them."""
+"""The output folder: named Parquet datasets that a run writes aside and then publishes all at once.
+
+Each dataset has two folders, ``<name>/a`` and ``<name>/b``, and one small catalog says which of them is current. A run
+overwrites only the others, and ends by replacing the catalog. Until then readers get the whole previous run, and
+after a failure they keep it. No data is moved, so this holds on object stores too, and at most two runs take space.
+"""
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from peakledger.sources.files import MissingDataError, child, overwriting, read_record, write_record
-from peakledger.sources.scratch import lasting_folder
+from peakledger.sources.files import (
+    MissingDataError,
+    child,
+    commit_record,
+    committed_record,
+    overwriting,
+    read_record,
+    write_record,
+)
+from peakledger.sources.scratch import lasting_folder, working_space
 
 # A header, quotes doubled as spreadsheets expect, and text with its white space.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-STAMP_FILE = "_stamp.json"
+CATALOG = "_catalog"
+ID_FILE = "_id.json"
 
 
 class OutdatedDataError(RuntimeError):
@@ -23,11 +39,19 @@ class OutdatedDataError(RuntimeError):
         super().__init__(f"Rebuild these datasets in {folder}, which stem from an earlier run: {', '.join(self.names)}")
 
 
+class OvertakenError(RuntimeError):
+    """Raised instead of mixing runs, when another one has replaced datasets since the store was opened."""
+
+    def __init__(self, names: Iterable[str], folder: str):
+        self.names = list(names)
+        super().__init__(f"Another run has replaced these datasets in {folder}; start again: {', '.join(self.names)}")
+
+
 class DatasetStore:
-    """Datasets at ``<folder>/<name>``. Without a folder, a new one is taken in the cluster's shared folder.
+    """The datasets that were published when this object first looked. Without a folder, a new shared one is taken.
 
-    A finished dataset gets a stamp with an id, its schema, the settings that shaped it and the ids of the datasets
-    that it was made from. A run that stopped halfway is thus never read as complete, nor mixed with an earlier one.
+    All that it reads thus belongs together, and stays readable through the next run and until the one after begins.
+    A dataset has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -35,20 +59,28 @@ class DatasetStore:
         self.folder = str(folder) if folder else lasting_folder(spark, "store")
         self._opened: dict[str, DataFrame] = {}
 
+    @cached_property
+    def stamps(self) -> dict[str, dict]:
+        """Per dataset: its ``id``, ``folder`` and ``schema``, its ``settings``, and the ids it was ``made_from``."""
+        return self._catalog()["datasets"]
+
+    def _catalog(self) -> dict:
+        return committed_record(self.spark, self.path(CATALOG), {"datasets": {}})
+
     def path(self, name: str) -> str:
-        """Where the dataset lies."""
+        """A path in the store's folder."""
         return child(self.folder, name)
 
     def stamp(self, name: str) -> dict:
-        """The dataset's ``id``, ``schema``, ``settings`` and ``made_from``. Empty unless it is there and complete."""
-        return read_record(self.spark, child(self.folder, name, STAMP_FILE)) or {}
+        """The dataset's entry of ``stamps``. It is empty if there is no such dataset."""
+        return self.stamps.get(name, {})
 
     def has(self, name: str) -> bool:
-        """Whether the dataset is there and complete."""
-        return bool(self.stamp(name))
+        """Whether the dataset is there."""
+        return name in self.stamps
 
     def require(self, names: Iterable[str]) -> None:
-        """Fail with the names of all datasets that are absent or incomplete, or else of all that are outdated."""
+        """Fail with the names of all datasets that are absent, or else of all that are outdated."""
         stamps = {name: self.stamp(name) for name in names}
         if missing := [name for name, stamp in stamps.items() if not stamp]:
             raise MissingDataError("datasets", missing, self.folder)
@@ -60,20 +92,61 @@ class DatasetStore:
         if outdated:
             raise OutdatedDataError(outdated, self.folder)
 
-    def withdraw(self, names: Iterable[str]) -> None:
-        """Make datasets that are about to be rebuilt together count as incomplete until each has been."""
-        for name in filter(self.has, names):
-            write_record(self.spark, child(self.folder, name, STAMP_FILE), {})
+    def location(self, name: str) -> str:
+        """The folder of the dataset's Parquet files, for tools that read them directly."""
+        self.require([name])
+        return self.path(self.stamp(name)["folder"])
+
+    def _is_intact(self, name: str) -> bool:
+        stamp = self.stamp(name)
+        return read_record(self.spark, child(self.folder, stamp["folder"], ID_FILE)) == {"id": stamp["id"]}
 
     def read(self, name: str) -> DataFrame:
         """The stored dataset, with its partition columns in their own place and type."""
-        self.require([name])
-        stamp = self.stamp(name)
+        location, stamp = self.location(name), self.stamp(name)
         if stamp["id"] not in self._opened:
             schema = StructType.fromJson(stamp["schema"])
-            self._opened[stamp["id"]] = self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
+            rows = self.spark.read.schema(schema).parquet(location).select(schema.names)
+            if not self._is_intact(name):
+                raise OvertakenError([name], self.folder)
+            self._opened[stamp["id"]] = rows
         return self._opened[stamp["id"]]
 
+    @contextmanager
+    def new_run(self) -> Iterator["Run"]:
+        """A run whose writes are published together when the ``with`` block ends, and not at all if it fails.
+
+        It owns the block's intermediate tables. This store shows the run once it is published.
+        """
+        run = Run(self)
+        with working_space(self.spark):
+            yield run
+            self.stamps = run.publish()
+
+    def write(self, name: str, rows: DataFrame, **options) -> DataFrame:
+        """Replace one dataset in a run of its own, and return it as stored. See :meth:`Run.write` for the options."""
+        with self.new_run() as run:
+            return run.write(name, rows, **options)
+
+    def write_report(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the dataset ``reports/<name>`` and return it as stored."""
+        return self.write(child("reports", name), rows)
+
+
+class Run(DatasetStore):
+    """The store as one run sees it: what the run has written, and otherwise what was published when it began."""
+
+    def __init__(self, store: DatasetStore):
+        super().__init__(store.spark, store.folder)
+        self._opened = store._opened
+        self._before = dict(self.stamps)
+        self._exports: dict[str, DataFrame] = {}
+
+    @contextmanager
+    def new_run(self) -> Iterator["Run"]:
+        """Steps that could be runs of their own become part of this one."""
+        yield self
+
     def write(
         self,
         name: str,
@@ -82,23 +155,37 @@ class DatasetStore:
         made_from: Sequence[str] = (),
         settings: Mapping[str, object] | None = None,
     ) -> DataFrame:
-        """Replace the dataset and return it as stored."""
+        """Write the dataset beside the published one, and return it as stored. Threads may write different ones."""
+        in_use = self._before.get(name, {}).get("folder")
         stamp = {
             "id": uuid.uuid4().hex,
+            "folder": child(name, "b" if in_use == child(name, "a") else "a"),
             "schema": rows.schema.jsonValue(),
             "settings": settings,
             "made_from": {source: self.stamp(source)["id"] for source in made_from},
         }
-        self.withdraw([name])
         laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-        overwriting(laid_out).partitionBy(*partition_by).parquet(self.path(name))
-        write_record(self.spark, child(self.folder, name, STAMP_FILE), stamp)
+        overwriting(laid_out).partitionBy(*partition_by).parquet(self.path(stamp["folder"]))
+        write_record(self.spark, child(self.folder, stamp["folder"], ID_FILE), {"id": stamp["id"]})
+        self.stamps[name] = stamp
         return self.read(name)
 
-    def write_report(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the report at ``reports/<name>`` and return it as stored."""
-        return self.write(child("reports", name), rows)
-
     def export_csv(self, name: str, rows: DataFrame) -> None:
-        """Replace the CSV export at ``exports/<name>.csv``."""
-        overwriting(rows).csv(child(self.folder, "exports", f"{name}.csv"), **CSV_OPTIONS)
+        """Replace ``exports/<name>.csv`` once the run is published. Other systems read it there, so it never moves."""
+        self._exports[name] = rows
+
+    def publish(self) -> dict[str, dict]:
+        """Make all that was written current with one write of the catalog, and return the stamps in it.
+
+        Datasets that other runs have published meanwhile stay, unless this one wrote them too, which is an error.
+        """
+        written = {name: stamp for name, stamp in self.stamps.items() if stamp != self._before.get(name)}
+        catalog = self._catalog()
+        latest = catalog["datasets"]
+        lost = [name for name in written if latest.get(name) != self._before.get(name) or not self._is_intact(name)]
+        if lost:
+            raise OvertakenError(lost, self.folder)
+        commit_record(self.spark, self.path(CATALOG), catalog, datasets=latest | written)
+        for name, rows in self._exports.items():
+            overwriting(rows).csv(child(self.folder, "exports", f"{name}.csv"), **CSV_OPTIONS)
+        return latest | written

@@ -6,12 +6,24 @@ version is ever listed. A version counts once the manifest has it; an unfinished
 by the next attempt. A table has one writer at a time, and its versions only go up.
 """
 
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakledger.sources.files import child, matching, overwriting, read_record, write_record
+from peakledger.sources.files import (
+    child,
+    commit_record,
+    committed_record,
+    matching,
+    overwriting,
+    read_record,
+    write_record,
+)
+
+# A partition of an appended table is folded into one folder when it has more than this many.
+MAX_FOLDERS = 5
 
 
 class ForeignCheckpointError(RuntimeError):
@@ -55,8 +67,10 @@ class VersionedTable:
         """
         manifest = self._manifest()
         version = manifest["next_version"] if version is None else version
-        if version < manifest["next_version"]:
-            return
+        if version >= manifest["next_version"]:
+            self._write(rows, version, replacing, {**manifest, "next_version": version + 1})
+
+    def _write(self, rows: DataFrame, version: int | str, replacing: Collection[int], manifest: dict) -> None:
         if self.partition is None:
             laid_out = rows.withColumn("part", F.lit(0))
         else:
@@ -66,9 +80,7 @@ class VersionedTable:
 
         kept = [(earlier, part) for earlier, part in manifest["current"] if part not in replacing]
         written = [(version, int(path.rpartition("=")[2])) for path in matching(self.spark, self._path(version, "*"))]
-        commits = manifest["commits"] + 1
-        manifest = {"commits": commits, "next_version": version + 1, "current": kept + written}
-        write_record(self.spark, child(self.folder, f"_manifest-{commits % 2}.json"), manifest)
+        commit_record(self.spark, child(self.folder, "_manifest"), manifest, current=kept + written)
 
     def written_by(self, version: int) -> DataFrame:
         """The rows that one finished version wrote."""
@@ -94,17 +106,15 @@ class VersionedTable:
         """The folders that no longer hold current rows. A retention job may remove them once no reader is left."""
         manifest = self._manifest()
         current = {f"version={version}/part={part}" for version, part in manifest["current"]}
-        finished = (matching(self.spark, self._path(version, "*")) for version in range(manifest["next_version"]))
+        versions = (f"{{{version},{version}-folded}}" for version in range(manifest["next_version"]))
+        finished = (matching(self.spark, self._path(version, "*")) for version in versions)
         return [path for paths in finished for path in paths if "/".join(path.split("/")[-2:]) not in current]
 
-    def _path(self, version: int, part: int | str) -> str:
+    def _path(self, version: int | str, part: int | str) -> str:
         return child(self.folder, f"version={version}", f"part={part}")
 
     def _manifest(self) -> dict:
-        """Commits write two files in turn, so a stop while one is being written leaves the other whole."""
-        copies = (read_record(self.spark, child(self.folder, f"_manifest-{turn}.json")) for turn in (0, 1))
-        empty = {"commits": 0, "next_version": 0, "current": []}
-        return max(filter(None, copies), key=lambda manifest: manifest["commits"], default=empty)
+        return committed_record(self.spark, child(self.folder, "_manifest"), {"next_version": 0, "current": []})
 
 
 class MergeTable(VersionedTable):
@@ -138,3 +148,12 @@ class AppendTable(VersionedTable):
             stored = self.read(self.parts_of(delivery))
             offered = offered.join(stored, [offered[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
         self.commit(offered, version)
+        self.fold()
+
+    def fold(self) -> None:
+        """Rewrite each partition that has too many folders as one, so that a delivery never has many to read."""
+        manifest = self._manifest()
+        folders = Counter(part for _, part in manifest["current"])
+        if crowded := {part for part, count in folders.items() if count > MAX_FOLDERS}:
+            rows = self.read(crowded).hint("rebalance") if self.partition is None else self.read(crowded)
+            self._write(rows, f"{manifest['next_version'] - 1}-folded", crowded, manifest)

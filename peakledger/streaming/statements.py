@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from peakledger.metering import ACCOUNT
-from peakledger.operators.keyed import salted_join, skew_join
+from peakledger.operators.keyed import lookup_join
 from peakledger.operators.settlement import statement_changes
-from peakledger.sources.scratch import scratch_folder
+from peakledger.sources.scratch import materialized, working_space
 from peakledger.sources.store import DatasetStore
 from peakledger.sources.versioned import AppendTable, MergeTable
 from peakledger.streaming.ledgers import by_event
@@ -25,6 +25,15 @@ FILE_SCHEMA = "source_file string, received_at timestamp_ntz"
 FILE_KEY = ("source_file", "received_at")
 
 
+def _reads_of(raw_reads: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The reads of some files, or of some accounts."""
+    return lookup_join(raw_reads, chosen, chosen.columns, "left_semi", spread_by=["meter_id", "interval_start_local"])
+
+
+def _lines_of(statement: DataFrame, accounts: DataFrame, how: str) -> DataFrame:
+    return lookup_join(statement, accounts, [ACCOUNT], how, spread_by=["enrollment_id"])
+
+
 class StatementLedger:
     """The statement, its adjustments, and the meter files that it covers. ``settle`` turns raw reads into lines.
 
@@ -48,39 +57,38 @@ class StatementLedger:
     def issue(self, raw_reads: DataFrame) -> None:
         """Store the first statement, from these reads."""
         self.settled_files.commit(raw_reads.select(*FILE_KEY).distinct(), version=0)
-        covered = skew_join(raw_reads, self.settled_files.read(), FILE_KEY, "left_semi")
-        self.statement.commit(self.settle(covered), version=0)
+        self.statement.commit(self.settle(_reads_of(raw_reads, self.settled_files.read())), version=0)
+
+    def revise(self, raw_reads: DataFrame, arrived: DataFrame) -> None:
+        """Bring the statement up to date, and issue the differences.
 
-    def revise(self, raw_reads: DataFrame) -> None:
-        """Bring the statement up to date with all reads so far, and issue the differences."""
+        ``arrived`` is the part of ``raw_reads`` that came since the last finished revision. It alone tells which
+        accounts are concerned. All reads are scanned once, for those accounts' earlier ones.
+        """
         if self.statement.next_version() < self.settled_files.next_version():
-            self._complete_revision(raw_reads)
-        late_files = raw_reads.select(*FILE_KEY).distinct().join(self.settled_files.read(), list(FILE_KEY), "left_anti")
+            self._complete_revision(raw_reads, arrived)
+        late_files = arrived.select(*FILE_KEY).distinct().join(self.settled_files.read(), list(FILE_KEY), "left_anti")
         if not late_files.isEmpty():
             self.settled_files.commit(late_files)
-            self._complete_revision(raw_reads)
+            self._complete_revision(raw_reads, arrived)
+            self.settled_files.fold()
 
-    def _complete_revision(self, raw_reads: DataFrame) -> None:
+    def _complete_revision(self, raw_reads: DataFrame, arrived: DataFrame) -> None:
         """Cleaning and settlement never look across accounts, so only those in the new files are settled again.
 
         Only their lines are compared, and only the events in which a line differs are written again.
         """
         version = self.statement.next_version()
-        late_reads = skew_join(raw_reads, self.settled_files.written_by(version), FILE_KEY, "left_semi")
-        with scratch_folder(self.spark, "revision") as scratch:
-            late_reads.select(ACCOUNT).distinct().write.parquet(f"{scratch}/accounts")
-            accounts = self.spark.read.parquet(f"{scratch}/accounts")
-
-            covered = skew_join(raw_reads, self.settled_files.read(), FILE_KEY, "left_semi")
-            spread_by = ["meter_id", "interval_start_local"]
-            their_reads = salted_join(covered, accounts, [ACCOUNT], "left_semi", spread_by=spread_by)
+        late_reads = _reads_of(arrived, self.settled_files.written_by(version))
+        with working_space(self.spark):
+            accounts = materialized(late_reads.select(ACCOUNT).distinct(), "late-accounts")
+            their_reads = _reads_of(_reads_of(raw_reads, accounts), self.settled_files.read())
             self.restated.commit(self.settle(their_reads), version, replacing={0})
             current = self.restated.read()
 
-            skew_join(self.statement.read(), accounts, [ACCOUNT], "left_semi").write.parquet(f"{scratch}/previous")
-            previous = self.spark.read.parquet(f"{scratch}/previous")
+            previous = materialized(_lines_of(self.statement.read(), accounts, "left_semi"), "previous-lines")
             self.adjustments.commit(statement_changes(previous, current), version)
 
             parts = self.statement.parts_of(current.exceptAll(previous).union(previous.exceptAll(current)))
-            kept = skew_join(self.statement.read(parts), accounts, [ACCOUNT], "left_anti")
+            kept = _lines_of(self.statement.read(parts), accounts, "left_anti")
             self.statement.commit(kept.union(current.where(by_event().isin(parts))), version, replacing=parts)

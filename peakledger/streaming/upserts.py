@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from peakledger.operators.reads import usable_reads
 from peakledger.plans.tables import Inputs, Tables, open_inputs
 from peakledger.sources.files import child
+from peakledger.sources.raw import RawSources
+from peakledger.sources.scratch import materialized, working_space
 from peakledger.sources.store import DatasetStore
 from peakledger.sources.versioned import AppendTable
 from peakledger.streaming.ledgers import DeviceRuntime, GridDemand, LatestReads
@@ -39,39 +41,44 @@ def deliveries(rows: DataFrame, arrival: str, steps: int = BACKLOG_STEPS) -> Ite
     yield rows
 
 
-def _merge_new_files(source: DataFrame, arrival: str, merge: Callable[[DataFrame], None], table_dir: str) -> None:
-    """Merge the rows of the files that the table in ``table_dir`` has not had, scanning each once and no others.
+def _take_new_files(raw: RawSources, source: str, take: Callable[[DataFrame], None], table_dir: str) -> None:
+    """Hand over the rows of the files that the table in ``table_dir`` has not had, if any. No others are opened.
 
     A file is known by its path, size and time, so an export that was replaced is new. Files are recorded last:
-    after a stop they are merged again, which changes nothing.
+    after a stop they are handed over again, which changes nothing.
     """
-    merged_files = AppendTable(source.sparkSession, child(table_dir, "merged_files"), "file string")
-    file = F.concat_ws(
-        " ", "_metadata.file_path", "_metadata.file_size", F.unix_millis("_metadata.file_modification_time")
-    )
-    # Spark's own listing of the source is as long as this list, and it applies the filter to that listing.
-    known = [row.file for row in merged_files.read().collect()]
-    fresh = source.where(~file.isin(known)).withColumn("file", file).persist()
-    try:
-        if fresh.count() > 0:
-            for delivery in deliveries(fresh.drop("file"), arrival):
+    merged_files = AppendTable(raw.spark, child(table_dir, "merged_files"), "file string")
+    with working_space(raw.spark):
+        new_files = materialized(raw.files(source).join(merged_files.read(), "file", "left_anti"), "new-files")
+        if not new_files.isEmpty():
+            take(raw.read_files(source, new_files))
+            merged_files.commit(new_files.select("file"))
+            merged_files.fold()
+
+
+def _in_steps(merge: Callable[[DataFrame], None], arrival: str) -> Callable[[DataFrame], None]:
+    def merge_backlog(rows: DataFrame) -> None:
+        rows.persist()
+        try:
+            for delivery in deliveries(rows, arrival):
                 merge(delivery)
-            merged_files.commit(fresh.select("file").union(merged_files.read()).distinct(), replacing={0})
-    finally:
-        fresh.unpersist()
+        finally:
+            rows.unpersist()
+
+    return merge_backlog
 
 
 def upsert_resubmitted_reads(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """Merge late and corrected meter files into a table that holds the latest version of each read."""
-    table = LatestReads(DatasetStore(spark, store_dir))
-    _merge_new_files(open_inputs(spark, inputs).read("meter_reads"), "received_at", table.apply, table.reads.folder)
+    raw, table = open_inputs(spark, inputs), LatestReads(DatasetStore(spark, store_dir))
+    _take_new_files(raw, "meter_reads", _in_steps(table.apply, "received_at"), table.reads.folder)
     return table.read()
 
 
 def upsert_device_runtime(spark: SparkSession, inputs: Inputs, store_dir: str | None = None) -> DataFrame:
     """Merge the thermostats' overlapping 30-day histories into a table with a row per device and day."""
-    table = DeviceRuntime(DatasetStore(spark, store_dir))
-    _merge_new_files(open_inputs(spark, inputs).read("device_payloads"), "fetched_at", table.apply, table.days.folder)
+    raw, table = open_inputs(spark, inputs), DeviceRuntime(DatasetStore(spark, store_dir))
+    _take_new_files(raw, "device_payloads", _in_steps(table.apply, "fetched_at"), table.days.folder)
     return table.read()
 
 
@@ -92,8 +99,13 @@ def resettle_late_files(
     """
     tables = Tables(open_inputs(spark, inputs))
     ledger = StatementLedger(DatasetStore(spark, store_dir), lambda reads: tables.settle(usable_reads(reads)))
-    raw_reads = tables.raw.read("meter_reads")
-    if not ledger.is_issued():
-        ledger.issue(raw_reads.where(F.col("received_at") < _moment(first_issue)))
-    ledger.revise(raw_reads)
+
+    def settle_arrivals(arrived: DataFrame) -> None:
+        # Listed after the new files, so that these are among them.
+        raw_reads = tables.raw.original("meter_reads")
+        if not ledger.is_issued():
+            ledger.issue(raw_reads.where(F.col("received_at") < _moment(first_issue)))
+        ledger.revise(raw_reads, arrived)
+
+    _take_new_files(tables.raw, "meter_reads", settle_arrivals, ledger.statement.folder)
     return ledger.adjustments.read()

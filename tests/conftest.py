@@ -5,6 +5,7 @@ import pytest
 
 from peakledger.plans.refresh import refresh_all_stages
 from peakledger.session import build_session, local_settings
+from peakledger.sources.scratch import CHECKPOINT_SETTING
 from tests.support import write_tables
 from tests.untidy import untidy_tables
 
@@ -61,3 +62,11 @@ def settings(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def shared_dir(settings, tmp_path_factory) -> Path:
+    """An empty folder that the session names for checkpoints until the end of the test."""
+    folder = tmp_path_factory.mktemp("shared")
+    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", CHECKPOINT_SETTING: str(folder)})
+    return folder

@@ -136,12 +136,12 @@ def test_the_backtest_shows_the_bias_of_choosing_high_days(spark):
 
 
 def test_history_that_no_event_can_use_is_dropped_before_any_shuffle(spark):
-    noon_and_two = spark.createDataFrame(
-        [(START.date(), [(720,), (840,)])], "event_date date, slots array<struct<block: int>>"
-    )
+    columns = ["utility_account_id", "meter_id", "event_date", "hours"]
+    noon_to_four = spark.createDataFrame([("1000000001", "M1", START.date(), 0b1111 << 12)], columns)
     usable = [*day(1, 1.0), *day(45, 1.0)]
     out_of_reach = [row for days_before in (-1, 0, 46, 366, 731) for row in day(days_before, 9.0)]
     history = [*usable, *out_of_reach, *day(2, 9.0), *day(3, 9.0, start=START.replace(hour=20))]
+    history += [{**row, "meter_id": "never called"} for row in usable]
     events = raw(spark, "dr_events", [dict(event_date="2024-07-18")])
-    kept = baseline.reachable_history(noon_and_two, raw(spark, "meter_history", history), events)
+    kept = baseline.reachable_history(noon_to_four, raw(spark, "meter_history", history), events)
     assert sorted(values(kept, "interval_start_local")) == sorted(row["interval_start_local"] for row in usable)

@@ -290,3 +290,15 @@ def test_a_commit_lists_no_past_version_and_survives_a_torn_manifest(spark, tmp_
     table.commit(spark.range(1, 2))
     assert sorted(values(table.read())) == [0, 1]
     assert listed == [f"{tmp_path}/version=1/part=*"]
+
+
+def test_a_delivery_reads_as_few_files_after_many_as_after_five(spark, tmp_path):
+    table, files = AppendTable(spark, str(tmp_path), "id bigint", F.col("id") % 2), []
+    for version in range(17):
+        for _ in range(1 + (version == 5)):
+            table.append_new(spark.range(2 * version + 2, numPartitions=1), ["id"], lambda rows: rows, version)
+        files.append(len(table.read().inputFiles()))
+    assert max(files) == files[4]
+    assert sorted(values(table.read())) == list(range(34))
+    assert sorted(values(table.written_by(5))) == [10, 11]
+    assert len(table.superseded()) == 2 * (16 + 2)

@@ -186,4 +186,5 @@ def test_propensity_beats_the_constant_rate_on_later_events(spark, data_dir, tmp
     assert len(outcome) == measured.where(F.col("event_date") >= CUTOFF).count() > 1000
     assert 0 <= probability.min() <= probability.max() <= 1
     assert errors[0] < 0.95 * errors[1]
-    assert values(spark.read.parquet(f"{store}/reports/propensity_error")) == [pytest.approx((len(outcome), *errors))]
+    report = DatasetStore(spark, store).read("reports/propensity_error")
+    assert values(report) == [pytest.approx((len(outcome), *errors))]

@@ -14,37 +14,65 @@ from peakledger.jobs import JOBS
 from peakledger.operators.baseline import BaselineRules
 from peakledger.operators.cohorts import Cohort
 from peakledger.plans import baselines, dashboard, payments, refresh, stages
-from peakledger.plans.tables import ALL_DATASETS, CLEAN_DATASETS, MASTER, PERFORMANCE, READS, SIGNUPS, TELEMETRY
+from peakledger.plans.tables import ALL_DATASETS, MASTER, PERFORMANCE, READS, SIGNUPS, TELEMETRY
 from peakledger.sources.files import MissingDataError
 from peakledger.sources.raw import RawSources
 from peakledger.sources.schemas import RAW_SCHEMAS
+from peakledger.sources.scratch import materialized
 from peakledger.sources.store import DatasetStore, OutdatedDataError
-from tests.support import assert_same_table, by_key, defined, unfinished, values, write_tables
+from tests.support import assert_same_table, by_key, defined, values, write_tables
 
 
-def test_a_rerun_after_a_stop_completes_every_dataset(spark, untidy_dir, tmp_path, monkeypatch):
-    store = DatasetStore(spark, str(tmp_path))
+def stop_while_linking(raw, run):
+    run.write(MASTER, materialized(raw.spark.range(5), "half"))
+    raise RuntimeError("stopped")
 
-    def stop_halfway(raw, store):
-        unfinished(spark.range(5)).parquet(store.path(MASTER))
-        raise RuntimeError("stopped")
 
+def test_a_rerun_after_a_stop_completes_every_dataset_and_neither_leaves_scratch(
+    spark, untidy_dir, tmp_path, shared_dir, monkeypatch
+):
+    store = str(tmp_path)
     with monkeypatch.context() as patch:
-        patch.setattr(stages, "link_stage", stop_halfway)
+        patch.setattr(stages, "link_stage", stop_while_linking)
         with pytest.raises(RuntimeError, match="stopped"):
-            refresh.refresh_all_stages(spark, untidy_dir, store.folder)
-    assert [name for name in ALL_DATASETS if store.has(name)] == list(CLEAN_DATASETS)
-    for job in (dashboard.dashboard_snapshot, refresh.check_outputs):
+            refresh.refresh_all_stages(spark, untidy_dir, store)
+    assert not list(shared_dir.iterdir())
+    for job in (refresh.check_outputs, dashboard.dashboard_snapshot):
         with pytest.raises(MissingDataError) as error:
-            job(spark, untidy_dir, store.folder)
-        assert error.value.names == [MASTER, PERFORMANCE]
+            job(spark, untidy_dir, store)
+    assert error.value.names == list(ALL_DATASETS)
 
-    counts = refresh.refresh_all_stages(spark, untidy_dir, store.folder)
+    counts = refresh.refresh_all_stages(spark, untidy_dir, store)
+    assert not list(shared_dir.iterdir())
     assert_same_table(counts.toArrow(), defined(untidy_dir, "refresh_all_stages"))
-    assert_same_table(store.read(MASTER).toArrow(), defined(untidy_dir, MASTER))
+    assert_same_table(DatasetStore(spark, store).read(MASTER).toArrow(), defined(untidy_dir, MASTER))
+
+
+def test_after_a_failure_in_linking_the_whole_previous_run_is_still_read(
+    spark, sample_dir, sample_store, untidy_dir, tmp_path, monkeypatch
+):
+    folder = str(shutil.copytree(sample_store, tmp_path / "store"))
+    monkeypatch.setattr(stages, "link_stage", stop_while_linking)
+    with pytest.raises(RuntimeError, match="stopped"):
+        refresh.refresh_all_stages(spark, untidy_dir, folder)
+    before, after = DatasetStore(spark, sample_store), DatasetStore(spark, folder)
+    assert after.stamps == before.stamps
+    for name in ALL_DATASETS:
+        assert_same_table(after.read(name).toArrow(), before.read(name).toArrow())
+    assert_same_table(refresh.check_outputs(spark, sample_dir, folder).toArrow(), defined(sample_dir, "check_outputs"))
+
 
+def test_no_stage_starts_after_cleaning_has_failed(spark, untidy_dir, tmp_path, monkeypatch):
+    started = []
+    monkeypatch.setattr(stages, "clean_stage", lambda *_: 1 / 0)
+    for stage in ("link_stage", "baseline_stage"):
+        monkeypatch.setattr(stages, stage, lambda *arguments: started.append(arguments))
+    with pytest.raises(ZeroDivisionError):
+        refresh.refresh_all_stages(spark, untidy_dir, str(tmp_path))
+    assert not started
 
-def test_a_store_of_two_runs_is_refused(spark, sample_dir, sample_store, tmp_path, monkeypatch):
+
+def test_a_store_of_two_runs_is_refused(spark, sample_dir, sample_store, tmp_path):
     store = str(shutil.copytree(sample_store, tmp_path / "store"))
     refresh.clean_portal_signups(spark, sample_dir, store)
     for job in (dashboard.dashboard_snapshot, refresh.check_outputs):
@@ -52,18 +80,6 @@ def test_a_store_of_two_runs_is_refused(spark, sample_dir, sample_store, tmp_pat
             job(spark, sample_dir, store)
         assert outdated.value.names == [MASTER]
 
-    def stop_after_one_dataset(raw, store, datasets):
-        clean_stage(raw, store, [SIGNUPS])
-        raise RuntimeError("stopped")
-
-    clean_stage = stages.clean_stage
-    monkeypatch.setattr(stages, "clean_stage", stop_after_one_dataset)
-    with pytest.raises(RuntimeError, match="stopped"):
-        refresh.refresh_all_stages(spark, sample_dir, store)
-    with pytest.raises(MissingDataError) as missing:
-        dashboard.dashboard_snapshot(spark, sample_dir, store)
-    assert set(missing.value.names) == set(ALL_DATASETS) - {SIGNUPS}
-
 
 def test_rules_that_differ_from_the_stored_ones_are_honoured(spark, sample_dir, sample_store):
     as_stored = baselines.meter_performance(spark, sample_dir, sample_store)
@@ -89,7 +105,7 @@ def test_a_question_about_one_event_or_day_reads_only_its_partition(spark, sampl
 def test_all_missing_sources_are_named_before_anything_is_written(spark, tmp_path):
     with pytest.raises(MissingDataError) as error:
         refresh.refresh_all_stages(spark, str(tmp_path), str(tmp_path / "store"))
-    assert set(error.value.names) == set(RAW_SCHEMAS) - {"grid_payloads"}
+    assert set(error.value.names) == set(RAW_SCHEMAS) - {"grid_payloads", "reviewed_notes"}
     assert not (tmp_path / "store").exists()
 
 
@@ -108,11 +124,12 @@ def test_linking_names_the_cleaned_datasets_that_it_lacks(spark, untidy_dir, tmp
 
 
 def test_a_refresh_leaves_its_reports(spark, sample_dir, sample_store):
+    store = DatasetStore(spark, sample_store)
     for name in ("link_match_rates", "event_performance"):
-        assert_same_table(spark.read.parquet(f"{sample_store}/reports/{name}").toArrow(), defined(sample_dir, name))
-    losses = spark.read.parquet(f"{sample_store}/reports/link_losses").select("enrollment_funnel_stage", "signups")
+        assert_same_table(store.read(f"reports/{name}").toArrow(), defined(sample_dir, name))
+    losses = store.read("reports/link_losses").select("enrollment_funnel_stage", "signups")
     assert_same_table(losses.toArrow(), defined(sample_dir, "funnel_stage_counts").drop_columns("event_rows"))
-    seconds = by_key(spark.read.parquet(f"{sample_store}/reports/stage_times"), "stage", "seconds")
+    seconds = by_key(store.read("reports/stage_times"), "stage", "seconds")
     assert set(seconds) == {"clean", "link", "baseline"}
     assert min(seconds.values()) > 0
 
@@ -146,7 +163,7 @@ def test_the_dashboard_of_everyone_shows_the_whole_reports(spark, sample_dir, sa
     assert len(counts) == 14
     assert min(counts.values()) > 0
     for name in ("enrollment_kpis", "partner_footprint", "partner_scorecard", "weakest_zones"):
-        panel = spark.read.parquet(f"{sample_store}/reports/dashboard/{name}")
+        panel = spark.read.parquet(DatasetStore(spark, sample_store).location(f"reports/dashboard/{name}"))
         assert_same_table(panel.toArrow(), defined(sample_dir, name))
 
 

@@ -2,6 +2,7 @@
 
 import csv
 import os
+import shutil
 from datetime import UTC, date, datetime
 from types import SimpleNamespace
 
@@ -10,13 +11,13 @@ import pytest
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
-from peakledger.plans import refresh
+from peakledger.plans import payments, refresh
 from peakledger.sources import scratch
 from peakledger.sources.database import CrmDatabase, uuid_ranges
 from peakledger.sources.files import MissingDataError
 from peakledger.sources.raw import LANDINGS, RawSources
 from peakledger.sources.store import DatasetStore
-from peakledger.streaming import streams
+from peakledger.streaming import streams, upserts
 from tests.support import arrow_table, assert_same_table, by_key, defined, raw, unfinished, values, write_tables
 from tests.untidy import untidy_tables
 
@@ -69,7 +70,9 @@ def landed_dir(tmp_path_factory):
         refresh.ingest_grid_demand,
         refresh.build_event_master,
         refresh.cbl_performance,
+        refresh.index_meter_history,
         streams.stream_read_completeness,
+        upserts.upsert_resubmitted_reads,
     ],
 )
 def test_landed_files_give_the_same_result_as_their_export(spark, landed_dir, untidy_dir, job):
@@ -202,3 +205,37 @@ def test_a_crm_export_may_have_several_files_and_is_spread_beyond_them(spark, tm
     rows = RawSources(spark, tmp_path).read("crm_enrollments")
     assert by_key(rows, "enrollment_id", "notes") == dict.fromkeys(range(200), "one\ntwo")
     assert len(set(values(rows, F.spark_partition_id()))) > 2
+
+
+def test_a_crm_export_is_parsed_once_until_it_changes(spark, landed_dir, tmp_path, shared_dir, monkeypatch):
+    parsed, landing = spark.sparkContext.accumulator(0), LANDINGS["crm_customers"]
+    counted = F.udf(lambda: parsed.add(1) or True, "boolean").asNondeterministic()
+    counting = landing._replace(read=lambda reader, path: landing.read(reader, path).where(counted()))
+    monkeypatch.setitem(LANDINGS, "crm_customers", counting)
+    inputs, store = str(shutil.copytree(landed_dir, tmp_path / "inputs")), str(tmp_path / "store")
+
+    refresh.clean_all_sources(spark, inputs, store)
+    assert not list(shared_dir.iterdir())
+    refresh.clean_crm_customers(spark, inputs, store)
+    statement = payments.settlement_reconciliation(spark, inputs, store)
+    assert statement.count() > 0
+    assert parsed.value == len(TABLES["crm_customers"])
+
+    write_csv(tmp_path / "inputs" / "crm_customers.csv", arrow_table("crm_customers", TABLES["crm_customers"][:7]))
+    assert refresh.clean_crm_customers(spark, inputs, store).count() == 7
+    assert parsed.value == len(TABLES["crm_customers"]) + 7
+    payments.match_usage_to_customers(spark, inputs).collect()
+    assert parsed.value == len(TABLES["crm_customers"]) + 14
+
+
+def test_each_refresh_reads_the_database_once_and_anew(spark, tmp_path, monkeypatch):
+    queries = []
+
+    def answer(database, session, name):
+        """Stands in for a database that gains a customer between queries."""
+        queries.append(name)
+        return raw(session, name, TABLES[name][: len(queries)])
+
+    monkeypatch.setattr(CrmDatabase, "read", answer)
+    sources = RawSources(spark, tmp_path, CrmDatabase("jdbc:none"))
+    assert [refresh.clean_crm_customers(spark, sources, str(tmp_path)).count() for _ in range(2)] == [1, 2]

@@ -70,9 +70,21 @@ def untidy_tables(seed):
         "meter_history": pick.with_repeats(list(_history(pick, meters))),
         "grid_demand": pick.with_repeats(list(_grid(pick))),
         "grid_payloads": [_grid_response(pick, number) for number in range(20)],
+        "reviewed_notes": [_review(pick, number) for number in range(40)],
     }
 
 
+def _review(pick, number):
+    notes, claim = pick.choice([("Opted out by letter.", "out"), ("Tenant pays.", "none"), ("Still enrolled.", "in")])
+    return dict(
+        review_id=number,
+        reviewed_on=pick.mostly(str(pick.day(date(2024, 10, 1), 120)), "lately"),
+        status="active",
+        notes=pick.mostly(notes, None, "", "...", f"{notes}\nTenant pays.", rate=0.3),
+        claim=pick.mostly(claim, None, "maybe"),
+    )
+
+
 def _signup(pick, accounts, serials):
     serial = pick.choice(serials)
     respelled = [serial.replace("-", "_"), serial.lower(), f" {serial}"]
