@@ -1,8 +1,8 @@
 """HTML extraction: all the text that a reader of a page sees, laid out as a text browser would show it.
 
-Each page is first built into a tree of its shown elements, with the tags that HTML lets authors leave out put back.
-One walk through that tree then lays out blocks, lists and tables. Pages are rendered where they lie, in Arrow
-batches, so nothing is shuffled.
+Each page is first built into a tree, with the tags that HTML lets authors leave out put back and misnested ones
+mended as a browser would. One walk through its shown elements then lays out blocks, lists and tables. Pages are
+rendered where they lie, in Arrow batches, so nothing is shuffled.
 """
 
 import html
@@ -10,7 +10,8 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Collection, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +34,18 @@ _NEVER_SHOWN = frozenset(
     "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title "
     "video".split()
 )
+# Inline elements that go on after an element around them has ended.
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 _FOREIGN = frozenset("math svg".split())
 # Tags that are implied everywhere and change nothing about the text.
 _IMPLIED = frozenset("body colgroup head html".split())
 # An end tag, written or implied, does not reach out of these.
 _SCOPE = CELLS | {"button", "caption", "object", "table", "template"}
 _TABLE_SCOPE = frozenset({"table", "template"})
+# The end tag of an inline element does not reach out of these either.
+_INLINE_SCOPE = _SCOPE | BLOCKS
+# These hold only other parts of a table. Anything else in them is moved before the table.
+_TABLE_FRAME = _ROW_GROUPS | {"table", "tr"}
 
 # For a start tag: the open elements that it ends, and those within which it does not look further out.
 _ENDS_BEFORE = {
@@ -49,6 +56,7 @@ _ENDS_BEFORE = {
     **dict.fromkeys(HEADINGS, (HEADINGS, _SCOPE | BLOCKS)),
     **dict.fromkeys(CELLS, (CELLS | {"caption"}, _TABLE_SCOPE)),
     "tr": ({"caption", "tr"}, _TABLE_SCOPE),
+    "table": ({"table"}, CELLS | {"caption", "template"}),
     **dict.fromkeys(_ROW_GROUPS | {"caption"}, (_ROW_GROUPS | {"caption"}, _TABLE_SCOPE)),
 }
 
@@ -63,16 +71,14 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\
 _STYLE = re.compile(r"(?:^|;)\s*+(display|visibility)\s*+:\s*+(\w+)")
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 
-# Limits on white space alone, so that hostile markup cannot inflate a page. No text is ever left out.
-MAX_INDENT = 40
-MAX_COLUMN_WIDTH = 60
-MAX_TABLE_WIDTH = 400
-MAX_TABLE_DEPTH = 8
 COLUMN_GAP = 2
 
 _PARAGRAPHS = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "listing", "p", "pre", "table", "xmp"}
 _LINES = BLOCKS | CELLS | {"caption", "option", "textarea", "tr"}
 _PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
+# How inline styles say that an element has lines of its own, or that it has none.
+_BLOCK_DISPLAYS = frozenset({"block", "flex", "flow", "grid", "list", "table"})
+_INLINE_DISPLAYS = frozenset({"contents", "inline"})
 _INDENTED = frozenset({"blockquote", "dd", "li"})
 _SPACES = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
 
@@ -82,22 +88,46 @@ _SPACES = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element with its shown children. Its own text is left out unless it is ``visible``."""
+    """An element with the ``display`` and ``visibility`` that its own markup sets, which are empty if it sets none."""
 
     tag: str
     attributes: dict[str, str]
-    visible: bool = True
+    display: str = ""
+    visibility: str = ""
     children: list["Element | str"] = field(default_factory=list)
 
+    @classmethod
+    def of(cls, tag: str, attributes: dict[str, str]) -> "Element":
+        """The element that a start tag opens."""
+        style = dict(_STYLE.findall(attributes.get("style", "").lower()))
+        is_hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
+        display = "none" if tag in _NEVER_SHOWN else style.get("display", "none" if is_hidden else "")
+        return cls(tag, attributes, display, style.get("visibility", ""))
+
+    def shown_children(self) -> list["Element | str"]:
+        """The children that take up room. Closed details show only their summary."""
+        children = [child for child in self.children if isinstance(child, str) or child.display != "none"]
+        if self.tag == "details" and "open" not in self.attributes:
+            return [child for child in children if isinstance(child, Element) and child.tag == "summary"]
+        return children
+
     def walk(self) -> Iterator[tuple["Element | str", bool]]:
-        """Each node below in document order with true, and each element again with false after its children."""
-        pending = [(child, True) for child in reversed(self.children)]
+        """Each shown node in document order with true, and each element again with false after its children."""
+        pending, visible = [(self, True)], [True]
         while pending:
             node, begins = step = pending.pop()
+            if isinstance(node, str):
+                # Invisible text still parts the words around it.
+                yield step if visible[-1] else (" ", True)
+                continue
             yield step
-            if begins and isinstance(node, Element):
+            if begins:
+                inherits = node.visibility not in ("visible", "hidden", "collapse")
+                visible.append(visible[-1] if inherits else node.visibility == "visible")
                 pending.append((node, False))
-                pending.extend((child, True) for child in reversed(node.children))
+                pending.extend((child, True) for child in reversed(node.shown_children()))
+            else:
+                visible.pop()
 
 
 class _TreeBuilder:
@@ -107,57 +137,118 @@ class _TreeBuilder:
         self.root = Element("body", {})
         self._stack = [self.root]
         self._depths: dict[str, list[int]] = defaultdict(list)
+        # Per cell or other scope: the styled formatting elements that were ended by another's end tag.
+        self._interrupted: dict[Element, list[Element]] = defaultdict(list)
 
     def _innermost(self, tags: Collection[str]) -> int:
         """The depth of the innermost open element with one of the tags, or 0."""
         return max((self._depths[tag][-1] for tag in self._depths.keys() & tags), default=0)
 
+    def _scope(self) -> Element:
+        return self._stack[self._innermost(_SCOPE)]
+
+    def _forget(self, tag: str) -> None:
+        self._depths[tag].pop()
+        if not self._depths[tag]:
+            del self._depths[tag]
+
+    def _pop(self) -> Element:
+        element = self._stack.pop()
+        if element.tag:
+            self._forget(element.tag)
+        return element
+
+    def _end_within(self, depth: int) -> None:
+        while len(self._stack) > depth + 1:
+            element = self._pop()
+            if element.tag in _FORMATTING and (element.display or element.visibility):
+                self._interrupted[self._scope()].append(element)
+
     def _close(self, tags: Collection[str], scope: Collection[str]) -> bool:
         """End the innermost element with one of the tags and all within it, unless the scope lies between."""
-        depth = self._innermost(tags)
-        if not depth or depth < self._innermost(scope):
-            return False
-        while len(self._stack) > depth:
-            tag = self._stack.pop().tag
-            self._depths[tag].pop()
-            if not self._depths[tag]:
-                del self._depths[tag]
+        if self._stack[-1].tag not in tags:
+            depth = self._innermost(tags)
+            if not depth or depth < self._innermost(scope):
+                return False
+            self._end_within(depth)
+        self._pop()
         return True
 
+    def _close_formatting(self, tag: str) -> None:
+        """End a formatting element. Blocks that began within it stay open, and are outside it from here on."""
+        waiting = self._interrupted.get(self._scope(), []) if self._interrupted else []
+        if element := next((element for element in waiting if element.tag == tag), None):
+            waiting.remove(element)
+        elif not self._close({tag}, _INLINE_SCOPE) and (depth := self._innermost({tag})) > self._innermost(_SCOPE):
+            self._end_within(self._innermost(BLOCKS))
+            element = self._stack[depth]
+            if element.display or element.visibility:
+                self._move_blocks_out(depth)
+            else:
+                # It changes nothing about the text, so it may stay around the blocks, without a name.
+                self._forget(tag)
+                element.tag = ""
+
+    def _move_blocks_out(self, depth: int) -> None:
+        formatting, *inner = chain = [self._pop() for _ in range(len(self._stack) - depth)][::-1]
+        for parent, element in pairwise(chain):
+            if element.tag in BLOCKS:
+                parent.children.pop()
+        for element in inner:
+            if element.tag in BLOCKS:
+                element.children = [replace(formatting, children=element.children)]
+                self._open(element)
+            elif element.tag in _FORMATTING:
+                self._open(replace(element, children=[]))
+
     def _attach(self, node: Element | str, tag: str = "") -> None:
         parent = self._stack[-1]
-        if parent.tag != "details" or "open" in parent.attributes or tag == "summary":
+        if parent.tag in _TABLE_FRAME and tag not in _TABLE_PARTS:
+            self._stack[self._innermost({"table"}) - 1].children.insert(-1, node)
+        else:
             parent.children.append(node)
 
+    def _open(self, element: Element) -> None:
+        self._attach(element, element.tag)
+        self._depths[element.tag].append(len(self._stack))
+        self._stack.append(element)
+
+    def _resume_formatting(self) -> None:
+        if self._interrupted:
+            for element in reversed(self._interrupted.pop(self._scope(), [])):
+                self._open(replace(element, children=[]))
+
     def text(self, text: str) -> None:
         """Add text to the innermost open element."""
-        if text and self._stack[-1].visible:
+        if text and not (self._stack[-1].tag in _TABLE_FRAME and text.isspace()):
+            self._resume_formatting()
             self._attach(text)
 
+    def _prepare_table_part(self, tag: str) -> None:
+        self._end_within(self._innermost(_TABLE_FRAME | {"template"}))
+        if tag == "tr" and self.is_in("table"):
+            self.start("tbody", {})
+        if tag in CELLS and not self.is_in("tr"):
+            self.start("tr", {})
+
     def start(self, tag: str, attributes: dict[str, str], self_closing: bool = False) -> None:
         """Open an element, after ending and opening those that its tag implies."""
         if tag in _IMPLIED or (tag in _TABLE_PARTS and "table" not in self._depths):
             return
+        if tag == "a" and ("a" in self._depths or self._interrupted):
+            self._close_formatting(tag)
         if tag in BLOCKS:
             self._close({"p"}, _SCOPE)
         if tag in _ENDS_BEFORE:
             self._close(*_ENDS_BEFORE[tag])
-        if tag == "tr" and self._innermost(_ROW_GROUPS) < self._innermost({"table"}):
-            self.start("tbody", {})
-        if tag in CELLS and self._innermost({"tr"}) < self._innermost({"table"}):
-            self.start("tr", {})
+        if tag in _TABLE_PARTS:
+            self._prepare_table_part(tag)
+        elif tag not in BLOCKS:
+            self._resume_formatting()
 
-        style = dict(_STYLE.findall(attributes.get("style", "").lower()))
-        visibility = style.get("visibility")
-        visible = visibility == "visible" or (self._stack[-1].visible and visibility not in ("hidden", "collapse"))
-        element = Element(tag, attributes, visible)
-        is_closed_dialog = tag == "dialog" and "open" not in attributes
-        display = style.get("display", "none" if "hidden" in attributes or is_closed_dialog else "")
-        if tag not in _NEVER_SHOWN and display != "none":
-            self._attach(element, tag)
-        if tag not in _VOID and not (self_closing and (tag in _FOREIGN or self._innermost(_FOREIGN))):
-            self._depths[tag].append(len(self._stack))
-            self._stack.append(element)
+        self._open(Element.of(tag, attributes))
+        if tag in _VOID or (self_closing and self._innermost(_FOREIGN)):
+            self._pop()
 
     def end(self, tag: str) -> None:
         """End an element. A stray end tag is ignored, but ``</p>`` and ``</br>`` stand for whole elements."""
@@ -165,9 +256,15 @@ class _TreeBuilder:
             self._close({tag}, _TABLE_SCOPE)
         elif tag == "template":
             self._close({tag}, ())
-        elif not self._close({tag}, _SCOPE) and tag in ("br", "p"):
-            self.start(tag, {})
-            self._close({tag}, _SCOPE)
+        elif tag in HEADINGS:
+            self._close(HEADINGS, _SCOPE)
+        elif tag in _FORMATTING:
+            self._close_formatting(tag)
+        elif tag not in _IMPLIED:
+            scope = _SCOPE if tag in _INLINE_SCOPE else _INLINE_SCOPE
+            if not self._close({tag}, scope) and tag in ("br", "p"):
+                self.start(tag, {})
+                self._close({tag}, scope)
 
     def is_in(self, tag: str) -> bool:
         """Whether the innermost open element has this tag."""
@@ -221,7 +318,7 @@ class _Flow:
             return
         breaks = max(self.block_breaks, self.line_breaks) if self.parts else 0
         if breaks or not self.parts:
-            self.parts.append("\n" * breaks + self.marker.rjust(min(self.indents[-1], MAX_INDENT)))
+            self.parts.append("\n" * breaks + self.marker.rjust(self.indents[-1]))
         elif self.space:
             self.parts.append(" ")
         self.parts.append(text)
@@ -246,6 +343,14 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(digits[1]) if digits else default
 
 
+def _numbering(ordered_list: Element) -> tuple[int, int]:
+    """The number of a list's first item, and the step to the next."""
+    if "reversed" not in ordered_list.attributes:
+        return _number(ordered_list, "start", 1), 1
+    items = sum(isinstance(child, Element) and child.tag == "li" for child in ordered_list.shown_children())
+    return _number(ordered_list, "start", items), -1
+
+
 def _width(text: str) -> int:
     """The columns that text takes in a fixed-width font."""
     if text.isascii():
@@ -264,17 +369,24 @@ class _Cell:
 @dataclass
 class _Table:
     rows: list[list[_Cell]] = field(default_factory=lambda: [[]])
-    taken_until: dict[int, int] = field(default_factory=dict)
+    # The first column, the end column and the last row of each cell that reaches into later rows.
+    tall_cells: list[tuple[int, int, int]] = field(default_factory=list)
+
+    def start_row(self) -> None:
+        """Begin a new row."""
+        self.rows.append([])
+        self.tall_cells = sorted(cell for cell in self.tall_cells if cell[2] >= len(self.rows))
 
     def add(self, element: Element, text: str) -> None:
         """Put a cell in the next column of the last row that no cell above reaches into."""
         row = self.rows[-1]
         first = row[-1].end_column if row else 0
-        while self.taken_until.get(first, 0) > len(self.rows):
-            first += 1
+        for taken_from, taken_to, _ in self.tall_cells:
+            if taken_from <= first < taken_to:
+                first = taken_to
         end = first + max(_number(element, "colspan", 1), 1)
-        columns = range(first, min(end, MAX_TABLE_WIDTH))
-        self.taken_until |= dict.fromkeys(columns, len(self.rows) + _number(element, "rowspan", 1))
+        if (height := _number(element, "rowspan", 1)) > 1:
+            self.tall_cells.append((first, end, len(self.rows) + height - 1))
         row.append(_Cell(text.split("\n"), first, end, element.attributes.get("align", "").lower() == "right"))
 
     def _edges(self) -> dict[int, int]:
@@ -286,9 +398,9 @@ class _Table:
         edges, edge = {}, 0
         for column in sorted(ending):
             for cell in ending[column]:
-                if width := min(max(map(_width, cell.lines)), MAX_COLUMN_WIDTH):
+                if width := max(map(_width, cell.lines)):
                     edge = max(edge, edges[cell.first_column] + width + COLUMN_GAP)
-            edges[column] = min(edge, MAX_TABLE_WIDTH)
+            edges[column] = edge
         return edges
 
     def lines(self) -> Iterator[str]:
@@ -311,14 +423,14 @@ class _Table:
 class _Layout:
     """Lays out a tree in one walk. Each table cell has a flow of its own, and the table places it when it ends.
 
-    Captions, and text that strays between cells, go to the flow around the table and so come before it.
+    Captions go to the flow around the table and so come before it.
     """
 
     def __init__(self) -> None:
         self._flows = [_Flow()]
         self._tables: list[_Table] = []
-        # For each open list, the number of its next item, or None for bullets.
-        self._counters: list[int | None] = [None]
+        # For each open list, the number of its next item and the step to the one after, or None for bullets.
+        self._counters: list[tuple[int, int] | None] = [None]
         self._preformatted = 0
 
     def render(self, root: Element) -> str:
@@ -332,9 +444,10 @@ class _Layout:
                 self._flows[-1].write_collapsed(node)
         return "".join(self._flows[0].parts).replace("\N{NO-BREAK SPACE}", " ")
 
-    def _separate(self, tag: str) -> None:
+    def _separate(self, element: Element) -> None:
         """Start a new line, or leave a blank one between paragraphs. Lists and cells stay compact."""
-        if tag in _LINES:
+        tag, display = element.tag, element.display
+        if display in _BLOCK_DISPLAYS or (tag in _LINES and display not in _INLINE_DISPLAYS):
             is_compact = len(self._counters) > 1 or len(self._flows) > 1
             flow = self._flows[-1]
             flow.block_breaks = max(flow.block_breaks, 2 if tag in _PARAGRAPHS and not is_compact else 1)
@@ -342,18 +455,19 @@ class _Layout:
     def _marker(self, item: Element) -> str:
         if self._counters[-1] is None:
             return "- "
-        number = _number(item, "value", self._counters[-1])
-        self._counters[-1] = number + 1
+        expected, step = self._counters[-1]
+        number = _number(item, "value", expected)
+        self._counters[-1] = number + step, step
         return f"{number}. "
 
     def _begin(self, element: Element) -> None:
         tag, flow = element.tag, self._flows[-1]
-        self._separate(tag)
+        self._separate(element)
         self._preformatted += tag in _PREFORMATTED
         if tag == "br":
             flow.line_breaks += 1
         elif tag in LISTS:
-            self._counters.append(_number(element, "start", 1) if tag == "ol" else None)
+            self._counters.append(_numbering(element) if tag == "ol" else None)
         elif tag == "li":
             flow.marker = self._marker(element)
             flow.indents.append(flow.indents[-1] + len(flow.marker))
@@ -362,8 +476,8 @@ class _Layout:
         elif tag == "table":
             self._tables.append(_Table())
         elif tag == "tr":
-            self._tables[-1].rows.append([])
-        elif tag in CELLS and len(self._tables) <= MAX_TABLE_DEPTH:
+            self._tables[-1].start_row()
+        elif tag in CELLS:
             self._flows.append(_Flow())
 
     def _end(self, element: Element) -> None:
@@ -376,9 +490,9 @@ class _Layout:
             flow.marker = ""
         elif tag == "table":
             flow.write_lines(list(self._tables.pop().lines()))
-        elif tag in CELLS and len(self._tables) <= MAX_TABLE_DEPTH:
+        elif tag in CELLS:
             self._tables[-1].add(element, "".join(self._flows.pop().parts))
-        self._separate(tag)
+        self._separate(element)
 
 
 def render_page(page: str) -> tuple[str | None, str]:
@@ -400,8 +514,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     they stay. Scripts, templates, closed dialogs and details, and whatever a ``hidden`` attribute or an inline style
     hides are left out. Style sheets are not applied.
 
-    Markup may be broken, cut off or nested to any depth. A null or empty page has no title and an empty text. Every
-    row is rendered on its own, repeated rows and null ids included, and other columns are ignored.
+    Markup may be broken, cut off or nested to any depth, and is laid out alike at every depth and width. A null or
+    empty page has no title and an empty text. Every row is rendered on its own, repeated rows and null ids included,
+    an empty table gives none, and other columns are ignored.
     """
     rendered = per_text("html", _render_pages, "title string, text string").alias("rendered")
     return pages.select("page_id", "url", rendered).select("page_id", "url", "rendered.*")

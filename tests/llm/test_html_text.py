@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from peakledger.llm.html_text import page_texts, render_page
 from tests.llm.corpus import given, write_corpus
 
-TAGS = "table tr td caption tbody ul ol li p pre dd b br".split()
+TAGS = "table tr td caption tbody ul ol li p pre dd b br a span h1 h2".split() + ["i style=visibility:visible"]
 LAYOUTS = {
     "<h1>Top</h1><p>one\n  <b>bo</b>ld<p>two<br>lines": "Top\n\none bold\n\ntwo\nlines",
     "<div>a<div>b</div></div><div></div>c": "a\nb\nc",
@@ -26,6 +26,18 @@ LAYOUTS = {
     "<details><summary>a</summary>x</details><details open>b</details><dialog>y</dialog>": "a\nb",
     "1 < 2 &amp; 3&nbsp;&gt; <a title='>'>2</a> &#x1F600;": "1 < 2 & 3 > 2 😀",
     "</div></li>a<td>b<a href='cut off": "ab",
+    "<a hidden href=1>x<a href=2>shown</a>": "shown",
+    "<table hidden>shown<tr><td>x</table>": "shown",
+    "<span><div hidden>a</span>HIDDEN</div>shown": "shown",
+    "<h1>Title</h2>body": "Title\n\nbody",
+    "<b><p>one</b> two</p>": "one two",
+    "<b hidden><div><p>x</b>one</p>two": "one\n\ntwo",
+    "<p><b hidden>x<p>y</b>shown": "shown",
+    "<table><td><b hidden>x<td>one</table>two": "one\n\ntwo",
+    "<span style='display:block'>a</span><span style='display:block'>b</span>": "a\nb",
+    "one <div style='display:inline'>line</div>": "one line",
+    "two<i style='visibility:hidden'>x</i>words": "two words",
+    "<ol reversed><li>a<li hidden>x<li>b</ol>": "2. a\n1. b",
 }
 
 
@@ -80,3 +92,50 @@ def test_odd_pages(spark, tmp_path, empty_corpus):
         (4, "u", None, " ".join(["long"] * 50_000), 249_999): 1,
     }
     assert page_texts(spark, empty_corpus).collect() == []
+
+
+def test_the_layout_is_the_same_at_every_depth_and_width():
+    assert render_page("<table><td>" * 50 + "a<td>b")[1] == "a  b"
+    assert render_page(f"<table><td>{'a' * 900}<td>b<tr><td>c<td>d")[1] == f"{'a' * 900}  b\n{'c':900}  d"
+    assert render_page("<ul><li>a" * 100)[1].splitlines()[-1] == " " * 198 + "- a"
+    assert render_page("<table><td colspan=900 rowspan=2>a<td>b<tr><td>c")[1] == "a  b\n   c"
+
+
+STYLES = ["", "", "", "display:none", "display:block", "display:inline", "visibility:hidden", "visibility:visible"]
+TREES = st.recursive(
+    st.sampled_from(["a", "b7", " c ", "19 d"]),
+    lambda inner: st.tuples(
+        st.sampled_from(["div", "section", "blockquote", "span", "b", "template"]),
+        st.sampled_from(STYLES),
+        st.lists(inner, max_size=4),
+    ),
+)
+
+
+def markup(node):
+    if isinstance(node, str):
+        return node
+    tag, style, children = node
+    return f"<{tag} style='{style}'>{''.join(map(markup, children))}</{tag}>"
+
+
+def rendered_recursively(node, visible=True):
+    if isinstance(node, str):
+        return node if visible else " "
+    tag, style, children = node
+    if tag == "template" or style == "display:none":
+        return ""
+    visible = style == "visibility:visible" or (visible and style != "visibility:hidden")
+    text = "".join(rendered_recursively(child, visible) for child in children)
+    is_block = style == "display:block" or (tag not in ("span", "b") and style != "display:inline")
+    return f"\n{text}\n" if is_block else text
+
+
+def words_by_line(text):
+    return [line.split() for line in text.splitlines() if line.strip()]
+
+
+@examples(max_examples=1000, deadline=None, database=None, derandomize=True)
+@for_all(TREES)
+def test_words_and_lines_equal_those_of_a_recursive_renderer(tree):
+    assert words_by_line(render_page(markup(tree))[1]) == words_by_line(rendered_recursively(tree))
