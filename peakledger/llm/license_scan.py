@@ -1,7 +1,8 @@
 """License scans: an exact containment join between the blocks of each text and templates of license notices.
 
-A block matches a template if it has enough of the template's distinct words. Words are ordered by the number of
-blocks in the corpus that have them, so a matching block must have one of the template's few rarest words, its
+The tokens of a text are its pairs of neighbouring words, so prose that merely has a notice's words does not match. A
+block matches a template if it has enough of the template's distinct tokens. Tokens are ordered by the number of
+blocks in the corpus that have them, so a matching block must have one of the template's few rarest tokens, its
 prefix. Only such blocks are looked at, and the length and positional filters spare most of those the comparison.
 The templates travel to the texts, so no text is shuffled.
 """
@@ -9,8 +10,9 @@ The templates travel to the texts, so no text is shuffled.
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +40,24 @@ PHRASES = (
     ("mit", "mit license"),
 )
 
-# Sentences from the licenses and from their customary notices, which count in any order and with small changes.
+# The families of licenses whose SPDX identifiers begin with their label.
+SPDX_FAMILIES = ("agpl", "apache", "bsd", "cc0", "gpl", "isc", "lgpl", "mit", "mpl", "unlicense")
+
+# The Creative Commons licenses, with their conditions spelled out.
+CREATIVE_COMMONS = {
+    "cc-by": "Attribution",
+    "cc-by-sa": "Attribution-ShareAlike",
+    "cc-by-nd": "Attribution-NoDerivatives",
+    "cc-by-nc": "Attribution-NonCommercial",
+    "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+
+# Sentences from the licenses and from their customary notices. The longer ones also count with small changes.
 TEMPLATES = (
+    *((label, f"SPDX-License-Identifier: {label}") for label in SPDX_FAMILIES),
+    *((label, label) for label in CREATIVE_COMMONS),
+    *((label, f"Creative Commons {conditions}") for label, conditions in CREATIVE_COMMONS.items()),
     ("gpl", "This work is licensed under the GNU General Public License"),
     (
         "gpl",
@@ -57,9 +75,7 @@ TEMPLATES = (
         "General Public License as published by the Free Software Foundation",
     ),
     ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("apache", "SPDX-License-Identifier: Apache-2.0"),
     ("mit", "Released under the MIT License"),
-    ("mit", "SPDX-License-Identifier: MIT"),
     (
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -77,14 +93,6 @@ TEMPLATES = (
     ),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
-    ("cc-by", "Licensed under CC BY 4.0"),
-    ("cc-by", "Licensed under a Creative Commons Attribution License"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc-by-sa", "Licensed under a Creative Commons Attribution-ShareAlike License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-nc", "Licensed under a Creative Commons Attribution-NonCommercial License"),
-    ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
-    ("cc-by-nd", "Licensed under a Creative Commons Attribution-NoDerivatives License"),
     ("cc0", "CC0 1.0 Universal Public Domain Dedication"),
     ("all-rights-reserved", "All rights reserved"),
 )
@@ -100,23 +108,56 @@ _FINDINGS = (
 Notices = Sequence[tuple[str, str]]
 
 
+class _Tokens:
+    """The words of some notices by number, and the sorted ``codes`` of the templates' tokens.
+
+    A token is a pair of neighbouring words. A template of one word has no pair, so that word is a token too.
+    """
+
+    def __init__(self, phrases: Notices, templates: Notices):
+        words = {word for _, text in (*phrases, *templates) for word in split_words(text, LETTERS_AND_DIGITS)}
+        self.word_numbers = {word: number for number, word in enumerate(sorted(words))}
+        self.codes = np.array(sorted({code for _, text in templates for code in self._codes(text)}), np.int64)
+
+    def code(self, first: np.ndarray | int, second: np.ndarray | int = -1) -> np.ndarray | int:
+        """The code of a word, or of a pair."""
+        return first * (len(self.word_numbers) + 1) + second + 1
+
+    def words_of(self, text: str) -> list[int]:
+        """The numbers of a notice's words."""
+        return [self.word_numbers[word] for word in split_words(text, LETTERS_AND_DIGITS)]
+
+    def _codes(self, template: str) -> list[int]:
+        words = self.words_of(template)
+        return [self.code(*pair) for pair in pairwise(words)] or [self.code(*words)]
+
+    def tokens_of(self, template: str) -> np.ndarray:
+        """The places in ``codes`` of a template's tokens."""
+        return np.searchsorted(self.codes, self._codes(template))
+
+
 class _Blocks:
-    """The blocks of some texts, each as the sorted set of the numbers of those words that have one."""
+    """The blocks of some texts, each as the sorted set of the ``ranks`` of those of its tokens that a template has."""
 
-    def __init__(self, texts: list[bytes], numbers: Mapping[bytes, int]):
+    def __init__(self, texts: list[bytes], tokens: _Tokens, ranks: np.ndarray):
         self.words = Words(texts, LETTERS_AND_DIGITS)
-        self.word_numbers = self.words.looked_up(numbers)
+        self.word_numbers = self.words.looked_up(tokens.word_numbers)
         ends = [found.end() for found in _BLOCK_END.finditer(b" ".join(texts))]
         self.bounds = distinct(np.concatenate([self.words.bounds, np.searchsorted(self.words.starts, ends)]))
         known = np.flatnonzero(self.word_numbers >= 0)
-        entries = distinct(owners(np.diff(self.bounds))[known] * len(numbers) + self.word_numbers[known])
-        self.entry_blocks, self.entry_numbers = np.divmod(entries, len(numbers))
+        numbers, blocks = self.word_numbers[known].astype(np.int64), owners(np.diff(self.bounds))[known]
+        paired = np.flatnonzero((np.diff(known) == 1) & (np.diff(blocks) == 0))
+        codes = np.concatenate([tokens.code(numbers), tokens.code(numbers[paired], numbers[paired + 1])])
+        in_use = np.isin(codes, tokens.codes)
+        found = ranks[np.searchsorted(tokens.codes, codes[in_use])]
+        entries = distinct(np.concatenate([blocks, blocks[paired]])[in_use] * len(ranks) + found)
+        self.entry_blocks, self.entry_ranks = np.divmod(entries, len(ranks))
 
-    def having_any(self, numbers: list[int]) -> Iterator[tuple[int, int, list[int]]]:
-        """The first word, the end and the set of each block that has one of these words."""
-        for block in distinct(self.entry_blocks[np.isin(self.entry_numbers, numbers)]):
+    def having_any(self, ranks: list[int]) -> Iterator[tuple[int, int, list[int]]]:
+        """The first word, the end and the set of each block that has one of these tokens."""
+        for block in distinct(self.entry_blocks[np.isin(self.entry_ranks, ranks)]):
             low, high = np.searchsorted(self.entry_blocks, [block, block + 1])
-            yield self.bounds[block], self.bounds[block + 1], self.entry_numbers[low:high].tolist()
+            yield self.bounds[block], self.bounds[block + 1], self.entry_ranks[low:high].tolist()
 
     def places_of(self, phrase: list[int]) -> np.ndarray:
         """The first word of each place where these words stand in a row within one text."""
@@ -128,16 +169,13 @@ class _Blocks:
 
 
 class _NoticeIndex:
-    """Phrases and templates in terms of word ranks, with an inverted index on the templates' prefixes."""
-
-    def __init__(self, ranks: dict[bytes, int], phrases: Notices, templates: Notices, containment: Fraction):
-        def ranked(text: str) -> list[int]:
-            return [ranks[word] for word in split_words(text, LETTERS_AND_DIGITS)]
+    """Phrases as words and templates as token ranks, with an inverted index on the templates' prefixes."""
 
-        self._ranks = ranks
-        self._phrases = [(label, ranked(text)) for label, text in phrases]
+    def __init__(self, tokens: _Tokens, ranks: np.ndarray, phrases: Notices, templates: Notices, containment: Fraction):
+        self._tokens, self._ranks = tokens, ranks
+        self._phrases = [(label, tokens.words_of(text)) for label, text in phrases]
         self._labels = [label for label, _ in templates]
-        self._sets = [frozenset(ranked(text)) for _, text in templates]
+        self._sets = [frozenset(ranks[tokens.tokens_of(text)].tolist()) for _, text in templates]
         self._needed = [math.ceil(containment * len(words)) for words in self._sets]
         self._prefixes: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for template, words in enumerate(self._sets):
@@ -145,7 +183,7 @@ class _NoticeIndex:
                 self._prefixes[rank].append((template, len(words) - position))
 
     def _join(self, block: list[int]) -> dict[int, frozenset[int]]:
-        """The templates that a block matches, each with the words that the two have in common."""
+        """The templates that a block matches, each with the tokens that the two have in common."""
         seen, matches = set(), {}
         for position, rank in enumerate(block):
             for template, template_rest in self._prefixes.get(rank, ()):
@@ -153,7 +191,7 @@ class _NoticeIndex:
                 if template in seen or len(block) < needed:
                     continue
                 seen.add(template)
-                # This is the first common word, so only what follows it on both sides can add to the overlap.
+                # This is the first common token, so only what follows it on both sides can add to the overlap.
                 if min(template_rest, len(block) - position) >= needed:
                     if len(common := self._sets[template].intersection(block[position:])) >= needed:
                         matches[template] = common
@@ -168,7 +206,7 @@ class _NoticeIndex:
 
     def scan(self, texts: list[bytes]) -> Columns:
         """The columns of ``_FINDINGS``."""
-        blocks = _Blocks(texts, self._ranks)
+        blocks = _Blocks(texts, self._tokens, self._ranks)
         words = blocks.words
         phrases, matches = [[] for _ in texts], [[] for _ in texts]
         for label, phrase in self._phrases:
@@ -180,21 +218,20 @@ class _NoticeIndex:
         return {"n_words": words.counts, "phrases": list(map(sorted, phrases)), "matches": matches}
 
 
-def _rank_by_frequency(docs: DataFrame, vocabulary: list[bytes]) -> dict[bytes, int]:
-    """The rank of each word, from the one that the fewest blocks of the corpus have."""
-    numbers = {word: number for number, word in enumerate(vocabulary)}
+def _rank_by_frequency(docs: DataFrame, tokens: _Tokens) -> np.ndarray:
+    """The rank of each token, from the one that the fewest blocks of the corpus have."""
+    numbers = np.arange(len(tokens.codes))
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(numbers), np.int64)
         for texts in (portion for batch in batches for portion in text_portions(batch["text"])):
-            counts += np.bincount(_Blocks(texts, numbers).entry_numbers, minlength=len(numbers))
+            counts += np.bincount(_Blocks(texts, tokens, numbers).entry_ranks, minlength=len(numbers))
         yield pa.record_batch({"number": np.flatnonzero(counts), "blocks": counts[counts > 0]})
 
     supply_workers(docs.sparkSession)
     by_task = docs.select(readable("text").alias("text")).mapInArrow(count_blocks, "number long, blocks long")
     frequency = dict(by_task.groupBy("number").sum("blocks").collect())
-    rarest_first = sorted(vocabulary, key=lambda word: frequency.get(numbers[word], 0))
-    return {word: rank for rank, word in enumerate(rarest_first)}
+    return np.argsort(np.argsort([frequency.get(number, 0) for number in numbers], kind="stable"))
 
 
 def find_licenses(
@@ -203,8 +240,8 @@ def find_licenses(
     """Each row's ``doc_id``, ``n_words``, the places of ``phrases``, and the ``matches`` of blocks with templates.
 
     Words are runs of letters and digits, with A to Z in lower case, numbered from 0. Every block that has the share
-    ``containment`` of a template's words is a match. Related licenses have similar notices, so a match is marked
-    ``best`` unless another one of its block explains all its words and more, or the same words with fewer missing.
+    ``containment`` of a template's word pairs is a match. Related licenses have similar notices, so a match is marked
+    ``best`` unless another one of its block explains all its pairs and more, or the same pairs with fewer missing.
     Ties are all best.
 
     Texts are scanned whole, and a null or empty one has no words and no findings. Repeated rows and null ids get a
@@ -213,8 +250,8 @@ def find_licenses(
     notices = [split_words(text, LETTERS_AND_DIGITS) for _, text in (*phrases, *templates)]
     if not all(notices) or not 0 < containment <= 1:
         raise ValueError("Every phrase and template needs a word, and the containment must be above 0 and at most 1")
-    ranks = _rank_by_frequency(docs, sorted(set().union(*notices)))
-    index = _NoticeIndex(ranks, phrases, templates, Fraction(containment).limit_denominator(1_000_000))
+    tokens, threshold = _Tokens(phrases, templates), Fraction(containment).limit_denominator(1_000_000)
+    index = _NoticeIndex(tokens, _rank_by_frequency(docs, tokens), phrases, templates, threshold)
     return docs.select("doc_id", per_text("text", index.scan, _FINDINGS).alias("found")).select("doc_id", "found.*")
 
 

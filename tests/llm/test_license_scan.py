@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -35,14 +36,15 @@ def test_named_licenses_equal_a_search_word_by_word(spark, corpus):
 
 @pytest.mark.parametrize("percent", [50, 80, 100])
 def test_the_join_finds_exactly_the_blocks_that_contain_a_template(spark, tmp_path, percent):
-    draw, vocabulary = random.Random(percent), [f"w{number}" for number in range(25)]
-    templates = [(f"t{number}", " ".join(draw.sample(vocabulary, draw.randint(1, 10)))) for number in range(12)]
+    draw, vocabulary = random.Random(percent), [f"w{number}" for number in range(4)]
+    templates = [(f"t{number}", " ".join(draw.choices(vocabulary, k=number + 1))) for number in range(12)]
     blocks = [[draw.choices(vocabulary + ["other"], k=draw.randint(1, 30)) for _ in range(5)] for _ in range(60)]
     expected = set()
     for doc_id, own in enumerate(blocks):
         for number, block in enumerate(own):
             for label, template in templates:
-                common, size = len(set(block) & set(template.split())), len(template.split())
+                tokens = set(pairwise(template.split())) or {template}
+                common, size = len(tokens & {*block, *pairwise(block)}), len(tokens)
                 if 100 * common >= percent * size:
                     expected.add((doc_id, sum(map(len, own[:number])), label, common / size))
     rows = [(doc_id, "\n\n".join(map(" ".join, own))) for doc_id, own in enumerate(blocks)]
@@ -67,3 +69,23 @@ def test_wrapped_and_slightly_changed_notices_get_their_closest_label(spark, tmp
 def test_a_template_without_words_is_refused(spark, empty_corpus):
     with pytest.raises(ValueError):
         license_scan.find_licenses(spark.read.parquet(f"{empty_corpus}/documents.parquet"), [("blank", "...")])
+
+
+def test_prose_with_a_notices_words_gets_no_label_and_related_licenses_are_told_apart(spark, tmp_path):
+    expected = {
+        "All the seats were reserved for the civil rights leaders.": "",
+        "Researchers at MIT released a study under the title: who needs a driving license?": "",
+        "(c) 2024. All rights reserved.": "all-rights-reserved",
+        "// SPDX-License-Identifier: GPL-3.0-or-later": "gpl",
+        "# SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": "cc-by-nc-nd",
+    }
+    report = license_scan.license_report(spark, write_corpus(tmp_path, documents=[*enumerate(expected)]))
+    assert [row.labels for row in sorted(report.collect())] == list(expected.values())
+
+
+def test_tied_templates_are_all_best(spark):
+    docs = spark.createDataFrame([(1, "free to use")], "doc_id long, text string")
+    [row] = license_scan.find_licenses(docs, [("a", "free to use"), ("b", "Free, to use"), ("c", "free to")]).collect()
+    assert {match.label: match.best for match in row.matches} == {"a": True, "b": True, "c": False}
