@@ -330,8 +330,8 @@ class TrainingSettings:
     """N-grams of up to ``max_ngram`` words are hashed to ``2 ** hash_bits`` features.
 
     ``alpha`` and ``beta`` set each feature's learning rate, and ``l1`` and ``l2`` the regularisation. The model is
-    fitted on at most ``max_training_rows`` labelled documents, drawn by a hash of their ids, in shards of about
-    ``shard_rows``.
+    fitted on at most ``max_training_rows`` labelled documents, drawn by a hash of their ids. However many there
+    are, they learn in the same number of ``shards``, each in a task of its own.
     """
 
     max_ngram: int = 2
@@ -341,7 +341,7 @@ class TrainingSettings:
     l1: float = 0.001
     l2: float = 0.001
     epochs: int = 3
-    shard_rows: int = 4_000
+    shards: int = 8
     max_training_rows: int = 50_000
     seed: int = 0
 
@@ -444,12 +444,11 @@ def train_classifier(
 
         # The sample is at most max_training_rows pairs of an id and a label, so it can be broadcast.
         sample = training_sample(labelled, settings.max_training_rows, settings.seed)
-        shards = min(labelled.count(), settings.max_training_rows) // settings.shard_rows + 1
         examples = (
             docs.select("doc_id", readable("text").alias("text"))
             .join(F.broadcast(sample), "doc_id")
-            .withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
-            .repartition("shard")
+            .withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(settings.shards)))
+            .repartitionById(settings.shards, "shard")
             .groupBy("shard", "doc_id", "label")
             .agg(F.min("text").alias("text"))
             .persist()

@@ -1,7 +1,7 @@
 import math
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -98,3 +98,74 @@ def test_the_classifier_is_accurate_on_held_out_documents(spark, data_dir):
     truth = np.array([labels[row.doc_id] for row in held_out])
     errors = np.mean(np.array([row.predicted for row in held_out]) != truth)
     assert errors < 0.6 * min(truth.mean(), 1 - truth.mean())
+
+
+def walked_recursively(training, points, trees, size, seed):
+    """Scores from trees of nested functions, which draw the same random numbers as the forest."""
+    random = np.random.default_rng(seed)
+
+    def mean_rest(n):
+        return 2 * sum(1 / k for k in range(2, n + 1))
+
+    def grow(rows, depth):
+        varying = [feature for feature in range(rows.shape[1]) if len(set(rows[:, feature])) > 1]
+        if depth == math.ceil(math.log2(size)) or not varying:
+            return lambda point: depth + mean_rest(len(rows))
+        feature = random.choice(varying)
+        cut = random.uniform(rows[:, feature].min(), rows[:, feature].max())
+        low, high = grow(rows[rows[:, feature] <= cut], depth + 1), grow(rows[rows[:, feature] > cut], depth + 1)
+        return lambda point: (low if point[feature] <= cut else high)(point)
+
+    paths = [grow(training[random.choice(len(training), size, replace=False)], 0) for _ in range(trees)]
+    return [2 ** -(np.mean([path(point) for path in paths]) / mean_rest(size)) for point in points]
+
+
+def test_scores_equal_a_recursive_walk_of_each_tree():
+    training, points = np.random.default_rng(1).integers(0, 4, size=(2, 90, 3)).astype(float)
+    scores = quality.IsolationForest.grow(training, trees=9, points_per_tree=40, seed=5).scores(points)
+    assert scores == pytest.approx(walked_recursively(training, points, trees=9, size=40, seed=5))
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_the_threshold_is_the_cheapest_of_all_cuts_and_ties_keep_more(spark, seed):
+    random = np.random.default_rng(seed)
+    rows = [(float(score / 10), int(random.random() * 8 > score)) for score in random.integers(1, 9, 12 * seed)]
+    # Rejecting these three costs as much as keeping them.
+    rows += [(0.05, 1), (0.05, 0), (0.05, 0)]
+
+    def cost(cut):
+        return sum(2 * label if score > cut else 1 - label for score, label in rows)
+
+    best = min([0, *(score for score, _ in rows)], key=lambda cut: (cost(cut), -cut))
+    found = quality._cheapest_threshold(spark.createDataFrame(rows, "score double, label int"), 2.0)
+    assert [score > found for score, _ in rows] == [score > best for score, _ in rows]
+
+
+def test_weights_equal_a_plain_loop_over_examples_shards_and_epochs(spark):
+    s = quality.TrainingSettings(hash_bits=6, alpha=0.7, beta=0.5, l1=0.05, l2=0.2, epochs=3, shards=3)
+    rows = [(number, prose(number, 8) + " junk" * (number % 2), number % 2) for number in range(30)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    draws = F.array(*(F.xxhash64("doc_id", F.lit(epoch)) for epoch in range(s.epochs)))
+    shards = defaultdict(list)
+    for shard, *example in table.select(F.pmod(F.hash("doc_id"), F.lit(s.shards)), draws, "text", "quality").collect():
+        shards[shard].append(example)
+
+    def weight(z, n):
+        return 0.0 if abs(z) <= s.l1 else (math.copysign(s.l1, z) - z) / ((s.beta + math.sqrt(n)) / s.alpha + s.l2)
+
+    def learn(z, n, examples):
+        for _, text, label in examples:
+            _, features, values = quality._features([text.encode()], s)
+            w = {i: weight(z[i], n[i]) for i in features}
+            error = 1 / (1 + math.exp(-sum(w[i] * x for i, x in zip(features, values)))) - label
+            for i, x in zip(features, values):
+                z[i] += error * x - (math.sqrt(n[i] + (error * x) ** 2) - math.sqrt(n[i])) / s.alpha * w[i]
+                n[i] += (error * x) ** 2
+        return z, n
+
+    state = np.zeros((2, 2**s.hash_bits + 1))
+    for epoch in range(s.epochs):
+        in_order = (sorted(own, key=lambda example: example[0][epoch]) for own in shards.values())
+        state = np.mean([learn(*state.tolist(), own) for own in in_order], axis=0)
+    expected = list(map(weight, *state))
+    assert quality.train_classifier(table, table, s).weights == pytest.approx(expected, abs=1e-5)
