@@ -59,9 +59,13 @@ FORMAT_RULES = (
     SecretRule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     SecretRule("bearer", r"(?i)authorization[\"']?:\x20*[\"']?bearer\x20+([A-Za-z0-9+/_.~=-]{16,})", group=1),
     SecretRule("url_password", r"://[^\s:/@]+:([\w.~%!$&*+=-]+)(?=@)", group=1),
+    # A key may have encryption headers. If its end line is missing, it reaches as far as its lines of base64 do.
     SecretRule(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\\\s]+-----END [A-Z ]{0,20}PRIVATE KEY-----",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+        r"(?:(?:\s|\\[rn])++(?:Proc-Type|DEK-Info): *[A-Za-z0-9,-]++)*+"
+        r"(?:[A-Za-z0-9+/=\\\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----"
+        r"|(?:(?:\s|\\[rn])*+[A-Za-z0-9+/=]{16,}+)++(?:\r?\n[A-Za-z0-9+/=]++(?![^\r\n]))?)",
     ),
 )
 RULES = BASE_RULES + FORMAT_RULES
@@ -253,7 +257,7 @@ def _rule_spans(text: Column, rule: SecretRule, number: int) -> Column:
 def _scan(docs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     """Each whole ``row`` with its ``spans``."""
     # Rows that share a key share their postings. That can add candidates, but never loses one.
-    key = F.coalesce(F.col("doc_id").cast("long"), F.octet_length("text")).alias("key")
+    key = F.coalesce(F.col("doc_id").try_cast("long"), F.octet_length("text")).alias("key")
     rows = docs.select(F.struct("*").alias("row"), key, readable("text").alias("text"))
     queries = [trigram_query(rule.pattern) for rule in rules]
     indexed = [query for query in queries if query != ANY_TEXT]
