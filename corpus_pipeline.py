@@ -15,7 +15,8 @@ from peakledger.llm.jaccard_join import drop_near_duplicates
 from peakledger.llm.packing import cut_pieces, place_pieces
 from peakledger.llm.quality import drop_rejected, fit_quality_model, rule_statistics
 from peakledger.llm.secret_scan import redact_secrets
-from peakledger.sources.scratch import scratch_folder
+from peakledger.operators.sieve import sieve
+from peakledger.sources.scratch import scratch_folder, working_space
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +25,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Null and empty texts are too short to stay. Repeated rows stay or go together.
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    model = fit_quality_model(rule_statistics(docs), labels)
+    # The fit needs only labelled texts, and the sieve finds them without shuffling any.
+    labelled = sieve(docs.select("doc_id", "text"), labels, ["doc_id"], wanted_rows=labels.count())
+    model = fit_quality_model(rule_statistics(labelled), labels)
     return drop_rejected(docs, model)
 
 
@@ -71,7 +74,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with scratch_folder(spark, "corpus") as scratch:
         # Each stage overwrites the output of the one before the last, so the corpus is on disk twice at most.
         for (_, stage), stage_path in zip(cleaning, cycle([f"{scratch}/even", f"{scratch}/odd"])):
-            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(stage_path)
+            with working_space(spark):
+                stage(spark, docs, sf_dir).write.mode("overwrite").parquet(stage_path)
             docs = spark.read.parquet(stage_path)
         # Packing stores its own pieces, so its result outlives the tables between the stages.
         return packing(spark, docs, sf_dir)
@@ -84,4 +88,5 @@ if __name__ == "__main__":
     options = parser.parse_args()
 
     session = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false").getOrCreate()
-    run(session, options.input_dir).write.parquet(options.output_dir)
+    with working_space(session):
+        run(session, options.input_dir).write.parquet(options.output_dir)
