@@ -20,6 +20,7 @@ from peakledger.llm.texts import readable, replace_spans, running
 from peakledger.sources.scratch import new_folder
 
 ROOT = 0
+ELLIPSIS = "\N{HORIZONTAL ELLIPSIS}"
 
 _SPANS = "array<struct<start: int, end: int, first_word: int, end_word: int>>"
 
@@ -234,10 +235,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: OverlapLim
     return scanned.select("row.doc_id", "n_words", "n_hit", "contaminated", "item_ids", "spans")
 
 
+def _placeholder(benchmark: DataFrame) -> str:
+    """An ellipsis in brackets. It counts as a word, and is repeated until no item has that word."""
+    runs = F.regexp_extract_all(readable("text"), F.lit(f"({ELLIPSIS}+)"))
+    longest = benchmark.agg(F.max(F.array_max(runs))).first()[0] or ""
+    return f"[{longest}{ELLIPSIS}]"
+
+
 def decontaminate(docs: DataFrame, benchmark: DataFrame, limits: OverlapLimits = OverlapLimits()) -> DataFrame:
-    """Drop the contaminated rows and cut the passages out of the others. Rows without a hit stay as they are."""
+    """Drop the contaminated rows and cut the passages out of the others. Rows without a hit stay as they are.
+
+    Each passage leaves a placeholder word, so that the words on both sides of it cannot join to form a new one.
+    """
     kept = _scan(docs, benchmark, limits).where(~F.col("contaminated"))
-    return replace_spans(kept, "")
+    return replace_spans(kept, _placeholder(benchmark))
 
 
 def contamination_report(spark: SparkSession, input_dir: str) -> DataFrame:

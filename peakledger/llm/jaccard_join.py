@@ -429,7 +429,7 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings())
     of them as its only shingle. A null or blank text has none and links with nothing. A component is named by the
     lowest ``doc_id`` that its links reach; null ids take part, but name it only if it has no other. Repeated rows
     are copies like any others. An empty table gives no rows, and other columns are ignored. Texts are shingled
-    whole, and shingles are compared by 64-bit hashes.
+    whole, and shingles are compared by 64-bit hashes. Ids must be integers.
     """
     spark = docs.sparkSession
     groups_path, members_path = new_folder(spark, "text-groups"), new_folder(spark, "text-keys")
@@ -456,7 +456,7 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """One row of each component, with all its columns: that with the lowest ``doc_id``, nulls last.
+    """One row of each component, with all its columns: that with the lowest integer ``doc_id``, nulls last.
 
     Of several rows with that id, one stays. Rows without words are no one's copies, so they all stay.
     """

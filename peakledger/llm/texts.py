@@ -50,7 +50,9 @@ def replace_spans(scanned: DataFrame, replacement: str) -> DataFrame:
     # Handing both arrays over in a one-element array makes Spark compute them once, and not once per span.
     given = F.struct(F.split(whole, "").alias("characters"), running(F.col("spans.end"), F.greatest).alias("reached"))
     text = F.when(has_spans, F.transform(F.array(given), rewrite)[0]).otherwise(F.col("row.text"))
-    rewritten = scanned.select("row", "spans", text.alias("text"))
+    # Spark cannot plan these lambdas between two Python functions. It never moves what depends on the partition, so
+    # this condition, which always holds, keeps them out of the arguments of whichever function comes next.
+    rewritten = scanned.select("row", "spans", F.when(F.spark_partition_id() >= 0, text).alias("text"))
 
     row = F.col("row").withField("text", F.col("text"))
     for field in scanned.schema["row"].dataType:

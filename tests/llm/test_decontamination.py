@@ -71,5 +71,15 @@ def test_covered_documents_go_and_others_lose_only_the_passage(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=list(enumerate(texts)), benchmark=[(1, QUESTION)])
     docs, items = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark"))
     kept = decontamination.decontaminate(docs, items).select("doc_id", "text", "n_chars")
-    cut = f"😀 ? {prose(0, 361)}"
+    cut = f"😀 […]? {prose(0, 361)}"
     assert sorted(map(tuple, kept.collect())) == [(1, cut, len(cut)), (2, texts[2], 50), (3, None, None)]
+
+
+def test_a_second_scan_of_the_cleaned_texts_hits_nothing(spark, tmp_path):
+    item = [f"w{number}" for number in range(13)]
+    texts = [" ".join([*words, prose(0, 900)]) for words in (item[:6] + item + item[6:], ["before", *item, "after"])]
+    benchmark = [(1, " ".join(item)), (2, "before … after")]
+    folder = write_corpus(tmp_path, documents=list(enumerate(texts)), benchmark=benchmark)
+    docs, items = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark"))
+    again = decontamination.find_contamination(decontamination.decontaminate(docs, items), items)
+    assert [row.n_hit for row in again.collect()] == [0, 0]
