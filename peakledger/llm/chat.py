@@ -11,6 +11,9 @@ from peakledger.llm.texts import readable
 
 TURN_MARK, TEXT_MARK, END_MARK = "<|turn|>", "<|text|>", "<|end|>\n"
 
+# A longer conversation is expanded in ranges of this many turns, each in a task of its own.
+TURNS_PER_TASK = 128
+
 # What follows the first character of a control string: this template's marks, and those that common tokenizers
 # know, which are <|...|>, <s>, </s>, <<SYS>>, <</SYS>>, [INST] and [/INST].
 _CONTROL_TAIL = r"(?=\\*+(?:\||/?s>|</?SYS>>|/?INST\]))"
@@ -60,6 +63,25 @@ def _conversations(turns: DataFrame) -> DataFrame:
     return grouped.union(turns.where(~has_id).select(no_id, F.array(turn)))
 
 
+def _in_ranges(turns: DataFrame) -> DataFrame:
+    """Rows that each make the examples of their ``turns`` from position ``first`` on, of ``total`` in all.
+
+    Dealing out the ranges takes another shuffle, so a count first shows whether any conversation needs it.
+    """
+    whole = _conversations(turns).withColumns({"first": F.lit(0), "total": F.size("turns")})
+    lengths = turns.where(F.isnotnull("conv_id")).groupBy("conv_id").count()
+    if lengths.where(F.col("count") > TURNS_PER_TASK).isEmpty():
+        return whole
+    is_long = F.col("total") > TURNS_PER_TASK
+    ranges = (
+        whole.where(is_long)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("total") - 1, F.lit(TURNS_PER_TASK))))
+        .withColumn("turns", F.slice("turns", 1, F.col("first") + TURNS_PER_TASK))
+        .repartition(turns.sparkSession.sparkContext.defaultParallelism, "conv_id", "first")
+    )
+    return whole.where(~is_long).unionByName(ranges)
+
+
 def expand_replies(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
     """The examples of rows ``(conv_id, turn, role, text)``.
 
@@ -72,15 +94,15 @@ def expand_replies(turns: DataFrame, trained_role: str = "assistant") -> DataFra
     examples, and other columns are ignored.
 
     The last example holds the whole conversation, so each conversation has to fit in a row. Its examples are made
-    one at a time, and their total size grows with the square of its length.
+    one at a time. Their total size grows with the square of its length, so a long one is shared among tasks.
     """
     turn, n_turns = F.col("turn"), F.col("position") + 1
     trainable = turn["role"] == trained_role
     examples = (
-        _conversations(turns)
+        _in_ranges(turns)
         .withColumn("rendered", F.transform("turns", _render))
-        .select("conv_id", "rendered", F.posexplode("turns").alias("position", "turn"))
-        .where(trainable | (n_turns == F.size("rendered")))
+        .select("conv_id", "first", "total", "rendered", F.posexplode("turns").alias("position", "turn"))
+        .where((F.col("position") >= F.col("first")) & (trainable | (n_turns == F.col("total"))))
         .select(
             "conv_id",
             n_turns.cast("long").alias("n_turns"),

@@ -82,3 +82,12 @@ def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     for text, safe, restored in texts.select("text", escaped, chat.unescape(escaped)).collect():
         assert restored == text
         assert not any(control in safe for control in ("<|", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>"))
+
+
+def test_a_conversation_of_thousands_of_turns_is_expanded_by_many_tasks(spark):
+    # These turns are made up for the test.
+    rows = [(9, number, "assistant" if number % 2 else "user", f"t{number}") for number in range(4_001)] + TURNS[:8]
+    examples = chat.expand_replies(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    per_task = [count for _, count in examples.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2_001 + 4 and max(per_task) < 700
+    assert Counter(row[:5] for row in chat.read_back(examples).collect()) == Counter(digests_by_hand(rows))
