@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from peakledger.metering import METER
 from peakledger.operators import audits, crm, linking, performance, reads, telemetry
 from peakledger.operators.baseline import HIGH_5_OF_10, BaselineRules
 from peakledger.plans.crm_copies import land_crm
@@ -63,14 +64,14 @@ def _store_telemetry(tables: Tables, store: Run) -> None:
     """Parse each response once, for the flat rows, their audit and the list of responses to fetch again."""
     responses = tables.responses.drop("body").persist()
     try:
-        unreadable = store.write_report("unreadable_responses", telemetry.unreadable_responses(responses))
-        if count := unreadable.count():
-            log.warning("Skipped %d unreadable responses of the thermostat service", count)
+        days = telemetry.flatten_responses(responses)
         steps = [
-            lambda: store.write(TELEMETRY, telemetry.flatten_responses(responses), partition_by=["runtime_date"]),
+            lambda: store.write_report("unreadable_responses", telemetry.unreadable_responses(responses)).count(),
+            lambda: store.write(TELEMETRY, days, cluster_by=["runtime_date", "device_id"]),
             lambda: store.write_report("device_audit", audits.audit_devices(responses)),
         ]
-        together(store.spark, steps)
+        if unreadable := together(store.spark, steps)[0]:
+            log.warning("Skipped %d unreadable responses of the thermostat service", unreadable)
     finally:
         responses.unpersist()
 
@@ -145,7 +146,7 @@ def baseline_stage(raw: RawSources, store: DatasetStore, rules: BaselineRules =
         run.write(
             PERFORMANCE,
             performance.with_event_totals(meters, summary),
-            partition_by=["event_id"],
+            cluster_by=["event_id", *METER],
             made_from=MADE_FROM[PERFORMANCE],
             settings=asdict(rules),
         )

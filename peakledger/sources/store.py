@@ -152,10 +152,18 @@ class Run(DatasetStore):
         name: str,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
         made_from: Sequence[str] = (),
         settings: Mapping[str, object] | None = None,
     ) -> DataFrame:
-        """Write the dataset beside the published one, and return it as stored. Threads may write different ones."""
+        """Write the dataset beside the published one, and return it as stored. Threads may write different ones.
+
+        With ``partition_by``, each value gets a folder. With ``cluster_by``, each file gets a range of values, so that
+        a filter on the first column skips other files by their statistics. That leaves no tiny files however many
+        values there are, but reads ``rows`` twice, so they should be stored or cached.
+
+        ``made_from`` names the datasets without which it is outdated, and ``settings`` are those that shaped it.
+        """
         in_use = self._before.get(name, {}).get("folder")
         stamp = {
             "id": uuid.uuid4().hex,
@@ -164,8 +172,11 @@ class Run(DatasetStore):
             "settings": settings,
             "made_from": {source: self.stamp(source)["id"] for source in made_from},
         }
-        laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-        overwriting(laid_out).partitionBy(*partition_by).parquet(self.path(stamp["folder"]))
+        if cluster_by:
+            rows = rows.repartitionByRange(*partition_by, *cluster_by)
+        elif partition_by:
+            rows = rows.hint("rebalance", *partition_by)
+        overwriting(rows).partitionBy(*partition_by).parquet(self.path(stamp["folder"]))
         write_record(self.spark, child(self.folder, stamp["folder"], ID_FILE), {"id": stamp["id"]})
         self.stamps[name] = stamp
         return self.read(name)

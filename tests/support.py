@@ -72,13 +72,13 @@ def by_key(frame, key, *columns):
     return {row[0]: row[1] if len(row) == 2 else tuple(row[1:]) for row in frame.select(key, *columns).collect()}
 
 
-def plan_metric(frame, name):
-    """The sum of a metric over the plan of a frame that was collected without adaptive execution."""
+def plan_metric(frame, name, step=""):
+    """The sum of a metric over a kind of step in the plan of a frame that was collected without adaptive execution."""
 
     def total(node):
         own, children = node.metrics().get(name), node.children()
         below = sum(total(children.apply(number)) for number in range(children.size()))
-        return below + (own.get().value() if own.isDefined() else 0)
+        return below + (own.get().value() if own.isDefined() and step in node.nodeName() else 0)
 
     return total(frame._jdf.queryExecution().executedPlan())
 

@@ -20,7 +20,7 @@ from peakledger.sources.raw import RawSources
 from peakledger.sources.schemas import RAW_SCHEMAS
 from peakledger.sources.scratch import materialized
 from peakledger.sources.store import DatasetStore, OutdatedDataError
-from tests.support import assert_same_table, by_key, defined, values, write_tables
+from tests.support import assert_same_table, by_key, defined, plan_metric, values, write_tables
 
 
 def stop_while_linking(raw, run):
@@ -93,13 +93,19 @@ def test_rules_that_differ_from_the_stored_ones_are_honoured(spark, sample_dir,
     assert owed != values(payments.settlement_totals(spark, sample_dir, sample_store))
 
 
-@pytest.mark.parametrize(
-    ("name", "column"), [(READS, "event_id"), (PERFORMANCE, "event_id"), (TELEMETRY, "runtime_date")]
-)
-def test_a_question_about_one_event_or_day_reads_only_its_partition(spark, sample_store, capsys, name, column):
-    rows = DatasetStore(spark, sample_store).read(name)
-    rows.where(F.col(column) == rows.agg(F.max(column)).first()[0]).explain()
-    assert re.search(rf"PartitionFilters: \[[^\]]*{column}#\w+ = ", capsys.readouterr().out)
+def test_a_question_about_one_events_reads_opens_only_its_folder(spark, sample_store, capsys):
+    DatasetStore(spark, sample_store).read(READS).where(F.col("event_id") == 1).explain()
+    assert re.search(r"PartitionFilters: \[[^\]]*event_id#\w+ = ", capsys.readouterr().out)
+
+
+def test_a_question_about_one_event_or_day_scans_only_its_files(spark, sample_dir, tmp_path, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    store = DatasetStore(spark, str(tmp_path))
+    stages.refresh(RawSources(spark, sample_dir), store, [PERFORMANCE, TELEMETRY])
+    for name, column in ((PERFORMANCE, "event_id"), (TELEMETRY, "runtime_date")):
+        rows = store.read(name)
+        chosen = rows.where(F.col(column) == rows.agg(F.max(column)).first()[0])
+        assert 0 < len(chosen.collect()) <= plan_metric(chosen, "numOutputRows", "Scan") < rows.count() / 4
 
 
 def test_all_missing_sources_are_named_before_anything_is_written(spark, tmp_path):
