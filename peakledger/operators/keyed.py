@@ -108,7 +108,7 @@ class HotKeys:
     def lane_count(self, rows: DataFrame) -> Column:
         """A key's number of lanes. It is hashed in the types that ``rows`` has, so both sides of a join agree."""
         key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in self.columns))
-        by_key = F.map_from_arrays(F.lit(list(self.lanes)), F.lit(list(self.lanes.values())))
+        by_key = F.map_from_arrays(F.lit(list(self.lanes)).cast("array<bigint>"), F.lit(list(self.lanes.values())))
         return F.coalesce(by_key[key], F.lit(1))
 
 

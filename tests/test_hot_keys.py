@@ -119,3 +119,8 @@ def test_only_hot_keys_get_lanes_and_a_wrong_count_changes_no_result(spark):
     assert salted_join(rows, table, ["key"], "inner", spread_by=["id"], hot=elsewhere).count() == 1004
     with pytest.raises(ValueError):
         salted_join(rows, rows, ["key"], "full", spread_by=["id"], hot=elsewhere)
+
+
+def test_null_may_be_the_only_hot_key(spark):
+    rows = spark.range(3_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
+    assert evenly_spread(salted_join(rows, spark.range(9).toDF("key"), ["key"], spread_by=["id"])).num_rows == 3_000

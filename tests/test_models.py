@@ -178,7 +178,7 @@ def test_propensity_beats_the_constant_rate_on_later_events(spark, data_dir, tmp
     inputs, store = str(data_dir / "sf0.1"), str(tmp_path)
     refresh(RawSources(spark, inputs), DatasetStore(spark, store), [SIGNUPS, PERFORMANCE])
     scored = insights.response_propensity(spark, inputs, store)
-    measured = spark.read.parquet(f"{store}/{PERFORMANCE}").where(F.isnotnull("avg_kw_reduced"))
+    measured = DatasetStore(spark, store).read(PERFORMANCE).where(F.isnotnull("avg_kw_reduced"))
     [rate] = values(measured.where(F.col("event_date") < CUTOFF), F.avg(F.col("responded_flag").cast("int")))
 
     outcome, probability = np.array(values(scored, "responded_flag", "probability")).T
