@@ -19,7 +19,7 @@ from peakledger.operators import notes
 from peakledger.operators.signups import ACTIVE, INACTIVE
 from peakledger.sources.scratch import materialized, working_space
 
-# The reviewers' labels, in the order of the model's classes.
+# The labels that staff give, in the order of the model's classes.
 CLAIMS = ("none", "in", "out")
 FEATURES = 1 << 16
 REGULARIZATION = 1e-3
@@ -30,7 +30,7 @@ def _sentences(rows: DataFrame) -> DataFrame:
     """Each ``sentence`` of the rows' notes with its ``position`` and its hashed ``features``.
 
     Word pairs tell whom a sentence is about and what it negates. Runs of letters outlast typing errors and endings.
-    The phrase rules' verdict is one more feature, which carries over to wordings that no reviewer has seen.
+    The phrase rules' verdict is one more feature, which carries over to wordings that no labelled note has.
     """
     words = F.col("words")
     terms = F.concat(
