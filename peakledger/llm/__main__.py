@@ -10,7 +10,7 @@ from peakledger.llm.collocations import phrase_collocations
 from peakledger.llm.decontamination import contamination_report
 from peakledger.llm.divergence import source_divergence
 from peakledger.llm.html_text import page_texts
-from peakledger.llm.jaccard_join import near_duplicate_groups
+from peakledger.llm.jaccard_join import near_duplicate_components, near_duplicate_groups
 from peakledger.llm.license_scan import license_report
 from peakledger.llm.packing import packing_manifest, training_sequences
 from peakledger.llm.quality import quality_scores, quality_verdicts
@@ -21,6 +21,7 @@ from peakledger.sources.scratch import working_space
 JOBS = {
     "quality_verdicts": quality_verdicts,
     "quality_scores": quality_scores,
+    "near_duplicate_components": near_duplicate_components,
     "near_duplicate_groups": near_duplicate_groups,
     "document_token_counts": document_token_counts,
     "license_report": license_report,

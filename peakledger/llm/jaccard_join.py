@@ -3,29 +3,33 @@
 1. Copies are merged, and every set is ordered with its rarest shingles first. Two similar sets must then share a
    shingle among their first few, the prefix.
 2. Sets that may have a partner are dealt into blocks of bounded size, with near copies mostly together.
-3. A join on prefix shingles tells in which blocks each set may have a partner.
-4. The sets of each such pair of blocks meet in a task, which applies the length, positional and suffix filters and
-   verifies the rest. Two sets meet in only one task, so they are verified once.
-5. Tasks return each set's number of links and a spanning forest, never the pairs. Spark connects the forests.
+3. Near copies that fill several blocks are first joined within those, and within the blocks of a second deal that
+   cuts across the first. That connects most of a large group for two copies of each set.
+4. A join on prefix shingles tells in which blocks each set may have a partner that it is not connected to yet.
+5. The sets of each such pair of blocks meet in a task, which applies the length, positional and suffix filters and
+   verifies the rest. Sets that have met before are passed over, so no pair is verified twice.
+6. Tasks return a spanning forest, never the pairs. Spark connects the forests.
 
 The filters are those of Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection" (2008).
 Each gives an upper bound on a pair's overlap, so none can lose a similar pair. Near copies that differ only in words
-of their own are joined as one set. Other near copies are compared pair by pair, since their links are counted
-exactly, but that work is spread over the pairs of their blocks.
+of their own are joined as one set. Step 3 spares only pairs within one component, so the components are exact. To
+count links it is left out: a group is then compared pair by pair, spread over the pairs of its blocks.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from peakledger.functions.columns import or_false
 from peakledger.llm.batches import (
     AS_WRITTEN,
     Columns,
@@ -42,7 +46,7 @@ from peakledger.llm.batches import (
 from peakledger.llm.texts import readable
 from peakledger.operators.components import component_roots
 from peakledger.operators.keyed import salted_join, with_group_totals
-from peakledger.sources.scratch import new_folder, scratch_folder
+from peakledger.sources.scratch import materialized, new_folder, working_space
 
 # The suffix filter cuts what follows the first common token into this many parts.
 SUFFIX_PARTS = 4
@@ -56,6 +60,7 @@ _SETS = (
     "key binary, copies long, first_doc_id long, text_id long, set_key binary, size long, "
     "shingles array<long>, counts array<int>"
 )
+_LINKS = "set_id long, connected_to long, links long"
 
 
 @dataclass(frozen=True)
@@ -226,53 +231,89 @@ def rare_first_sets(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
 # The join on prefixes
 
 
-def _prefix_postings(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each prefix ``shingle`` of each set, with the set's ``block`` and the ``rest`` of its length from there on."""
-    numerator, denominator = settings.threshold.as_integer_ratio()
-    listed = F.size("shingles")
-    least_overlap = F.ceil(F.col("size") * numerator / denominator).cast("int")
-    prefixes = sets.select(
-        "set_id",
-        "size",
-        listed.cast("long").alias("listed"),
-        F.slice("shingles", 1, listed - least_overlap + 1).alias("prefix"),
-        # Near copies differ in their rare shingles, and mostly agree in the lowest hash of their common ones.
-        F.array_min(F.slice("shingles", -least_overlap, least_overlap)).alias("anchor"),
+def _least_overlap(threshold: Fraction) -> Column:
+    return F.ceil(F.col("size") * threshold.numerator / threshold.denominator).cast("int")
+
+
+def _deal(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each set's ``block``, and its ``first_block`` and ``second_block`` where its likes fill more than one.
+
+    Near copies differ in their rare shingles, and mostly agree in the lowest and in the highest hash of their common
+    ones. The first deal goes by one and the second by the other, so a set that misses its group once finds it there.
+    """
+    least_overlap = _least_overlap(settings.threshold)
+    common = F.slice("shingles", -least_overlap, least_overlap)
+    share = F.greatest(F.size("shingles").cast("long") * settings.block_sets, F.lit(settings.block_shingles))
+    anchors = F.posexplode(F.array(F.array_min(common), F.array_max(common))).alias("deal", "anchor")
+    anchored = sets.select("set_id", share.alias("share"), anchors)
+
+    n_blocks = F.ceil(F.sum("share") / (settings.block_sets * settings.block_shingles)).alias("n_blocks")
+    block = F.xxhash64("anchor", F.pmod(F.hash("set_id", "deal"), "n_blocks"))
+    is_first, is_crowded = F.col("deal") == 0, F.col("n_blocks") > 1
+    return (
+        with_group_totals(anchored, ["deal", "anchor"], n_blocks, spread_by=["set_id"])
+        .groupBy("set_id")
+        .agg(
+            F.max(F.when(is_first, block)).alias("block"),
+            F.max(F.when(is_first & is_crowded, block)).alias("first_block"),
+            F.max(F.when(~is_first & is_crowded, block)).alias("second_block"),
+        )
     )
-    block_share = F.greatest(F.col("listed") * settings.block_sets, F.lit(settings.block_shingles))
-    n_blocks = F.ceil(F.sum(block_share) / (settings.block_sets * settings.block_shingles)).alias("n_blocks")
-    block = F.xxhash64("anchor", F.pmod(F.hash("set_id"), "n_blocks")).alias("block")
+
+
+def _prefix_postings(sets: DataFrame, places: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each prefix ``shingle`` of each set, with the set's ``block`` and the ``rest`` of its length from there on.
+
+    ``crowd`` is the set's ``root`` if that is the commonest one of its block, so a block has one crowd at most.
+    """
+    listed, root = F.size("shingles"), F.col("root")
+    prefix = F.slice("shingles", 1, listed - _least_overlap(threshold) + 1)
+    crowd = F.when(root == F.mode(root, deterministic=True).over(Window.partitionBy("block")), root)
     return (
-        with_group_totals(prefixes, ["anchor"], n_blocks, spread_by=["set_id"])
-        .select("set_id", "size", "listed", block, F.posexplode("prefix").alias("position", "shingle"))
-        .select("shingle", "block", "set_id", "size", (F.col("listed") - F.col("position")).alias("rest"))
+        sets.select("set_id", "size", listed.cast("long").alias("listed"), prefix.alias("prefix"))
+        .join(places.select("set_id", "block", crowd.alias("crowd")), "set_id")
+        .select("set_id", "size", "listed", "block", "crowd", F.posexplode("prefix").alias("position", "shingle"))
+        .select("shingle", "block", "crowd", "set_id", "size", (F.col("listed") - F.col("position")).alias("rest"))
     )
 
 
 def _partner_blocks(postings: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(set_id, block, partner)`` wherever the set and some other set of block ``partner`` may be similar.
+    """``(set_id, partner)`` wherever the set may be similar to one of block ``partner`` outside its crowd.
 
-    Postings are summed up by block before they are joined, so a shingle in many prefixes costs a row per block.
+    Postings are summed up by block before they are joined, so a shingle in many prefixes costs two rows per block at
+    most: one for the shingle's ``main`` crowd, and one for all other sets. The join never pairs that crowd with itself.
     The length and positional filters are applied to the most favourable figures of the partner block.
     """
     numerator, denominator = threshold.as_integer_ratio()
-    by_block = postings.groupBy("shingle", "block").agg(
-        F.struct(
-            F.count("*").alias("sets"),
-            F.min("size").alias("min_size"),
-            F.max("size").alias("max_size"),
-            F.max("rest").alias("rest"),
-        ).alias("theirs")
+    figures = F.struct(
+        F.count("*").alias("sets"),
+        F.min("size").alias("min_size"),
+        F.max("size").alias("max_size"),
+        F.max("rest").alias("rest"),
+        "crowd",
+    )
+    cells = (
+        postings.groupBy("shingle", "block", "crowd")
+        .agg(figures.alias("theirs"))
+        .withColumn("main", F.mode("crowd", deterministic=True).over(Window.partitionBy("shingle")))
+        .withColumn("is_main", or_false(F.col("crowd") == F.col("main")))
     )
-    block_pairs = by_block.select("shingle", "block").join(by_block.withColumnRenamed("block", "partner"), "shingle")
-    size, theirs = F.col("size"), F.col("theirs")
+    sought = F.when(F.bool_and("is_main"), F.lit([False])).otherwise(F.lit([False, True]))
+    block_pairs = (
+        cells.groupBy("shingle", "block")
+        .agg(sought.alias("sought"))
+        .select("shingle", "block", F.explode("sought").alias("is_main"))
+        .join(cells.select("shingle", "is_main", F.col("block").alias("partner"), "theirs"), ["shingle", "is_main"])
+    )
+    size, crowd, theirs = F.col("size"), F.col("crowd"), F.col("theirs")
+    is_own_cell = (F.col("block") == F.col("partner")) & crowd.eqNullSafe(theirs["crowd"])
     most_overlap = F.least("rest", theirs["rest"])
     return (
         postings.join(block_pairs, ["shingle", "block"])
-        .where((F.col("block") != F.col("partner")) | (theirs["sets"] > 1))
+        .where(~or_false(crowd == theirs["crowd"]) & (~is_own_cell | (theirs["sets"] > 1)))
         .where(theirs["max_size"] * denominator >= size * numerator)
         .where(most_overlap * (numerator + denominator) >= (size + theirs["min_size"]) * numerator)
-        .select("set_id", "block", "partner")
+        .select("set_id", "partner")
         .distinct()
     )
 
@@ -290,9 +331,17 @@ class OrderedSets:
         self._sizes, self._owners, self._ends = sizes, owners(listed), offsets(listed)[1:]
         self._entries = self._owners * self._n_ranks + self._ranks
 
-    def similar_pairs(self, left: np.ndarray, right: np.ndarray, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
-        """Each ``x < y`` with ``left[x]`` and ``right[y]`` whose Jaccard similarity is at least ``similarity``."""
+    def similar_pairs(
+        self, left: np.ndarray, right: np.ndarray, similarity: Fraction, settled_by: Sequence[pa.Array] = ()
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each ``x < y`` with ``left[x]`` and ``right[y]`` whose Jaccard similarity is at least ``similarity``.
+
+        Two sets that have the same non-null value in one of the columns ``settled_by`` are passed over.
+        """
         x, y = self.candidates(left, right, similarity)
+        for labels in settled_by:
+            is_open = pc.not_equal(labels.take(x), labels.take(y)).fill_null(True).to_numpy(zero_copy_only=False)
+            x, y = x[is_open], y[is_open]
         is_similar = self._overlaps(x, y) >= self._needed_overlaps(x, y, similarity)
         return x[is_similar], y[is_similar]
 
@@ -362,41 +411,70 @@ def _lowest_connected(count: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def _link_blocks(sets: pa.Table, threshold: Fraction) -> pa.Table:
-    """Join the sets of two blocks, or those of one block with each other."""
+def _link_blocks(sets: pa.Table, threshold: Fraction, settled_by: Sequence[str]) -> pa.Table:
+    """Join the sets of block ``low`` with those of block ``high``, which may be the same or may have sent none."""
     sets = sets.sort_by([("block", "ascending"), ("set_id", "ascending")])
     ids, sizes, copies, blocks = (sets[name].to_numpy() for name in ("set_id", "size", "copies", "block"))
     shingles, counts = sets["shingles"].combine_chunks(), sets["counts"].combine_chunks()
     ordered = OrderedSets(
         sizes, shingles.value_lengths().to_numpy(), shingles.flatten().to_numpy(), counts.flatten().to_numpy()
     )
-    x, y = ordered.similar_pairs(blocks == blocks[0], blocks == blocks[-1], threshold)
+    left, right = (blocks == sets[side].to_numpy() for side in ("low", "high"))
+    x, y = ordered.similar_pairs(left, right, threshold, [sets[name].combine_chunks() for name in settled_by])
     links = (np.bincount(x, copies[y], len(ids)) + np.bincount(y, copies[x], len(ids))).astype(np.int64)
     return pa.table({"set_id": ids, "connected_to": ids[_lowest_connected(len(ids), x, y)], "links": links})
 
 
-def _links(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For each set and each pair of blocks, its ``links`` to documents there and a set that it is ``connected_to``."""
-    threshold = settings.threshold
-    linkable = sets.where(F.size("shingles") > 0).select("set_id", "size", "copies", "shingles", "counts")
+def _meet(sent: DataFrame, threshold: Fraction, settled_by: Sequence[str]) -> DataFrame:
+    """For each set sent to a ``partner`` block: its ``links`` to documents there, and a set it is ``connected_to``."""
     return (
-        _partner_blocks(_prefix_postings(linkable, settings), threshold)
-        .join(linkable, "set_id")
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        sent.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .groupBy("low", "high")
-        .applyInArrow(lambda sets: _link_blocks(sets, threshold), "set_id long, connected_to long, links long")
+        .applyInArrow(lambda sets: _link_blocks(sets, threshold, settled_by), _LINKS)
         .where(F.col("links") > 0)
     )
 
 
+def _crowd_roots(sets: DataFrame, places: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(set_id, root)`` for the components that links within first blocks and within second blocks give."""
+    crowded = places.where(F.isnotnull("first_block") | F.isnotnull("second_block")).drop("block")
+    if crowded.isEmpty():
+        return _no_roots(places)
+    sent = (
+        sets.join(crowded, "set_id")
+        .select("*", F.posexplode(F.array("first_block", "second_block")).alias("deal", "dealt_to"))
+        .where(F.isnotnull("dealt_to"))
+        .withColumn("block", F.xxhash64("deal", "dealt_to"))
+        .withColumns({"partner": F.col("block"), "met_in": F.when(F.col("deal") == 1, F.col("first_block"))})
+        .select(*sets.columns, "block", "partner", "met_in")
+    )
+    stars = component_roots(_meet(sent, threshold, ["met_in"]).select("set_id", "connected_to"))
+    return stars.union(stars.select("root").distinct().select("root", "root")).toDF("set_id", "root")
+
+
+def _no_roots(places: DataFrame) -> DataFrame:
+    return places.select("set_id", F.col("set_id").alias("root")).limit(0)
+
+
+def _links(sets: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
+    """Edges from a ``set_id`` to one that it is ``connected_to``. Their ``links`` are whole only if counted."""
+    threshold = settings.threshold
+    linkable = sets.where(F.size("shingles") > 0).select("set_id", "size", "copies", "shingles", "counts")
+    places = materialized(_deal(linkable, settings), "blocks")
+    roots = _no_roots(places) if count_links else _crowd_roots(linkable, places, threshold)
+    places = places.join(roots, "set_id", "left")
+
+    partners = _partner_blocks(_prefix_postings(linkable, places, threshold), threshold)
+    sent = partners.join(places, "set_id").join(linkable, "set_id")
+    return _meet(sent, threshold, ["root", "first_block", "second_block"]).union(roots.withColumn("links", F.lit(0)))
+
+
 # Groups of documents
 
 
-def _connect(docs: DataFrame, settings: JoinSettings, scratch: str) -> tuple[DataFrame, DataFrame]:
+def _connect(docs: DataFrame, settings: JoinSettings, count_links: bool = False) -> tuple[DataFrame, DataFrame]:
     """The ``set_key`` of each text ``key``, and each set with its ``links`` and the ``root`` of its component."""
-    spark = docs.sparkSession
-    rare_first_sets(docs, settings).write.parquet(f"{scratch}/texts")
-    texts = spark.read.parquet(f"{scratch}/texts")
+    texts = materialized(rare_first_sets(docs, settings), "texts")
 
     lowest_id_first = F.struct(F.isnull("first_doc_id").alias("has_no_id"), "first_doc_id", "key")
     sets = texts.groupBy("set_key", "size").agg(
@@ -406,11 +484,8 @@ def _connect(docs: DataFrame, settings: JoinSettings, scratch: str) -> tuple[Dat
         F.any_value("shingles").alias("shingles"),
         F.any_value("counts").alias("counts"),
     )
-    sets.write.parquet(f"{scratch}/sets")
-    sets = spark.read.parquet(f"{scratch}/sets")
-
-    _links(sets, settings).write.parquet(f"{scratch}/links")
-    links = spark.read.parquet(f"{scratch}/links")
+    sets = materialized(sets, "sets")
+    links = materialized(_links(sets, settings, count_links), "links")
 
     roots = component_roots(links.select("set_id", "connected_to")).withColumnRenamed("node", "set_id")
     connected = (
@@ -422,9 +497,12 @@ def _connect(docs: DataFrame, settings: JoinSettings, scratch: str) -> tuple[Dat
     return texts.select("key", "set_key"), connected
 
 
-def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = True) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, the number of rows similar to it.
 
+    Counting takes time in the square of a group of near copies. Without ``count_links`` there is no ``n_links``,
+    the components are the same, and a group whose blocks connect by themselves takes time in proportion to its size.
+
     Words are parted by ASCII white space, with A to Z in lower case. A text of fewer words than a shingle has all
     of them as its only shingle. A null or blank text has none and links with nothing. A component is named by the
     lowest ``doc_id`` that its links reach; null ids take part, but name it only if it has no other. Repeated rows
@@ -433,8 +511,8 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings())
     """
     spark = docs.sparkSession
     groups_path, members_path = new_folder(spark, "text-groups"), new_folder(spark, "text-keys")
-    with scratch_folder(spark, "jaccard") as scratch:
-        texts, sets = _connect(docs, settings, scratch)
+    with working_space(spark, "jaccard"):
+        texts, sets = _connect(docs, settings, count_links)
         lowest_id = F.min("first_text.first_doc_id").alias("component_id")
         named = with_group_totals(sets, ["root"], lowest_id, spread_by=["set_id"]).select(
             "set_key",
@@ -447,12 +525,13 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
     docs.select("doc_id", per_text("text", _text_keys, "key binary")["key"].alias("key")).write.parquet(members_path)
     members = spark.read.parquet(members_path)
-    return salted_join(members, groups, ["key"], spread_by=["doc_id"]).select(
+    components = salted_join(members, groups, ["key"], spread_by=["doc_id"]).select(
         "doc_id",
         F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return components if count_links else components.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -462,8 +541,8 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     """
     spark = docs.sparkSession
     leaders_path = new_folder(spark, "leading-texts")
-    with scratch_folder(spark, "jaccard") as scratch:
-        _, sets = _connect(docs, settings, scratch)
+    with working_space(spark, "jaccard"):
+        _, sets = _connect(docs, settings)
         sets.groupBy("root").agg(F.min("first_text")["key"].alias("key")).select("key").write.parquet(leaders_path)
     leaders = spark.read.parquet(leaders_path)
 
@@ -480,6 +559,12 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     )
 
 
+def near_duplicate_components(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's group of copies and near copies."""
+    docs = spark.read.parquet(f"{input_dir}/documents.parquet")
+    return jaccard_components(docs, count_links=False)
+
+
 def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's group of copies and near copies, and its number of links."""
     docs = spark.read.parquet(f"{input_dir}/documents.parquet")

@@ -5,6 +5,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given as for_all
 from hypothesis import settings as examples
@@ -30,6 +31,18 @@ def compared_in_pairs(rows, n=5, percent=80):
     return Counter((row[0], len(sets[x]), min(ids[groups[x]], default=None), links[x]) for x, row in enumerate(rows))
 
 
+def without_links(groups):
+    return Counter(row[:3] for row in groups.elements())
+
+
+def edited_copies(seed, count, edits=2, length=150):
+    """Copies of one text, in each of which some words are replaced from a small pool."""
+    draw, words = random.Random(seed), prose(seed, length).split()
+    for _ in range(count):
+        changes = {place: f"pool{draw.randrange(4)}" for place in draw.sample(range(length), edits)}
+        yield " ".join(changes.get(place, word) for place, word in enumerate(words))
+
+
 def ordered(sets):
     counts = Counter(token for tokens in sets for token in tokens)
     tokens = [token for own in sets for token in sorted(own, key=lambda token: (counts[token], token))]
@@ -42,6 +55,44 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, corpus):
     assert Counter(map(tuple, found)) == compared_in_pairs(given(corpus))
 
 
+def test_components_are_the_same_when_links_are_not_counted(spark, corpus):
+    found = jaccard_join.near_duplicate_components(spark, corpus).collect()
+    assert Counter(map(tuple, found)) == without_links(compared_in_pairs(given(corpus)))
+
+
+def test_crowds_their_stragglers_and_their_near_misses_lose_no_link(spark, tmp_path):
+    long_text = prose(2, 400).split()
+    texts = [*edited_copies(0, 150), *edited_copies(0, 80, edits=3), *edited_copies(0, 40, edits=4)]
+    texts += [*edited_copies(1, 60, edits=1), *edited_copies(1, 60, edits=3)]
+    texts += [" ".join(long_text[start : start + 100]) for start in range(0, 300, 3)]
+    rows = list(enumerate(texts))
+    docs = spark.read.parquet(write_corpus(tmp_path, documents=rows) + "/documents.parquet")
+    found = jaccard_join.jaccard_components(docs, JoinSettings(block_sets=16), count_links=False)
+    assert Counter(map(tuple, found.collect())) == without_links(compared_in_pairs(rows))
+
+
+def test_twice_the_near_copies_shuffle_about_twice_the_sets(spark, tmp_path, monkeypatch):
+    shuffled, meet = Counter(), jaccard_join._meet
+
+    def counted(sent, *arguments):
+        shuffled[size] += sent.count()
+        return meet(sent, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_meet", counted)
+    for size in (4000, 8000):
+        (tmp_path / str(size)).mkdir()
+        folder = write_corpus(tmp_path / str(size), documents=list(enumerate(edited_copies(0, size))))
+        groups = jaccard_join.near_duplicate_components(spark, folder).groupBy("component_id").count()
+        assert groups.collect() == [(0, size)]
+    assert shuffled[8000] <= min(2.5 * shuffled[4000], 3 * 8000)
+
+
+def test_sets_that_meet_no_one_of_the_other_block_are_not_linked_again():
+    twin = {"size": 2, "copies": 1, "shingles": [5, 6], "counts": [2, 2], "block": 1, "low": 1, "high": 2}
+    sets = pa.Table.from_pylist([{"set_id": number, **twin} for number in range(2)])
+    assert jaccard_join._link_blocks(sets, Fraction(4, 5), [])["links"].to_pylist() == [0, 0]
+
+
 def test_chains_hot_groups_and_small_blocks_lose_no_link(spark, tmp_path):
     draw, long_text, base = random.Random(0), prose(0, 400).split(), prose(1, 90).split()
     texts = [" ".join(long_text[start : start + 100]) for start in range(0, 300, 8)]
