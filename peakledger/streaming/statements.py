@@ -4,13 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from peakledger.metering import ACCOUNT
+from peakledger.metering import ACCOUNT, ACCOUNT_EVENT
 from peakledger.operators.keyed import lookup_join
 from peakledger.operators.settlement import statement_changes
 from peakledger.sources.scratch import materialized, working_space
 from peakledger.sources.store import DatasetStore
 from peakledger.sources.versioned import AppendTable, MergeTable
 from peakledger.streaming.ledgers import by_event
+from peakledger.streaming.read_index import ReadIndex
 
 STATEMENT_SCHEMA = """
     event_id bigint, event_date string, customer_id string, enrollment_id bigint, full_name string,
@@ -21,6 +22,7 @@ ADJUSTMENT_SCHEMA = """
     event_id bigint, utility_account_id string, enrollment_id bigint, customer_id string, change_type string,
     previous_revenue_usd double, revenue_usd double, adjustment_usd double
 """
+SCOPE_SCHEMA = "utility_account_id string, event_id bigint"
 FILE_SCHEMA = "source_file string, received_at timestamp_ntz"
 FILE_KEY = ("source_file", "received_at")
 
@@ -30,22 +32,25 @@ def _reads_of(raw_reads: DataFrame, chosen: DataFrame) -> DataFrame:
     return lookup_join(raw_reads, chosen, chosen.columns, "left_semi", spread_by=["meter_id", "interval_start_local"])
 
 
-def _lines_of(statement: DataFrame, accounts: DataFrame, how: str) -> DataFrame:
-    return lookup_join(statement, accounts, [ACCOUNT], how, spread_by=["enrollment_id"])
+def _lines_of(statement: DataFrame, scope: DataFrame, how: str) -> DataFrame:
+    return lookup_join(statement, scope, ACCOUNT_EVENT, how, spread_by=["enrollment_id"])
 
 
 class StatementLedger:
     """The statement, its adjustments, and the meter files that it covers. ``settle`` turns raw reads into lines.
 
-    A revision has one number in all tables. It first records its files and then the new lines of their accounts.
-    The adjustments and the statement follow from those records alone, and the statement comes last. However often
-    a run is repeated or wherever it stops, each adjustment is therefore issued exactly once.
+    A revision has one number in all tables. It first records its files, then its scope, which is the accounts and
+    events that they touch, and then the new lines of those. The adjustments and the statement follow from these
+    records alone, and the statement comes last. However often a run is repeated or wherever it stops, each adjustment
+    is therefore issued exactly once.
     """
 
-    def __init__(self, store: DatasetStore, settle: Callable[[DataFrame], DataFrame]):
+    def __init__(self, store: DatasetStore, index: ReadIndex, settle: Callable[[DataFrame], DataFrame]):
         self.spark = store.spark
+        self.index = index
         self.settle = settle
         self.settled_files = AppendTable(store.spark, store.path("settled_files"), FILE_SCHEMA)
+        self.scope = MergeTable(store.spark, store.path("restated_scope"), SCOPE_SCHEMA)
         self.restated = MergeTable(store.spark, store.path("restated_lines"), STATEMENT_SCHEMA)
         self.adjustments = AppendTable(store.spark, store.path("adjustments"), ADJUSTMENT_SCHEMA)
         self.statement = MergeTable(store.spark, store.path("statement"), STATEMENT_SCHEMA, by_event())
@@ -59,36 +64,38 @@ class StatementLedger:
         self.settled_files.commit(raw_reads.select(*FILE_KEY).distinct(), version=0)
         self.statement.commit(self.settle(_reads_of(raw_reads, self.settled_files.read())), version=0)
 
-    def revise(self, raw_reads: DataFrame, arrived: DataFrame) -> None:
+    def revise(self, arrived: DataFrame) -> None:
         """Bring the statement up to date, and issue the differences.
 
-        ``arrived`` is the part of ``raw_reads`` that came since the last finished revision. It alone tells which
-        accounts are concerned. All reads are scanned once, for those accounts' earlier ones.
+        ``arrived`` holds the raw reads that came since the last finished revision. Of the earlier files, only those
+        are opened that the index names for the accounts and events concerned.
         """
         if self.statement.next_version() < self.settled_files.next_version():
-            self._complete_revision(raw_reads, arrived)
+            self._complete_revision(arrived)
         late_files = arrived.select(*FILE_KEY).distinct().join(self.settled_files.read(), list(FILE_KEY), "left_anti")
         if not late_files.isEmpty():
             self.settled_files.commit(late_files)
-            self._complete_revision(raw_reads, arrived)
+            self._complete_revision(arrived)
             self.settled_files.fold()
 
-    def _complete_revision(self, raw_reads: DataFrame, arrived: DataFrame) -> None:
-        """Cleaning and settlement never look across accounts, so only those in the new files are settled again.
-
-        Only their lines are compared, and only the events in which a line differs are written again.
-        """
+    def _complete_revision(self, arrived: DataFrame) -> None:
+        """Only the scope is settled again and compared, and only the events in which a line differs are written."""
         version = self.statement.next_version()
-        late_reads = _reads_of(arrived, self.settled_files.written_by(version))
         with working_space(self.spark):
-            accounts = materialized(late_reads.select(ACCOUNT).distinct(), "late-accounts")
-            their_reads = _reads_of(_reads_of(raw_reads, accounts), self.settled_files.read())
-            self.restated.commit(self.settle(their_reads), version, replacing={0})
+            self.index.update()
+            late_reads = _reads_of(arrived, self.settled_files.written_by(version))
+            self.scope.commit(self.index.touched_by(late_reads), version, replacing={0})
+            scope = self.scope.read()
+
+            their_reads = _reads_of(self.index.reads_behind(scope), scope.select(ACCOUNT))
+            lines = self.settle(_reads_of(their_reads, self.settled_files.read()))
+            self.restated.commit(_lines_of(lines, scope, "left_semi"), version, replacing={0})
             current = self.restated.read()
 
-            previous = materialized(_lines_of(self.statement.read(), accounts, "left_semi"), "previous-lines")
+            stored = self.statement.read(self.statement.parts_of(scope))
+            previous = materialized(_lines_of(stored, scope, "left_semi"), "previous-lines")
             self.adjustments.commit(statement_changes(previous, current), version)
 
             parts = self.statement.parts_of(current.exceptAll(previous).union(previous.exceptAll(current)))
-            kept = _lines_of(self.statement.read(parts), accounts, "left_anti")
+            kept = _lines_of(self.statement.read(parts), scope, "left_anti")
             self.statement.commit(kept.union(current.where(by_event().isin(parts))), version, replacing=parts)

@@ -17,6 +17,7 @@ from peakledger.sources.scratch import materialized, working_space
 from peakledger.sources.store import DatasetStore
 from peakledger.sources.versioned import AppendTable
 from peakledger.streaming.ledgers import DeviceRuntime, GridDemand, LatestReads
+from peakledger.streaming.read_index import ReadIndex
 from peakledger.streaming.statements import StatementLedger
 
 # A backlog is merged in this many steps, so that a stop loses only one of them.
@@ -95,17 +96,17 @@ def resettle_late_files(
 ) -> DataFrame:
     """Bring the stored settlement statement up to date with late meter files, and return all its adjustments.
 
-    If there is no statement yet, it is first issued from the files that landed before ``first_issue``.
+    If there is no statement yet, it is first issued from the files that landed before ``first_issue``. A revision
+    opens only the new files, and those in which their accounts have reads on the days of the events concerned.
     """
-    tables = Tables(open_inputs(spark, inputs))
-    ledger = StatementLedger(DatasetStore(spark, store_dir), lambda reads: tables.settle(usable_reads(reads)))
+    tables, store = Tables(open_inputs(spark, inputs)), DatasetStore(spark, store_dir)
+    index = ReadIndex(tables.raw, store.path("meter_reads_index"))
+    ledger = StatementLedger(store, index, lambda reads: tables.settle(usable_reads(reads)))
 
     def settle_arrivals(arrived: DataFrame) -> None:
-        # Listed after the new files, so that these are among them.
-        raw_reads = tables.raw.original("meter_reads")
         if not ledger.is_issued():
-            ledger.issue(raw_reads.where(F.col("received_at") < _moment(first_issue)))
-        ledger.revise(raw_reads, arrived)
+            ledger.issue(arrived.where(F.col("received_at") < _moment(first_issue)))
+        ledger.revise(arrived)
 
     _take_new_files(tables.raw, "meter_reads", settle_arrivals, ledger.statement.folder)
     return ledger.adjustments.read()

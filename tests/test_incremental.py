@@ -138,7 +138,7 @@ def test_merging_the_cache_again_does_not_undo_revisions(spark, untidy_dir, tmp_
     assert_same_table(stored.toArrow(), defined(untidy_dir, "merge_grid_payloads"))
 
 
-@pytest.mark.parametrize("commits", [1, 3, 4, 5, 6])
+@pytest.mark.parametrize("commits", [1, 3, 4, 5, 6, 7, 8])
 def test_no_adjustment_is_lost_or_issued_twice(spark, untidy_dir, tmp_path, stop_after, commits):
     stop_after(commits)
     with pytest.raises(RuntimeError, match="stopped"):
@@ -270,6 +270,42 @@ def test_a_late_file_rewrites_only_the_events_whose_lines_it_changes(spark, tmp_
     assert files_in(store) == written
 
 
+def test_a_late_file_opens_only_the_files_of_its_days_and_restates_events_that_share_them(spark, tmp_path):
+    def event_file(event, day, before, during):
+        sent = dict(event_id=event, source_file=f"interval_event_{event}.csv")
+        ahead = read(f"2024-07-{day} 13:45:00", before, **sent)
+        return [ahead, read(f"2024-07-{day} 14:00:00", during, is_event_window=1, **sent)]
+
+    inputs, store = tmp_path / "inputs", str(tmp_path / "store")
+    tables = {
+        "crm_customers": [dict(customer_id="C", utility_account_number="1000000001")],
+        "crm_enrollments": [dict(enrollment_id=1, customer_id="C", program_id=1)],
+        "crm_programs": [dict(program_id=1, capacity_rate_per_kw=10.0)],
+        "dr_events": [dict(event_id=event, program_id=1) for event in (1, 2, 3, 4)],
+    }
+    for name, rows in tables.items():
+        land(inputs, name, "all", rows)
+    land(inputs, "meter_reads", "other_day", event_file(1, 10, 1.0, 0.5))
+    land(inputs, "meter_reads", "same_day", event_file(3, 20, 1.0, 0.5))
+    late = dict(received_at=datetime(2024, 9, 1))
+    land(inputs, "meter_reads", "first_late", [row | late for row in event_file(4, 25, 1.0, 0.75)])
+    upserts.resettle_late_files(spark, str(inputs), store)
+
+    # These files are corrupted for the test, and keep their size and time.
+    for name in ("other_day", "first_late"):
+        path = inputs / "meter_reads.parquet" / f"{name}.parquet"
+        before = path.stat()
+        path.write_bytes(bytes(before.st_size))
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+    # Its read at 14:00 is a copy of the only one during event 3, and survives cleaning in its place.
+    land(inputs, "meter_reads", "second_late", [row | late for row in event_file(2, 20, 2.0, 0.5)])
+    adjustments = upserts.resettle_late_files(spark, str(inputs), store)
+    changes = sorted(values(adjustments, "event_id", "change_type", "adjustment_usd"))
+    assert changes == [(2, "added", 60.0), (3, "removed", -20.0), (4, "added", 10.0)]
+    statement = MergeTable(spark, f"{store}/statement", STATEMENT_SCHEMA).read()
+    assert sorted(values(statement, "event_id", "revenue_usd")) == [(1, 20.0), (2, 60.0), (4, 10.0)]
+
+
 def test_a_batch_of_responses_writes_only_its_own_thermostats(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ledgers, "STATE_FOLD_BATCHES", 2)
     ledger = ledgers.DeviceState(DatasetStore(spark, str(tmp_path)))
