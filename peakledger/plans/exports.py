@@ -32,7 +32,13 @@ from peakledger.operators.signups import clean_signups
 from peakledger.plans.enrollment import REPORTING_DATE
 from peakledger.plans.parallel import together
 from peakledger.plans.tables import Inputs, Tables, open_inputs
-from peakledger.sources.scratch import lasting_folder, materialized, new_folder, working_space
+from peakledger.sources.files import child
+from peakledger.sources.scratch import materialized, new_folder
+from peakledger.sources.store import DatasetStore
+
+# The name of the stored crosswalk, and what the names of the pack's reports begin with.
+CROSSWALK = "account_crosswalk"
+PACK = "reports/pack"
 
 # Gapless meter series
 
@@ -155,7 +161,8 @@ def build_account_crosswalk(spark: SparkSession, inputs: Inputs, store_dir: str
 
     There is a row per source and account text, with the number of rows that spell it so. The key is the text without
     surrounding white space, any ".0" and leading zeros; null and blank texts have none and are left out. The other
-    columns describe the key over all sources. Each run replaces ``account_crosswalk`` in ``store_dir``.
+    columns describe the key over all sources. Each run replaces the dataset ``account_crosswalk`` in ``store_dir``,
+    and until it has finished, readers get the last one.
 
     Every source is counted by spelling first, so a landlord's account brings only a few rows to the window.
     """
@@ -195,9 +202,7 @@ def build_account_crosswalk(spark: SparkSession, inputs: Inputs, store_dir: str
         .where(F.isnotnull("spellings"))
     )
 
-    path = f"{store_dir or lasting_folder(spark, 'store')}/account_crosswalk"
-    crosswalk.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return DatasetStore(spark, store_dir).write(CROSSWALK, crosswalk)
 
 
 # The pack of reports
@@ -229,11 +234,10 @@ def export_report_pack(
     """Store the five operations reports and three summaries under ``reports/pack``, each in its reading order.
 
     A stored report has the columns of the job of its name, and a ``position`` from 1 to sort by. Its files hold the
-    rows in that order too. Each run replaces all eight, also those that come out empty, and none is touched before
-    all have been computed. Returns an index of what was stored: each row's report, position and key values as text.
+    rows in that order too. Each run replaces all eight at once, also those that come out empty, and one that fails
+    leaves the last pack whole. Returns an index of what was stored: each row's report, position and key values as text.
     """
-    tables = Tables(open_inputs(spark, inputs))
-    pack_dir = f"{store_dir or lasting_folder(spark, 'store')}/reports/pack"
+    tables, store = Tables(open_inputs(spark, inputs)), DatasetStore(spark, store_dir)
 
     # For each report: its order, and the columns that identify a row and break ties.
     layouts = {
@@ -250,7 +254,7 @@ def export_report_pack(
         "settlement_by_partner": ([F.desc("total_incentive_usd")], ["segment"]),
     }
 
-    with working_space(spark):
+    with store.new_run() as run:
         # Several reports start from each of these three tables, so they are computed once.
         signups = tables.signups = materialized(tables.signups, "signups")
         reads = tables.reads = materialized(tables.reads, "reads")
@@ -272,13 +276,13 @@ def export_report_pack(
             for name, (order, key) in layouts.items()
         ]
         writes = [
-            partial(report.orderBy("position").write.mode("overwrite").parquet, f"{pack_dir}/{name}")
+            partial(run.write, child(PACK, name), report.orderBy("position"))
             for name, report in zip(layouts, together(spark, numbering), strict=True)
         ]
         together(spark, writes)
 
     indexes = [
-        spark.read.parquet(f"{pack_dir}/{name}").select(
+        store.read(child(PACK, name)).select(
             F.lit(name).alias("report"),
             "position",
             F.array(*(F.col(column).cast("string") for column in key)).alias("row_key"),

@@ -1,12 +1,14 @@
 """The meter series, the account crosswalk and the pack of reports, on made-up rows with results worked out by hand."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from peakledger.plans import exports
+from peakledger.sources.store import DatasetStore, Run
 from tests.support import assert_same_table, by_key, defined, read, values, write_tables
 
 EVENTS = [
@@ -107,7 +109,7 @@ def test_the_crosswalk_ties_spellings_together_and_replaces_the_last_one(spark,
         ("reads", "0042", "42", 2, *shared),
         ("reads", "X1", "X1", 1, 1, False, True, False, 0, None),
     ]
-    assert pq.read_table(f"{store}/account_crosswalk").num_rows == 8
+    assert pq.read_table(DatasetStore(spark, store).location("account_crosswalk")).num_rows == 8
 
 
 def test_positions_are_gapless_over_many_tasks_when_one_value_leads_a_third_of_the_rows(spark, tmp_path, settings):
@@ -119,21 +121,33 @@ def test_positions_are_gapless_over_many_tasks_when_one_value_leads_a_third_of_t
     assert max(pq.read_metadata(path).num_rows for path in tmp_path.glob("sorted/*.parquet")) < 2000
 
 
-def test_the_pack_stores_whole_reports_in_order_and_empty_ones_replace_them(spark, untidy_dir, tmp_path, settings):
+def test_the_pack_is_stored_whole_and_in_order_and_only_a_finished_run_replaces_it(
+    spark, untidy_dir, tmp_path, settings, monkeypatch
+):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"})
     store = tmp_path / "store"
     index = values(exports.export_report_pack(spark, untidy_dir, str(store)), "report", "position")
-    folders = list(store.glob("reports/pack/*"))
-    assert len(folders) == 8
-    for folder in folders:
-        stored = pq.read_table(sorted(map(str, folder.glob("*.parquet"))))
-        positions = sorted(position for report, position in index if report == folder.name)
+
+    def write_then_stop(run, name, rows, write=Run.write):
+        write(run, name, rows)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Run, "write", write_then_stop)
+        exports.export_report_pack(spark, write_tables(tmp_path / "empty", {}), str(store))
+
+    published = DatasetStore(spark, store)
+    assert len(published.stamps) == 8
+    for dataset in published.stamps:
+        name = dataset.removeprefix("reports/pack/")
+        stored = pq.read_table(sorted(map(str, Path(published.location(dataset)).glob("*.parquet"))))
+        positions = sorted(position for report, position in index if report == name)
         assert stored["position"].to_pylist() == positions == list(range(1, stored.num_rows + 1))
-        assert_same_table(stored.drop_columns("position"), defined(untidy_dir, folder.name))
+        assert_same_table(stored.drop_columns("position"), defined(untidy_dir, name))
 
     emptied = exports.export_report_pack(spark, write_tables(tmp_path / "empty", {}), str(store), date(2025, 1, 1))
     assert set(values(emptied, "report")) == {"crm_funnel"}
-    statement = pq.read_table(store / "reports/pack/settlement_reconciliation")
+    statement = pq.read_table(DatasetStore(spark, store).location("reports/pack/settlement_reconciliation"))
     assert (statement.num_rows, statement.column_names[-2:]) == (0, ["negative_reduction_flag", "position"])
 
 
