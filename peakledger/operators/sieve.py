@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peakledger.functions.columns import or_false
 from peakledger.operators.keyed import MAX_BROADCAST_ROWS
 
 # The Bloom filter is a table of pages of 64-bit words, and a key sets a few bits of one word. With 16 bits per key,
@@ -29,16 +30,13 @@ def _place(key: Column, pages: int) -> dict[str, Column]:
     }
 
 
-def _bloom_sieve(rows: DataFrame, hashes: DataFrame, key: Column, wanted_rows: int) -> DataFrame:
+def _bloom_sieve(rows: DataFrame, hashes: DataFrame, key: Column, wanted_rows: int) -> tuple[DataFrame, DataFrame]:
     pages = math.ceil(min(wanted_rows * BITS_PER_KEY / 8, MAX_FILTER_BYTES) / (8 * _PAGE_WORDS))
     words = (F.bit_or(F.when(F.col("_word") == word, F.col("_bits")).otherwise(0)) for word in range(_PAGE_WORDS))
     bloom = hashes.withColumns(_place(F.col("_key"), pages)).groupBy("_page").agg(F.array(*words).alias("_words"))
-    return (
-        rows.withColumns(_place(key, pages))
-        .join(F.broadcast(bloom), "_page")
-        .where(F.get("_words", F.col("_word")).bitwiseAND(F.col("_bits")) == F.col("_bits"))
-        .select(*rows.columns)
-    )
+    probed = rows.withColumns(_place(key, pages)).join(F.broadcast(bloom), "_page", "left")
+    passes = F.get("_words", F.col("_word")).bitwiseAND(F.col("_bits")) == F.col("_bits")
+    return probed.where(passes).select(*rows.columns), probed.where(~or_false(passes)).select(*rows.columns)
 
 
 def sieve(
@@ -49,8 +47,19 @@ def sieve(
     ``wanted_rows`` is the counted size of ``wanted``. Up to ``exact_up_to``, the 64-bit hashes of its keys are
     broadcast for a semi-join. Beyond that, a Bloom filter of bounded size is.
     """
+    return sift(rows, wanted, keys, wanted_rows, exact_up_to)[0]
+
+
+def sift(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_rows: int, exact_up_to: int = MAX_BROADCAST_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that :func:`sieve` keeps, and all others, whose keys are certain not to be wanted.
+
+    Null is a key like any other, so rows with it may be on either side.
+    """
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
     hashes = wanted.select(key.alias("_key"))
     if wanted_rows <= exact_up_to:
-        return rows.join(F.broadcast(hashes), key == F.col("_key"), "left_semi")
+        kept, others = (rows.join(F.broadcast(hashes), key == F.col("_key"), how) for how in ("left_semi", "left_anti"))
+        return kept, others
     return _bloom_sieve(rows, hashes, key, wanted_rows)
