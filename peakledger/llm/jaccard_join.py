@@ -46,6 +46,7 @@ from peakledger.llm.batches import (
 from peakledger.llm.texts import readable
 from peakledger.operators.components import component_roots
 from peakledger.operators.keyed import salted_join, with_group_totals
+from peakledger.operators.sieve import sift
 from peakledger.sources.scratch import materialized, new_folder, working_space
 
 # The suffix filter cuts what follows the first common token into this many parts.
@@ -537,24 +538,29 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings(),
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row of each component, with all its columns: that with the lowest integer ``doc_id``, nulls last.
 
-    Of several rows with that id, one stays. Rows without words are no one's copies, so they all stay.
+    Of several rows with that id, one stays. Rows without words are no one's copies, so they all stay. The choice is
+    made on ids and text keys, and rows that have no copy or near copy are passed on where they are read.
     """
     spark = docs.sparkSession
-    leaders_path = new_folder(spark, "leading-texts")
+    grouped_path = new_folder(spark, "grouped-texts")
     with working_space(spark, "jaccard"):
-        _, sets = _connect(docs, settings)
-        sets.groupBy("root").agg(F.min("first_text")["key"].alias("key")).select("key").write.parquet(leaders_path)
-    leaders = spark.read.parquet(leaders_path)
-
-    has_words = readable("text").rlike(r"\S")
+        texts, sets = _connect(docs, settings)
+        totals = F.min("first_text")["key"].alias("leader"), F.sum("copies").alias("rows")
+        in_groups = with_group_totals(sets, ["root"], *totals, spread_by=["set_id"]).where(F.col("rows") > 1)
+        members = salted_join(texts, in_groups.select("set_key", "leader"), ["set_key"], "inner", spread_by=["key"])
+        members.select("key", (F.col("key") == F.col("leader")).alias("leads")).write.parquet(grouped_path)
+    grouped = spark.read.parquet(grouped_path)
+
+    has_words, key = readable("text").rlike(r"\S"), per_text("text", _text_keys, "key binary")["key"]
+    keyed = docs.where(has_words).select(F.struct("*").alias("row"), key.alias("key"))
+    doubtful, alone = sift(keyed, grouped, ["key"], wanted_rows=grouped.count())
     lowest_id_first = F.struct(F.isnull("row.doc_id"), "row.doc_id", F.xxhash64("row.text"))
     return (
-        docs.where(has_words)
-        .select(F.struct("*").alias("row"), per_text("text", _text_keys, "key binary")["key"].alias("key"))
-        .groupBy("key")
+        doubtful.groupBy("key")
         .agg(F.min_by("row", lowest_id_first).alias("row"))
-        .join(leaders, "key", "left_semi")
+        .join(grouped.where(~F.col("leads")), "key", "left_anti")
         .select("row.*")
+        .union(alone.select("row.*"))
         .union(docs.where(~has_words))
     )
 
