@@ -4,6 +4,8 @@ An example is the conversation up to and including one reply, and only that repl
 is written as ``<|turn|>role<|text|>text<|end|>`` and a line break. Everything here runs as Spark expressions.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,15 +65,16 @@ def _conversations(turns: DataFrame) -> DataFrame:
     return grouped.union(turns.where(~has_id).select(no_id, F.array(turn)))
 
 
-def _in_ranges(turns: DataFrame) -> DataFrame:
+def _in_ranges(turns: DataFrame) -> list[DataFrame]:
     """Rows that each make the examples of their ``turns`` from position ``first`` on, of ``total`` in all.
 
-    Dealing out the ranges takes another shuffle, so a count first shows whether any conversation needs it.
+    The first part has the short conversations, still partitioned by their id. A second one has the ranges of the long
+    ones. Dealing those out takes another shuffle, so a count first shows whether any conversation needs it.
     """
     whole = _conversations(turns).withColumns({"first": F.lit(0), "total": F.size("turns")})
     lengths = turns.where(F.isnotnull("conv_id")).groupBy("conv_id").count()
     if lengths.where(F.col("count") > TURNS_PER_TASK).isEmpty():
-        return whole
+        return [whole]
     is_long = F.col("total") > TURNS_PER_TASK
     ranges = (
         whole.where(is_long)
@@ -79,28 +82,14 @@ def _in_ranges(turns: DataFrame) -> DataFrame:
         .withColumn("turns", F.slice("turns", 1, F.col("first") + TURNS_PER_TASK))
         .repartition(turns.sparkSession.sparkContext.defaultParallelism, "conv_id", "first")
     )
-    return whole.where(~is_long).unionByName(ranges)
-
-
-def expand_replies(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """The examples of rows ``(conv_id, turn, role, text)``.
-
-    Each has its ``conv_id``, the ``n_turns`` in its ``text``, and a loss mask from ``loss_start`` to the exclusive
-    ``loss_end`` in code points. So that no turn is lost, a conversation that does not end with a reply also gets
-    an example of all its turns, with an empty mask and with ``trainable`` false.
+    return [whole.where(~is_long), ranges]
 
-    Turns are ordered by ``turn``, nulls last, then by role and text. Repeated rows are turns of their own. A null
-    role or text is empty. A row without a ``conv_id`` is a conversation by itself. An empty table gives no
-    examples, and other columns are ignored.
 
-    The last example holds the whole conversation, so each conversation has to fit in a row. Its examples are made
-    one at a time. Their total size grows with the square of its length, so a long one is shared among tasks.
-    """
+def _examples(ranges: DataFrame, trained_role: str) -> DataFrame:
     turn, n_turns = F.col("turn"), F.col("position") + 1
     trainable = turn["role"] == trained_role
     examples = (
-        _in_ranges(turns)
-        .withColumn("rendered", F.transform("turns", _render))
+        ranges.withColumn("rendered", F.transform("turns", _render))
         .select("conv_id", "first", "total", "rendered", F.posexplode("turns").alias("position", "turn"))
         .where((F.col("position") >= F.col("first")) & (trainable | (n_turns == F.col("total"))))
         .select(
@@ -118,6 +107,28 @@ def expand_replies(turns: DataFrame, trained_role: str = "assistant") -> DataFra
     )
 
 
+def example_parts(turns: DataFrame, trained_role: str = "assistant") -> list[DataFrame]:
+    """The rows of :func:`expand_replies`, with those of long conversations in a part of their own."""
+    return [_examples(ranges, trained_role) for ranges in _in_ranges(turns)]
+
+
+def expand_replies(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
+    """The examples of rows ``(conv_id, turn, role, text)``.
+
+    Each has its ``conv_id``, the ``n_turns`` in its ``text``, and a loss mask from ``loss_start`` to the exclusive
+    ``loss_end`` in code points. So that no turn is lost, a conversation that does not end with a reply also gets
+    an example of all its turns, with an empty mask and with ``trainable`` false.
+
+    Turns are ordered by ``turn``, nulls last, then by role and text. Repeated rows are turns of their own. A null
+    role or text is empty. A row without a ``conv_id`` is a conversation by itself. An empty table gives no
+    examples, and other columns are ignored.
+
+    The last example holds the whole conversation, so each conversation has to fit in a row. Its examples are made
+    one at a time. Their total size grows with the square of its length, so a long one is shared among tasks.
+    """
+    return reduce(DataFrame.union, example_parts(turns, trained_role))
+
+
 def read_back(examples: DataFrame) -> DataFrame:
     """What the examples of each conversation say, as counts and digests to hold against the source.
 
@@ -152,6 +163,11 @@ def read_back(examples: DataFrame) -> DataFrame:
     )
 
 
+def round_trip(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
+    """Expand the turns and read them back. Going part by part spares short conversations a second shuffle."""
+    return reduce(DataFrame.union, map(read_back, example_parts(turns, trained_role)))
+
+
 def chat_examples(spark: SparkSession, input_dir: str) -> DataFrame:
     """A training example for every reply of the assistant."""
     turns = spark.read.parquet(f"{input_dir}/conversations.parquet")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from peakledger.llm import chat
 from tests.llm.corpus import given, prose, write_corpus
+from tests.support import plan_metric
 
 # These turns are made up for the tests.
 TURNS = [
@@ -91,3 +92,17 @@ def test_a_conversation_of_thousands_of_turns_is_expanded_by_many_tasks(spark):
     per_task = [count for _, count in examples.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 2_001 + 4 and max(per_task) < 700
     assert Counter(row[:5] for row in chat.read_back(examples).collect()) == Counter(digests_by_hand(rows))
+
+
+def test_one_long_conversation_does_not_shuffle_the_short_ones_again(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    # The turns are made up for the test: one conversation of 200, and a thousand of two.
+    turns = spark.range(2200, numPartitions=1).selectExpr(
+        "if(id < 200, 0, id div 2) AS conv_id",
+        "id AS turn",
+        "if(id % 2 = 0, 'user', 'assistant') AS role",
+        "concat('line ', id) AS text",
+    )
+    by_parts, at_once = chat.round_trip(turns), chat.read_back(chat.expand_replies(turns))
+    assert sorted(by_parts.collect()) == sorted(at_once.collect())
+    assert plan_metric(by_parts, "shuffleRecordsWritten") <= plan_metric(at_once, "shuffleRecordsWritten") - 1000
