@@ -4,13 +4,15 @@ A batch holds many short lists, such as the words of each text. They are stored
 Python object is made for each word.
 """
 
+import ctypes
 import io
 import string
+import sys
 import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, wraps
 from itertools import pairwise
 from pathlib import Path
 
@@ -175,6 +177,25 @@ def supply_workers(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, so each would keep the peak of its hungriest task."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def releasing_memory(step: Callable) -> Callable:
+    """The same step, followed by :func:`release_memory` once its own arrays are gone."""
+
+    @wraps(step)
+    def run_and_release(*arguments):
+        result = step(*arguments)
+        release_memory()
+        return result
+
+    return run_and_release
+
+
 def text_portions(texts: pa.Array) -> Iterator[list[bytes]]:
     """The texts of an array without nulls, as UTF-8, about ``PORTION_BYTES`` at a time."""
     for part in portions(pc.binary_length(texts).to_numpy(), PORTION_BYTES):
@@ -197,6 +218,7 @@ def per_text(text: Column | str, compute: Callable[[list[bytes]], Columns], fiel
 
     def over_texts(texts: pa.Array) -> pa.Array:
         results = [pa.record_batch(dict(compute(portion)), schema=schema) for portion in text_portions(texts)]
+        release_memory()
         return pa.concat_batches(results).to_struct_array() if results else pa.array([], pa.struct(schema))
 
     # Spark would otherwise run the function twice where its result is both filtered on and returned.

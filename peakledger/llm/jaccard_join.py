@@ -40,6 +40,7 @@ from peakledger.llm.batches import (
     per_text,
     portions,
     ranges,
+    releasing_memory,
     supply_workers,
     text_portions,
 )
@@ -138,6 +139,7 @@ def _shingle(shard: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return hashes, *np.divmod(pairs, len(hashes))
 
 
+@releasing_memory
 def _count_in_shard(shard: pa.Table, n: int, buckets: int) -> pa.Table:
     """The high half of a hash picks its bucket, and only the low half is sent.
 
@@ -156,6 +158,7 @@ def _count_in_shard(shard: pa.Table, n: int, buckets: int) -> pa.Table:
     )
 
 
+@releasing_memory
 def _total_in_bucket(bucket: pa.Table) -> pa.Table:
     endings, counts = bucket["endings"].combine_chunks(), bucket["counts"].combine_chunks()
     _, shingle = np.unique(endings.flatten().to_numpy(), return_inverse=True)
@@ -164,6 +167,7 @@ def _total_in_bucket(bucket: pa.Table) -> pa.Table:
     return pa.table({"asking_shard": bucket["shard"], "bucket": bucket["bucket"], "totals": answers})
 
 
+@releasing_memory
 def _order_in_shard(shard: pa.Table, answers: pa.Table, n: int, similarity: Fraction) -> pa.Table:
     shard = shard.sort_by("key")
     numerator, denominator = similarity.as_integer_ratio()
@@ -224,7 +228,7 @@ def rare_first_sets(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
         )
     )
     counts = texts.groupBy("shard").applyInArrow(lambda shard: _count_in_shard(shard, n, shards), _COUNTS)
-    totals = counts.groupBy("bucket").applyInArrow(_total_in_bucket, _TOTALS)
+    totals = counts.groupBy("bucket").applyInArrow(lambda bucket: _total_in_bucket(bucket), _TOTALS)
     answered = texts.groupBy("shard").cogroup(totals.groupBy("asking_shard"))
     return answered.applyInArrow(lambda shard, answers: _order_in_shard(shard, answers, n, threshold), _SETS)
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from peakledger.llm.batches import Columns, distinct, distinct_strings, offsets, per_text, ranges
+from peakledger.llm.batches import Columns, distinct, distinct_strings, offsets, per_text, ranges, release_memory
 from peakledger.sources.scratch import new_folder
 
 CAPACITY = 1024
@@ -95,6 +95,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._cuts_words = _encodes_words_apart(self._tokenizer)
         self._remembered: dict[bytes, bytes] = {}
+        release_memory()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, as an array of ``TOKEN_ID``."""
