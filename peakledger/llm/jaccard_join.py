@@ -471,7 +471,8 @@ def _links(sets: DataFrame, settings: JoinSettings, count_links: bool) -> DataFr
 
     partners = _partner_blocks(_prefix_postings(linkable, places, threshold), threshold)
     sent = partners.join(places, "set_id").join(linkable, "set_id")
-    return _meet(sent, threshold, ["root", "first_block", "second_block"]).union(roots.withColumn("links", F.lit(0)))
+    settled_by = [] if count_links else ["root", "first_block", "second_block"]
+    return _meet(sent, threshold, settled_by).union(roots.withColumn("links", F.lit(0)))
 
 
 # Groups of documents
