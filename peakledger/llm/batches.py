@@ -86,10 +86,14 @@ def split_words(text: str, spelling: bytes) -> list[bytes]:
     return text.encode().translate(spelling).split()
 
 
+def strings_between(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes cut at ``bounds``, without a copy."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
 def distinct_strings(data: np.ndarray, bounds: np.ndarray) -> tuple[list[bytes], np.ndarray]:
     """Cut bytes at ``bounds``. Returns the distinct strings, and for each string its index among them."""
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-    encoded = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+    encoded = strings_between(data, bounds).dictionary_encode()
     return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
 
 

@@ -10,7 +10,6 @@ import math
 import os
 import re
 import string
-from array import array
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -19,11 +18,13 @@ from itertools import pairwise
 from operator import attrgetter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from peakledger.llm.batches import Columns, distinct, distinct_strings, offsets, per_text, ranges, release_memory
+from peakledger.llm.batches import Columns, distinct, offsets, per_text, release_memory, strings_between
 from peakledger.sources.scratch import new_folder
 
 CAPACITY = 1024
@@ -31,10 +32,11 @@ END_OF_DOCUMENT_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
 
-# A worker remembers this many chunks of up to this many bytes, which takes under 100 MB.
+# A worker remembers this many chunks of up to this many bytes, in Arrow arrays. Words take about 15 MB there.
 _REMEMBERED_CHUNKS = 500_000
 _REMEMBERED_BYTES = 24
 _CHUNKS_PER_CALL = 5_000
+_ENCODED = pa.schema({"chunk": pa.large_binary(), "ids": pa.large_list(pa.uint32())})
 
 # For each byte, whether it is an ASCII letter, and whether it is a mark that often ends a word.
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
@@ -94,7 +96,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_words = _encodes_words_apart(self._tokenizer)
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = _ENCODED.empty_table()
         release_memory()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
@@ -102,28 +104,32 @@ class Encoder:
         data = np.frombuffer(b"".join(texts), np.uint8)
         text_bounds = offsets([len(text) for text in texts])
         cuts = distinct(_pre_token_edges(data, text_bounds) if self._cuts_words else text_bounds)
-        chunks, numbers = distinct_strings(data, cuts)
-        encoded = self._encode_chunks(chunks)
-        starts = offsets(np.fromiter(map(len, encoded), np.int64, len(encoded))) // TOKEN_ID.itemsize
-        lengths = np.diff(starts)[numbers]
-        ids = np.frombuffer(b"".join(encoded), np.uintc).astype(TOKEN_ID)[ranges(starts[numbers], lengths)]
-        id_bounds = offsets(lengths)[np.searchsorted(cuts, text_bounds)]
+        chunks = strings_between(data, cuts).dictionary_encode()
+        encoded = self._encode_chunks(chunks.dictionary).take(chunks.indices)
+        ids = encoded.values.to_numpy().astype(TOKEN_ID, copy=False)
+        id_bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
         return [ids[start:end].tobytes() for start, end in pairwise(id_bounds)]
 
-    def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each of some distinct chunks."""
+        known = self._remembered.filter(pc.is_in(self._remembered["chunk"], chunks))
+        new = self._tokenize(chunks.filter(pc.invert(pc.is_in(chunks, known["chunk"]))))
+        if room := _REMEMBERED_CHUNKS - len(self._remembered):
+            short = new.filter(pc.less_equal(pc.binary_length(new["chunk"]), _REMEMBERED_BYTES))
+            self._remembered = pa.concat_tables([self._remembered, short[:room]]).combine_chunks()
+        both = pa.concat_tables([known, new])
+        return both["ids"].combine_chunks().take(pc.index_in(chunks, both["chunk"]))
+
+    def _tokenize(self, chunks: pa.Array) -> pa.Table:
         # Spark already runs a worker on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoded = list(map(self._remembered.get, chunks))
-        missing = [number for number, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _CHUNKS_PER_CALL):
-            numbers = missing[start : start + _CHUNKS_PER_CALL]
-            texts = [chunks[number].decode() for number in numbers]
+        batches = []
+        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
+            some = chunks.slice(start, _CHUNKS_PER_CALL)
+            texts = some.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
             results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for number, result in zip(numbers, results, strict=True):
-                encoded[number] = array("I", result.ids).tobytes()
-                if len(self._remembered) < _REMEMBERED_CHUNKS and len(chunks[number]) <= _REMEMBERED_BYTES:
-                    self._remembered[chunks[number]] = encoded[number]
-        return encoded
+            batches.append(pa.record_batch([some, [result.ids for result in results]], schema=_ENCODED))
+        return pa.Table.from_batches(batches, _ENCODED)
 
 
 def cut_pieces(

@@ -113,3 +113,12 @@ def test_no_cut_around_marks_and_line_breaks_changes_the_ids(tokenizer, encoder)
     encoded = encoder.encode([text.encode() for text in texts])
     expected = tokenizer.encode_batch(texts, add_special_tokens=False)
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [encoding.ids for encoding in expected]
+
+
+def test_a_full_memory_of_words_changes_no_id(tokenizer, tokenizer_path, monkeypatch):
+    monkeypatch.setattr(packing, "_REMEMBERED_CHUNKS", 5)
+    monkeypatch.setattr(packing, "_CHUNKS_PER_CALL", 3)
+    encoder = packing.Encoder(tokenizer_path)
+    for text in ["one two three", "", "two three four five six seven eight " + "long" * 20, "eight two nine one"]:
+        [ids] = encoder.encode([text.encode()])
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
