@@ -47,7 +47,7 @@ _MIN_LANES = 64
 _LANE_ROWS = 50_000
 
 _PIECES = "pieces array<struct<piece: int, start: long, length: long, token_ids: binary>>"
-_SLOTS = "slot_length long, first_rank long, end_rank long, first_sequence long, per_sequence long, first_offset long"
+_SLOTS = ["slot_length", "first_rank", "end_rank", "first_sequence", "per_sequence", "first_offset"]
 
 
 # Tokens and pieces
@@ -246,7 +246,9 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     histogram = dict(pieces.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
     # There are at most 2 * capacity patterns of about sqrt(2 * capacity) lengths each, however large the corpus.
-    slots = spark.createDataFrame(list(_slots(pack_histogram(histogram, capacity))), _SLOTS)
+    planned = np.array(list(_slots(pack_histogram(histogram, capacity))), np.int64).reshape(-1, len(_SLOTS))
+    # Given as Python rows, this table would start a second pool of workers on every executor.
+    slots = spark.createDataFrame(pa.table(list(planned.T), names=_SLOTS))
 
     # One length may have a third of all pieces, so each lane numbers its own and adds the count of the lanes before.
     lanes = max(_MIN_LANES, math.ceil(max(histogram.values(), default=0) / _LANE_ROWS))
