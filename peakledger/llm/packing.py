@@ -3,7 +3,7 @@
 Pieces of equal length are interchangeable, so the packing is planned once for the whole corpus, on the histogram
 of their lengths. The cost of that depends on the capacity alone. Spark then numbers the pieces of each length, and
 the number tells a piece its place. The result is as tight as that of a single machine, however the corpus is
-partitioned.
+partitioned. A piece that fills a sequence needs no number, so most tokens of long documents are never shuffled.
 """
 
 import math
@@ -25,12 +25,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from peakledger.llm.batches import Columns, distinct, offsets, per_text, release_memory, strings_between
-from peakledger.sources.scratch import new_folder
+from peakledger.operators.sieve import sift
+from peakledger.sources.scratch import materialized
 
 CAPACITY = 1024
 END_OF_DOCUMENT_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
+# Sequences from this id on are one full piece, named by its hash. All ids stay exact as floating-point numbers.
+FIRST_HASHED_ID = 2**52
 
 # A worker remembers this many chunks of up to this many bytes, in Arrow arrays. Words take about 15 MB there.
 _REMEMBERED_CHUNKS = 500_000
@@ -232,19 +235,10 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
 # Places in sequences
 
 
-def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows of ``doc_id``, ``piece`` and ``length``, replacing any they have.
-
-    Sequences are numbered from 0 and filled from offset 0 without gaps. Alike sequences get consecutive numbers, so
-    shuffle them for training. Pieces of equal length are dealt by a hash of their rows, and a repeated row gets a
-    place of its own. Other columns are carried along. A length outside 1 to ``capacity`` is an error.
-    """
-    spark = pieces.sparkSession
-    pieces_path = new_folder(spark, "pieces")
-    pieces.drop("sequence_id", "offset").write.parquet(pieces_path)
-    pieces = spark.read.parquet(pieces_path)
-
-    histogram = dict(pieces.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
+def _place_by_rank(rows: DataFrame, capacity: int) -> DataFrame:
+    """Plan the sequences for all these rows, and give each the place of its rank by ``draw`` within its ``length``."""
+    spark = rows.sparkSession
+    histogram = dict(rows.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
     # There are at most 2 * capacity patterns of about sqrt(2 * capacity) lengths each, however large the corpus.
     planned = np.array(list(_slots(pack_histogram(histogram, capacity))), np.int64).reshape(-1, len(_SLOTS))
     # Given as Python rows, this table would start a second pool of workers on every executor.
@@ -252,7 +246,6 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     # One length may have a third of all pieces, so each lane numbers its own and adds the count of the lanes before.
     lanes = max(_MIN_LANES, math.ceil(max(histogram.values(), default=0) / _LANE_ROWS))
-    rows = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("*").alias("draw"))
     rows = rows.withColumn("lane", F.pmod("draw", F.lit(lanes)))
     up_to_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     lane_starts = rows.groupBy("length", "lane").count().withColumn("lane_start", up_to_lane - F.col("count"))
@@ -269,6 +262,31 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
+def _place(pieces: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
+    """The pieces that are placed by their rank, and those that are a sequence by themselves and need no shuffle."""
+    draw = F.pmod(F.xxhash64("*"), F.lit(FIRST_HASHED_ID)).alias("draw")
+    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length", draw)
+    rows = materialized(rows, "pieces")
+
+    is_full = F.col("length").eqNullSafe(capacity)
+    shared_draws = materialized(rows.where(is_full).groupBy("draw").count().where(F.col("count") > 1), "shared-draws")
+    doubtful, alone = sift(rows.where(is_full), shared_draws, ["draw"], wanted_rows=shared_draws.count())
+    own_place = (F.col("draw") + FIRST_HASHED_ID).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
+    return _place_by_rank(rows.where(~is_full).union(doubtful), capacity), alone.select("row.*", *own_place)
+
+
+def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to rows of ``doc_id``, ``piece`` and ``length``, replacing any they have.
+
+    Sequences are filled from offset 0 without gaps. A full piece names its sequence by the hash of its row, unless
+    another has the same hash, so a repeated row gets a place of its own. All other sequences are numbered from 0.
+    Alike ones get consecutive numbers, so shuffle them for training. No place depends on how the rows are
+    partitioned. Other columns are carried along. A length outside 1 to ``capacity`` is an error.
+    """
+    ranked, alone = _place(pieces, capacity)
+    return ranked.union(alone)
+
+
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """A row per ``sequence_id``, with its ``token_ids`` and the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("pieces")
@@ -284,6 +302,13 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """The same as assembling the placed pieces, but those that are a sequence by themselves stay where they are."""
+    ranked, alone = _place(pieces, capacity)
+    whole = alone.select("sequence_id", "token_ids", F.array("doc_id"), F.array("offset"))
+    return assemble_sequences(ranked).union(whole)
+
+
 def packing_manifest(spark: SparkSession, input_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     docs = spark.read.parquet(f"{input_dir}/documents.parquet")
@@ -293,4 +318,4 @@ def packing_manifest(spark: SparkSession, input_dir: str, tokenizer_path: str |
 def training_sequences(spark: SparkSession, input_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """The packed sequences themselves, with their token ids and the places where their documents begin."""
     docs = spark.read.parquet(f"{input_dir}/documents.parquet")
-    return assemble_sequences(place_pieces(cut_pieces(docs, tokenizer_path)))
+    return pack_pieces(cut_pieces(docs, tokenizer_path))

@@ -84,6 +84,16 @@ def test_a_hot_length_is_placed_alike_in_any_partitioning(spark):
     assert gapless_lengths(first) == packed_one_by_one([row.length for row in first], 50)
 
 
+def test_full_pieces_are_ranked_only_where_their_rows_repeat(spark):
+    rows = [(1, 0, 4, b"a"), (1, 0, 4, b"a"), (2, 0, 4, b"b"), (None, 0, 4, b"c"), (3, 0, 3, b"d"), (4, 0, 1, b"e")]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long, token_ids binary")
+    placed = packing.place_pieces(pieces.withColumns({"draw": F.lit("x"), "row": F.lit(1)}), 4)
+    assert gapless_lengths(placed.collect()) == [4] * 5
+    assert {row.doc_id for row in placed.collect() if row.sequence_id >= packing.FIRST_HASHED_ID} == {2, None}
+    in_two_steps = packing.assemble_sequences(packing.place_pieces(pieces, 4))
+    assert sorted(packing.pack_pieces(pieces, 4).collect()) == sorted(in_two_steps.collect())
+
+
 @examples(max_examples=300, deadline=None, database=None, derandomize=True)
 @for_all(st.dictionaries(st.integers(1, 30), st.integers(1, 9)))
 def test_the_histogram_packs_like_single_items(counts):
