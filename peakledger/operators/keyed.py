@@ -111,6 +111,26 @@ class HotKeys:
         by_key = F.map_from_arrays(F.lit(list(self.lanes)).cast("array<bigint>"), F.lit(list(self.lanes.values())))
         return F.coalesce(by_key[key], F.lit(1))
 
+    def is_hot(self, rows: DataFrame) -> Column:
+        """Whether a row of ``rows`` has one of the hot keys."""
+        return self.lane_count(rows) > 1
+
+
+def gathered(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, with all of a key's in one task, and the rows of hot keys if there are any.
+
+    The first have a column ``_lane``. Windows by ``key``, ``_lane`` and any other columns need no further shuffle.
+    Rows of a hot key stay as spread as they were read. Both parts come from one shuffle, after a count of the keys.
+    """
+    hot = HotKeys.of(rows, key)
+    lane = F.when(hot.is_hot(rows), F.spark_partition_id()).otherwise(-1)
+    dealt = rows.withColumn("_lane", lane).repartition(key, "_lane")
+    if not hot.lanes:
+        return dealt, None
+    # Spark never moves what depends on the partition. Below the shuffle, these filters would each need their own scan.
+    is_ordinary = F.when(F.spark_partition_id() >= 0, F.col("_lane")) < 0
+    return dealt.where(is_ordinary), dealt.where(~is_ordinary).drop("_lane")
+
 
 def salted_join(
     rows: DataFrame,

@@ -1,16 +1,17 @@
 """Cleaning of the utilities' event meter files."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peakledger.functions.columns import or_false
+from peakledger.functions.columns import all_present, or_false, or_zero
 from peakledger.functions.dates import local_to_utc, wall_clock
 from peakledger.functions.numbers import finite
 from peakledger.functions.text import empty_to_null
 from peakledger.metering import ACCOUNT, ACCOUNT_EVENT, SLOTS_PER_FILE
-from peakledger.operators.keyed import first_per_key, with_group_totals
+from peakledger.operators.keyed import first_per_key, gathered, with_group_totals
 
 # What makes two rows the same read. Add "meter_id" to keep equal reads of an account's different meters apart.
 READ_KEY = (ACCOUNT, "interval_start_local", "usage_kwh")
@@ -40,10 +41,39 @@ def normalize_reads(raw: DataFrame) -> DataFrame:
     return raw.withColumns({**texts, "usage_kwh": finite("usage_kwh")})
 
 
+def _survivors(raw: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame | None]:
+    """The rows of :func:`dedupe_reads`: those of ordinary accounts, still gathered by account, and all others.
+
+    An account's reads have most of their values in common. Kept together, they take a fraction of the space in
+    this shuffle and in later ones, and later aggregates fold them before they are shuffled.
+    """
+    rows = normalize_reads(raw.drop("received_at"))
+    order = [name for name in SURVIVOR_ORDER if name in rows.columns and name not in keys]
+    ordinary, crowded = gathered(rows, ACCOUNT) if ACCOUNT in keys else (None, rows)
+    if crowded is not None:
+        crowded = first_per_key(crowded, keys, order, F.count("*").alias("copies"))
+    if ordinary is not None:
+        rest = [name for name in rows.columns if name not in keys and name not in order]
+        read = Window.partitionBy(*keys, "_lane").orderBy(*map(F.asc_nulls_last, order), *rest, "_lane")
+        whole_read = read.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = ordinary.withColumns({"_rank": F.row_number().over(read), "copies": F.count("*").over(whole_read)})
+        ordinary = ranked.where(F.col("_rank") == 1).drop("_rank")
+        if "usage_kwh" in keys:
+            # A key of -0.0 comes out of an aggregate as 0.0.
+            ordinary = ordinary.withColumn("usage_kwh", F.col("usage_kwh") + 0.0)
+    return ordinary, crowded
+
+
+def _reunited(*parts: DataFrame | None) -> DataFrame:
+    return reduce(DataFrame.unionByName, (part.drop("_lane") for part in parts if part is not None))
+
+
 def dedupe_reads(raw: DataFrame, keys: Sequence[str] = READ_KEY) -> DataFrame:
-    """One row per read, from the first file that brought it, with the number of ``copies`` that arrived."""
-    order = [name for name in SURVIVOR_ORDER if name in raw.columns and name not in keys]
-    return first_per_key(normalize_reads(raw.drop("received_at")), keys, order, F.count("*").alias("copies"))
+    """One row per read, from the first file that brought it, with the number of ``copies`` that arrived.
+
+    This runs a job, which counts the rows per account.
+    """
+    return _reunited(*_survivors(raw, keys))
 
 
 def interpret_reads(reads: DataFrame) -> DataFrame:
@@ -83,9 +113,27 @@ def with_completeness(reads: DataFrame) -> DataFrame:
     return with_group_totals(reads, ACCOUNT_FILE, *completeness_counts(), spread_by=spread_by)
 
 
+def _with_gathered_completeness(reads: DataFrame) -> DataFrame:
+    """:func:`with_completeness` without a shuffle, for reads that are gathered by account."""
+    file = Window.partitionBy(*ACCOUNT_FILE, "_lane").orderBy(F.asc_nulls_last("meter_id"))
+    whole_file = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    meters = or_zero(F.max(F.when(F.isnotnull("meter_id"), F.col("_meter"))).over(whole_file)).cast("bigint")
+    counts = {"intervals_expected": meters * SLOTS_PER_FILE, "intervals_actual": F.count("*").over(whole_file)}
+    return (
+        reads.withColumn("_meter", F.dense_rank().over(file))
+        .withColumns({name: F.when(all_present(*ACCOUNT_FILE), count) for name, count in counts.items()})
+        .drop("_meter")
+    )
+
+
 def clean_reads(raw: DataFrame, keys: Sequence[str] = READ_KEY, zone: Column | str = METER_TIME_ZONE) -> DataFrame:
     """Reads as they are stored: without resubmissions, with parsed times, error flags and completeness counts."""
-    reads = fill_utc(interpret_reads(dedupe_reads(raw, keys)), zone).select(
+    ordinary, crowded = _survivors(raw, keys)
+    counted = _reunited(
+        None if ordinary is None else interpret_reads(_with_gathered_completeness(ordinary.drop("copies"))),
+        None if crowded is None else with_completeness(interpret_reads(crowded.drop("copies"))),
+    )
+    return fill_utc(counted, zone).select(
         ACCOUNT,
         "meter_id",
         "interval_start_local",
@@ -97,8 +145,9 @@ def clean_reads(raw: DataFrame, keys: Sequence[str] = READ_KEY, zone: Column | s
         "is_event_window",
         "source_file",
         "is_error",
+        "intervals_expected",
+        "intervals_actual",
     )
-    return with_completeness(reads)
 
 
 def screen_reads(raw: DataFrame) -> DataFrame:
