@@ -59,3 +59,13 @@ def test_ordinary_and_crowded_accounts_are_cleaned_alike(spark, tmp_path):
     rows = event_file(100) + defects("1") + defects(None) + defects("landlord") * 100
     folder = write_tables(tmp_path, {"meter_reads": rows})
     assert_same_table(refresh.clean_meter_reads(spark, folder).toArrow(), defined(folder, "clean_meter_reads"))
+
+
+def test_rows_outside_a_cohort_are_not_shuffled(spark):
+    keys = "string(id) AS utility_account_id", "string(id) AS device_id", "string(id) AS device_serial"
+    rest = "'M' AS meter_id", "id AS event_id", "id AS local_ts", "NULL AS enrolled_date"
+    signups, rows = (spark.range(count).selectExpr(*keys, *rest) for count in (100, 5_000))
+    narrowed = propagate_cohort(CohortTables(signups, rows, rows, rows, rows, rows, rows), Cohort())
+    for table in (narrowed.reads, narrowed.telemetry):
+        assert shuffled_rows(table) < 500
+        assert sorted(row.event_id for row in table.collect()) == list(range(100))
