@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from peakledger.functions.dates import week_start
 from peakledger.metering import METER
 from peakledger.operators import audits, crm, linking, performance, reads, telemetry
 from peakledger.operators.baseline import HIGH_5_OF_10, BaselineRules
@@ -61,19 +62,19 @@ def _store_reads(tables: Tables, store: Run) -> None:
 
 
 def _store_telemetry(tables: Tables, store: Run) -> None:
-    """Parse each response once, for the flat rows, their audit and the list of responses to fetch again."""
-    responses = tables.responses.drop("body").persist()
-    try:
-        days = telemetry.flatten_responses(responses)
-        steps = [
-            lambda: store.write_report("unreadable_responses", telemetry.unreadable_responses(responses)).count(),
-            lambda: store.write(TELEMETRY, days, cluster_by=["runtime_date", "device_id"]),
-            lambda: store.write_report("device_audit", audits.audit_devices(responses)),
-        ]
-        if unreadable := together(store.spark, steps)[0]:
-            log.warning("Skipped %d unreadable responses of the thermostat service", unreadable)
-    finally:
-        responses.unpersist()
+    """Parse each response once, for the flat rows, their audit and the list of responses to fetch again.
+
+    Files get ranges of weeks. A document's days then stay side by side, where the fields that they repeat compress.
+    """
+    responses = materialized(tables.responses.drop("body"), "responses")
+    days = telemetry.flatten_responses(responses)
+    steps = [
+        lambda: store.write_report("unreadable_responses", telemetry.unreadable_responses(responses)).count(),
+        lambda: store.write(TELEMETRY, days, cluster_by=[week_start("runtime_date"), "device_id"]),
+        lambda: store.write_report("device_audit", audits.audit_devices(responses)),
+    ]
+    if unreadable := together(store.spark, steps)[0]:
+        log.warning("Skipped %d unreadable responses of the thermostat service", unreadable)
 
 
 _CLEANINGS = {

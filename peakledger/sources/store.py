@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from peakledger.sources.files import (
@@ -152,7 +152,7 @@ class Run(DatasetStore):
         name: str,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
-        cluster_by: Sequence[str] = (),
+        cluster_by: Sequence[Column | str] = (),
         made_from: Sequence[str] = (),
         settings: Mapping[str, object] | None = None,
     ) -> DataFrame:

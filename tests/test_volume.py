@@ -69,3 +69,10 @@ def test_rows_outside_a_cohort_are_not_shuffled(spark):
     for table in (narrowed.reads, narrowed.telemetry):
         assert shuffled_rows(table) < 500
         assert sorted(row.event_id for row in table.collect()) == list(range(100))
+
+
+def test_a_devices_week_is_stored_in_one_file(spark, sample_dir, tmp_path, without_caching):
+    days = refresh.clean_device_telemetry(spark, sample_dir, str(tmp_path))
+    places = days.select("device_id", F.trunc("runtime_date", "week"), F.input_file_name()).distinct().collect()
+    assert len({file for _, _, file in places}) > 1
+    assert set(Counter((device, week) for device, week, _ in places).values()) == {1}
