@@ -19,6 +19,7 @@ from peakledger.operators.keyed import first_per_key
 from peakledger.operators.reads import is_negative, screen_reads
 from peakledger.operators.telemetry import is_readable, parse_responses
 from peakledger.sources.schemas import RAW_SCHEMAS
+from peakledger.sources.scratch import materialized, working_space
 from peakledger.sources.store import DatasetStore
 from peakledger.sources.versioned import AppendTable, MergeTable
 
@@ -185,12 +186,10 @@ class LatestReads:
 
     def apply(self, raw_reads: DataFrame, _version: int | None = None) -> None:
         """Insert new reads and replace corrected ones."""
-        screened = screen_reads(raw_reads).persist()
-        try:
+        with working_space(self.reads.spark):
+            screened = materialized(screen_reads(raw_reads), "screened-reads")
             self.quarantine.merge(_rejected(screened), _distinct)
             self.reads.merge(merges.read_versions(_accepted(screened)), merges.latest_reads)
-        finally:
-            screened.unpersist()
 
     def read(self) -> DataFrame:
         """The stored reads."""
@@ -210,12 +209,10 @@ class DeviceRuntime:
         self.numbered = ()
 
     def apply(self, payloads: DataFrame, _version: int | None = None) -> None:
-        """Insert new days and replace those that were fetched again."""
-        responses = parse_responses(payloads).drop("body").persist()
-        try:
-            self.days.merge(merges.runtime_versions(responses), merges.latest_runtimes)
-        finally:
-            responses.unpersist()
+        """Insert new days and replace those that were fetched again. Each body is parsed once."""
+        with working_space(self.days.spark):
+            versions = materialized(merges.runtime_versions(parse_responses(payloads)), "runtime-versions")
+            self.days.merge(versions, merges.latest_runtimes)
 
     def read(self) -> DataFrame:
         """The stored days."""

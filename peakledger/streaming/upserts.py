@@ -59,12 +59,9 @@ def _take_new_files(raw: RawSources, source: str, take: Callable[[DataFrame], No
 
 def _in_steps(merge: Callable[[DataFrame], None], arrival: str) -> Callable[[DataFrame], None]:
     def merge_backlog(rows: DataFrame) -> None:
-        rows.persist()
-        try:
-            for delivery in deliveries(rows, arrival):
-                merge(delivery)
-        finally:
-            rows.unpersist()
+        # Stored rows are split anew by size. Cached ones would keep the source's splits, however much those unpack to.
+        for delivery in deliveries(materialized(rows, "backlog"), arrival):
+            merge(delivery)
 
     return merge_backlog
 

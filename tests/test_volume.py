@@ -76,3 +76,8 @@ def test_a_devices_week_is_stored_in_one_file(spark, sample_dir, tmp_path, witho
     places = days.select("device_id", F.trunc("runtime_date", "week"), F.input_file_name()).distinct().collect()
     assert len({file for _, _, file in places}) > 1
     assert set(Counter((device, week) for device, week, _ in places).values()) == {1}
+
+
+@pytest.mark.parametrize("job", [upserts.upsert_device_runtime, upserts.upsert_resubmitted_reads])
+def test_a_backlog_is_merged_without_caching_it(spark, untidy_dir, tmp_path, without_caching, job):
+    assert_same_table(job(spark, untidy_dir, str(tmp_path)).toArrow(), defined(untidy_dir, job.__name__))
