@@ -1,7 +1,7 @@
 """The meter history folded into day profiles, the form in which baselines look things up in it.
 
-The history is by far the largest table. Before it is shuffled, each task folds it into *blocks*: eight quarter
-hours in a row, with a fixed-width mean for each. Repeats of a read vanish in that step, however many there are.
+The history is by far the largest table. Before it is shuffled, each task folds it into *blocks*: six hours in
+a row, with a sum and a count per quarter hour. Repeats of a read vanish in that step, however many there are.
 A *profile* holds a day's blocks, and a slot is found in it by its block and its position in that block.
 """
 
@@ -14,7 +14,8 @@ from peakledger.functions.numbers import is_valid_usage
 from peakledger.metering import METER, SLOT_MINUTES
 from peakledger.operators.reads import is_estimated
 
-BLOCK_SLOTS = 8
+# Longer blocks repeat a meter's keys less often. Much longer ones have too many fields for Spark to generate code.
+BLOCK_SLOTS = 24
 
 
 def usable_history(history: DataFrame) -> DataFrame:
@@ -32,18 +33,26 @@ def place_of(minute: Column) -> list[Column]:
 
 def day_profiles(usable: DataFrame) -> DataFrame:
     """Per meter and day, two maps by block: mean ``kwh`` per position, and a bit per ``estimated`` position."""
-    means = [F.avg(F.when(F.col("position") == index, F.col("usage_kwh"))) for index in range(BLOCK_SLOTS)]
+    positions = range(BLOCK_SLOTS)
+    # With a filter, a row updates only its own position. The counts are nearly all alike, and compress side by side.
+    totals = [
+        F.expr(f"{total}(usage_kwh) FILTER (WHERE position = {index})").alias(f"{total}_{index}")
+        for total in ("sum", "count")
+        for index in positions
+    ]
     marks = F.bit_or(F.when(is_estimated(), F.call_function("shiftleft", F.lit(1), F.col("position"))))
     blocks = (
         usable.select("*", *place_of(F.col("minute")))
         .groupBy(*METER, "day", "block")
-        .agg(F.array(*means).alias("kwh"), marks.alias("estimated"))
+        .agg(*totals, marks.alias("estimated"))
+        .repartition(*METER)
+        .withColumn("kwh", F.array(*(F.try_divide(f"sum_{index}", f"count_{index}") for index in positions)))
     )
 
     def by_block(name: str) -> Column:
         return F.map_from_entries(F.collect_list(F.when(F.isnotnull(name), F.struct("block", name)))).alias(name)
 
-    return blocks.repartition(*METER).groupBy(*METER, "day").agg(by_block("kwh"), by_block("estimated"))
+    return blocks.groupBy(*METER, "day").agg(by_block("kwh"), by_block("estimated"))
 
 
 def profiles_by_year(profiles: DataFrame, reach_days: int) -> DataFrame:

@@ -81,3 +81,11 @@ def test_a_devices_week_is_stored_in_one_file(spark, sample_dir, tmp_path, witho
 @pytest.mark.parametrize("job", [upserts.upsert_device_runtime, upserts.upsert_resubmitted_reads])
 def test_a_backlog_is_merged_without_caching_it(spark, untidy_dir, tmp_path, without_caching, job):
     assert_same_table(job(spark, untidy_dir, str(tmp_path)).toArrow(), defined(untidy_dir, job.__name__))
+
+
+def test_an_afternoon_of_history_travels_as_one_row(spark):
+    meter = dict(utility_account_id="1", meter_id="M1")
+    rows = [dict(**meter, interval_start_local=time, usage_kwh=kwh) for time in AFTERNOON for kwh in (1.0, 2.0)]
+    days = profiles.day_profiles(profiles.usable_history(raw(spark, "meter_history", rows).coalesce(2)))
+    assert shuffled_rows(days) <= 3
+    assert [list(day.kwh.values()) for day in days.collect()] == [[[1.5] * 24]]
