@@ -20,6 +20,7 @@ from peakledger.functions.numbers import denoised, rounded
 from peakledger.metering import ACCOUNT, METER, METER_EVENT, SLOT_MINUTES
 from peakledger.operators import profiles
 from peakledger.operators.crm import on_ordinary_days
+from peakledger.operators.keyed import HotKeys
 from peakledger.operators.reach import hour_mask, narrow_history
 from peakledger.sources.history import History
 from peakledger.sources.scratch import materialized
@@ -61,17 +62,25 @@ class BaselineRules:
 HIGH_5_OF_10 = BaselineRules()
 
 
-def event_slots(reads: DataFrame, rules: BaselineRules = HIGH_5_OF_10) -> DataFrame:
+def event_slots(reads: DataFrame, rules: BaselineRules = HIGH_5_OF_10, hot: HotKeys | None = None) -> DataFrame:
     """Per meter and event: the observed slots of the event and of the morning before it, with mean actual usage.
 
     The event runs from the meter's first flagged read to the end of its last. Without one there are no rows.
+
+    The reads are shuffled once, by meter. Only those of a hot meter, such as a placeholder, are first summed per
+    time. Hot meters are counted in ``reads`` unless ``hot`` has them already.
     """
     placed = reads.where(all_present(*METER_EVENT, "local_ts"))
     if rules.exclude_errors:
         placed = placed.where(~F.col("is_error"))
-    times = placed.groupBy(*METER_EVENT, "local_ts", "is_event_window").agg(
-        F.sum("usage_kwh").alias("kwh"), F.count("usage_kwh").alias("reads")
-    )
+    hot = hot or HotKeys.of(placed, *METER)
+    moment = (*METER_EVENT, "local_ts", "is_event_window")
+    kwh = F.col("usage_kwh")
+    times = placed.select(*moment, kwh.alias("kwh"), kwh.isNotNull().cast("bigint").alias("reads"))
+    if hot.lanes:
+        is_hot = hot.is_hot(times)
+        summed = times.where(is_hot).groupBy(*moment).agg(F.sum("kwh").alias("kwh"), F.sum("reads").alias("reads"))
+        times = times.where(~is_hot).unionByName(summed)
 
     time, flag = F.col("local_ts"), F.col("is_event_window")
     meter_event = Window.partitionBy(*METER_EVENT)

@@ -21,7 +21,8 @@ def event_slots(
     spark: SparkSession, inputs: Inputs, store_dir: str | None = None, rules: BaselineRules = HIGH_5_OF_10
 ) -> DataFrame:
     """Each meter's event window and the two hours before it, with actual usage per quarter hour."""
-    return baseline.event_slots(open_tables(spark, inputs, store_dir).reads, rules)
+    tables = open_tables(spark, inputs, store_dir)
+    return baseline.event_slots(tables.reads, rules, tables.hot_meters)
 
 
 def lookback_days(

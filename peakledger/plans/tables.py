@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peakledger.metering import METER
 from peakledger.operators import baseline, crm, grid, linking, performance, reads, settlement, signups, telemetry, usage
 from peakledger.operators.baseline import HIGH_5_OF_10, BaselineRules
 from peakledger.operators.keyed import HotKeys
@@ -89,6 +90,11 @@ class Tables:
         """Cleaned event reads, not necessarily with their UTC times and completeness counts."""
         return reads.usable_reads(self.raw.read("meter_reads"))
 
+    @cached_property
+    def hot_meters(self) -> HotKeys:
+        """The meters with too many reads for one task. They are counted in the raw files, to clean those only once."""
+        return HotKeys.of(self.raw.read("meter_reads").dropna(subset=METER), *METER)
+
     @cached_property
     def history(self) -> History:
         """The everyday reads, for :func:`peakledger.operators.reach.narrow_history`."""
@@ -143,7 +149,7 @@ class Tables:
     @cached_property
     def meter_events(self) -> DataFrame:
         """Each meter's events with their slots and lookback days."""
-        slots = baseline.event_slots(self.reads, self.rules)
+        slots = baseline.event_slots(self.reads, self.rules, self.hot_meters)
         return baseline.match_history(slots, self.history, self.events, self.rules)
 
     @cached_property
@@ -188,6 +194,11 @@ class StoredTables(Tables):
     grid = _stored(GRID)
     event_master = _stored(MASTER)
 
+    @cached_property
+    def hot_meters(self) -> HotKeys:
+        """The meters with too many stored reads for one task."""
+        return HotKeys.of(self.reads.dropna(subset=METER), *METER)
+
     @cached_property
     def history(self) -> History:
         """The everyday reads, with the store's index of their files if it has one."""

@@ -89,3 +89,16 @@ def test_an_afternoon_of_history_travels_as_one_row(spark):
     days = profiles.day_profiles(profiles.usable_history(raw(spark, "meter_history", rows).coalesce(2)))
     assert shuffled_rows(days) <= 3
     assert [list(day.kwh.values()) for day in days.collect()] == [[[1.5] * 24]]
+
+
+def test_event_slots_shuffle_reads_once_and_sum_those_of_a_hot_meter_first(spark):
+    def slots(rows):
+        return baseline.event_slots(reads.interpret_reads(raw(spark, "meter_reads", rows)))
+
+    rows = event_file(100)
+    assert shuffled_rows(slots(rows)) == len(rows)
+
+    placeholder = [read(NOON, kwh, meter_id="UNKNOWN", is_event_window=1) for kwh in (1.0, 2.0, None) * 1_000]
+    with_placeholder = slots(rows + placeholder)
+    assert shuffled_rows(with_placeholder) < len(rows) + 100
+    assert [row.actual_kwh for row in with_placeholder.collect() if row.meter_id == "UNKNOWN"] == [1.5]
