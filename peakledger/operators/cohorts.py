@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakledger.metering import ACCOUNT
-from peakledger.operators.keyed import salted_join, skew_join
-from peakledger.operators.sieve import sieve
+from peakledger.operators.keyed import skew_join
+from peakledger.operators.sieve import rows_with_keys
+from peakledger.sources.scratch import materialized
 
 
 @dataclass(frozen=True)
@@ -75,21 +76,16 @@ def propagate_cohort(tables: CohortTables, cohort: Cohort) -> CohortTables:
     """The same tables with only the rows that concern the cohort. No row is changed or multiplied.
 
     Reads and performance follow the cohort's accounts, and telemetry its serials. Events are those of the chosen
-    markets in which the cohort was measured, or all of them if it never was. A landlord's account and a placeholder
-    serial are dealt to many tasks. Rows outside the cohort are dropped where they are read, before any shuffle.
+    markets in which the cohort was measured, or all of them if it never was. Rows are kept or dropped where they
+    are read, so a landlord's stay spread over many tasks. This runs jobs, which write keys to the working space.
     """
     signups, telemetry = filter_cohort(tables.signups, cohort), tables.telemetry
-    accounts = signups.select(ACCOUNT).distinct()
-    serials = signups.select(F.col("device_serial").alias("device_id")).distinct()
+    accounts = materialized(signups.select(ACCOUNT).distinct(), "cohort-accounts")
+    serials = materialized(signups.select(F.col("device_serial").alias("device_id")).distinct(), "cohort-serials")
     in_markets = _is_chosen("iso_market", cohort.markets)
-    size = signups.count()
-
-    def following(rows: DataFrame, wanted: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        likely = sieve(rows, wanted, wanted.columns, wanted_rows=size)
-        return salted_join(likely, wanted, wanted.columns, "left_semi", spread_by=spread_by)
 
     market_events = tables.events.where(in_markets)
-    measured = following(tables.performance, accounts, spread_by=["meter_id"])
+    measured = rows_with_keys(tables.performance, accounts, spread_by=["meter_id"])
     measured_events = measured.select("event_id", F.lit(True).alias("was_measured")).distinct()
     never_measured = measured_events.agg(F.count("*")).scalar() == 0
     events = market_events.join(measured_events, "event_id", "left").where(F.col("was_measured") | never_measured)
@@ -97,8 +93,8 @@ def propagate_cohort(tables: CohortTables, cohort: Cohort) -> CohortTables:
     return CohortTables(
         signups=signups,
         master=tables.master.where(cohort.in_segment() & may_be_in_period),
-        reads=following(tables.reads, accounts, spread_by=["meter_id", "local_ts"]),
-        telemetry=following(telemetry, serials, spread_by=telemetry.columns),
+        reads=rows_with_keys(tables.reads, accounts, spread_by=["meter_id", "local_ts"]),
+        telemetry=rows_with_keys(telemetry, serials, spread_by=telemetry.columns),
         grid=tables.grid.where(in_markets),
         events=events.select(*tables.events.columns),
         performance=skew_join(measured, F.broadcast(market_events.select("event_id")), ["event_id"], "left_semi"),

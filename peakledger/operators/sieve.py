@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakledger.functions.columns import or_false
-from peakledger.operators.keyed import MAX_BROADCAST_ROWS
+from peakledger.functions.columns import all_present, or_false
+from peakledger.operators.keyed import MAX_BROADCAST_ROWS, salted_join, skew_join
+from peakledger.sources.scratch import materialized
 
 # The Bloom filter is a table of pages of 64-bit words, and a key sets a few bits of one word. With 16 bits per key,
 # about one unwanted key in two hundred passes. The filter stops growing at 128 MB, which suits 64 million keys.
@@ -63,3 +64,20 @@ def sift(
         kept, others = (rows.join(F.broadcast(hashes), key == F.col("_key"), how) for how in ("left_semi", "left_anti"))
         return kept, others
     return _bloom_sieve(rows, hashes, key, wanted_rows)
+
+
+def rows_with_keys(
+    rows: DataFrame, wanted: DataFrame, spread_by: Sequence[str], broadcast_up_to: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Exactly the rows whose keys are a row of ``wanted``, which should be a stored table. Null matches nothing.
+
+    Only distinct keys are shuffled, once, to find the few unwanted ones that pass the :func:`sieve`. Those are written
+    to the working space and broadcast, so the result can be read any number of times without a shuffle of its rows.
+    If there are more than ``broadcast_up_to`` of them, the rows are joined instead, salted by ``spread_by``.
+    """
+    keys = wanted.columns
+    likely = sieve(rows.where(all_present(*keys)), wanted, keys, wanted.count(), broadcast_up_to)
+    strays = materialized(likely.select(*keys).distinct().join(wanted, keys, "left_anti"), "stray-keys")
+    if strays.count() > broadcast_up_to:
+        return salted_join(likely, wanted, keys, "left_semi", spread_by=spread_by)
+    return skew_join(likely, F.broadcast(strays), keys, "left_anti")

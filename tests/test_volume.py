@@ -6,11 +6,11 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from peakledger.operators import baseline, profiles, reads
+from peakledger.operators import baseline, profiles, reads, sieve
 from peakledger.operators.cohorts import Cohort, CohortTables, propagate_cohort
 from peakledger.plans import refresh
 from peakledger.streaming import upserts
-from tests.support import assert_same_table, defined, plan_metric, raw, read, write_tables
+from tests.support import assert_same_table, defined, plan_metric, raw, read, values, write_tables
 
 NOON = datetime(2024, 7, 20, 12)
 AFTERNOON = [NOON + timedelta(minutes=15 * slot) for slot in range(24)]
@@ -102,3 +102,22 @@ def test_event_slots_shuffle_reads_once_and_sum_those_of_a_hot_meter_first(spark
     with_placeholder = slots(rows + placeholder)
     assert shuffled_rows(with_placeholder) < len(rows) + 100
     assert [row.actual_kwh for row in with_placeholder.collect() if row.meter_id == "UNKNOWN"] == [1.5]
+
+
+def test_the_rows_of_a_cohort_are_not_shuffled_either(spark):
+    keys = [f"string(id % 100) AS {key}" for key in ("utility_account_id", "device_id", "device_serial")]
+    rest = "'M' AS meter_id", "id AS event_id", "id AS local_ts", "NULL AS enrolled_date"
+    signups, rows = (spark.range(count).selectExpr(*keys, *rest) for count in (50, 5_000))
+    narrowed = propagate_cohort(CohortTables(signups, rows, rows, rows, rows, rows, rows), Cohort())
+    for table in (narrowed.reads, narrowed.telemetry, narrowed.performance):
+        assert shuffled_rows(table) == 0
+        assert sorted(values(table, "event_id")) == [number for number in range(5_000) if number % 100 < 50]
+
+
+@pytest.mark.parametrize("broadcast_up_to", [1_000, 299, 0])
+def test_unwanted_keys_that_pass_the_sieve_are_dropped(spark, broadcast_up_to):
+    rows = spark.range(30_000).withColumn("key", F.nullif(F.col("id") % 15_000, F.lit(1)))
+    wanted = spark.createDataFrame([(None,), *((key,) for key in range(0, 15_000, 50))], "key long")
+    assert sieve.sieve(rows, wanted, ["key"], 301, exact_up_to=0).count() > 602
+    kept = sieve.rows_with_keys(rows, wanted, ["id"], broadcast_up_to)
+    assert sorted(values(kept, "id")) == list(range(0, 30_000, 50))
