@@ -149,12 +149,16 @@ def match_history(
     """
     minute = slot_minute("slot")
     placed = slots.select("*", *profiles.place_of(minute), hour_mask(minute / 60).alias("hour"))
+    fields = ("phase", "slot", "actual_kwh", "block", "position")
     per_event = placed.groupBy(*METER_EVENT, "event_date").agg(
-        F.sort_array(F.collect_list(F.struct("phase", "slot", "actual_kwh", "block", "position"))).alias("slots"),
-        F.bit_or("hour").alias("hours"),
+        F.sort_array(F.collect_list(F.struct(*fields))).alias("slots"), F.bit_or("hour").alias("hours")
     )
-    event_phase = F.filter("slots", lambda observed: observed["phase"] == EVENT)
-    meter_events = materialized(per_event, "meter-events").withColumn("event_phase", event_phase)
+    # The slots travel as a list per field. Among an event's meters, all but the usage then compress away.
+    lists = {name: F.col("slots")[name] for name in fields}
+    during = F.filter("slots", lambda observed: observed["phase"] == EVENT)
+    event_phase = F.transform(during, lambda slot: slot.dropFields("phase", "slot", "actual_kwh"))
+    per_event = per_event.withColumns({**lists, "event_phase": event_phase}).drop("slots")
+    meter_events = materialized(per_event.sortWithinPartitions("event_id"), "meter-events")
 
     days = profiles.day_profiles(reachable_history(meter_events, history, events, rules))
     years = profiles.profiles_by_year(days, rules.search_days).toDF("account", "meter", "year", "days")
@@ -166,6 +170,7 @@ def match_history(
         F.year("event_date") - F.col("year") == 0,
     ]
     matched = meter_events.join(years.hint("merge"), same_meter_and_year, "left")
+    matched = matched.withColumn("slots", F.arrays_zip(*fields))
     return matched.select(*METER_EVENT, "event_date", "slots", _lookback(rules).alias("lookback"))
 
 

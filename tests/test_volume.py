@@ -1,5 +1,6 @@
 """How many rows the heavy steps move between tasks, and that they cache none."""
 
+import shutil
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from peakledger.operators import baseline, profiles, reads, sieve
 from peakledger.operators.cohorts import Cohort, CohortTables, propagate_cohort
-from peakledger.plans import refresh
+from peakledger.plans import dashboard, refresh
 from peakledger.streaming import upserts
 from tests.support import assert_same_table, defined, plan_metric, raw, read, values, write_tables
 
@@ -121,3 +122,25 @@ def test_unwanted_keys_that_pass_the_sieve_are_dropped(spark, broadcast_up_to):
     assert sieve.sieve(rows, wanted, ["key"], 301, exact_up_to=0).count() > 602
     kept = sieve.rows_with_keys(rows, wanted, ["id"], broadcast_up_to)
     assert sorted(values(kept, "id")) == list(range(0, 30_000, 50))
+
+
+def test_slots_meet_their_history_in_few_bytes(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    slots = spark.range(0, 4_000 * 16, 1, 1).selectExpr(
+        "string(id DIV 16) AS utility_account_id",
+        "'M' AS meter_id",
+        "id DIV 16 % 50 AS event_id",
+        "date_add(DATE '2024-06-01', int(id DIV 16 % 50)) AS event_date",
+        "if(id % 16 < 8, 'morning', 'event') AS phase",
+        "printf('%02d:%02d', 6 + id DIV 16 % 10 + id % 16 DIV 4, id % 4 * 15) AS slot",
+        "pmod(hash(id), 900) / 1000 AS actual_kwh",
+    )
+    matched = baseline.match_history(slots, raw(spark, "meter_history", []), raw(spark, "dr_events", []))
+    assert {len(row.slots) for row in matched.collect()} == {16}
+    assert plan_metric(matched, "shuffleBytesWritten") < 4_000 * 170
+
+
+def test_publishing_panels_leaves_no_keys_behind(spark, sample_dir, sample_store, tmp_path, shared_dir):
+    store = shutil.copytree(sample_store, tmp_path / "store")
+    assert dashboard.publish_dashboard(spark, sample_dir, str(store)).count() == 14
+    assert not list(shared_dir.iterdir())
