@@ -7,7 +7,9 @@ from peakledger.functions.accounts import exact_account, zero_padded, zero_strip
 from peakledger.functions.columns import all_present, or_zero
 from peakledger.metering import ACCOUNT, ACCOUNT_EVENT
 from peakledger.operators.keyed import SALTS, HotKeys, last_per_key, salted_join, skew_join
+from peakledger.operators.sieve import sieve
 from peakledger.operators.usage import participation
+from peakledger.sources.scratch import materialized
 
 EXACT, ZERO_FIX, UNMATCHED = "exact", "padded_zero_fix", "unmatched"
 LINK_ACCOUNT = "link_account_id"
@@ -200,15 +202,23 @@ def event_master(master: DataFrame, reads: DataFrame) -> DataFrame:
 
     All sign-ups of a customer share their link account. The latest is therefore chosen before the events are
     joined, and a landlord's sign-ups are never multiplied by its events.
+
+    Customers without reads are dropped before any shuffle. That runs jobs and reads ``master`` twice, so it should
+    be a stored table.
     """
     first = ["signup_date", "device_serial"]
     order = first + [name for name in MASTER_COLUMNS if name not in ("customer_id", *first)]
-    latest = last_per_key(master.where(F.isnotnull("customer_id")), ["customer_id"], order)
     metered = (
         reads.where(all_present(*ACCOUNT_EVENT))
         .groupBy(F.col(ACCOUNT).alias(LINK_ACCOUNT), "event_id")
         .agg(F.count("*").alias("interval_rows"))
     )
+    metered = materialized(metered, "metered-accounts")
+    matched = master.where(F.isnotnull("customer_id"))
+    # A repeated customer id may have several accounts, and all of its sign-ups must compete.
+    likely = sieve(matched, metered, [LINK_ACCOUNT], metered.count()).select("customer_id")
+    likely = materialized(likely, "metered-customers")
+    latest = last_per_key(sieve(matched, likely, ["customer_id"], likely.count()), ["customer_id"], order)
     return skew_join(latest, metered, [LINK_ACCOUNT], "inner").select(*MASTER_COLUMNS, "event_id", "interval_rows")
 
 

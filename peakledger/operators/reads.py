@@ -19,6 +19,22 @@ SURVIVOR_ORDER = ("source_file", "meter_id", "event_id", "is_event_window", "dat
 ACCOUNT_FILE = (*ACCOUNT_EVENT, "source_file")
 METER_TIME_ZONE = "America/New_York"
 
+CLEAN_COLUMNS = (
+    ACCOUNT,
+    "meter_id",
+    "interval_start_local",
+    "local_ts",
+    "interval_start_utc",
+    "usage_kwh",
+    "data_quality_flag",
+    "event_id",
+    "is_event_window",
+    "source_file",
+    "is_error",
+    "intervals_expected",
+    "intervals_actual",
+)
+
 
 def is_actual() -> Column:
     """Whether the utility measured the read."""
@@ -126,28 +142,38 @@ def _with_gathered_completeness(reads: DataFrame) -> DataFrame:
     )
 
 
-def clean_reads(raw: DataFrame, keys: Sequence[str] = READ_KEY, zone: Column | str = METER_TIME_ZONE) -> DataFrame:
-    """Reads as they are stored: without resubmissions, with parsed times, error flags and completeness counts."""
-    ordinary, crowded = _survivors(raw, keys)
-    counted = _reunited(
-        None if ordinary is None else interpret_reads(_with_gathered_completeness(ordinary.drop("copies"))),
-        None if crowded is None else with_completeness(interpret_reads(crowded.drop("copies"))),
-    )
-    return fill_utc(counted, zone).select(
-        ACCOUNT,
-        "meter_id",
-        "interval_start_local",
-        "local_ts",
-        "interval_start_utc",
-        "usage_kwh",
-        "data_quality_flag",
-        "event_id",
-        "is_event_window",
-        "source_file",
-        "is_error",
-        "intervals_expected",
-        "intervals_actual",
+def _dealt_by_event(ordinary: DataFrame | None, crowded: DataFrame | None) -> DataFrame:
+    """Both parts of the cleaned reads, with each event's in as few tasks as its size allows.
+
+    An ordinary meter's reads of one file travel as one row, with a list per column. All lists but that of the usage
+    are nearly alike for an event's meters, and compress away. The reads of a crowded account are never grouped.
+    """
+    # Groups leave a task in the order of these keys, so an event's meters lie side by side.
+    shared = ["event_id", "source_file", ACCOUNT, "meter_id", "intervals_expected", "intervals_actual"]
+    own = [name for name in CLEAN_COLUMNS if name not in shared]
+    read = F.struct(*own)
+    series = _reunited(
+        None if ordinary is None else ordinary.groupBy(*shared, "_lane").agg(F.collect_list(read).alias("reads")),
+        None if crowded is None else crowded.select(*shared, F.array(read).alias("reads")),
     )
+    lists = series.select(*shared, *(F.col("reads")[name].alias(name) for name in own))
+    return lists.hint("rebalance", "event_id").select(*shared, F.inline(F.arrays_zip(*own)))
+
+
+def clean_reads(
+    raw: DataFrame, keys: Sequence[str] = READ_KEY, zone: Column | str = METER_TIME_ZONE, by_event: bool = False
+) -> DataFrame:
+    """Reads as they are stored: without resubmissions, with parsed times, error flags and completeness counts.
+
+    With ``by_event``, they come dealt to tasks by event, ready to be written into a folder for each.
+    """
+    ordinary, crowded = _survivors(raw, keys)
+    if ordinary is not None:
+        ordinary = fill_utc(interpret_reads(_with_gathered_completeness(ordinary.drop("copies"))), zone)
+    if crowded is not None:
+        crowded = fill_utc(with_completeness(interpret_reads(crowded.drop("copies"))), zone)
+    cleaned = _dealt_by_event(ordinary, crowded) if by_event else _reunited(ordinary, crowded)
+    return cleaned.select(*CLEAN_COLUMNS)
 
 
 def screen_reads(raw: DataFrame) -> DataFrame:

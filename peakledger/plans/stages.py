@@ -58,7 +58,8 @@ def _store_grid(tables: Tables, store: Run) -> None:
 
 
 def _store_reads(tables: Tables, store: Run) -> None:
-    store.write(READS, reads.clean_reads(tables.raw.read("meter_reads")), partition_by=["event_id"])
+    cleaned = reads.clean_reads(tables.raw.read("meter_reads"), by_event=True)
+    store.write(READS, cleaned, partition_by=["event_id"], dealt=True)
 
 
 def _store_telemetry(tables: Tables, store: Run) -> None:

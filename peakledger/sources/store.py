@@ -155,12 +155,14 @@ class Run(DatasetStore):
         cluster_by: Sequence[Column | str] = (),
         made_from: Sequence[str] = (),
         settings: Mapping[str, object] | None = None,
+        dealt: bool = False,
     ) -> DataFrame:
         """Write the dataset beside the published one, and return it as stored. Threads may write different ones.
 
         With ``partition_by``, each value gets a folder. With ``cluster_by``, each file gets a range of values, so that
         a filter on the first column skips other files by their statistics. That leaves no tiny files however many
-        values there are, but reads ``rows`` twice, so they should be stored or cached.
+        values there are, but reads ``rows`` twice, so they should be stored or cached. Rows that are already ``dealt`` to
+        tasks by ``partition_by`` go into their folders without another shuffle.
 
         ``made_from`` names the datasets without which it is outdated, and ``settings`` are those that shaped it.
         """
@@ -174,7 +176,7 @@ class Run(DatasetStore):
         }
         if cluster_by:
             rows = rows.repartitionByRange(*partition_by, *cluster_by)
-        elif partition_by:
+        elif partition_by and not dealt:
             rows = rows.hint("rebalance", *partition_by)
         overwriting(rows).partitionBy(*partition_by).parquet(self.path(stamp["folder"]))
         write_record(self.spark, child(self.folder, stamp["folder"], ID_FILE), {"id": stamp["id"]})

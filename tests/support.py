@@ -73,9 +73,13 @@ def by_key(frame, key, *columns):
 
 
 def plan_metric(frame, name, step=""):
-    """The sum of a metric over a kind of step in the plan of a frame that was collected without adaptive execution."""
+    """The sum of a metric over a kind of step in the plan of a frame that was collected."""
 
     def total(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
         own, children = node.metrics().get(name), node.children()
         below = sum(total(children.apply(number)) for number in range(children.size()))
         return below + (own.get().value() if own.isDefined() and step in node.nodeName() else 0)

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from peakledger.operators import baseline, profiles, reads, sieve
+from peakledger.operators import baseline, linking, profiles, reads, sieve
 from peakledger.operators.cohorts import Cohort, CohortTables, propagate_cohort
 from peakledger.plans import dashboard, refresh
 from peakledger.streaming import upserts
@@ -144,3 +144,22 @@ def test_publishing_panels_leaves_no_keys_behind(spark, sample_dir, sample_store
     store = shutil.copytree(sample_store, tmp_path / "store")
     assert dashboard.publish_dashboard(spark, sample_dir, str(store)).count() == 14
     assert not list(shared_dir.iterdir())
+
+
+def test_customers_without_reads_are_not_shuffled_for_the_event_master(spark):
+    signups = [(str(home), str(home), 1) for home in range(2_000)] + [("0", "without reads", 2), ("1999", "1", 2)]
+    given = ["customer_id", linking.LINK_ACCOUNT, "signup_date"]
+    others = {name: F.lit("") for name in linking.MASTER_COLUMNS if name not in given}
+    master = spark.createDataFrame(signups, given).withColumns(others)
+    result = linking.event_master(master, raw(spark, "meter_reads", event_file(3)))
+    assert shuffled_rows(result) < 50
+    assert sorted(values(result, "customer_id", "interval_rows")) == [("1", 24), ("1999", 24), ("2", 24)]
+
+
+def test_a_meters_reads_travel_to_their_event_as_one_row(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "true"})
+    rows = event_file(100)
+    dealt = reads.clean_reads(raw(spark, "meter_reads", rows), by_event=True)
+    assert shuffled_rows(dealt) == len(rows) + 100
+    assert len({row.task for row in dealt.withColumn("task", F.spark_partition_id()).collect()}) == 1
+    assert_same_table(dealt.toArrow(), reads.clean_reads(raw(spark, "meter_reads", rows)).toArrow())
