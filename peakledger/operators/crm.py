@@ -8,8 +8,9 @@ from peakledger.functions.columns import or_false
 from peakledger.functions.dates import iso_date, utc_date
 from peakledger.functions.numbers import decimal_number
 from peakledger.functions.text import trimmed
-from peakledger.operators.keyed import last_per_key, with_group_totals
+from peakledger.operators.keyed import last_per_key, lookup_join
 from peakledger.operators.signups import ACTIVE
+from peakledger.sources.scratch import materialized
 
 # The shortest account number that any utility has issued.
 SHORTEST_ACCOUNT = 7
@@ -27,9 +28,13 @@ def repair_accounts(customers: DataFrame, width: int = SHORTEST_ACCOUNT) -> Data
 
 
 def clean_customers(raw: DataFrame, width: int = SHORTEST_ACCOUNT) -> DataFrame:
-    """Every customer, with a repaired account and a flag on those who share their email."""
-    is_shared = (F.count("*") > 1).alias("duplicate_customer_flag")
-    flagged = with_group_totals(repair_accounts(raw, width), ["email"], is_shared, spread_by=["customer_id"])
+    """Every customer, with a repaired account and a flag on those who share their email.
+
+    This runs a job: the shared emails are written to the working space, and looked up where the customers are read.
+    """
+    shared = shared_emails(raw).select("email", F.lit(True).alias("duplicate_customer_flag"))
+    shared = materialized(shared, "shared-emails")
+    flagged = lookup_join(repair_accounts(raw, width), shared, ["email"], spread_by=["customer_id"])
     return flagged.withColumn("duplicate_customer_flag", or_false("duplicate_customer_flag"))
 
 

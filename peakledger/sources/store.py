@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from peakledger.sources.files import (
+    PARQUET_CODEC,
     MissingDataError,
     child,
     commit_record,
@@ -178,7 +179,7 @@ class Run(DatasetStore):
             rows = rows.repartitionByRange(*partition_by, *cluster_by)
         elif partition_by and not dealt:
             rows = rows.hint("rebalance", *partition_by)
-        overwriting(rows).partitionBy(*partition_by).parquet(self.path(stamp["folder"]))
+        overwriting(rows).partitionBy(*partition_by).parquet(self.path(stamp["folder"]), compression=PARQUET_CODEC)
         write_record(self.spark, child(self.folder, stamp["folder"], ID_FILE), {"id": stamp["id"]})
         self.stamps[name] = stamp
         return self.read(name)

@@ -4,12 +4,15 @@ import shutil
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from peakledger.operators import baseline, linking, profiles, reads, sieve
+from peakledger.operators import baseline, crm, linking, profiles, reads, sieve
 from peakledger.operators.cohorts import Cohort, CohortTables, propagate_cohort
 from peakledger.plans import dashboard, refresh
+from peakledger.sources.scratch import materialized
+from peakledger.sources.store import DatasetStore
 from peakledger.streaming import upserts
 from tests.support import assert_same_table, defined, plan_metric, raw, read, values, write_tables
 
@@ -163,3 +166,19 @@ def test_a_meters_reads_travel_to_their_event_as_one_row(spark, settings):
     assert shuffled_rows(dealt) == len(rows) + 100
     assert len({row.task for row in dealt.withColumn("task", F.spark_partition_id()).collect()}) == 1
     assert_same_table(dealt.toArrow(), reads.clean_reads(raw(spark, "meter_reads", rows)).toArrow())
+
+
+def test_customers_are_flagged_without_shuffling_them(spark):
+    emails = [None, None, "home@example.test", *(f"{home}@example.test" for home in range(500)), "home@example.test"]
+    rows = [dict(customer_id=str(number), email=email) for number, email in enumerate(emails)]
+    cleaned = crm.clean_customers(raw(spark, "crm_customers", rows))
+    assert shuffled_rows(cleaned) == 0
+    flags = Counter(values(cleaned, "duplicate_customer_flag"))
+    assert flags == {False: 502, True: 2}
+    assert sorted(values(cleaned.where("duplicate_customer_flag"), "customer_id")) == ["2", "503"]
+
+
+def test_datasets_and_working_tables_are_compressed_with_zstd(spark, tmp_path):
+    for table in (DatasetStore(spark, tmp_path).write("ids", spark.range(9)), materialized(spark.range(9), "ids")):
+        [file, *_] = values(table.select(F.input_file_name()))
+        assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
