@@ -77,7 +77,8 @@ def propagate_cohort(tables: CohortTables, cohort: Cohort) -> CohortTables:
 
     Reads and performance follow the cohort's accounts, and telemetry its serials. Events are those of the chosen
     markets in which the cohort was measured, or all of them if it never was. Rows are kept or dropped where they
-    are read, so a landlord's stay spread over many tasks. This runs jobs, which write keys to the working space.
+    are read. A landlord's account and a placeholder serial are dealt to many tasks. This runs jobs, which write
+    keys to the working space.
     """
     signups, telemetry = filter_cohort(tables.signups, cohort), tables.telemetry
     accounts = materialized(signups.select(ACCOUNT).distinct(), "cohort-accounts")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakledger.functions.columns import all_present, or_false
-from peakledger.operators.keyed import MAX_BROADCAST_ROWS, salted_join, skew_join
+from peakledger.operators.keyed import MAX_BROADCAST_ROWS, HotKeys, salted_join, skew_join
 from peakledger.sources.scratch import materialized
 
 # The Bloom filter is a table of pages of 64-bit words, and a key sets a few bits of one word. With 16 bits per key,
@@ -71,13 +71,18 @@ def rows_with_keys(
 ) -> DataFrame:
     """Exactly the rows whose keys are a row of ``wanted``, which should be a stored table. Null matches nothing.
 
-    Only distinct keys are shuffled, once, to find the few unwanted ones that pass the :func:`sieve`. Those are written
-    to the working space and broadcast, so the result can be read any number of times without a shuffle of its rows.
-    If there are more than ``broadcast_up_to`` of them, the rows are joined instead, salted by ``spread_by``.
+    Distinct keys are shuffled to find the few unwanted ones that pass the :func:`sieve`. Those are written to the
+    working space and broadcast, so rows stay where they are read. Only those of hot keys are dealt by ``spread_by``.
+    If more than ``broadcast_up_to`` unwanted keys pass, the rows take a salted join instead.
     """
     keys = wanted.columns
     likely = sieve(rows.where(all_present(*keys)), wanted, keys, wanted.count(), broadcast_up_to)
     strays = materialized(likely.select(*keys).distinct().join(wanted, keys, "left_anti"), "stray-keys")
     if strays.count() > broadcast_up_to:
         return salted_join(likely, wanted, keys, "left_semi", spread_by=spread_by)
-    return skew_join(likely, F.broadcast(strays), keys, "left_anti")
+    kept = skew_join(likely, F.broadcast(strays), keys, "left_anti")
+    hot = HotKeys.of(kept, *keys)
+    if not hot.lanes:
+        return kept
+    is_hot = hot.is_hot(kept)
+    return kept.where(~is_hot).unionByName(kept.where(is_hot).repartition(*spread_by))

@@ -162,8 +162,8 @@ class Run(DatasetStore):
 
         With ``partition_by``, each value gets a folder. With ``cluster_by``, each file gets a range of values, so that
         a filter on the first column skips other files by their statistics. That leaves no tiny files however many
-        values there are, but reads ``rows`` twice, so they should be stored or cached. Rows that are already ``dealt`` to
-        tasks by ``partition_by`` go into their folders without another shuffle.
+        values there are, but reads ``rows`` twice, so they should be stored or cached. Rows that are already ``dealt``
+        to tasks by ``partition_by`` go into their folders without another shuffle.
 
         ``made_from`` names the datasets without which it is outdated, and ``settings`` are those that shaped it.
         """
